@@ -89,7 +89,7 @@ class IsolationTrees:
 
     def named_nodes(self, feature_columns: Sequence[str]) -> DataFrame:
         """The nodes for reading, with each split's feature given by name."""
-        feature = f"{array(map(text, feature_columns))}[feature_no] AS feature"
+        feature = f"get({array(map(text, feature_columns))}, feature_no) AS feature"
         columns = [feature if name == "feature_no" else name for name in _NODES.names]
         return self.nodes.selectExpr(*columns)
 

@@ -44,7 +44,7 @@ _SKETCH_STEPS = 1_000
 
 def class_name(label: str = "is_fraud") -> str:
     """The report name of a label, as an expression."""
-    return f"{array(map(text, CLASS_NAMES))}[{label}]"
+    return f"get({array(map(text, CLASS_NAMES))}, {label})"
 
 
 def outcome_counts(scored: DataFrame) -> DataFrame:
