@@ -24,7 +24,7 @@ from riskloom.models.trees import Trees
 from riskloom.operators.quantiles import order_statistics
 from riskloom.operators.sampling import draw_rows
 from riskloom.runtime import materialize
-from riskloom.sources.folders import existing, read_settings, write_settings
+from riskloom.sources.folders import read_finished, read_settings, write_settings
 
 # The method grows each tree on a sample of this size, however large the data.
 ROWS_PER_TREE = 256
@@ -160,7 +160,7 @@ class IsolationForestModel(Model):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> IsolationForestModel:
         settings = read_settings(spark, f"{path}/forest.json")
-        nodes = spark.read.parquet(existing(spark, f"{path}/nodes"))
+        nodes = read_finished(spark, f"{path}/nodes")
         return cls(IsolationTrees(nodes, settings.pop("rows_per_tree")), Calibration(**settings))
 
 

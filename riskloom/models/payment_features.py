@@ -7,7 +7,7 @@ median that fills missing amounts, the z-score, and the per-customer counts and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import require_columns
 from riskloom.functions.expressions import add_columns, double
 from riskloom.functions.numeric import nan_to_null
+from riskloom.functions.risk import SIGN_WEIGHTS
 from riskloom.models.stages import Unfitted
 from riskloom.operators import activity, categories, locations, signals, velocity
 from riskloom.operators.amounts import HIGH_AMOUNT_PERCENTILE, AmountProfile, fill_amounts
 from riskloom.operators.cleaning import conform_inputs
 from riskloom.operators.skew import HeavyKeys, LookupTable
 from riskloom.runtime import concurrently
-from riskloom.sources.folders import existing, read_settings, write_settings
+from riskloom.sources.folders import read_finished, read_settings, write_settings
 
 # Feature names in model order; the rolling features stand between these two lists.
 BASE_FEATURES = (
@@ -54,102 +55,121 @@ PATTERN_FEATURES = (
     "risk_score_heuristic",
 )
 
-_TABLES = ("vocabulary", "category_amounts", "known_locations")
-
-
-def row_key(payments: DataFrame) -> str:
-    """The column that orders payments made at the same moment."""
-    if "arrival_no" in payments.columns:
-        return "arrival_no"
-    require_columns(payments.columns, ["transaction_id"], "A feed without arrival_no")
-    return "transaction_id"
+# What the rule-based score and the readable reasons are made from.
+RULE_FEATURES = (
+    *SIGN_WEIGHTS,
+    "amount_deviation",
+    "amount_ratio_to_category_mean",
+    "risk_score_heuristic",
+)
 
 
 class PaymentFeatures(Unfitted):
-    """Learns the feature state from a payment history. Labels play no part."""
+    """Learns the feature state from a payment history. Labels play no part.
+
+    Args:
+        frame_sizes: The lengths, in payments, of the rolling frames.
+        percentile: An amount above this percentile of the history is unusually high.
+        only: Restricts the features, and with them the state that is fitted and looked up.
+    """
 
     def __init__(
         self,
         frame_sizes: Sequence[int] = velocity.FRAME_SIZES,
         percentile: float = HIGH_AMOUNT_PERCENTILE,
+        only: Collection[str] | None = None,
     ) -> None:
         super().__init__()
-        self.frame_sizes = tuple(frame_sizes)
+        offered = [*BASE_FEATURES, *velocity.velocity_columns(frame_sizes), *PATTERN_FEATURES]
+        require_columns(offered, only or (), "The feature set")
+        self.feature_columns = [name for name in offered if only is None or name in only]
+        self.frame_sizes = [s for s in frame_sizes if self._wants(*velocity.velocity_columns([s]))]
         self.percentile = percentile
 
     def _fit(self, dataset: DataFrame) -> PaymentFeatureModel:
         history = conform_inputs(dataset)
+        encoded = [
+            name
+            for name in categories.ENCODED_COLUMNS
+            if name in dataset.columns and self._wants(f"{name}_encoded")
+        ]
 
-        def learn_amounts() -> tuple[AmountProfile, LookupTable]:
+        def learn_amounts() -> tuple[AmountProfile, LookupTable | None]:
             profile = AmountProfile.fit(history, self.percentile)
+            if not self._wants("amount_ratio_to_category_mean"):
+                return profile, None
             return profile, LookupTable.build(categories.category_amounts(profile.fill(history)))
 
-        (amounts, usual_amounts), vocabulary = concurrently(
-            dataset.sparkSession,
-            learn_amounts,
-            lambda: LookupTable.measure(categories.category_vocabulary(history)),
-        )
+        def learn_codes() -> LookupTable | None:
+            if not encoded:
+                return None
+            return LookupTable.measure(categories.category_vocabulary(history, encoded))
+
+        (amounts, usual), vocabulary = concurrently(dataset.sparkSession, learn_amounts, learn_codes)
+        wants_places = self._wants("is_new_location", "risk_score_heuristic")
         return PaymentFeatureModel(
+            feature_columns=self.feature_columns,
             frame_sizes=self.frame_sizes,
-            encoded_columns=[c for c in categories.ENCODED_COLUMNS if c in dataset.columns],
+            encoded_columns=encoded,
             amounts=amounts,
             vocabulary=vocabulary,
-            category_amounts=usual_amounts,
-            known_locations=locations.known_locations(history),
+            category_amounts=usual,
+            known_locations=locations.known_locations(history) if wants_places else None,
         )
 
     def fit_transform(self, history: DataFrame) -> tuple[PaymentFeatureModel, DataFrame]:
         """Fit, and derive the features of the history itself without measuring it twice."""
-        rows = conform_inputs(history)
         model, customers = concurrently(
             history.sparkSession, partial(self.fit, history), partial(_heavy_customers, history, ())
         )
-        batch = model.with_batch_features(model.amounts.fill(rows), customers, ())
-        return model, model.with_fitted_features(add_columns(batch, {"is_new_location": "0"}))
+        filled = model.amounts.fill(conform_inputs(history))
+        rows = _with_batch_features(filled, customers, (), self.frame_sizes)
+        return model, model.with_fitted_features(add_columns(rows, {"is_new_location": "0"}))
+
+    def _wants(self, *features: str) -> bool:
+        return any(name in self.feature_columns for name in features)
 
 
 class PaymentFeatureModel(Model):
     """Fitted feature state. It adds the features to payments and never learns from them.
 
     A feature is null where it is undefined, for instance without a time or a customer; the
-    feature matrix turns those into 0.
+    feature matrix turns those into 0. A table that none of the features needs is None.
     """
 
     def __init__(
         self,
+        feature_columns: Sequence[str],
         frame_sizes: Sequence[int],
         encoded_columns: Sequence[str],
         amounts: AmountProfile,
-        vocabulary: LookupTable,
-        category_amounts: LookupTable,
-        known_locations: DataFrame,
+        vocabulary: LookupTable | None = None,
+        category_amounts: LookupTable | None = None,
+        known_locations: DataFrame | None = None,
     ) -> None:
         super().__init__()
-        self.frame_sizes = tuple(frame_sizes)
-        self.encoded_columns = tuple(encoded_columns)
+        self.feature_columns = list(feature_columns)
+        self.frame_sizes = list(frame_sizes)
+        self.encoded_columns = list(encoded_columns)
         self.amounts = amounts
         self.vocabulary = vocabulary
         self.category_amounts = category_amounts
         self.known_locations = known_locations
 
-    @property
-    def feature_columns(self) -> list[str]:
-        return [*BASE_FEATURES, *velocity.velocity_columns(self.frame_sizes), *PATTERN_FEATURES]
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.transform_batches(dataset, by=())
 
     def transform_batches(self, payments: DataFrame, by: Sequence[str]) -> DataFrame:
         """Derive the features of many batches at once; the ``by`` columns tell them apart."""
-        rows = conform_inputs(payments)
-        filled, customers, places = concurrently(
+        inputs = conform_inputs(payments)
+        filled, customers, flag_places = concurrently(
             payments.sparkSession,
-            partial(fill_amounts, rows, by),
+            partial(fill_amounts, inputs, by),
             partial(_heavy_customers, payments, by),
-            partial(locations.new_places, rows, self.known_locations),
+            partial(self._new_location_step, inputs),
         )
-        batch = self.with_batch_features(filled, customers, by)
-        return self.with_fitted_features(locations.with_new_location_flag(batch, places, rows))
+        rows = _with_batch_features(filled, customers, by, self.frame_sizes)
+        return self.with_fitted_features(flag_places(rows))
 
     def transform_alone(self, payments: DataFrame) -> DataFrame:
         """Derive the features of payments that are each a batch of one row.
@@ -161,62 +181,72 @@ class PaymentFeatureModel(Model):
         rows = signals.with_calendar_features(add_columns(payments, amounts))
         rows = activity.with_lone_activity(rows, "customer_absent")
         rows = velocity.with_lone_velocity(rows, self.frame_sizes)
-        places = locations.new_places(payments, self.known_locations)
-        return self.with_fitted_features(locations.with_new_location_flag(rows, places))
-
-    def with_batch_features(
-        self, filled: DataFrame, customers: HeavyKeys | None, by: Sequence[str]
-    ) -> DataFrame:
-        """Add what the batch alone decides. ``customers`` is None for a feed without any."""
-        rows = signals.with_calendar_features(filled)
-        if customers is None:
-            no_velocity = dict.fromkeys(velocity.velocity_columns(self.frame_sizes), "0D")
-            return add_columns(activity.with_batch_activity(rows, by), no_velocity)
-        return customers.per_group(
-            rows,
-            activity.activity_step(customers.keys),
-            velocity.velocity_step(customers.keys, ["txn_time", row_key(rows)], self.frame_sizes),
-        )
+        return self.with_fitted_features(self._new_location_step(payments)(rows))
 
     def with_fitted_features(self, rows: DataFrame) -> DataFrame:
-        """Add what the history decides, and the warning signs that build on both."""
+        """Given the batch's own features, add what the history decides and the warning signs."""
         rows = categories.with_category_codes(rows, self.vocabulary, self.encoded_columns)
-        rows = categories.with_category_ratio(rows, self.category_amounts)
+        if self.category_amounts is not None:
+            rows = categories.with_category_ratio(rows, self.category_amounts)
         return signals.with_risk_indicators(self.amounts.with_features(rows))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the state to a folder that does not exist yet."""
-        tables = (self.vocabulary.rows, self.category_amounts.rows, self.known_locations)
-        concurrently(
-            spark,
-            *(partial(rows.write.parquet, f"{path}/{name}") for name, rows in zip(_TABLES, tables)),
-        )
+        tables = {
+            "vocabulary": self.vocabulary and self.vocabulary.rows,
+            "category_amounts": self.category_amounts and self.category_amounts.rows,
+            "known_locations": self.known_locations,
+        }
+        fitted = {name: rows for name, rows in tables.items() if rows is not None}
+        writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in fitted.items())
+        concurrently(spark, *writes)
         settings = {
             "feature_columns": self.feature_columns,
             "frame_sizes": self.frame_sizes,
             "encoded_columns": self.encoded_columns,
             "amounts": asdict(self.amounts),
+            "tables": {name: rows.schema.toNullable().toDDL() for name, rows in fitted.items()},
         }
         write_settings(spark, f"{path}/payment_features.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PaymentFeatureModel:
+        """Read saved state. The history it was fitted on is not needed."""
         settings = read_settings(spark, f"{path}/payment_features.json")
+        schemas = settings.pop("tables")
 
-        def table(name: str) -> DataFrame:
-            return spark.read.parquet(existing(spark, f"{path}/{name}"))
+        def read(name: str) -> DataFrame | LookupTable:
+            rows = read_finished(spark, f"{path}/{name}", schemas[name])
+            return rows if name == "known_locations" else LookupTable.measure(rows)
 
-        tables = concurrently(
-            spark,
-            lambda: LookupTable.measure(table("vocabulary")),
-            lambda: LookupTable.measure(table("category_amounts")),
-            lambda: table("known_locations"),
-        )
-        amounts = AmountProfile(**settings["amounts"])
-        return cls(settings["frame_sizes"], settings["encoded_columns"], amounts, *tables)
+        tables = concurrently(spark, *(partial(read, name) for name in schemas))
+        amounts = AmountProfile(**settings.pop("amounts"))
+        return cls(**settings, amounts=amounts, **dict(zip(schemas, tables)))
+
+    def _new_location_step(self, inputs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        if self.known_locations is None:
+            return lambda rows: add_columns(rows, {"is_new_location": "0"})
+        places = locations.new_places(inputs, self.known_locations)
+        return partial(locations.with_new_location_flag, places=places, keys_from=inputs)
 
 
 def _heavy_customers(payments: DataFrame, by: Sequence[str]) -> HeavyKeys | None:
+    """The customers with very many rows in a batch, or None for a feed without customers."""
     if "customer_id" not in payments.columns:
         return None
     return HeavyKeys.find(conform_inputs(payments), activity.customer_keys(by))
+
+
+def _with_batch_features(
+    filled: DataFrame, customers: HeavyKeys | None, by: Sequence[str], frame_sizes: Sequence[int]
+) -> DataFrame:
+    rows = signals.with_calendar_features(filled)
+    if customers is None:
+        no_velocity = dict.fromkeys(velocity.velocity_columns(frame_sizes), "0D")
+        return add_columns(activity.with_batch_activity(rows, by), no_velocity)
+    steps = [activity.activity_step(customers.keys)]
+    if frame_sizes:
+        tiebreak = [name for name in ("arrival_no", "transaction_id") if name in rows.columns][:1]
+        order = ["txn_time", *(tiebreak or ["amount"])]
+        steps.append(velocity.velocity_step(customers.keys, order, frame_sizes))
+    return customers.per_group(rows, *steps)

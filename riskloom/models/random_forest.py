@@ -24,7 +24,7 @@ from riskloom.models.trees import Trees
 from riskloom.operators.evaluation import FRAUD_METRICS, outcome_counts
 from riskloom.operators.sampling import class_counts, with_class_weights
 from riskloom.runtime import concurrently, materialize, new_folder
-from riskloom.sources.folders import existing, read_settings, write_settings
+from riskloom.sources.folders import read_finished, read_settings, write_settings
 
 # Every partition builds and shuffles a histogram for every tree node, so partitions must be large
 # to be worth it. Where that leaves fewer tasks than wanted, the trees are grown in several groves
@@ -38,6 +38,17 @@ _SAVED_NODES = """treeID INT, nodeData STRUCT<id: INT, impurityStats: ARRAY<DOUB
     split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>"""
 
 
+class _Grove(RandomForestClassificationModel):
+    # While listing a model's parameters PySpark reads this attribute, which builds a Python
+    # wrapper for every tree at a cost of seconds per forest. The wrappers are never used here.
+    trees = ()
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Grove:
+        return _Grove(java_model)
+
+
 class RandomForest(Unfitted):
     """Grows bootstrapped Gini trees that each try the square root of the features per split."""
 
@@ -76,7 +87,7 @@ class RandomForest(Unfitted):
 
     def _grow(self, examples: DataFrame, tree_ids: np.ndarray) -> tuple[DataFrame, np.ndarray]:
         seeds = np.random.SeedSequence([self.settings.seed, int(tree_ids[0])])
-        grove = RandomForestClassifier(
+        grove = _GroveClassifier(
             weightCol="weight",
             numTrees=len(tree_ids),
             maxDepth=self.settings.max_depth,
@@ -109,7 +120,7 @@ class RandomForestModel(Model):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RandomForestModel:
         settings = read_settings(spark, f"{path}/forest.json")
-        nodes = spark.read.parquet(existing(spark, f"{path}/nodes"))
+        nodes = read_finished(spark, f"{path}/nodes")
         return cls(Trees(nodes, settings["max_depth"]), settings["importances"])
 
 

@@ -27,7 +27,7 @@ def category_vocabulary(history: DataFrame, columns: Sequence[str] = ENCODED_COL
 
 
 def with_category_codes(
-    payments: DataFrame, vocabulary: LookupTable, fitted: Sequence[str] = ENCODED_COLUMNS
+    payments: DataFrame, vocabulary: LookupTable | None, fitted: Sequence[str] = ENCODED_COLUMNS
 ) -> DataFrame:
     """Add ``<column>_encoded``: -1 for an unseen value, and 0 for a column absent now or at fit."""
     encoded = payments

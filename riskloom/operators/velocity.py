@@ -19,7 +19,7 @@ _STATISTICS = ("mean", "std", "max")
 
 def velocity_columns(frame_sizes: Sequence[int] = FRAME_SIZES) -> list[str]:
     """The names of the rolling features, in model order."""
-    if not frame_sizes or min(frame_sizes) < 1:
+    if any(size < 1 for size in frame_sizes):
         raise ValueError(f"Frame sizes must be positive, not {list(frame_sizes)}")
     return [f"velocity_{size}_{name}" for size in frame_sizes for name in _STATISTICS]
 

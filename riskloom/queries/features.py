@@ -13,6 +13,7 @@ from riskloom.functions.risk import SIGN_WEIGHTS
 from riskloom.models.payment_features import (
     BASE_FEATURES,
     PATTERN_FEATURES,
+    RULE_FEATURES,
     PaymentFeatureModel,
     PaymentFeatures,
 )
@@ -29,6 +30,14 @@ from riskloom.sources.schemas import load_table
 from riskloom.sources.stores import LocationStore
 
 
+def stored_feature_state(
+    spark: SparkSession, data_dir: str, features: PaymentFeatures, output: str
+) -> PaymentFeatureModel:
+    """Fit on the history and save the ``state``; return it as loaded, cut loose from the history."""
+    _save_state(spark, features.fit(_history(spark, data_dir)), output)
+    return PaymentFeatureModel.load(spark, latest_write(spark, f"{output}/state"))
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with missing amounts set to the median and missing names to ``unknown``."""
     return clean_payments(load_table(spark, data_dir, "transactions"))
@@ -75,14 +84,12 @@ def refit_known_locations(
 
 def base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 base features of every payment in the history."""
-    _, featured = PaymentFeatures().fit_transform(_history(spark, data_dir))
-    return featured.select("transaction_id", *BASE_FEATURES)
+    return _history_features(spark, data_dir, BASE_FEATURES)
 
 
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 behavioural features of every payment in the history."""
-    _, featured = PaymentFeatures().fit_transform(_history(spark, data_dir))
-    return featured.select("transaction_id", *velocity.velocity_columns(), *PATTERN_FEATURES)
+    return _history_features(spark, data_dir, [*velocity.velocity_columns(), *PATTERN_FEATURES])
 
 
 def velocity_features(
@@ -124,14 +131,14 @@ def training_matrix(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def base_features_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 base features of the new payments, with the history's scaler and codes."""
-    return _new_features(spark, data_dir).select("arrival_no", "transaction_id", *BASE_FEATURES)
+    featured = _new_features(spark, data_dir, BASE_FEATURES)
+    return featured.select("arrival_no", "transaction_id", *BASE_FEATURES)
 
 
 def scoring_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 32 finite features of the new payments, from the history's state as saved and loaded."""
     output = output or new_folder(spark, "scoring-matrix")
-    _save_state(spark, PaymentFeatures().fit(_history(spark, data_dir)), output)
-    state = PaymentFeatureModel.load(spark, latest_write(spark, f"{output}/state"))
+    state = stored_feature_state(spark, data_dir, PaymentFeatures(), output)
     return _matrix(state, _new_payments(spark, data_dir))
 
 
@@ -201,14 +208,13 @@ def new_location_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heuristic_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six warning signs of every new payment and the rule-based score they add up to."""
-    return _new_features(spark, data_dir).select(
-        "arrival_no", "transaction_id", *SIGN_WEIGHTS, "risk_score_heuristic"
-    )
+    signs = [*SIGN_WEIGHTS, "risk_score_heuristic"]
+    return _new_features(spark, data_dir, signs).select("arrival_no", "transaction_id", *signs)
 
 
 def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable risk reasons of every new payment."""
-    explained = signals.with_contributing_factors(_new_features(spark, data_dir))
+    explained = signals.with_contributing_factors(_new_features(spark, data_dir, RULE_FEATURES))
     return explained.select("arrival_no", "transaction_id", "contributing_factors")
 
 
@@ -216,7 +222,7 @@ def riskiest_new_transactions(spark: SparkSession, data_dir: str, count: int = 2
     """The new payments that look riskiest against the history, and why."""
     # Different signs can add up to the same score but for the last bit, which must not rank them.
     order = [F.expr("round(risk_score_heuristic, 2)").desc(), "transaction_id", "arrival_no"]
-    riskiest = top_ranked(_new_features(spark, data_dir), order, count)
+    riskiest = top_ranked(_new_features(spark, data_dir, RULE_FEATURES), order, count)
     return signals.with_contributing_factors(riskiest).select(
         "rank_no",
         "arrival_no",
@@ -236,8 +242,13 @@ def _new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_names(load_table(spark, data_dir, "new_transactions"))
 
 
-def _new_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = PaymentFeatures().fit(_history(spark, data_dir))
+def _history_features(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    _, featured = PaymentFeatures(only=names).fit_transform(_history(spark, data_dir))
+    return featured.selectExpr("transaction_id", *names)
+
+
+def _new_features(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    state = PaymentFeatures(only=names).fit(_history(spark, data_dir))
     return state.transform(_new_payments(spark, data_dir))
 
 

@@ -6,10 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.payment_features import PaymentFeatures
+from riskloom.models.payment_features import RULE_FEATURES, PaymentFeatures
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.operators.alerts import ALERT_COLUMNS
 from riskloom.queries.alerts import working_store
+from riskloom.queries.features import stored_feature_state
 from riskloom.queries.models import saved_payment_model
 from riskloom.runtime import new_folder
 from riskloom.sources.folders import read_published
@@ -46,7 +47,7 @@ def stream_request_factors(
 ) -> DataFrame:
     """Explain every valid request on its own against the profile of the history."""
     folder = output or new_folder(spark, "request-factors")
-    profile = PaymentFeatures().fit(load_table(spark, data_dir, "transactions"))
+    profile = stored_feature_state(spark, data_dir, PaymentFeatures(only=RULE_FEATURES), folder)
     job = partial(scoring.explain_requests, profile=profile, folder=folder)
     _backfill(spark, data_dir, "score_requests", folder, job)
     return read_published(spark, folder, "factors")

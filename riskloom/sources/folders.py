@@ -77,6 +77,15 @@ def existing(spark: SparkSession, path: str) -> str:
     return str(path)
 
 
+def read_finished(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet folder that must have been written to the end."""
+    existing(spark, f"{path}/{_MARKER}")
+    rows = spark.read.load(path, "parquet", schema)
+    if not rows.inputFiles():
+        raise FileNotFoundError(f"{path} has lost its data files")
+    return rows
+
+
 def current_writes(spark: SparkSession, folder: str) -> list[str]:
     """The finished subfolders that make up the folder's content, oldest first."""
     current: list[str] = []
