@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,14 @@ def add_columns(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
 
 def double(value: float | None) -> str:
     """A DOUBLE literal with every digit kept; a bare ``0.7`` would be a DECIMAL in SQL."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def text(value: str) -> str:
-    """A STRING literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A STRING literal, also safe from Spark's ``${...}`` variable substitution."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 

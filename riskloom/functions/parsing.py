@@ -39,8 +39,9 @@ def parse_moment(value: str) -> str:
 def csv_fields(line: str) -> str:
     """The unquoted fields of one comma-separated line, or null if a quote is left open."""
     raw = f"regexp_extract_all(concat({line}, ','), {text(f'({_FIELD}),')}, 1)"
-    opening = text(rf'\A"({_QUOTED_TEXT})"')
-    unquoted = f"""replace(regexp_replace(field, {opening}, '$1'), '""', '"')"""
+    parts = text(rf'(?s)\A"({_QUOTED_TEXT})"(.*)')
+    inside, after = (f"regexp_extract(field, {parts}, {group})" for group in (1, 2))
+    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
         WHEN {_matches(line, f"{_FIELD}(?:,{_FIELD})*+")}

@@ -124,7 +124,7 @@ class PaymentFeatures(Unfitted):
         )
         filled = model.amounts.fill(conform_inputs(history))
         rows = _with_batch_features(filled, customers, (), self.frame_sizes)
-        return model, model.with_fitted_features(add_columns(rows, {"is_new_location": "0"}))
+        return model, model.with_fitted_features(_nowhere_new(rows), history.columns)
 
     def _wants(self, *features: str) -> bool:
         return any(name in self.feature_columns for name in features)
@@ -166,10 +166,10 @@ class PaymentFeatureModel(Model):
             payments.sparkSession,
             partial(fill_amounts, inputs, by),
             partial(_heavy_customers, payments, by),
-            partial(self._new_location_step, inputs),
+            partial(self._new_location_step, inputs, payments.columns),
         )
         rows = _with_batch_features(filled, customers, by, self.frame_sizes)
-        return self.with_fitted_features(flag_places(rows))
+        return self.with_fitted_features(flag_places(rows), payments.columns)
 
     def transform_alone(self, payments: DataFrame) -> DataFrame:
         """Derive the features of payments that are each a batch of one row.
@@ -181,13 +181,20 @@ class PaymentFeatureModel(Model):
         rows = signals.with_calendar_features(add_columns(payments, amounts))
         rows = activity.with_lone_activity(rows, "customer_absent")
         rows = velocity.with_lone_velocity(rows, self.frame_sizes)
-        return self.with_fitted_features(self._new_location_step(payments)(rows))
+        flag_places = self._new_location_step(payments, payments.columns)
+        return self.with_fitted_features(flag_places(rows), payments.columns)
 
-    def with_fitted_features(self, rows: DataFrame) -> DataFrame:
-        """Given the batch's own features, add what the history decides and the warning signs."""
-        rows = categories.with_category_codes(rows, self.vocabulary, self.encoded_columns)
-        if self.category_amounts is not None:
+    def with_fitted_features(self, rows: DataFrame, given: Collection[str]) -> DataFrame:
+        """To the batch's own features, add what the history decides and the warning signs.
+
+        ``given`` are the columns that the feed came with; nothing is looked up for the others.
+        """
+        encoded = [name for name in self.encoded_columns if name in given]
+        rows = categories.with_category_codes(rows, self.vocabulary, encoded)
+        if self.category_amounts is not None and "merchant_category" in given:
             rows = categories.with_category_ratio(rows, self.category_amounts)
+        else:
+            rows = add_columns(rows, {"amount_ratio_to_category_mean": "0D"})
         return signals.with_risk_indicators(self.amounts.with_features(rows))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -223,13 +230,19 @@ class PaymentFeatureModel(Model):
         amounts = AmountProfile(**settings.pop("amounts"))
         return cls(**settings, amounts=amounts, **dict(zip(schemas, tables)))
 
-    def _new_location_step(self, inputs: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        if self.known_locations is None:
-            return lambda rows: add_columns(rows, {"is_new_location": "0"})
+    def _new_location_step(
+        self, inputs: DataFrame, given: Collection[str]
+    ) -> Callable[[DataFrame], DataFrame]:
+        if self.known_locations is None or not set(locations.PLACE) <= set(given):
+            return _nowhere_new
         places = locations.new_places(inputs, self.known_locations)
         return partial(locations.with_new_location_flag, places=places, keys_from=inputs)
 
 
+def _nowhere_new(rows: DataFrame) -> DataFrame:
+    return add_columns(rows, {"is_new_location": "0"})
+
+
 def _heavy_customers(payments: DataFrame, by: Sequence[str]) -> HeavyKeys | None:
     """The customers with very many rows in a batch, or None for a feed without customers."""
     if "customer_id" not in payments.columns:

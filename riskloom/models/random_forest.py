@@ -23,7 +23,7 @@ from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.models.trees import Trees
 from riskloom.operators.evaluation import FRAUD_METRICS, outcome_counts
 from riskloom.operators.sampling import class_counts, with_class_weights
-from riskloom.runtime import concurrently, materialize, new_folder
+from riskloom.runtime import concurrently, materialize, new_folder, task_budget
 from riskloom.sources.folders import read_finished, read_settings, write_settings
 
 # Every partition builds and shuffles a histogram for every tree node, so partitions must be large
@@ -64,7 +64,7 @@ class RandomForest(Unfitted):
         counts = class_counts(dataset)
         if not counts:
             raise ValueError("There are no rows to train on")
-        partitions = _partitions(sum(counts.values()))
+        partitions = _partitions(dataset.sparkSession, sum(counts.values()))
         # Bootstrap draws follow the partitions and their row order, so both are fixed by the key.
         arranged = dataset.repartition(partitions, "row_id").sortWithinPartitions("row_id")
         examples = materialize(
@@ -151,7 +151,8 @@ def cross_validate(rows: DataFrame, settings: TrainingSettings = DEFAULT_TRAININ
 
     Gives each fold's outcome counts and fraud F1, and the mean and population deviation of the F1.
     """
-    side_by_side = min(math.ceil(_TASKS_WANTED / _partitions(rows.count())), settings.folds)
+    partitions = _partitions(rows.sparkSession, rows.count())
+    side_by_side = min(math.ceil(_TASKS_WANTED / partitions), settings.folds)
     forest = RandomForest(settings, tasks_wanted=math.ceil(_TASKS_WANTED / side_by_side))
 
     def test_fold(fold: int) -> DataFrame:
@@ -167,5 +168,5 @@ def cross_validate(rows: DataFrame, settings: TrainingSettings = DEFAULT_TRAININ
     return tested.agg(*named(overall)).selectExpr("inline(sort_array(folds))", "mean_f1", "std_f1")
 
 
-def _partitions(rows: int) -> int:
-    return max(math.ceil(rows / _ROWS_PER_PARTITION), 1)
+def _partitions(spark: SparkSession, rows: int) -> int:
+    return min(rows // _ROWS_PER_PARTITION + 1, task_budget(spark))

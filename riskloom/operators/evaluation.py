@@ -15,7 +15,7 @@ from riskloom.functions.expressions import add_columns, array, double, named, re
 from riskloom.functions.numeric import share
 from riskloom.functions.risk import RiskPolicy, predicted_label
 from riskloom.operators.ordering import with_running_totals
-from riskloom.operators.quantiles import quantile_sketch
+from riskloom.operators.quantiles import for_sketching, quantile_sketch
 from riskloom.operators.sampling import class_counts
 from riskloom.runtime import concurrently
 
@@ -256,9 +256,9 @@ def approximate_ranking_metrics(scored: DataFrame, score: str = "fraud_probabili
     0.005 of the exact values.
     """
     labelled = scored.where("is_fraud IS NOT NULL")
-    sketch = labelled.where("is_fraud = 1").selectExpr(quantile_sketch(score, _SKETCH_STEPS))
-    cuts = sorted(set(sketch.first()[0] or [0.0]))
-    edges = f"CAST(split('{','.join(map(repr, cuts))}', ',') AS ARRAY<DOUBLE>)"
+    frauds = for_sketching(labelled.where("is_fraud = 1"))
+    cuts = sorted(set(frauds.selectExpr(quantile_sketch(score, _SKETCH_STEPS)).first()[0] or [0.0]))
+    edges = array(map(double, cuts))
     strides = array(str(2**power) for power in reversed(range(len(cuts).bit_length())))
     edges_below = f"""aggregate({strides}, 0, (passed, stride) ->
         IF(get({edges}, passed + stride - 1) < {score}, passed + stride, passed))"""

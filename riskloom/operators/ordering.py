@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import add_columns, array, named
-from riskloom.operators.quantiles import quantile_sketch
+from riskloom.operators.quantiles import for_sketching, quantile_sketch
 from riskloom.runtime import materialize
 
 SortKeys = Sequence[Column | str]
@@ -87,7 +87,7 @@ def consecutive_ranges(rows: DataFrame, position: str, count: int) -> list[str]:
 
     ``position`` is a whole-number expression that is never null. Equal positions stay together.
     """
-    estimates = rows.selectExpr(quantile_sketch(position, count)).first()[0] or []
+    estimates = for_sketching(rows).selectExpr(quantile_sketch(position, count)).first()[0] or []
     cuts = sorted(set(estimates[1:-1]))
     starts = ["true", *(f"{position} > {cut}L" for cut in cuts)]
     ends = [*(f"{position} <= {cut}L" for cut in cuts), "true"]

@@ -15,6 +15,8 @@ from riskloom.operators.ordering import number_rows
 from riskloom.operators.sampling import class_counts
 from riskloom.settings import BROADCAST_BYTES
 
+_SAMPLES_PER_TASK = 100_000
+
 
 def synthetic_frauds(
     training: DataFrame, seed: int = DEFAULT_SEED, exact_neighbours: bool = True
@@ -47,8 +49,9 @@ def synthetic_frauds(
         "line_no": seeded_choice(f"{lines.total}L", seed, "line", "id"),
         "gap": seeded_uniform(seed, "gap", "id"),
     }
+    wanted = max(legitimate - fraud_count, 0)
     return (
-        spark.range(1, max(legitimate - fraud_count, 0) + 1)
+        spark.range(1, wanted + 1, numPartitions=wanted // _SAMPLES_PER_TASK + 1)
         .select(*named(draws))
         .join(F.broadcast(lines.rows) if fits_broadcast else lines.rows, "line_no")
         .selectExpr(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.expressions import add_columns, array, double, named, records
 from riskloom.functions.numeric import nan_to_null
 from riskloom.operators.skew import GroupFigures
+from riskloom.runtime import task_budget
 from riskloom.settings import QUANTILE_VALUES
 
 # The sketch is read at this many even steps and errs by at most a tenth of one. A bracket spans
@@ -40,7 +41,7 @@ def order_statistics(
     ``value_count``. The result has those two counts, ``<name>_at`` and ``<name>_next`` for the
     value at the rank and the one after it, and any further ``aggregates`` of the rows.
     """
-    values = add_columns(rows, {"_value": nan_to_null(f"CAST({value} AS DOUBLE)")})
+    values = add_columns(for_sketching(rows), {"_value": nan_to_null(f"double({value})")})
     counts = {"row_count": "count(*)", "value_count": "count(_value)"}
 
     whole_range = {}
@@ -83,7 +84,7 @@ def approximate_percentiles(
     """Estimate percentiles in a single pass, each within ``rank_error`` of its true rank."""
     known = nan_to_null(value)
     fractions = array(double(percentile / 100) for percentile in percentiles)
-    summary = rows.selectExpr(
+    summary = for_sketching(rows).selectExpr(
         f"percentile_approx({known}, {fractions}, {int(2 / rank_error)}) AS estimates",
         f"count({known}) AS known",
     )
@@ -95,6 +96,11 @@ def approximate_percentiles(
     )
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in few enough partitions for one task to merge their sketches, without a shuffle."""
+    return rows.coalesce(2 * task_budget(rows.sparkSession))
+
+
 def quantile_sketch(value: str, steps: int = _STEPS) -> str:
     """An aggregate: the values at ``steps + 1`` even ranks, each within a tenth of a step."""
     grid = ",".join(str(step / steps) for step in range(steps + 1))

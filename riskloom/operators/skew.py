@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riskloom.functions.expressions import add_columns
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, task_budget
 from riskloom.settings import BROADCAST_BYTES, HEAVY_GROUP_ROWS
 
 # Only the largest groups are split, which bounds the table that names them. Every other group
@@ -47,7 +47,7 @@ class HeavyKeys:
         """Count the groups in one pre-aggregated pass over the key columns."""
         spark = rows.sparkSession
         limit = HEAVY_GROUP_ROWS.of(spark)
-        most_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_pieces = 4 * task_budget(spark)
         found = (
             rows.groupBy(*keys)
             .count()
@@ -142,21 +142,20 @@ class GroupFigures:
         self._by = list(by)
         if self._by:
             self._table = LookupTable.build(figures)
-            self.rows = self._table.rows
         else:
-            only_row = figures.toArrow()
-            self._values = only_row.to_pylist()[0]
-            self.rows = figures.sparkSession.createDataFrame(only_row)
+            self._types = dict(figures.dtypes)
+            self._values = figures.first().asDict()
 
     def largest(self, column: str) -> float | None:
         """The highest value that any group has in the column."""
         if self._by:
-            return self.rows.selectExpr(f"max({column})").first()[0]
+            return self._table.rows.selectExpr(f"max({column})").first()[0]
         return self._values[column]
 
     def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows with the figures of their group as further columns."""
         if self._by:
             return self._table.attach(rows, self._by)
         return rows.withColumns(
-            {name: F.lit(self._values[name]).cast(kind) for name, kind in self.rows.dtypes}
+            {name: F.lit(value).cast(self._types[name]) for name, value in self._values.items()}
         )

@@ -110,7 +110,11 @@ class AlertStore:
     def merge_feedback(self, feedback: DataFrame) -> None:
         """Record updates, in any order and however often; set aside those that match no alert."""
         stored = self._raised.read().selectExpr("alert_id", "true AS _stored")
-        updates = materialize(alerts.latest_updates(feedback).join(stored, "alert_id", "left"))
+        updates, _ = concurrently(
+            self._spark,
+            partial(materialize, alerts.latest_updates(feedback).join(stored, "alert_id", "left")),
+            partial(alerts.require_known_statuses, feedback),
+        )
 
         def set_aside() -> None:
             unknown = updates.where("_stored IS NULL").selectExpr("alert_id", "true AS _unknown")

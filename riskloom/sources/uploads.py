@@ -118,7 +118,7 @@ def _ingest(lines: DataFrame, layout: Layout, finish: Callable[[DataFrame], Data
         f"_at_{column}": f"int(array_position(header, {text(name)}))"
         for column, name in layout.headers.items()
     }
-    accepted = _files(lines.where("line_no = 0")).where(f"size({layout.missing_from('header')}) = 0")
+    accepted = _headers(lines).where(f"size({layout.missing_from('header')}) = 0")
     headers = LookupTable.build(
         accepted.select("file_name", *named({"_width": "size(header)", **positions}))
     )
@@ -147,12 +147,14 @@ def _ingest(lines: DataFrame, layout: Layout, finish: Callable[[DataFrame], Data
     )
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    first_lines = lines.where("line_no = 0 AND line_text <> ''")
+    return first_lines.selectExpr("file_name", f"{csv_fields('line_text')} AS header")
+
+
 def _files(lines: DataFrame) -> DataFrame:
     """One row per file: its ``header`` names, none if it has no header, and its ``data_lines``."""
-    per_file = {
-        "first_line": "max(IF(line_no = 0 AND line_text <> '', line_text, NULL))",
-        "data_lines": "count_if(line_no > 0 AND line_text <> '')",
-    }
-    header = f"coalesce({csv_fields('first_line')}, array()) AS header"
-    files = lines.groupBy("file_name").agg(*named(per_file))
-    return files.selectExpr("file_name", header, "data_lines")
+    data_lines = {"data_lines": "count_if(line_no > 0 AND line_text <> '')"}
+    files = lines.groupBy("file_name").agg(*named(data_lines))
+    with_headers = files.join(_headers(lines), "file_name", "left")
+    return add_columns(with_headers, {"header": "coalesce(header, array())"})

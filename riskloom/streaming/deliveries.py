@@ -57,6 +57,14 @@ def backfill(
     ``position`` is a whole-number expression, and rows that share a value arrive together. The job
     is resumed for each delivery, so more deliveries mean smaller triggers.
     """
+    spark = table.sparkSession
+
+    def work_off() -> None:
+        start_job(read_deliveries(spark, landing, table.schema)).awaitTermination()
+
+    # A delivery left by a stopped backfill must not share a trigger with its repeat.
+    if Location(spark, f"{landing}/delivery-*").matches():
+        work_off()
     for delivery in consecutive_ranges(table, position, deliveries):
         deliver(table.where(delivery), landing)
-        start_job(read_deliveries(table.sparkSession, landing, table.schema)).awaitTermination()
+        work_off()

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from riskloom import settings
+from riskloom.queries.models import saved_payment_model
 from riskloom.runtime import build_session
 from tests import odd_tables
-from tests.support import configured
+from tests.support import QUICK_TRAINING, configured
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             # Wall-clock times must come through unshifted in a zone that has daylight saving.
@@ -51,13 +52,20 @@ def small_data(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_data(spark, tmp_path_factory) -> str:
-    return odd_tables.write(spark, tmp_path_factory.mktemp("odd"), odd_tables.build())
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     policies = {"risk_policies": odd_tables.build()["risk_policies"]}
-    return odd_tables.write(spark, tmp_path_factory.mktemp("empty"), policies)
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), policies)
+
+
+@pytest.fixture(scope="session")
+def tiny_model(spark, tiny_data, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("model"))
+    saved_payment_model(spark, tiny_data, folder, QUICK_TRAINING)
+    return folder
 
 
 @pytest.fixture

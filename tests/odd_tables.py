@@ -9,12 +9,10 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.sources.schemas import SCHEMAS, table_path
+from tests.support import arrow_table
 
 # The night on which clocks in New York skip an hour.
 START = datetime(2025, 3, 9)
@@ -56,15 +54,14 @@ def build() -> dict[str, list[tuple]]:
     }
 
 
-def write(spark: SparkSession, folder: Path, tables: Mapping[str, list[tuple]]) -> str:
+def write(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     """Write every table as three files; those not in ``tables`` are left without rows."""
-    for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(spark.createDataFrame([], ddl).schema)
+    for name, columns in SCHEMAS.items():
         path = Path(table_path(str(folder), name))
         path.mkdir(parents=True)
         for part in range(3):
-            rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])[part::3]]
-            pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{part}.parquet")
+            rows = arrow_table(tables.get(name, [])[part::3], columns)
+            pq.write_table(rows, path / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from riskloom import TrainingSettings
 from riskloom.sources.schemas import SCHEMAS, table_path
 
+QUICK_TRAINING = TrainingSettings(trees=8, max_depth=8, folds=2)
+
 
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
@@ -29,6 +37,21 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def arrow_table(rows: Iterable[Iterable], columns: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def table(spark: SparkSession, rows: Iterable[Iterable], columns: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, columns), columns)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -62,6 +85,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert same, f"\n     got {ours}\nexpected {theirs}"
 
 
+def assert_blended(scores: pd.DataFrame) -> None:
+    assert scores.fraud_probability.between(0, 1).all() and scores.anomaly_score.between(0, 1).all()
+    assert (scores.hybrid_score == 0.7 * scores.fraud_probability + 0.3 * scores.anomaly_score).all()
+    steps = np.searchsorted([0.3, 0.5, 0.7], scores.hybrid_score, side="right")
+    assert (scores.risk_level == np.array(["low", "medium", "high", "critical"])[steps]).all()
+
+
 def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """By definition: the share of pairs in which the fraud scores higher, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
