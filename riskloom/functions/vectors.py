@@ -112,7 +112,8 @@ def reachable_cells(matrix: np.ndarray, pivots: np.ndarray, radius: np.ndarray)
     cells = []
     for first, squared, error in _squared_distances(matrix, pivots):
         own = squared.argmin(axis=1)
-        apart = np.vstack([near + slack for _, near, slack in _squared_distances(pivots[own], pivots)])
+        between_pivots = _squared_distances(pivots[own], pivots)
+        apart = np.vstack([near + slack for _, near, slack in between_pivots])
         reach = radius[first : first + len(own), None]
         margin = 4 * (error + np.take_along_axis(error, own[:, None], axis=1))
         lead = squared - squared.min(axis=1, keepdims=True) - margin

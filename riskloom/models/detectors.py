@@ -69,7 +69,7 @@ class PaymentDetector(_Detector):
     def score(
         self, payments: DataFrame, by: Sequence[str] = (), policy: RiskPolicy = DEFAULT_POLICY
     ) -> DataFrame:
-        """One score record per payment. All rows are one batch unless ``by`` tells batches apart."""
+        """One score record per payment. The rows are one batch unless ``by`` tells them apart."""
         keys = _carried(payments, by)
         explained = with_contributing_factors(self.features.transform_batches(payments, by))
         vectors = self._vectors(explained, *keys, "transaction_id", "contributing_factors")

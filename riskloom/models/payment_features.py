@@ -105,7 +105,8 @@ class PaymentFeatures(Unfitted):
                 return None
             return LookupTable.measure(categories.category_vocabulary(history, encoded))
 
-        (amounts, usual), vocabulary = concurrently(dataset.sparkSession, learn_amounts, learn_codes)
+        spark = dataset.sparkSession
+        (amounts, usual), vocabulary = concurrently(spark, learn_amounts, learn_codes)
         wants_places = self._wants("is_new_location", "risk_score_heuristic")
         return PaymentFeatureModel(
             feature_columns=self.feature_columns,

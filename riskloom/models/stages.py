@@ -13,6 +13,6 @@ class Unfitted(Estimator):
     """An estimator holds settings only. What ``fit`` returns can transform, score and be saved."""
 
     def _refuse(self, *_: Any, **__: Any) -> NoReturn:
-        raise NotFittedError(f"{type(self).__name__} is not fitted; use the model that fit() returns")
+        raise NotFittedError(f"{type(self).__name__} is not fitted; use what fit() returns")
 
     transform = score = save = _refuse

@@ -55,10 +55,12 @@ def with_batch_activity(payments: DataFrame, by: Sequence[str] = ()) -> DataFram
     """The fallback for a feed without customers: the whole batch stands in for the customer."""
     keys = [*by, "hour_of_day"]
     hours = payments.groupBy(*keys).agg(*named({"transactions_same_hour": "count(hour_of_day)"}))
-    return add_columns(
-        GroupFigures(hours, keys).attach(payments),
-        {"transaction_frequency": "0L", "location_count": "0L", "amount_deviation": "amount_zscore"},
-    )
+    defaults = {
+        "transaction_frequency": "0L",
+        "location_count": "0L",
+        "amount_deviation": "amount_zscore",
+    }
+    return add_columns(GroupFigures(hours, keys).attach(payments), defaults)
 
 
 def with_lone_activity(payments: DataFrame, customer_absent: str) -> DataFrame:

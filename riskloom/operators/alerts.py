@@ -173,6 +173,7 @@ def false_positives_by_day(alerts: DataFrame, feedback: DataFrame) -> DataFrame:
         {"after": f"IF(status IS NULL, NULL, (max(latest) {by_day}).status)"},
         {"before": f"coalesce(lag(after) {by_day}, status)"},
     )
+    # The stored statuses count as changes on a day before all others.
     opening = alerts.selectExpr("date(NULL)", "status", "string(NULL)")
     changes = {
         f"_{name}": f"""sum({flag(f"after = '{status}'")} - {flag(f"before = '{status}'")})"""
@@ -184,9 +185,8 @@ def false_positives_by_day(alerts: DataFrame, feedback: DataFrame) -> DataFrame:
         .groupBy("as_of_date")
         .agg(*named(changes))
     )
-    standing = with_running_totals(
-        per_day, [F.asc_nulls_first("as_of_date")], {name: ("sum", f"_{name}") for name in _VERDICTS}
-    )
+    totals = {name: ("sum", f"_{name}") for name in _VERDICTS}
+    standing = with_running_totals(per_day, [F.asc_nulls_first("as_of_date")], totals)
     days = standing.where("as_of_date IS NOT NULL").select("as_of_date", *_VERDICTS)
     return add_columns(days, _RATE)
 

@@ -61,7 +61,10 @@ def histogram(
 
     width = f"((_high - _low) / {bins})"
     own_bin = f"int(least(floor(try_divide(_value - _low, {width})), {bins - 1}))"
-    counts = {"_counts": "map_from_entries(collect_list(struct(_bin, count)))", "_all": "sum(count)"}
+    counts = {
+        "_counts": "map_from_entries(collect_list(struct(_bin, count)))",
+        "_all": "sum(count)",
+    }
     groups = (
         add_columns(ranged, {"_bin": own_bin})
         .groupBy(*by, *bounds, "_bin")

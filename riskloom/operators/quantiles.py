@@ -8,7 +8,7 @@ values are merely counted, so a value that fills a third of the table costs noth
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -44,38 +44,23 @@ def order_statistics(
     values = add_columns(for_sketching(rows), {"_value": nan_to_null(f"double({value})")})
     counts = {"row_count": "count(*)", "value_count": "count(_value)"}
 
-    whole_range = {}
-    for name in ranks:
-        whole_range |= {
-            f"_{name}_low": "min(_value)",
-            f"_{name}_high": "max(_value)",
-            f"_{name}_before": "0L",
-            f"_{name}_inside": "count(_value)",
-            f"_{name}_sketch": quantile_sketch("_value"),
-        }
-    brackets = _narrow(values.groupBy(*by).agg(*named(counts | whole_range)), ranks, by)
-
-    position, sketches, contents, picks = dict(counts), {}, {}, {}
-    for name, rank in ranks.items():
-        inner = f"IF(_value > _{name}_from AND _value < _{name}_to, _value, NULL)"
-        position |= {
-            f"_{name}_low": f"min(_{name}_from)",
-            f"_{name}_high": f"min(_{name}_to)",
-            f"_{name}_before": f"count_if(_value <= _{name}_from)",
-        }
-        sketches |= {f"_{name}_inside": f"count({inner})", f"_{name}_sketch": quantile_sketch(inner)}
-        contents[f"_{name}_values"] = f"sort_array(collect_list({inner}))"
-        picks |= {f"{name}_at": _pick(name, rank), f"{name}_next": _pick(name, f"({rank}) + 1")}
+    wanted = [_Bracket(name, rank) for name, rank in ranks.items()]
+
+    def each(formulas: Callable[[_Bracket], dict[str, str]]) -> dict[str, str]:
+        return {name: text for bracket in wanted for name, text in formulas(bracket).items()}
+
+    def narrow(source: DataFrame, sketches: dict[str, str]) -> GroupFigures:
+        most = {"_sketched": f"greatest(0L, {', '.join(bracket.inside for bracket in wanted)})"}
+        sketched = source.groupBy(*by).agg(*named(counts | sketches))
+        return GroupFigures(sketched.select(*by, *named(most | each(_Bracket.new_edges))), by)
 
-    most_inside = (brackets.largest("_sketched") or 0) // _SHRINK
-    while most_inside > QUANTILE_VALUES.of(rows.sparkSession):
-        sketched = brackets.attach(values).groupBy(*by).agg(*named(position | sketches))
-        brackets = _narrow(sketched, ranks, by)
-        most_inside = brackets.largest("_sketched") // _SHRINK
+    edges = narrow(values, each(_Bracket.sketch_everything))
+    while (edges.largest("_sketched") or 0) // _SHRINK > QUANTILE_VALUES.of(rows.sparkSession):
+        edges = narrow(edges.attach(values), each(_Bracket.sketch_inside))
 
-    aggregates = dict(aggregates or {})
-    gathered = brackets.attach(values).groupBy(*by).agg(*named(position | contents | aggregates))
-    return gathered.select(*by, *counts, *aggregates, *named(picks))
+    figures = counts | dict(aggregates or {})
+    gathered = edges.attach(values).groupBy(*by).agg(*named(figures | each(_Bracket.gather_inside)))
+    return gathered.select(*by, *figures, *named(each(_Bracket.results)))
 
 
 def approximate_percentiles(
@@ -107,23 +92,62 @@ def quantile_sketch(value: str, steps: int = _STEPS) -> str:
     return f"percentile_approx({value}, CAST(split('{grid}', ',') AS ARRAY<DOUBLE>), {10 * steps})"
 
 
-def _narrow(sketched: DataFrame, ranks: Mapping[str, str], by: Sequence[str]) -> GroupFigures:
-    """New bracket edges, one step of the sketch beyond each rank and its successor."""
-    edges = {"_sketched": f"greatest(0L, {', '.join(f'_{name}_inside' for name in ranks)})"}
-    for name, rank in ranks.items():
-        place = f"(({rank}) - _{name}_before)"
-        steps_per_value = f"try_divide({_STEPS}D, _{name}_inside)"
-        below = f"greatest(least(floor({place} * {steps_per_value}) - 1, {_STEPS}), -1)"
-        above = f"greatest(least(ceil(({place} + 2) * {steps_per_value}) + 1, {_STEPS + 1}), 0)"
-        edges[f"_{name}_from"] = f"coalesce(get(_{name}_sketch, int({below})), _{name}_low)"
-        edges[f"_{name}_to"] = f"coalesce(get(_{name}_sketch, int({above})), _{name}_high)"
-    return GroupFigures(sketched.select(*by, *named(edges)), by)
-
-
-def _pick(name: str, rank: str) -> str:
-    place = f"(({rank}) - _{name}_before)"
-    return f"""CASE
-        WHEN {place} < 0 THEN _{name}_low
-        WHEN {place} < size(_{name}_values) THEN _{name}_values[int({place})]
-        ELSE _{name}_high
-    END"""
+class _Bracket:
+    """The formulas that close in on one rank and its successor.
+
+    Rows carry the bracket's current edges. A pass sums them up into the edges, the number of
+    values up to the lower one, and a sketch or a list of the values strictly between.
+    """
+
+    def __init__(self, name: str, rank: str) -> None:
+        self._name = name
+        self._from, self._to = f"_{name}_from", f"_{name}_to"
+        self._low, self._high = f"_{name}_low", f"_{name}_high"
+        self._before, self.inside = f"_{name}_before", f"_{name}_inside"
+        self._values = f"_{name}_values"
+        self._place = f"(({rank}) - {self._before})"
+        self._inner = f"IF(_value > {self._from} AND _value < {self._to}, _value, NULL)"
+
+    def sketch_everything(self) -> dict[str, str]:
+        return {
+            self._low: "min(_value)",
+            self._high: "max(_value)",
+            self._before: "0L",
+            self.inside: "count(_value)",
+            self._values: quantile_sketch("_value"),
+        }
+
+    def sketch_inside(self) -> dict[str, str]:
+        sketch = {self.inside: f"count({self._inner})", self._values: quantile_sketch(self._inner)}
+        return self._position() | sketch
+
+    def gather_inside(self) -> dict[str, str]:
+        return self._position() | {self._values: f"sort_array(collect_list({self._inner}))"}
+
+    def new_edges(self) -> dict[str, str]:
+        """One step of the sketch beyond the two ranks; past its ends, the old edges stay."""
+        steps_per_value = f"try_divide({_STEPS}D, {self.inside})"
+        below = f"least(floor({self._place} * {steps_per_value}) - 1, {_STEPS})"
+        above = f"least(ceil(({self._place} + 2) * {steps_per_value}) + 1, {_STEPS + 1})"
+        return {
+            self._from: f"coalesce(get({self._values}, int(greatest({below}, -1))), {self._low})",
+            self._to: f"coalesce(get({self._values}, int(greatest({above}, 0))), {self._high})",
+        }
+
+    def results(self) -> dict[str, str]:
+        places = {f"{self._name}_at": self._place, f"{self._name}_next": f"({self._place} + 1)"}
+        return {
+            name: f"""CASE
+                WHEN {place} < 0 THEN {self._low}
+                WHEN {place} < size({self._values}) THEN {self._values}[int({place})]
+                ELSE {self._high}
+            END"""
+            for name, place in places.items()
+        }
+
+    def _position(self) -> dict[str, str]:
+        return {
+            self._low: f"min({self._from})",
+            self._high: f"min({self._to})",
+            self._before: f"count_if(_value <= {self._from})",
+        }

@@ -88,8 +88,7 @@ def _rolling_in_blocks(
     ordering = [*keys, *map(F.asc_nulls_last, order)]
     numbered = number_rows(rows, ordering, "_position", first=0).rows
     own_block = f"_position DIV {length}"
-    blocks = add_columns(
-        numbered, {"_block": f"explode(sequence({own_block}, (_position + {overlap}) DIV {length}))"}
-    )
+    last_block = f"(_position + {overlap}) DIV {length}"
+    blocks = add_columns(numbered, {"_block": f"explode(sequence({own_block}, {last_block}))"})
     rolled = _rolling(blocks, [*keys, "_block"], ["_position"], frame_sizes)
     return rolled.where(f"_block = {own_block}").drop("_block", "_position")

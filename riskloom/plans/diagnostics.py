@@ -68,11 +68,9 @@ def payment_charts(
 def publish_charts(spark: SparkSession, folder: str, charts: Mapping[str, DataFrame]) -> DataFrame:
     """Write the charts and return their points as one table, with the name in ``chart``."""
     publish(spark, folder, charts)
-    stored = (
-        StoredTable(spark, f"{folder}/{name}", _POINTS).read().selectExpr(f"{text(name)} chart", "*")
-        for name in charts
-    )
-    return reduce(DataFrame.union, stored)
+    stored = {name: StoredTable(spark, f"{folder}/{name}", _POINTS).read() for name in charts}
+    labelled = (points.selectExpr(f"{text(name)} AS chart", "*") for name, points in stored.items())
+    return reduce(DataFrame.union, labelled)
 
 
 def _model_charts(training: Training, scores: DataFrame, shown_score: str) -> dict[str, DataFrame]:

@@ -32,7 +32,9 @@ def raise_alerts(
 ) -> DataFrame:
     """Add alerts for the high logged scores to the store, and return only those."""
     store, scores = concurrently(
-        spark, partial(working_store, spark, data_dir, output), partial(load_scores, spark, data_dir)
+        spark,
+        partial(working_store, spark, data_dir, output),
+        partial(load_scores, spark, data_dir),
     )
     return store.raise_alerts(scores, "output_no", RiskPolicy(alert_threshold=threshold))
 

@@ -33,7 +33,7 @@ from riskloom.sources.stores import LocationStore
 def stored_feature_state(
     spark: SparkSession, data_dir: str, features: PaymentFeatures, output: str
 ) -> PaymentFeatureModel:
-    """Fit on the history and save the ``state``; return it as loaded, cut loose from the history."""
+    """Fit on the history, save the ``state``, and return it as it loads from there."""
     _save_state(spark, features.fit(_history(spark, data_dir)), output)
     return PaymentFeatureModel.load(spark, latest_write(spark, f"{output}/state"))
 

@@ -36,8 +36,8 @@ def train_transaction_model(
     output: str | None = None,
 ) -> DataFrame:
     """Train, save and report; return every row's side and the predictions for held-out rows."""
-    source = table_path(data_dir, "transactions")
-    run = training.train_payment_model(spark, source, output or new_folder(spark, "model"), settings)
+    source, folder = table_path(data_dir, "transactions"), output or new_folder(spark, "model")
+    run = training.train_payment_model(spark, source, folder, settings)
     sides = ("transaction_id", "is_fraud", "split")
     return run.held_out.select(*sides, "fraud_probability", "predicted_label").unionByName(
         run.rows.where("split = 'train'").select(*sides), allowMissingColumns=True
@@ -65,8 +65,8 @@ def detect_end_to_end(
     output: str | None = None,
 ) -> DataFrame:
     """Train on the history, then score and alert on every one of its rows."""
-    folder = output or new_folder(spark, "detection")
-    return detection.detect_end_to_end(spark, table_path(data_dir, "transactions"), folder, settings)
+    source, folder = table_path(data_dir, "transactions"), output or new_folder(spark, "detection")
+    return detection.detect_end_to_end(spark, source, folder, settings)
 
 
 def transaction_diagnostics(

@@ -47,7 +47,9 @@ def export_alerts(alerts: DataFrame, folder: str) -> DataFrame:
     return export_scores(alerts.select(*ALERT_COLUMNS), folder)
 
 
-def _export(rows: DataFrame, folder: str, file_format: str, options: Mapping[str, str]) -> DataFrame:
+def _export(
+    rows: DataFrame, folder: str, file_format: str, options: Mapping[str, str]
+) -> DataFrame:
     schema = rows.schema.toNullable().toDDL()
     table = StoredTable(rows.sparkSession, folder, schema, file_format, options)
     return table.read(table.replace(rows))

@@ -106,10 +106,13 @@ def _read(spark: SparkSession, source: Source) -> DataFrame:
 
 def _typed(rows: DataFrame, headers: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
     present = set(rows.columns)
-    renamed = rows.withColumnsRenamed(
-        {header: name for name, header in headers.items() if header in present - {name} and name not in present}
-    )
-    casts = {name: f"try_cast({name} AS {types[name]})" for name in renamed.columns if name in types}
+    names = {header: name for name, header in headers.items() if name not in present}
+    renamed = rows.withColumnsRenamed({old: new for old, new in names.items() if old in present})
+    casts = {
+        name: f"try_cast({name} AS {types[name]})"
+        for name, kind in renamed.dtypes
+        if name in types and types[name] != kind.upper()
+    }
     return add_columns(renamed, casts)
 
 

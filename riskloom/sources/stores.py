@@ -147,7 +147,8 @@ class LocationStore:
     """The stored profile of where each customer has paid."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = StoredTable(spark, folder, "customer_id STRING, location STRING, outcome STRING")
+        schema = "customer_id STRING, location STRING, outcome STRING"
+        self._table = StoredTable(spark, folder, schema)
 
     def fit(self, history: DataFrame) -> None:
         """Learn the whole profile anew."""

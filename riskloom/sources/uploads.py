@@ -105,9 +105,9 @@ def ingest_payments(lines: DataFrame) -> Ingested:
 
     def with_ids(rows: DataFrame) -> DataFrame:
         has_ids = "_at_transaction_id > 0"
-        position = {"_position": ("sum", "1")}
-        unnamed = with_running_totals(rows.where(f"NOT {has_ids}"), ["line_no"], position, ["file_name"])
-        renamed = add_columns(unnamed, {"transaction_id": "concat('txn_', _position - 1)"})
+        unnamed, position = rows.where(f"NOT {has_ids}"), {"_position": ("sum", "1")}
+        counted = with_running_totals(unnamed, ["line_no"], position, by=["file_name"])
+        renamed = add_columns(counted, {"transaction_id": "concat('txn_', _position - 1)"})
         return rows.where(has_ids).unionByName(renamed.drop("_position"))
 
     return _ingest(lines, PAYMENT_LAYOUT, with_ids)

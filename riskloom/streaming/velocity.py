@@ -23,7 +23,8 @@ from riskloom.sources.stores import Log, append_changes
 from riskloom.streaming.deliveries import for_each_trigger
 
 _ORDER = ("batch_id", "txn_time", "arrival_no")
-_STATE = "customer_id STRING, batch_id BIGINT, txn_time TIMESTAMP_NTZ, arrival_no BIGINT, amount DOUBLE"
+_STATE = """customer_id STRING, batch_id BIGINT, txn_time TIMESTAMP_NTZ, arrival_no BIGINT,
+    amount DOUBLE"""
 
 
 def track_velocity(
@@ -47,7 +48,8 @@ def track_velocity(
         earlier = state.read().join(customers, "customer_id", "semi").distinct()
         rows = unseen.selectExpr("*", "true AS _new").unionByName(earlier, allowMissingColumns=True)
         rolled = velocity_across_batches(materialize(rows), frame_sizes).where("_new")
-        return rolled.select("arrival_no", "batch_id", "customer_id", *velocity_columns(frame_sizes), "is_late")
+        figures = velocity_columns(frame_sizes)
+        return rolled.select("arrival_no", "batch_id", "customer_id", *figures, "is_late")
 
     def handle(rows: DataFrame) -> None:
         arrived = rows.selectExpr("customer_id", *_ORDER, f"{nan_to_null('amount')} AS amount")

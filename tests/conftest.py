@@ -11,6 +11,8 @@ from riskloom.runtime import build_session
 from tests import odd_tables
 from tests.support import QUICK_TRAINING, configured
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             # Wall-clock times must come through unshifted in a zone that has daylight saving.

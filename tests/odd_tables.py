@@ -24,8 +24,8 @@ AWKWARD_TEXT = [
     "B",
     "a",
     "café",
-    "café",
-    "～",
+    "cafe\u0301",
+    "\uff5e",
     "\U0001f600",
     'Stall "9", \\ east\nside',
     "# it's \\",

@@ -87,7 +87,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_blended(scores: pd.DataFrame) -> None:
     assert scores.fraud_probability.between(0, 1).all() and scores.anomaly_score.between(0, 1).all()
-    assert (scores.hybrid_score == 0.7 * scores.fraud_probability + 0.3 * scores.anomaly_score).all()
+    blend = 0.7 * scores.fraud_probability + 0.3 * scores.anomaly_score
+    assert (scores.hybrid_score == blend).all()
     steps = np.searchsorted([0.3, 0.5, 0.7], scores.hybrid_score, side="right")
     assert (scores.risk_level == np.array(["low", "medium", "high", "critical"])[steps]).all()
 

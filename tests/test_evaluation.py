@@ -51,7 +51,8 @@ def test_estimated_areas_stay_close_however_scores_crowd(spark, squeeze):
     rng = np.random.default_rng(11)
     labels = (rng.random(30_000) < 0.15).astype(int)
     scores = squeeze(rng.beta(1 + 2 * labels, 2))
-    rows, frauds, area, precision = approximate_ranking_metrics(scored(spark, labels, scores)).first()
+    estimate = approximate_ranking_metrics(scored(spark, labels, scores))
+    rows, frauds, area, precision = estimate.first()
     assert (rows, frauds) == (len(labels), labels.sum())
     assert area == pytest.approx(roc_auc(labels, scores), abs=0.001)
     assert precision == pytest.approx(average_precision(labels, scores), abs=0.005)
@@ -71,7 +72,9 @@ def test_a_lone_row_is_the_strangest_of_its_batch(spark):
 
 
 def test_more_policies_than_one_pass_takes(spark):
-    policies = spark.range(70).selectExpr("string(id) AS policy_name", "id / 100 AS alert_threshold")
+    policies = spark.range(70).selectExpr(
+        "string(id) AS policy_name", "id / 100 AS alert_threshold"
+    )
     outputs = spark.sql("SELECT 0D AS fraud_probability, 1D AS anomaly_score")
     counted = tuples(levels_by_policy(outputs, policies))
     assert len(counted) == 4 * 70

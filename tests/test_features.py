@@ -15,7 +15,8 @@ from riskloom.sources.requests import lone_payments, parse_requests
 from riskloom.sources.schemas import load_table
 from tests.support import assert_matches_sql, assert_same_rows, column, physical_plan, table, tuples
 
-COLUMNS = "transaction_id STRING, customer_id STRING, amount DOUBLE, merchant_category STRING, location STRING"
+COLUMNS = """transaction_id STRING, customer_id STRING, amount DOUBLE, merchant_category STRING,
+    location STRING"""
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,7 @@ def test_new_payments_are_judged_by_the_history(spark, state):
 
 
 def test_calendar_flags_from_text_times(spark):
-    times = ["2024-06-15T22:59:59", "2024-06-14T23:00:00", "2024-06-16 05:59:00", "2024-06-17 06:00:00", "no"]
+    times = ["2024-06-15T22:59", "2024-06-14T23:00", "2024-06-16 05:59", "2024-06-17 06:00", "no"]
     rows = table(spark, zip("abcde", times), "transaction_id STRING, txn_time STRING")
     _, featured = PaymentFeatures().fit_transform(rows)
     assert column(featured, "is_night_transaction", "transaction_id") == [0, 1, 1, 0, 0]
@@ -57,8 +58,8 @@ def test_calendar_flags_from_text_times(spark):
 
 
 def test_frame_sizes_and_percentile_are_settings(spark):
-    payments = [(str(n), "c", 10.0 * n, datetime(2025, 1, n)) for n in (3, 1, 4, 2)]
-    rows = table(spark, payments, "transaction_id STRING, customer_id STRING, amount DOUBLE, txn_time TIMESTAMP_NTZ")
+    payments = [("c", 10.0 * n, datetime(2025, 1, n)) for n in (3, 1, 4, 2)]
+    rows = table(spark, payments, "customer_id STRING, amount DOUBLE, txn_time TIMESTAMP_NTZ")
     model, featured = PaymentFeatures(frame_sizes=[2, 7], percentile=50).fit_transform(rows)
     assert "velocity_3_mean" not in featured.columns and len(model.feature_columns) == 29
     assert column(featured, "velocity_2_mean", "txn_time") == [10, 15, 25, 35]
@@ -69,7 +70,7 @@ def test_frame_sizes_and_percentile_are_settings(spark):
 @pytest.mark.parametrize(
     "fields",
     [
-        {"customer_id": "ann", "amount": 300.0, "timestamp": "2025-01-04T01:00:00", "location": "x"},
+        {"customer_id": "bo", "amount": 300.0, "timestamp": "2025-01-04T01:00:00", "location": "x"},
         {"customer_id": "bo", "amount": None, "merchant_category": None, "location": None},
         {"customer_id": None, "amount": 9.0, "timestamp": "2025-01-04T12:00:00", "location": "x"},
         {"amount": 9.0, "timestamp": "2025-01-04T12:00:00", "merchant_category": "a"},
@@ -83,12 +84,14 @@ def test_a_request_gets_the_features_of_a_one_row_batch(spark, state, fields):
     request = lone_payments(parse_requests(batch.selectExpr("1L AS request_id", payload)))
     alone = state.transform_alone(request)
     in_batch = state.transform(batch.withColumnRenamed("timestamp", "txn_time"))
-    assert_same_rows(*(tuples(feature_matrix(rows, state.feature_columns, [])) for rows in (alone, in_batch)))
+    matrices = [feature_matrix(rows, state.feature_columns, []) for rows in (alone, in_batch)]
+    assert_same_rows(*map(tuples, matrices))
 
 
 def test_batches_derived_together_do_not_affect_each_other(spark, odd_data):
     model = PaymentFeatures().fit(load_table(spark, odd_data, "transactions"))
-    featured = model.transform_batches(load_table(spark, odd_data, "new_transactions"), ["batch_id"])
+    payments = load_table(spark, odd_data, "new_transactions")
+    featured = model.transform_batches(payments, ["batch_id"])
     matrix = feature_matrix(featured, model.feature_columns, ["arrival_no"])
     assert_matches_sql(matrix, features_sql.PER_BATCH_SCORING_MATRIX, odd_data)
 

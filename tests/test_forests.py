@@ -69,7 +69,9 @@ def test_the_forest_learns_the_signal_whatever_the_row_order(learnable):
 
 
 @pytest.mark.parametrize(("balanced", "probability"), [(True, 0.5), (False, 0.1)])
-def test_class_weights_decide_the_probability_where_features_say_nothing(spark, balanced, probability):
+def test_class_weights_decide_the_probability_where_features_say_nothing(
+    spark, balanced, probability
+):
     rows = examples(spark, np.ones((2000, 2)), (np.arange(2000) < 200).astype(int))
     model = RandomForest(replace(SMALL, balance_classes=balanced)).fit(rows)
     assert model.transform(rows).first().fraud_probability == pytest.approx(probability, abs=0.03)

@@ -36,7 +36,8 @@ def chart(points, name, series):
 
 
 def test_training_reports_what_it_measured_on_held_out_rows(spark, small_data, tmp_path):
-    rows = models.train_transaction_model(spark, small_data, QUICK_TRAINING, str(tmp_path)).toPandas()
+    result = models.train_transaction_model(spark, small_data, QUICK_TRAINING, str(tmp_path))
+    rows = result.toPandas()
     test = rows[rows.split == "test"]
     assert (len(rows), len(test)) == (20_000, 4_000)
     assert abs(test.is_fraud.sum() - rows.is_fraud.sum() / 5) <= 1
@@ -57,7 +58,8 @@ def test_training_reports_what_it_measured_on_held_out_rows(spark, small_data, t
     assert folds.fold.tolist() == list(range(QUICK_TRAINING.folds))
     assert folds[["tp", "fp", "fn", "tn"]].sum().sum() == len(rows)
     assert (folds.tp + folds.fn).sum() == rows.is_fraud.sum()
-    assert (folds.mean_f1[0], folds.std_f1[0]) == pytest.approx((folds.f1.mean(), folds.f1.std(ddof=0)))
+    assert folds.mean_f1[0] == pytest.approx(folds.f1.mean())
+    assert folds.std_f1[0] == pytest.approx(folds.f1.std(ddof=0))
     assert folds.mean_f1[0] >= 0.4
 
 
@@ -105,7 +107,8 @@ def test_an_incomplete_model_folder_fails_to_load(spark, tiny_model, tmp_path, l
 def test_the_whole_flow_alerts_in_order_of_time(spark, odd_data, tmp_path):
     payments = load_table(spark, odd_data, "transactions")
     settings = replace(QUICK_TRAINING, folds=0)
-    scores = riskloom.detect_end_to_end(spark, payments, str(tmp_path), settings, charts=True).toPandas()
+    result = riskloom.detect_end_to_end(spark, payments, str(tmp_path), settings, charts=True)
+    scores = result.toPandas()
     assert len(scores) == payments.count()
     assert_blended(scores)
 
@@ -125,7 +128,9 @@ def test_payment_charts(spark, tiny_data):
     hours = sorted(run_sql(datasets_sql.HOURLY_CLASS_COUNTS, tiny_data)[1])
     bins = sorted(run_sql(datasets_sql.AMOUNT_HISTOGRAM, tiny_data)[1])
     assert chart(points, "hourly", "Fraud").y.tolist() == [row[1] for row in hours]
-    assert chart(points, "amount", "Legitimate").y.tolist() == pytest.approx([row[-1] for row in bins[:50]])
+    assert chart(points, "amount", "Legitimate").y.tolist() == pytest.approx(
+        [row[-1] for row in bins[:50]]
+    )
     assert len(chart(points, "weekday", "all")) == 7 and len(chart(points, "score", "Fraud")) == 50
     assert points[points.chart == "confusion"].y.sum() == 400
     roc = chart(points, "roc", "all")
@@ -150,7 +155,8 @@ def test_a_backtest_learns_nothing_from_the_later_labels(spark, tiny_data, tmp_p
         "is_fraud", payments["is_fraud"].bitwiseXOR(payments["txn_time"].isNull().cast("int"))
     )
     honest, tampered = (
-        riskloom.backtest_payments(spark, rows, str(tmp_path), QUICK_TRAINING) for rows in (payments, flipped)
+        riskloom.backtest_payments(spark, rows, str(tmp_path), QUICK_TRAINING)
+        for rows in (payments, flipped)
     )
     assert honest.count() == 400
     assert honest.where("is_fraud = 1").count() != tampered.where("is_fraud = 1").count()
@@ -164,7 +170,8 @@ def test_the_card_model_scores_only_real_later_payments(spark, small_data, tmp_p
     later = [row[0] for row in sides if row[-1] == "test"]
     legitimate = sum(row[2] == 0 and row[-1] == "train" for row in sides)
     assert sorted(row[0] for row in tuples(scores)) == sorted(later)
-    assert tuples(read_published(spark, f"{tmp_path}/report", "oversampling")) == [(2400, 2 * legitimate)]
+    before_and_after = read_published(spark, f"{tmp_path}/report", "oversampling")
+    assert tuples(before_and_after) == [(2400, 2 * legitimate)]
     assert read_published(spark, f"{tmp_path}/report", "metrics").first().roc_auc > 0.5
 
     cards = load_table(spark, small_data, "card_transactions")
@@ -188,7 +195,7 @@ def test_the_benchmark_from_the_command_line(spark, tiny_data, tmp_path, capsys)
 
     rows = read_published(spark, f"{tmp_path}/out", "comparison").toPandas().set_index("model")
     assert set(rows.test_rows) == {60} and rows.roc_auc.between(0, 1).all()
-    assert rows.f1.isna().to_dict() == {"Random Forest": False, "Isolation Forest": True, "Hybrid (RF+IF)": False}
+    assert rows.index[rows.f1.isna()].tolist() == ["Isolation Forest"]
     written = next((tmp_path / "out" / "comparison_csv").glob("*/*.csv")).read_text()
     assert written.startswith("model,roc_auc,pr_auc,f1,precision,recall\n")
 

@@ -85,7 +85,8 @@ def test_amount_figures_equal_those_of_the_filled_amounts(spark, percentile):
             filled = np.append(amounts, [np.median(amounts)] * missing)
             scales = (filled.std(), filled.std(ddof=1)) if known > 1 else (1.0, 1.0)
             rows += [(name, amount) for amount in [*amounts, *[None] * missing]]
-            figures = [np.median(amounts), filled.mean(), *scales, np.percentile(filled, percentile)]
+            cut = np.percentile(filled, percentile)
+            figures = [np.median(amounts), filled.mean(), *scales, cut]
             figures = list(map(float, figures))
             if len(filled) == 1:
                 figures[3] = None

@@ -21,7 +21,8 @@ def brute_force(matrix, count=5):
     pairs = []
     for row, point in enumerate(matrix):
         distances = np.sqrt(((matrix - point) ** 2).sum(axis=1))
-        others = [other for other in np.argsort(distances, kind="stable")[: count + 1] if other != row]
+        nearest = np.argsort(distances, kind="stable")[: count + 1]
+        others = nearest[nearest != row]
         pairs += [(row, n + 1, int(o), float(distances[o])) for n, o in enumerate(others[:count])]
     return pairs
 

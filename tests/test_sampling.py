@@ -27,7 +27,8 @@ def shuffled(rows, seed=42):
     [(980, 21, (197, 4)), (95, 9, (19, 2)), (7, 0, (2, 0)), (0, 1, (0, 1)), (0, 0, (0, 0))],
 )
 def test_the_test_side_is_shared_by_largest_remainder(spark, legitimate, frauds, held_out):
-    sides = tuples(shuffled(labelled(spark, legitimate, frauds)).with_split().select("is_fraud", "split"))
+    split = shuffled(labelled(spark, legitimate, frauds)).with_split()
+    sides = tuples(split.select("is_fraud", "split"))
     assert len(sides) == legitimate + frauds
     assert (sides.count((0, "test")), sides.count((1, "test"))) == held_out
 

@@ -21,14 +21,17 @@ CARD_HEADER = "Time," + ",".join(f"V{n}" for n in range(1, 11)) + ",Amount,Class
 
 
 def test_awkward_values_survive_the_csv_export(spark, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "#x", "﻿x", "\t", "a\0b", "text", "NaN", "null"]
+    texts = ["a\rb", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "#x", "\ufeffx", "\t", "a\0b"]
+    texts += ["text", "NaN", "null"]
     moment = datetime(1500, 3, 9, 2, 30, 0, 1)
     rows = [(text, 0.1 + n * 1e17, moment) for n, text in enumerate(texts)] + [(None,) * 3]
     written = table(spark, rows, "text STRING, amount DOUBLE, at TIMESTAMP_NTZ")
     assert set(tuples(export_csv(written, str(tmp_path)))) == set(rows)
 
 
-def test_an_export_holds_one_json_object_per_line_and_a_rerun_replaces_it(spark, tiny_data, odd_data, tmp_path):
+def test_an_export_holds_one_json_object_per_line_and_a_rerun_replaces_it(
+    spark, tiny_data, odd_data, tmp_path
+):
     scores.export_scores_json(spark, tiny_data, str(tmp_path))
     count = scores.export_scores_json(spark, odd_data, str(tmp_path)).count()
     assert StoredTable(spark, str(tmp_path), file_format="json").read().count() == count == 203
@@ -120,7 +123,9 @@ def test_invalid_requests_are_quarantined_with_their_payloads(spark, odd_data, t
 def test_the_last_of_repeated_keys_counts_and_nan_is_no_json_number(spark):
     payloads = ['{"amount": "x", "amount": 2}', '{"amount": NaN}']
     parsed = parse_requests(table(spark, enumerate(payloads), "request_id BIGINT, payload STRING"))
-    assert sorted(tuples(parsed.select("request_id", "is_valid", "amount"))) == [(0, True, 2.0), (1, False, None)]
+    assert sorted(tuples(parsed.select("request_id", "is_valid", "amount"))) == [
+        (0, True, 2.0), (1, False, None)
+    ]
 
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):

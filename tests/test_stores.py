@@ -46,7 +46,9 @@ def test_a_rerun_after_a_stop_adds_and_renumbers_no_alert(spark, odd_data, tmp_p
     assert summary.total_alerts == current.count() and summary.generated_at is not None
 
 
-def test_feedback_merged_newest_first_and_folded_gives_the_same_store(spark, odd_data, tmp_path, monkeypatch):
+def test_feedback_merged_newest_first_and_folded_gives_the_same_store(
+    spark, odd_data, tmp_path, monkeypatch
+):
     monkeypatch.setattr(stores, "WRITES_BEFORE_FOLDING", 2)
     store = alerts.working_store(spark, odd_data, str(tmp_path))
     feedback = load_table(spark, odd_data, "alert_feedback")
@@ -66,9 +68,13 @@ def test_feedback_with_an_unknown_status_is_refused(spark, odd_data, tmp_path):
 
 
 def test_threshold_and_level_are_parameters(spark, odd_data):
-    expected = run_sql(f"SELECT count(*) FROM {scores_sql.SCORED} WHERE hybrid_score >= 0.2", odd_data)
+    expected = run_sql(
+        f"SELECT count(*) FROM {scores_sql.SCORED} WHERE hybrid_score >= 0.2", odd_data
+    )
     assert [(alerts.raise_alerts(spark, odd_data, threshold=0.2).count(),)] == expected[1]
-    assert set(tuples(alerts.alerts_by_risk(spark, odd_data, "low").select("risk_level"))) == {("low",)}
+    assert set(tuples(alerts.alerts_by_risk(spark, odd_data, "low").select("risk_level"))) == {
+        ("low",)
+    }
     with pytest.raises(ValueError, match="risk level"):
         alerts.alerts_by_risk(spark, odd_data, "severe")
 

@@ -63,7 +63,9 @@ def test_feedback_may_arrive_newest_first(spark, odd_data, tmp_path):
     assert_matches_sql(current, streams_sql.STREAM_ALERT_FEEDBACK, odd_data)
 
 
-def test_velocity_carries_over_batches_restarts_and_folded_state(spark, odd_data, tmp_path, monkeypatch):
+def test_velocity_carries_over_batches_restarts_and_folded_state(
+    spark, odd_data, tmp_path, monkeypatch
+):
     monkeypatch.setattr(stores, "WRITES_BEFORE_FOLDING", 3)
     payments = load_table(spark, odd_data, "new_transactions")
     job = partial(velocity.track_velocity, folder=str(tmp_path))
@@ -72,7 +74,9 @@ def test_velocity_carries_over_batches_restarts_and_folded_state(spark, odd_data
     assert_matches_sql(rolled, streams_sql.STREAM_VELOCITY, odd_data)
 
 
-def test_velocity_survives_a_failure_between_its_results_and_its_state(spark, odd_data, tmp_path, monkeypatch):
+def test_velocity_survives_a_failure_between_its_results_and_its_state(
+    spark, odd_data, tmp_path, monkeypatch
+):
     payments = load_table(spark, odd_data, "new_transactions")
     landing = f"{tmp_path}/landing"
 
@@ -108,7 +112,9 @@ def test_a_running_job_picks_up_deliveries_as_they_land(spark, odd_data, tmp_pat
         job.stop()
 
 
-def test_a_request_is_scored_once_however_late_its_copy_comes(spark, odd_data, tiny_model, tmp_path):
+def test_a_request_is_scored_once_however_late_its_copy_comes(
+    spark, odd_data, tiny_model, tmp_path
+):
     requests = load_table(spark, odd_data, "score_requests")
     job = partial(scoring.score_requests, model_folder=tiny_model, folder=str(tmp_path))
     run_with_stops(requests.where("request_id % 2 = 0"), "request_id", tmp_path, job, deliveries=1)
