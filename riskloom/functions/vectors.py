@@ -73,8 +73,8 @@ def nearest_in_block(seekers: pa.Table, members: pa.Table, count: int) -> pa.Tab
 
     A matrix product shortlists the candidates, whose distances are then computed exactly.
     """
-    ours, theirs = to_matrix(seekers["features"]), to_matrix(members["features"])
-    our_ids, their_ids = seekers["row_id"].to_numpy(), members["row_id"].to_numpy()
+    ours, theirs = to_matrix(seekers["seeker_features"]), to_matrix(members["member_features"])
+    our_ids, their_ids = seekers["seeker_row_id"].to_numpy(), members["member_row_id"].to_numpy()
     last = min(count, len(theirs) - 1)
     found = []
     for first, squared, error in _squared_distances(ours, theirs):
@@ -86,9 +86,13 @@ def nearest_in_block(seekers: pa.Table, members: pa.Table, count: int) -> pa.Tab
         distance = np.sqrt(np.square(ours[seeker] - theirs[member]).sum(axis=1))
         order = np.lexsort((their_ids[member], distance, seeker))
         best = order[np.arange(len(seeker)) - np.searchsorted(seeker, seeker) < count]
-        pairs = seekers.select(["row_id", "probe"]).take(seeker[best])
-        pairs = pairs.append_column("neighbour_id", pa.array(their_ids[member[best]]))
-        found.append(pairs.append_column("distance", pa.array(distance[best])))
+        pairs = {
+            "row_id": our_ids[seeker[best]],
+            "probe": seekers["seeker_probe"].take(seeker[best]),
+            "neighbour_id": their_ids[member[best]],
+            "distance": distance[best],
+        }
+        found.append(pa.table(pairs))
     return pa.concat_tables(found)
 
 

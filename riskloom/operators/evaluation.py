@@ -248,7 +248,7 @@ def alert_threshold_sweep(
 
 
 def approximate_ranking_metrics(scored: DataFrame, score: str = "fraud_probability") -> DataFrame:
-    """Estimate both areas in two scans, with no sort and a shuffle of a few thousand counts.
+    """Estimate both areas in two scans, shuffling only a few thousand counts.
 
     Bin edges are quantiles of the frauds' scores, and a score that equals an edge gets a bin of
     its own. Order is thus lost only between edges, among about 0.1% of the frauds at a time,
@@ -268,11 +268,9 @@ def approximate_ranking_metrics(scored: DataFrame, score: str = "fraud_probabili
         .agg(*named({"hits": "count_if(is_fraud = 1)", "others": "count_if(is_fraud = 0)"}))
     )
 
-    # There are at most two bins per edge, so one task can accumulate them.
-    falling = "OVER (ORDER BY bin DESC, on_edge DESC)"
+    totals = {"caught": ("sum", "hits"), "false_alerts": ("sum", "others")}
     accumulated = add_columns(
-        bins,
-        {"caught": f"sum(hits) {falling}", "false_alerts": f"sum(others) {falling}"},
+        with_running_totals(bins, [bins["bin"].desc(), bins["on_edge"].desc()], totals),
         {
             "caught_midway": "caught - IF(on_edge OR hits = 0, 0, (hits - 1) / 2)",
             "false_midway": "false_alerts - IF(on_edge, 0, others / 2)",

@@ -11,17 +11,18 @@ The input has a unique ``row_id`` and an array ``features`` of finite doubles. T
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions import vectors
-from riskloom.functions.expressions import add_columns, double
+from riskloom.functions.expressions import add_columns, array, double
 from riskloom.functions.randomness import DEFAULT_SEED, seeded_choice, seeded_uniform
 from riskloom.operators.sampling import draw_rows
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, task_budget
 from riskloom.settings import NEIGHBOUR_BLOCK_ROWS
 
 NEIGHBOURS = 5
@@ -128,10 +129,10 @@ class _Cells:
     def search(self, seekers: DataFrame) -> DataFrame:
         """The best members of each block of the listed cells; ``probe`` is the cell's place."""
         visits = seekers.selectExpr("row_id", "features", "posexplode(cells) AS (probe, cell)")
-        # One row per cell, so the pivot limit bounds it.
-        blocks = F.broadcast(
-            self._blocks(visits, "seeker").join(self._blocks(self._members, "member"), "cell")
-        )
+        blocks = {
+            "seeker": self._cell_sizes(visits) // self._block_rows + 1,
+            "member": self._sizes // self._block_rows + 1,
+        }
         count = self._count
 
         def compare(seeker_block: pa.Table, member_block: pa.Table) -> pa.Table:
@@ -140,25 +141,39 @@ class _Cells:
             return pa.table({})
 
         return (
-            _in_blocks(visits.join(blocks, "cell"), "seeker", "member")
-            .cogroup(_in_blocks(self._members.join(blocks, "cell"), "member", "seeker"))
+            _in_blocks(visits, blocks, "seeker", "member")
+            .cogroup(_in_blocks(self._members, blocks, "member", "seeker"))
             .applyInArrow(compare, "row_id BIGINT, probe INT, neighbour_id BIGINT, distance DOUBLE")
         )
 
-    def _blocks(self, rows: DataFrame, side: str) -> DataFrame:
-        counts = rows.groupBy("cell").count()
-        return counts.selectExpr("cell", f"ceil(count / {self._block_rows}) AS {side}_blocks")
+    def _cell_sizes(self, rows: DataFrame) -> np.ndarray:
+        if len(self) == 1:
+            return np.array([self.total])
+        sizes = dict(rows.groupBy("cell").count().collect())
+        return np.array([sizes.get(cell, 0) for cell in range(len(self))])
+
 
+def _in_blocks(
+    rows: DataFrame, blocks: Mapping[str, np.ndarray], own_side: str, other_side: str
+) -> GroupedData:
+    """Put each row in one block of its own side, and repeat it for every block of the other.
 
-def _in_blocks(rows: DataFrame, own_side: str, other_side: str):
-    """Put each row in one block of its own side, and repeat it for every block of the other."""
+    ``blocks`` gives, for both sides, the number of blocks in each cell.
+    """
+    in_cell = {
+        side: f"get({array(map(str, counts))}, int(cell))" for side, counts in blocks.items()
+    }
     placed = add_columns(
         rows,
-        {f"{own_side}_block": seeded_choice(f"{own_side}_blocks", 0, "block", "row_id")},
-        {f"{other_side}_block": f"explode(sequence(0L, {other_side}_blocks - 1))"},
+        {f"{own_side}_block": seeded_choice(in_cell[own_side], DEFAULT_SEED, "block", "row_id")},
+        {f"{other_side}_block": f"explode(sequence(0L, {in_cell[other_side]} - 1))"},
     )
-    keys = ["cell", "seeker_block", "member_block"]
-    return placed.toDF(*placed.columns).groupBy(*keys)
+    # Blocks are small to move but slow to compare, so Spark must not merge tasks by their size.
+    tasks = min(int(blocks["seeker"] @ blocks["member"]), 4 * task_budget(rows.sparkSession))
+    # Spark confuses the two sides of a cogroup if they share columns, so each gets its own names.
+    keys = [f"{own_side}_{key}" for key in ("cell", "seeker_block", "member_block")]
+    renamed = placed.toDF(*(f"{own_side}_{name}" for name in placed.columns))
+    return renamed.repartition(tasks, *keys).groupBy(*keys)
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:

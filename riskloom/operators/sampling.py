@@ -98,8 +98,10 @@ class ShuffledClasses:
     ) -> ShuffledClasses:
         """Shuffle by a hash of ``key``; ``tiebreak`` orders differing rows that share a key."""
         require_columns(rows.columns, ["is_fraud"], "The labelled input")
-        order = ["is_fraud", F.expr(seeded_hash(seed, "shuffle", *key)), *key, *tiebreak]
-        numbered = number_rows(rows, order, first=0).rows
+        # Class and hash share one number, since Spark sorts much faster on its first key alone.
+        lot = f"shiftrightunsigned({seeded_hash(seed, 'shuffle', *key)}, 2)"
+        class_and_lot = F.expr(f"shiftleft(bigint(is_fraud), 62) | {lot}")
+        numbered = number_rows(rows, [class_and_lot, *key, *tiebreak], first=0).rows
         return cls(numbered, class_counts(numbered))
 
     def with_split(self, test_share: float = TEST_SHARE) -> DataFrame:
@@ -118,8 +120,7 @@ class ShuffledClasses:
 
         starts = accumulate(self.counts.values(), initial=0)
         is_test = {
-            label: f"CAST(row_no - {start}L AS DECIMAL(18)) * {quotas[label]}BD % {count}BD"
-            f" < {quotas[label]}BD"
+            label: _at_even_steps(f"(row_no - {start}L)", quotas[label], count)
             for (label, count), start in zip(self.counts.items(), starts)
         }
         split = f"IF({_per_class(is_test, 'false')}, 'test', 'train')"
@@ -174,6 +175,13 @@ def _in_time_order(
     return numbered.rows, math.floor(numbered.total * train_share)
 
 
+def _at_even_steps(place: str, wanted: int, places: int) -> str:
+    """A condition that holds at exactly ``wanted`` of the places from 0 to ``places - 1``."""
+    if wanted * places >= 2**63:
+        place = f"CAST({place} AS DECIMAL(18))"
+    return f"{place} * {wanted}L % {places}L < {wanted}L"
+
+
 def _exact_share(test_share: float) -> Fraction:
     if not 0 < test_share < 1:
         raise ValueError(f"The test share lies strictly between 0 and 1, not at {test_share}")
