@@ -14,6 +14,7 @@ from riskloom.functions.risk import DEFAULT_POLICY, RISK_LEVELS, RiskPolicy
 from riskloom.operators.cleaning import fill_names
 from riskloom.operators.ordering import SortKeys, number_rows, top_ranked, with_running_totals
 from riskloom.operators.quantiles import MEDIAN, MEDIAN_RANK, order_statistics
+from riskloom.operators.skew import LookupTable
 
 STATUSES = ("open", "investigating", "confirmed_fraud", "false_positive", "dismissed")
 ALERT_COLUMNS = (
@@ -93,6 +94,16 @@ def apply_feedback(alerts: DataFrame, feedback: DataFrame) -> DataFrame:
     return add_columns(alerts.join(updates, "alert_id", "left"), current).drop("_status", "_notes")
 
 
+def unmatched_feedback(alerts: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The distinct updates that name none of the alerts."""
+    named_ids = feedback.select("alert_id").distinct()
+    # Cutting the alerts down first lets a little feedback be checked without shuffling them.
+    found = alerts.select("alert_id").join(named_ids, "alert_id", "semi")
+    unknown = named_ids.join(found, "alert_id", "anti").selectExpr("*", "true AS _unknown")
+    marked = LookupTable.build(unknown).attach(feedback, ["alert_id"])
+    return marked.where("_unknown").drop("_unknown").distinct()
+
+
 def unresolved(alerts: DataFrame) -> DataFrame:
     """The alerts that still wait for an analyst's verdict."""
     return alerts.where("status IN ('open', 'investigating')")

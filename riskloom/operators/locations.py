@@ -28,22 +28,24 @@ def location_lists(profile: DataFrame) -> DataFrame:
 
 def refit_locations(profile: DataFrame, newer: DataFrame) -> DataFrame:
     """Upsert a ``newer`` profile by customer; ``outcome`` says what became of each one."""
-    stored = profile.select("customer_id").distinct().selectExpr("*", "true AS _stored")
+    stored = _customers(profile).selectExpr("*", "true AS _stored")
     refitted = newer.join(stored, "customer_id", "left").selectExpr(
         *PLACE, "IF(_stored, 'replaced', 'inserted') AS outcome"
     )
-    kept = profile.join(newer.select("customer_id").distinct(), "customer_id", "anti")
+    kept = profile.join(_customers(newer), "customer_id", "anti")
     return refitted.unionByName(kept.selectExpr(*PLACE, "'kept' AS outcome"))
 
 
 def new_places(payments: DataFrame, profile: DataFrame) -> LookupTable:
     """The places in ``payments`` at which a customer of the profile has never paid.
 
-    Only distinct places meet the profile, so the payments themselves are not shuffled for it.
+    Only distinct places meet the profile, so the payments themselves are not shuffled for it. The
+    profile is first cut down to the batch's customers, so for a small batch it is only scanned.
     """
-    unseen = known_locations(payments).join(profile, PLACE, "anti")
-    customers = profile.select("customer_id").distinct()
-    return LookupTable.build(unseen.join(customers, "customer_id", "semi"))
+    places = known_locations(payments)
+    relevant = profile.join(_customers(places), "customer_id", "semi")
+    unseen = places.join(relevant, PLACE, "anti")
+    return LookupTable.build(unseen.join(_customers(relevant), "customer_id", "semi"))
 
 
 def with_new_location_flag(
@@ -52,3 +54,7 @@ def with_new_location_flag(
     """Add ``is_new_location``, given the payments' :func:`new_places`."""
     joined = places.part("true", *PLACE, "1 AS _new").attach(payments, PLACE, keys_from)
     return add_columns(joined, {"is_new_location": "coalesce(_new, 0)"}).drop("_new")
+
+
+def _customers(profile: DataFrame) -> DataFrame:
+    return profile.select("customer_id").distinct()

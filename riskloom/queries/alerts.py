@@ -73,6 +73,12 @@ def export_alerts(spark: SparkSession, data_dir: str, output: str | None = None)
     return exports.export_alerts(_current(spark, data_dir), folder)
 
 
+def unmatched_alert_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' updates that would be lost because they name no stored alert."""
+    stored = load_table(spark, data_dir, "alerts")
+    return alerts.unmatched_feedback(stored, _feedback(spark, data_dir))
+
+
 def open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that analysts still have to resolve."""
     return alerts.unresolved(_current(spark, data_dir))

@@ -42,6 +42,9 @@ FROM ({APPLY_ALERT_FEEDBACK})"""
 
 EXPORT_ALERTS = f"SELECT * REPLACE ({four_decimals('hybrid_score')}) FROM ({APPLY_ALERT_FEEDBACK})"
 
+UNMATCHED_ALERT_FEEDBACK = """
+SELECT DISTINCT * FROM alert_feedback WHERE alert_id NOT IN (SELECT alert_id FROM alerts)"""
+
 OPEN_ALERTS = f"SELECT * FROM ({APPLY_ALERT_FEEDBACK}) WHERE status IN ('open', 'investigating')"
 
 ALERTS_BY_RISK = f"SELECT * FROM ({APPLY_ALERT_FEEDBACK}) WHERE risk_level = 'critical'"

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.card_features import CardFeatures
-from riskloom.models.detectors import PaymentDetector
+from riskloom.models.detectors import CardDetector, PaymentDetector
 from riskloom.models.hybrid import TOP_FEATURES, ranked_features, training_examples
 from riskloom.models.isolation_forest import IsolationForest, IsolationTrees
 from riskloom.models.random_forest import RandomForest, cross_validate
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
+from riskloom.operators.sampling import split_at_time
 from riskloom.operators.scaling import feature_vectors
 from riskloom.operators.scores import SCORE_RECORD, SCORES, blend_scores, with_anomaly_score
 from riskloom.plans import backtesting, detection, diagnostics, training
@@ -180,6 +181,19 @@ def train_card_model_oversampled(
     return blend_scores(run.held_out).select("row_id", "is_fraud", *SCORES)
 
 
+def score_cards(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    output: str | None = None,
+) -> DataFrame:
+    """The later card payments' scores and risk levels from a model saved from the earlier ones."""
+    cards, folder = load_cards(spark, data_dir), output or new_folder(spark, "card-model")
+    training.fit_cards(cards, settings).detector.save(spark, folder)
+    sides = split_at_time(cards, "elapsed_seconds", "row_id", settings.test_share)
+    return CardDetector.load(spark, folder).score(sides.where("split = 'test'"))
+
+
 def card_diagnostics(
     spark: SparkSession,
     data_dir: str,

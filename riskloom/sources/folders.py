@@ -1,8 +1,8 @@
 """Output folders that stay readable when a job stops halfway or runs again.
 
 Every write goes to a new numbered subfolder and counts only once its ``_SUCCESS`` marker exists.
-A ``full`` subfolder replaces everything before it and an ``added`` one extends it. Nothing is
-deleted or renamed, so this holds on object stores too. A folder has one writer at a time.
+A ``full`` subfolder replaces everything before it and an ``added`` one extends it. No write
+deletes or renames anything, so this holds on object stores too. A folder has one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.runtime import concurrently
 
 _MARKER = "_SUCCESS"
-_WRITE_NAME = re.compile(r"(\d{8})-(full|added)-[0-9a-f]+")
+_WRITE_NAME = re.compile(r"(\d{8})-(full|added)-[0-9a-f]{8}.*")
 
 
 class Location:
@@ -37,9 +37,13 @@ class Location:
 
     def matches(self) -> list[str]:
         """The existing paths that this one names when read as a glob pattern."""
-        return sorted(
-            found.getPath().toString() for found in self._files.globStatus(self._path) or []
-        )
+        found = self._files.globStatus(self._path)
+        if not found:
+            return []
+        # Joined in the JVM, the paths come over in one call however many there are.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        return sorted(jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -80,10 +84,8 @@ def existing(spark: SparkSession, path: str) -> str:
 def read_finished(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a Parquet folder that must have been written to the end."""
     existing(spark, f"{path}/{_MARKER}")
-    rows = spark.read.load(path, "parquet", schema)
-    if not rows.inputFiles():
-        raise FileNotFoundError(f"{path} has lost its data files")
-    return rows
+    existing(spark, f"{path}/*.parquet")
+    return spark.read.load(path, "parquet", schema)
 
 
 def current_writes(spark: SparkSession, folder: str) -> list[str]:
@@ -107,11 +109,13 @@ def latest_write(spark: SparkSession, folder: str) -> str:
 
 
 @contextmanager
-def new_write(spark: SparkSession, folder: str, replaces: bool = True) -> Iterator[str]:
+def new_write(
+    spark: SparkSession, folder: str, replaces: bool = True, suffix: str = ""
+) -> Iterator[str]:
     """Yield the next subfolder to fill, and mark it finished if the block ends without error."""
     earlier = current_writes(spark, folder)
     number = int(earlier[-1].rpartition("/")[2][:8]) + 1 if earlier else 1
-    path = f"{folder}/{number:08d}-{'full' if replaces else 'added'}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/{number:08d}-{'full' if replaces else 'added'}-{uuid.uuid4().hex[:8]}{suffix}"
     yield path
     marker = Location(spark, f"{path}/{_MARKER}")
     if not marker.exists():
@@ -135,9 +139,9 @@ class StoredTable:
         """Make ``rows`` the whole content, and return the subfolder that holds their files."""
         return self._write(rows, replaces=True)
 
-    def append(self, rows: DataFrame) -> str:
-        """Add ``rows``, all or none, and return the subfolder that holds their files."""
-        return self._write(rows, replaces=False)
+    def append(self, rows: DataFrame, suffix: str = "") -> str:
+        """Add ``rows``, all or none, and return their subfolder, whose name ends in ``suffix``."""
+        return self._write(rows, replaces=False, suffix=suffix)
 
     def read(self, *writes: str) -> DataFrame:
         """The content as it stands now, or only the given subfolders."""
@@ -148,8 +152,8 @@ class StoredTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
 
-    def _write(self, rows: DataFrame, replaces: bool) -> str:
-        with new_write(self.spark, self.folder, replaces) as path:
+    def _write(self, rows: DataFrame, replaces: bool, suffix: str = "") -> str:
+        with new_write(self.spark, self.folder, replaces, suffix) as path:
             rows.write.save(path, self.file_format, **self.options)
         return path
 

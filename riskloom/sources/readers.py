@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.errors import require_columns
 from riskloom.functions.expressions import add_columns
 from riskloom.operators.ordering import number_rows
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, new_folder
 from riskloom.sources.folders import Location, current_writes
 from riskloom.sources.schemas import (
     CARD_COMPONENTS,
@@ -48,12 +48,12 @@ def read_payments(spark: SparkSession, source: Source, in_arrival_order: bool =
     Payments without ids are named ``txn_<position>``. With ``in_arrival_order``, an input that has
     no ``arrival_no`` gets the position under that name.
     """
-    rows = _read(spark, source)
+    rows, is_csv = _read(spark, source)
     generated = {"transaction_id": "concat('txn_', _position)"}
     if in_arrival_order:
         generated["arrival_no"] = "_position"
-    rows = _with_generated(rows, generated)
-    return _typed(rows, PAYMENT_HEADERS, _PAYMENT_TYPES)
+    payments = _typed(_with_generated(rows, generated), PAYMENT_HEADERS, _PAYMENT_TYPES)
+    return _as_parquet(payments) if is_csv else payments
 
 
 def read_cards(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,16 +61,17 @@ def read_cards(spark: SparkSession, source: Source) -> DataFrame:
 
     The time, the amount, the label and the first ten components are required.
     """
-    rows = _read(spark, source)
-    typed_columns = _typed(rows, CARD_HEADERS, {}).columns
-    require_columns(typed_columns, REQUIRED_CARD_COLUMNS, "The card input")
-    return _typed(_with_generated(rows, {"row_id": "_position"}), CARD_HEADERS, _CARD_TYPES)
+    rows, is_csv = _read(spark, source)
+    typed = _typed(rows, CARD_HEADERS, _CARD_TYPES)
+    require_columns(typed.columns, REQUIRED_CARD_COLUMNS, "The card input")
+    cards = _with_generated(typed, {"row_id": "_position"})
+    return _as_parquet(cards) if is_csv else cards
 
 
 def source_layout(spark: SparkSession, source: Source) -> str:
     """The name of the layout that the source's columns fit; ``unknown`` if it is missing."""
     try:
-        columns = set(_read(spark, source).columns)
+        columns = set(_read(spark, source, header_only=True)[0].columns)
     except FileNotFoundError:
         return UNKNOWN_LAYOUT
     if columns >= set(CARD_LAYOUT.required) or columns >= set(REQUIRED_CARD_COLUMNS):
@@ -78,30 +79,36 @@ def source_layout(spark: SparkSession, source: Source) -> str:
     return PAYMENT_LAYOUT.name if columns >= set(PAYMENT_LAYOUT.required) else UNKNOWN_LAYOUT
 
 
-def _read(spark: SparkSession, source: Source) -> DataFrame:
+def _read(spark: SparkSession, source: Source, header_only: bool = False) -> tuple[DataFrame, bool]:
+    """The source's rows as they are stored, and whether they come from CSV files."""
     if isinstance(source, DataFrame):
-        return source
+        return source, False
     source = str(source)
     if not Location(spark, source).matches():
         if _TABLE_NAME.fullmatch(source) and spark.catalog.tableExists(source):
-            return spark.table(source)
+            return spark.table(source), False
         raise FileNotFoundError(f"There is no file, folder or table named {source}")
     paths = current_writes(spark, source) or [source]
     lines = spark.read.text(paths, lineSep="\n")
-    files = lines.inputFiles()
-    if not files:
-        raise FileNotFoundError(f"{source} holds no data files")
-    if all(name.endswith(".parquet") for name in files):
-        return spark.read.parquet(*paths)
+    first = lines.selectExpr("value LIKE 'PAR1%' is_parquet", r"value LIKE '%\r' crlf").first()
+    if first is None:
+        raise FileNotFoundError(f"{source} holds no data")
+    if first.is_parquet:
+        return spark.read.parquet(*paths), False
 
     # Spark can split a file over tasks only if no quoted field runs across lines.
     open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
     options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-    if not lines.where(open_quote).isEmpty():
-        options["multiLine"] = True
-        if not lines.first()[0].endswith("\r"):
-            options["lineSep"] = "\n"
-    return spark.read.csv(paths, **options)
+    if not header_only and not lines.where(open_quote).isEmpty():
+        options |= {"multiLine": True, "lineSep": None if first.crlf else "\n"}
+    return spark.read.csv(paths, **options), True
+
+
+def _as_parquet(rows: DataFrame) -> DataFrame:
+    """Parse CSV once, since a job goes over its input several times, a few columns at a time."""
+    path = new_folder(rows.sparkSession, "parsed-csv")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _typed(rows: DataFrame, headers: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:

@@ -5,8 +5,8 @@ Every change can be repeated, so a job that stopped at any point is simply run a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,58 +14,71 @@ from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
 from riskloom.operators import alerts, locations
 from riskloom.operators.cleaning import fill_names
 from riskloom.operators.skew import LookupTable
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import concurrently
 from riskloom.sources.folders import StoredTable
 from riskloom.sources.schemas import SCHEMAS
 
 # State that is kept as a series of changes is folded into one write after this many.
 WRITES_BEFORE_FOLDING = 16
 
+_KEY_RANGE = re.compile(r"-keys_(-?\d+)_(-?\d+)$")
+
+
+def fold_when_due(
+    table: StoredTable, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Replace a long series of small writes by one that holds the same state."""
+    if len(table.writes()) >= WRITES_BEFORE_FOLDING:
+        table.replace(fold(table.read()))
+
 
 def append_changes(
     table: StoredTable, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Add only the changed rows, folding the earlier ones together from time to time."""
-    if len(table.writes()) >= WRITES_BEFORE_FOLDING:
-        table.replace(fold(table.read()))
+    fold_when_due(table, fold)
     table.append(changes)
 
 
 class Log:
     """An append-only table that takes each value of a whole-number ``key`` only once.
 
-    The key names a unit that arrives whole, such as a batch or a request. Only the stored keys in
-    the range of the incoming ones are read, which Parquet statistics make cheap.
+    The key names a unit that arrives whole, such as a batch or a request. Each write is named
+    after its range of keys, so only the writes that overlap incoming rows are searched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, schema: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, schema: str | None = None
+    ) -> None:
         self.table = StoredTable(spark, folder, schema)
         self.key = key
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the log does not hold yet."""
-        if not self.table.writes():
-            return rows
-        lowest, highest = rows.selectExpr(f"min({self.key})", f"max({self.key})").first()
-        if lowest is None:
-            return rows
-        nearby = self.read().where(f"{self.key} BETWEEN {lowest}L AND {highest}L")
-        seen = LookupTable.build(nearby.selectExpr(self.key, "true AS _seen").distinct())
-        if not seen.size_bytes:
-            return rows
-        return seen.attach(rows, [self.key]).where("_seen IS NULL").drop("_seen")
-
     def append(
         self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """Store what ``prepare`` makes of the unseen rows, and return the added records."""
-        added = prepare(self.unseen(rows))
-        path = self.table.append(added)
+        """Store what ``prepare`` makes of the rows with new keys, and return the added records."""
+        lowest, highest = rows.selectExpr(
+            f"coalesce(min({self.key}), 0)", f"coalesce(max({self.key}), 0)"
+        ).first()
+        added = prepare(self._unseen(rows, lowest, highest))
+        path = self.table.append(added, suffix=f"-keys_{lowest}_{highest}")
         return self.table.spark.read.schema(added.schema).parquet(path)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _unseen(self, rows: DataFrame, lowest: int, highest: int) -> DataFrame:
+        def may_overlap(write: str) -> bool:
+            keys = _KEY_RANGE.search(write)
+            return not keys or (int(keys[1]) <= highest and int(keys[2]) >= lowest)
+
+        writes = list(filter(may_overlap, self.table.writes()))
+        if not writes:
+            return rows
+        nearby = self.table.read(*writes).where(f"{self.key} BETWEEN {lowest}L AND {highest}L")
+        seen = LookupTable.build(nearby.selectExpr(self.key, "true AS _seen").distinct())
+        return seen.attach(rows, [self.key]).where("_seen IS NULL").drop("_seen")
+
 
 class AlertStore:
     """Alerts as they were raised, and analysts' updates beside them.
@@ -109,20 +122,16 @@ class AlertStore:
 
     def merge_feedback(self, feedback: DataFrame) -> None:
         """Record updates, in any order and however often; set aside those that match no alert."""
-        stored = self._raised.read().selectExpr("alert_id", "true AS _stored")
-        updates, _ = concurrently(
-            self._spark,
-            partial(materialize, alerts.latest_updates(feedback).join(stored, "alert_id", "left")),
-            partial(alerts.require_known_statuses, feedback),
-        )
+        raised = self._raised.read()
+
+        def record() -> None:
+            updates = alerts.latest_updates(feedback).join(raised.select("alert_id"), "alert_id")
+            append_changes(self._updates, updates, alerts.latest_updates)
 
         def set_aside() -> None:
-            unknown = updates.where("_stored IS NULL").selectExpr("alert_id", "true AS _unknown")
-            marked = LookupTable.measure(unknown).attach(feedback, ["alert_id"])
-            self._unmatched.append(marked.where("_unknown").drop("_unknown").distinct())
+            self._unmatched.append(alerts.unmatched_feedback(raised, feedback))
 
-        matched = updates.where("_stored").drop("_stored")
-        record = partial(append_changes, self._updates, matched, alerts.latest_updates)
+        alerts.require_known_statuses(feedback)
         concurrently(self._spark, record, set_aside)
 
     def current(self) -> DataFrame:

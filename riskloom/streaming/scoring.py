@@ -16,7 +16,7 @@ from riskloom.operators.signals import with_contributing_factors
 from riskloom.runtime import concurrently, materialize
 from riskloom.sources.folders import publish
 from riskloom.sources.requests import invalid_requests, lone_payments, parse_requests
-from riskloom.sources.stores import Log
+from riskloom.sources.stores import Log, fold_when_due
 from riskloom.streaming.deliveries import for_each_trigger
 
 
@@ -73,6 +73,7 @@ def track_statistics(
         return scores.score_totals(scores.blend_scores(rows, ["batch_id"], policy), ["batch_id"])
 
     def update(rows: DataFrame) -> None:
+        fold_when_due(totals.table)
         totals.append(rows, per_batch)
         publish(spark, folder, {"statistics": scores.combine_totals(totals.read())})
 

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from riskloom import settings
 from riskloom.queries.models import saved_payment_model
 from riskloom.runtime import build_session
 from tests import odd_tables
-from tests.support import QUICK_TRAINING, configured
+from tests.support import AS_IF_HUGE, QUICK_TRAINING, configured
 
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m"
 
@@ -72,15 +71,5 @@ def tiny_model(spark, tiny_data, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Limits so low that a few hundred rows take every path meant for very large tables."""
-    limits = {
-        settings.HEAVY_GROUP_ROWS.key: 12,
-        settings.BROADCAST_BYTES.key: 1,
-        settings.QUANTILE_VALUES.key: 1,
-        settings.NEIGHBOUR_BLOCK_ROWS.key: 8,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": 4,
-    }
-    with configured(spark, limits):
+    with configured(spark, AS_IF_HUGE):
         yield

@@ -16,11 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom import TrainingSettings
+from riskloom import TrainingSettings, settings
 from riskloom.sources.schemas import SCHEMAS, table_path
 
 QUICK_TRAINING = TrainingSettings(trees=8, max_depth=8, folds=2)
 
+# Limits so low that a few hundred rows take every path meant for very large tables.
+AS_IF_HUGE = {
+    settings.HEAVY_GROUP_ROWS.key: 12,
+    settings.BROADCAST_BYTES.key: 1,
+    settings.QUANTILE_VALUES.key: 1,
+    settings.NEIGHBOUR_BLOCK_ROWS.key: 8,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 4,
+}
+
 
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:

@@ -179,6 +179,13 @@ def test_the_card_model_scores_only_real_later_payments(spark, small_data, tmp_p
     assert_same_rows(tuples(again.drop("risk_level")), tuples(scores))
 
 
+def test_a_saved_card_model_gives_later_payments_a_risk_level(spark, odd_data):
+    scores = models.score_cards(spark, odd_data, QUICK_TRAINING).toPandas()
+    later = [row[0] for row in run_sql(cards_sql.TEMPORAL_SPLIT, odd_data)[1] if row[-1] == "test"]
+    assert sorted(scores.row_id) == sorted(later)
+    assert_blended(scores)
+
+
 def test_card_charts(spark, tiny_data):
     points = models.card_diagnostics(spark, tiny_data, QUICK_TRAINING).toPandas()
     assert set(points.chart) == {"confusion", "roc", "score", "importance"}

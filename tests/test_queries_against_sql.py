@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, run_sql, tuples
 
 GROUPS = ("files", "features", "datasets", "cards", "scores", "alerts", "streams")
 
+# Each data folder with the settings it is queried under.
+SETUPS = {"small_data": {}, "odd_data": AS_IF_HUGE, "empty_data": {}}
+
 
 def _queries_with_sql():
     for group in GROUPS:
@@ -22,17 +26,32 @@ def _queries_with_sql():
                     yield pytest.param(query, sql, id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-def test_on_sample_data(spark, small_data, query, sql):
-    assert_matches_sql(query(spark, small_data), sql, small_data)
-
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_odd_rows_by_the_large_table_paths(spark, odd_data, query, sql):
-    assert_matches_sql(query(spark, odd_data), sql, odd_data)
-
-
-def test_on_empty_tables(spark, empty_data, query, sql):
-    assert_matches_sql(query(spark, empty_data), sql, empty_data)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, started a few at a time since each leaves most cores idle."""
+
+    def run(query, data_dir, options):
+        session = spark.newSession()
+        with configured(session, options):
+            rows = query(session, data_dir)
+            return rows.columns, tuples(rows)
+
+    own_tests = [item for item in request.session.items if item.parent is request.node]
+    selected = [item.callspec.params for item in own_tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["query"], case["data"]): pool.submit(
+            run, case["query"], request.getfixturevalue(case["data"]), SETUPS[case["data"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", SETUPS)
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_the_query_returns_what_its_sql_does(request, results, query, sql, data):
+    columns, rows = results[query, data].result()
+    expected_columns, expected_rows = run_sql(sql, request.getfixturevalue(data))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
