@@ -109,6 +109,12 @@ def _parser() -> argparse.ArgumentParser:
             default=command is benchmark,
             help="balance the training side with synthetic frauds",
         )
+        command.add_argument(
+            "--exact-neighbours",
+            action=argparse.BooleanOptionalAction,
+            default=DEFAULT_TRAINING.exact_neighbours,
+            help="oversample between exact nearest frauds; turn off for millions of frauds",
+        )
         command.set_defaults(folds=DEFAULT_TRAINING.folds)
     for command in (train, detect):
         command.add_argument("--folds", type=int, help="cross-validation folds; 0 skips it")
@@ -125,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _settings(arguments: Arguments) -> TrainingSettings:
-    chosen = ("trees", "seed", "test_share", "oversample", "folds")
+    chosen = ("trees", "seed", "test_share", "oversample", "exact_neighbours", "folds")
     return TrainingSettings(**{name: getattr(arguments, name) for name in chosen})
 
 

@@ -1 +1,5 @@
-"""Row-level formulas. They take and return Spark SQL expression text and run inside the JVM."""
+"""Row-level formulas.
+
+Most take and return Spark SQL expression text. A formula then reaches the JVM in one call instead
+of one per operator, which matters for plans that have dozens of features.
+"""

@@ -175,9 +175,8 @@ def _tree_samples(
     spark = rows.sparkSession
     pool_size = min(total, settings.trees * rows_per_tree)
     lot = seeded_uniform(settings.seed, "isolation", "row_id")
-    pool = draw_rows(rows.select("row_id", "features"), pool_size, total, lot).selectExpr(
-        "features", "row_number() OVER (ORDER BY _lot) - 1L AS pool_no"
-    )
+    drawn = draw_rows(rows.select("row_id", "features"), pool_size, total, lot)
+    pool = drawn.selectExpr("features", "rank_no - 1L AS pool_no")
     random = np.random.default_rng(settings.seed)
     picks = [random.choice(pool_size, rows_per_tree, replace=False) for _ in range(settings.trees)]
     tree_ids = np.arange(settings.trees).repeat(rows_per_tree)

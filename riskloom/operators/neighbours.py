@@ -1,6 +1,6 @@
 """Nearest neighbours by Euclidean distance, without joining every row to every other.
 
-Rows are grouped into cells around sampled pivots (Lu et al., VLDB 2012), and each row is sent to
+Rows are grouped into cells around a few pivots (Lu et al., VLDB 2012), and each row is sent to
 the cells worth searching. A task sets one bounded block of rows against one bounded block of a
 cell and returns only the best few per row, so crowded cells are split and pairs are never listed.
 
@@ -15,6 +15,8 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ NEIGHBOURS = 5
 
 # Bounds the broadcast pivots. Beyond it, cells grow and are searched in more blocks.
 _MOST_CELLS = 16_384
+_SAMPLE_PER_PIVOT = 100
+_PIVOT_ITERATIONS = 4
 _CALIBRATION_ROWS = 500
 _CELL_LISTS = pa.list_(pa.int64())
 
@@ -84,17 +88,14 @@ class _Cells:
         candidates = add_columns(self.points, {"_copy": copy_no}).where(f"_copy <= {count + 1}")
 
         wanted = min(math.ceil(self.total / self._block_rows), _MOST_CELLS)
+        # Until the members are placed, every cell counts as large enough to be probed alone.
         self._sizes = np.array([self.total])
         if wanted > 1:
-            lot = seeded_uniform(seed, "pivot", "row_id")
-            drawn = draw_rows(self.points, wanted, self.total, lot).toArrow()
-            pivots = np.unique(vectors.to_matrix(drawn["features"]), axis=0)
+            pivots = _choose_pivots(self.points, self.total, wanted, seed)
             self._pivots = spark.sparkContext.broadcast(pivots)
             self._sizes = np.full(len(pivots), self.total)
         self._members = self.probe(candidates, 1).selectExpr("row_id", "features", "cells[0] cell")
-        if len(self) > 1:
-            sizes = dict(self._members.groupBy("cell").count().collect())
-            self._sizes = np.array([sizes.get(cell, 0) for cell in range(len(self))])
+        self._sizes = self._cell_sizes(self._members)
 
     def __len__(self) -> int:
         return len(self._sizes)
@@ -147,12 +148,23 @@ class _Cells:
         )
 
     def _cell_sizes(self, rows: DataFrame) -> np.ndarray:
-        if len(self) == 1:
+        if self.total <= self._block_rows:
             return np.array([self.total])
         sizes = dict(rows.groupBy("cell").count().collect())
         return np.array([sizes.get(cell, 0) for cell in range(len(self))])
 
 
+def _choose_pivots(points: DataFrame, total: int, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` k-means centres of a sample, which give cells of fairly even size."""
+    share = double(count * _SAMPLE_PER_PIVOT / total)
+    sample = points.where(f"{seeded_uniform(seed, 'pivot', 'row_id')} < {share}")
+    tasks = min(count, task_budget(points.sparkSession))
+    arranged = sample.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+    clustering = KMeans(k=count, initMode="random", maxIter=_PIVOT_ITERATIONS, seed=seed)
+    fitted = clustering.fit(arranged.select(array_to_vector("features").alias("features")))
+    return np.unique(fitted.clusterCenters(), axis=0)
+
+
 def _in_blocks(
     rows: DataFrame, blocks: Mapping[str, np.ndarray], own_side: str, other_side: str
 ) -> GroupedData:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import add_columns, array, named
@@ -19,6 +19,9 @@ from riskloom.runtime import materialize
 
 SortKeys = Sequence[Column | str]
 
+# The low 33 bits of a monotonic id count the rows of its partition.
+_PLACE = f"(monotonically_increasing_id() & {2**33 - 1}L)"
+
 # How a running aggregate within a slice is combined with what earlier slices carry over.
 _CARRY = {"sum": "{own} + coalesce({carried}, 0)", "max": "greatest({own}, {carried})"}
 
@@ -78,8 +81,8 @@ def with_running_totals(
 
 def top_ranked(rows: DataFrame, order: SortKeys, count: int) -> DataFrame:
     """The first ``count`` rows in the given order, with ``rank_no`` counting from 1."""
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr(f"int({_PLACE} + 1) AS rank_no", "*")
 
 
 def consecutive_ranges(rows: DataFrame, position: str, count: int) -> list[str]:
@@ -102,6 +105,4 @@ def _sorted_slices(rows: DataFrame, order: SortKeys) -> DataFrame:
         .sortWithinPartitions(*order)
         .drop("_origin")
     )
-    # The low 33 bits of a monotonic id count the rows of its partition.
-    place = f"monotonically_increasing_id() & {2**33 - 1}L"
-    return materialize(add_columns(ranged, {"_slice": "spark_partition_id()", "_place": place}))
+    return materialize(add_columns(ranged, {"_slice": "spark_partition_id()", "_place": _PLACE}))

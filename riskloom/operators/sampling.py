@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.errors import require_columns
 from riskloom.functions.expressions import add_columns, double, text
 from riskloom.functions.randomness import DEFAULT_SEED, seeded_hash, seeded_uniform
-from riskloom.operators.ordering import number_rows
+from riskloom.operators.ordering import number_rows, top_ranked
 from riskloom.operators.skew import join_on_keys
 
 TEST_SHARE = 0.2
@@ -156,14 +156,14 @@ def seeded_sample(
 
 
 def draw_rows(rows: DataFrame, size: int, total: int, lot: str) -> DataFrame:
-    """The ``size`` rows with the lowest ``lot``, a uniform number, out of ``total`` rows.
+    """Of ``total`` rows, the ``size`` with the lowest uniform ``lot``, with their ``rank_no``.
 
     Lots far too high to win are dropped during the scan, so what reaches the final selection is
     bounded by ``size`` and not by the number of partitions.
     """
     cutoff = (size + 12 * math.sqrt(size) + 100) / max(total, 1)
     drawn = add_columns(rows, {"_lot": lot}).where(f"_lot < {double(cutoff)}")
-    return drawn.orderBy("_lot").limit(size)
+    return top_ranked(drawn, ["_lot"], size).drop("_lot")
 
 
 def _in_time_order(

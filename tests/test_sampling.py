@@ -40,6 +40,12 @@ def test_a_large_run_of_copies_is_divided_between_the_sides(spark, odd_data):
     assert 23 <= rows.count(("T-copied", 0, "test")) <= 25
 
 
+def test_the_split_does_not_overflow_at_a_trillion_rows(spark):
+    last_rows = spark.range(10**12 - 500, 10**12).selectExpr("id AS row_no", "0 AS is_fraud")
+    split = sampling.ShuffledClasses(last_rows, {0: 10**12}).with_split()
+    assert split.where("split = 'test'").count() == 100
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_folds_are_even_per_class_and_in_total(spark, odd_data):
     rows = tuples(datasets.stratified_folds(spark, odd_data))

@@ -55,6 +55,13 @@ def test_statistics_count_no_row_twice_in_any_batch_order(spark, odd_data, tmp_p
     assert_matches_sql(statistics, streams_sql.STREAM_SCORE_STATISTICS, odd_data)
 
 
+def test_a_backfill_that_stopped_after_a_delivery_can_be_run_again(spark, odd_data, tmp_path):
+    outputs = load_table(spark, odd_data, "model_outputs")
+    deliver(outputs.where("batch_id = 1"), f"{tmp_path}/landing")
+    raised = streams.stream_raise_alerts(spark, odd_data, str(tmp_path))
+    assert_matches_sql(raised, streams_sql.STREAM_RAISE_ALERTS, odd_data)
+
+
 def test_feedback_may_arrive_newest_first(spark, odd_data, tmp_path):
     store = working_store(spark, odd_data, str(tmp_path))
     job = partial(alerting.merge_feedback, store=store, folder=str(tmp_path))
