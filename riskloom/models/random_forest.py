@@ -8,7 +8,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import batched
 
 import numpy as np
 from pyspark.ml import Model
@@ -26,9 +25,11 @@ from riskloom.operators.sampling import class_counts, with_class_weights
 from riskloom.runtime import concurrently, materialize, new_folder, task_budget
 from riskloom.sources.folders import read_finished, read_settings, write_settings
 
-# Every partition builds and shuffles a histogram for every tree node, so partitions must be large
-# to be worth it. Where that leaves fewer tasks than wanted, the trees are grown in several groves
-# side by side. Each grove sees all rows, so together they are one ordinary forest.
+# The trees are grown in groves. Each grove sees all rows, so together they are one ordinary forest.
+# MLlib caches several numbers per row and tree, so on large data groves take turns to keep that
+# cache near the size of the features. It also shuffles a histogram per node and partition, so on
+# small data partitions stay few and groves run side by side to keep the cores busy.
+_TREES_PER_GROVE = 25
 _ROWS_PER_PARTITION = 100_000
 _TASKS_WANTED = 8
 
@@ -75,10 +76,13 @@ class RandomForest(Unfitted):
             )
         )
 
-        groves = min(math.ceil(self.tasks_wanted / partitions), settings.trees)
-        tree_ids = np.array_split(np.arange(settings.trees), groves)
+        side_by_side = math.ceil(self.tasks_wanted / partitions)
+        in_turn = math.ceil(settings.trees / _TREES_PER_GROVE) if partitions > 1 else 1
+        groves = np.array_split(np.arange(settings.trees), max(side_by_side, in_turn))
         grown = concurrently(
-            dataset.sparkSession, *(partial(self._grow, examples, ids) for ids in tree_ids)
+            dataset.sparkSession,
+            *(partial(self._grow, examples, tree_ids) for tree_ids in groves if len(tree_ids)),
+            at_most=side_by_side,
         )
         nodes = reduce(DataFrame.union, (grove_nodes for grove_nodes, _ in grown))
         gains = sum(grove_gains for _, grove_gains in grown)
@@ -146,23 +150,31 @@ def node_table(
     return saved.select(*named(columns))
 
 
-def cross_validate(rows: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> DataFrame:
+def cross_validate(
+    rows: DataFrame,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    first_fold: DataFrame | None = None,
+) -> DataFrame:
     """Test a forest on each ``fold`` of the rows after training it on the others.
 
     Gives each fold's outcome counts and fraud F1, and the mean and population deviation of the F1.
+    If fold 0 has been scored in that way already, pass it as ``first_fold`` to spare its forest.
     """
-    partitions = _partitions(rows.sparkSession, rows.count())
-    side_by_side = min(math.ceil(_TASKS_WANTED / partitions), settings.folds)
+    spark = rows.sparkSession
+    remaining = range(0 if first_fold is None else 1, settings.folds)
+    # Folds run side by side only while one alone would leave tasks unused, to limit memory use.
+    side_by_side = len(remaining) if _partitions(spark, rows.count()) < _TASKS_WANTED else 1
     forest = RandomForest(settings, tasks_wanted=math.ceil(_TASKS_WANTED / side_by_side))
 
+    def outcomes(fold: int, scored: DataFrame) -> DataFrame:
+        return materialize(outcome_counts(scored).selectExpr(f"{fold} AS fold", "*"))
+
     def test_fold(fold: int) -> DataFrame:
         model = forest.fit(rows.where(f"fold <> {fold}"))
-        outcomes = outcome_counts(model.transform(rows.where(f"fold = {fold}")))
-        return materialize(outcomes.selectExpr(f"{fold} AS fold", "*"))
+        return outcomes(fold, model.transform(rows.where(f"fold = {fold}")))
 
-    folds = []
-    for together in batched(range(settings.folds), side_by_side):
-        folds += concurrently(rows.sparkSession, *(partial(test_fold, fold) for fold in together))
+    folds = [] if first_fold is None else [outcomes(0, first_fold)]
+    folds += concurrently(spark, *(partial(test_fold, n) for n in remaining), at_most=side_by_side)
     tested = add_columns(reduce(DataFrame.union, folds), {"f1": FRAUD_METRICS["f1"]})
     overall = {"folds": "collect_list(struct(*))", "mean_f1": "avg(f1)", "std_f1": "stddev_pop(f1)"}
     return tested.agg(*named(overall)).selectExpr("inline(sort_array(folds))", "mean_f1", "std_f1")

@@ -44,5 +44,10 @@ class TrainingSettings:
         if not 0 <= self.contamination <= 1:
             raise ValueError(f"Contamination lies between 0 and 1, not at {self.contamination}")
 
+    @property
+    def holds_out_first_fold(self) -> bool:
+        """Whether the test side has the size of a fold, so that one forest can serve both tests."""
+        return self.folds > 0 and self.test_share == 1 / self.folds
+
 
 DEFAULT_TRAINING = TrainingSettings()

@@ -67,7 +67,9 @@ class Training:
                 "count_if(NOT is_synthetic) AS rows_before", "count(*) AS rows_after"
             )
         if "fold" in self.rows.columns:
-            tables["cross_validation"] = cross_validate(self.rows, self.settings)
+            reusable = self.settings.holds_out_first_fold and not self.settings.oversample
+            first_fold = self.held_out if reusable else None
+            tables["cross_validation"] = cross_validate(self.rows, self.settings, first_fold)
         return tables
 
     def save(self, model_folder: str, report_folder: str) -> None:
@@ -94,6 +96,8 @@ def prepare_payments(
     rows = shuffled.with_split(settings.test_share)
     if settings.folds:
         rows = replace(shuffled, rows=rows).with_folds(settings.folds)
+    if settings.holds_out_first_fold:
+        rows = add_columns(rows, {"split": "IF(fold = 0, 'test', 'train')"})
     return state, rows.withColumnRenamed("row_no", "row_id")
 
 

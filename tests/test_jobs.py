@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import shutil
 from dataclasses import replace
 
@@ -63,6 +64,26 @@ def test_training_reports_what_it_measured_on_held_out_rows(spark, small_data, t
     assert folds.mean_f1[0] >= 0.4
 
 
+def test_a_test_side_the_size_of_a_fold_is_the_first_fold(spark, odd_data, tmp_path):
+    settings = replace(QUICK_TRAINING, trees=2, folds=5)
+    rows = models.train_transaction_model(spark, odd_data, settings, str(tmp_path)).toPandas()
+    test = rows[rows.split == "test"]
+    assert len(test) == math.ceil(len(rows) / 5)
+    assert abs(test.is_fraud.sum() - len(test) * rows.is_fraud.mean()) < 1
+
+    reported = read_published(spark, f"{tmp_path}/report", "cross_validation")
+    assert reported.where("fold = 0").first().tp == (test.is_fraud * test.predicted_label).sum()
+    # With two trees, both runs give each tree the same seed.
+    on_its_own = models.cross_validate_forest(spark, odd_data, settings)
+    assert_same_rows(tuples(reported), tuples(on_its_own))
+
+
+def test_the_most_important_features_come_first(spark, tiny_data):
+    ranked = models.feature_importances(spark, tiny_data, QUICK_TRAINING).toPandas()
+    assert ranked.rank_no.tolist() == list(range(1, 16)) and ranked.feature.is_unique
+    assert ranked.importance.is_monotonic_decreasing and 15 / 32 <= ranked.importance.sum() <= 1
+
+
 def test_scoring_explains_alerts_and_reports(spark, tiny_data, tiny_model, tmp_path):
     source = table_path(tiny_data, "new_transactions")
     policy = RiskPolicy(alert_threshold=0.25)
