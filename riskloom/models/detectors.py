@@ -13,11 +13,11 @@ from riskloom.errors import NotFittedError
 from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
 from riskloom.models.card_features import CardFeatureModel
 from riskloom.models.hybrid import HybridModel
-from riskloom.models.payment_features import PaymentFeatureModel
+from riskloom.models.payment_features import RULE_FEATURES, PaymentFeatureModel
 from riskloom.operators import scores
 from riskloom.operators.scaling import feature_vectors
 from riskloom.operators.signals import with_contributing_factors
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, materialize
 from riskloom.sources.folders import latest_write, new_write
 
 # Keys and labels that travel with a row's scores if the input has them.
@@ -71,10 +71,8 @@ class PaymentDetector(_Detector):
     ) -> DataFrame:
         """One score record per payment. The rows are one batch unless ``by`` tells them apart."""
         keys = _carried(payments, by)
-        explained = with_contributing_factors(self.features.transform_batches(payments, by))
-        vectors = self._vectors(explained, *keys, "transaction_id", "contributing_factors")
-        blended = scores.blend_scores(self.forests.outputs(vectors), by, policy)
-        return blended.select(*keys, *scores.SCORE_RECORD)
+        outputs = materialize(self._outputs(self.features.transform_batches(payments, by), keys))
+        return scores.blend_scores(outputs, by, policy).select(*keys, *scores.SCORE_RECORD)
 
     def score_alone(self, payments: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
         """Score each payment as a batch of its own.
@@ -83,13 +81,15 @@ class PaymentDetector(_Detector):
         range of the training rows instead.
         """
         keys = _carried(payments)
-        explained = with_contributing_factors(self.features.transform_alone(payments))
-        vectors = self._vectors(explained, *keys, "transaction_id", "contributing_factors")
+        outputs = self._outputs(self.features.transform_alone(payments), keys)
         trained = self.forests.isolation.calibration
-        outputs = scores.with_fixed_anomaly_score(
-            self.forests.transform(vectors), trained.lowest_raw, trained.highest_raw
-        )
-        return scores.with_risk(outputs, policy).select(*keys, *scores.SCORE_RECORD)
+        scaled = scores.with_fixed_anomaly_score(outputs, trained.lowest_raw, trained.highest_raw)
+        return scores.with_risk(scaled, policy).select(*keys, *scores.SCORE_RECORD)
+
+    def _outputs(self, featured: DataFrame, keys: Sequence[str]) -> DataFrame:
+        vectors = self._vectors(featured, *keys, "transaction_id", *RULE_FEATURES)
+        explained = with_contributing_factors(self.forests.transform(vectors))
+        return explained.drop("features", *RULE_FEATURES)
 
 
 class CardDetector(_Detector):

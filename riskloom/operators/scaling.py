@@ -45,5 +45,13 @@ def feature_vectors(rows: DataFrame, features: Sequence[str], keep: Sequence[str
 
 
 def _finite_values(rows: DataFrame, features: Sequence[str]) -> list[str]:
-    present = set(rows.columns)
-    return [finite_or_zero(name) if name in present else "0D" for name in features]
+    # Whole numbers get the shorter formula. Spark generates one method for all the features, and
+    # the JVM never compiles a method of more than 8,000 bytes.
+    kinds = dict(rows.dtypes)
+
+    def finite(name: str) -> str:
+        if kinds[name] in ("int", "bigint"):
+            return f"double(coalesce({name}, 0))"
+        return finite_or_zero(name)
+
+    return [finite(name) if name in kinds else "0D" for name in features]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
 from riskloom.models.detectors import PaymentDetector
+from riskloom.models.payment_features import RULE_FEATURES
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.operators import alerts
 from riskloom.operators.sampling import seeded_sample
 from riskloom.operators.scores import SCORE_RECORD, blend_scores, score_statistics, top_scored
+from riskloom.operators.signals import with_contributing_factors
 from riskloom.plans.alerting import alert_report
 from riskloom.plans.diagnostics import payment_charts
 from riskloom.plans.training import fit_payments
@@ -60,14 +62,14 @@ def detect_end_to_end(
     """
     payments = read_payments(spark, source)
     # The table is both history and batch, so its training features are its scoring features.
-    training = fit_payments(payments, settings, keep=["txn_time", "contributing_factors"])
+    training = fit_payments(payments, settings, keep=["txn_time", *RULE_FEATURES])
 
     def score_everything() -> DataFrame:
         blended = blend_scores(training.detector.forests.outputs(training.rows), policy=policy)
         if charts:
             publish(spark, f"{output}/charts", payment_charts(payments, training, blended))
         order = [F.asc_nulls_last("txn_time"), "transaction_id", "row_id"]
-        scores = alerts.with_alert_ids(blended, order, policy).select(
+        scores = alerts.with_alert_ids(with_contributing_factors(blended), order, policy).select(
             "transaction_id", "is_fraud", *SCORE_RECORD[1:], "alert_id"
         )
         _publish_outcome(scores, output)

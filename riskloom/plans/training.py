@@ -21,7 +21,6 @@ from riskloom.operators import evaluation, sampling
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.profiles import class_balance
 from riskloom.operators.scaling import feature_vectors
-from riskloom.operators.signals import with_contributing_factors
 from riskloom.runtime import concurrently
 from riskloom.sources.folders import publish
 from riskloom.sources.readers import Source, read_cards, read_payments
@@ -91,7 +90,7 @@ def prepare_payments(
     require_columns(payments.columns, ["is_fraud"], "The training input")
     state, featured = (features or PaymentFeatures()).fit_transform(payments)
     columns = ["transaction_id", "is_fraud", *keep]
-    vectors = feature_vectors(with_contributing_factors(featured), state.feature_columns, columns)
+    vectors = feature_vectors(featured, state.feature_columns, columns)
     shuffled = sampling.ShuffledClasses.of(vectors, ["transaction_id"], settings.seed, ["features"])
     rows = shuffled.with_split(settings.test_share)
     if settings.folds:

@@ -6,7 +6,8 @@ header), so a large file is spread over tasks like any other rows. A line is one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -134,11 +135,7 @@ def _ingest(lines: DataFrame, layout: Layout, finish: Callable[[DataFrame], Data
         {"reason": reason},
     )
 
-    fields = {column: f"nullif(get(_fields, _at_{column} - 1), '')" for column in layout.headers}
-    typed = add_columns(
-        split.where("reason IS NULL").select("file_name", "line_no", *positions, *named(fields)),
-        {column: parse(column) for column, parse in layout.parsers.items()},
-    )
+    typed = _typed(split.where("reason IS NULL"), layout, keep=["file_name", "line_no", *positions])
     lacking = _files(lines).selectExpr("file_name", f"{layout.missing_from('header')} AS lacks")
     return Ingested(
         rows=finish(typed).select("file_name", "line_no", *layout.headers),
@@ -147,6 +144,20 @@ def _ingest(lines: DataFrame, layout: Layout, finish: Callable[[DataFrame], Data
     )
 
 
+def _typed(split: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:
+    """Parse the fields, with one loop per kind of column so that the generated code stays small."""
+    by_parser = defaultdict(list)
+    for column in layout.headers:
+        by_parser[layout.parsers.get(column, str)].append(column)
+    field = "nullif(get(_fields, place - 1), '')"
+    parsed, columns = {}, {}
+    for number, (parse, names) in enumerate(by_parser.items()):
+        places = array(f"_at_{name}" for name in names)
+        parsed[f"_parsed_{number}"] = f"transform({places}, place -> {parse(field)})"
+        columns |= {name: f"_parsed_{number}[{at}]" for at, name in enumerate(names)}
+    return add_columns(split, parsed).select(*keep, *named(columns))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where("line_no = 0 AND line_text <> ''")
     return first_lines.selectExpr("file_name", f"{csv_fields('line_text')} AS header")

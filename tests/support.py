@@ -57,9 +57,9 @@ def table(spark: SparkSession, rows: Iterable[Iterable], columns: str) -> DataFr
     return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -7,13 +8,21 @@ from pyspark.ml import Pipeline
 
 from riskloom.errors import MissingColumnsError, NotFittedError
 from riskloom.models.card_features import CardFeatures
-from riskloom.models.payment_features import PaymentFeatureModel, PaymentFeatures
+from riskloom.models.payment_features import RULE_FEATURES, PaymentFeatureModel, PaymentFeatures
 from riskloom.operators.cleaning import clean_payments
-from riskloom.operators.scaling import feature_matrix
+from riskloom.operators.scaling import feature_matrix, feature_vectors
 from riskloom.queries import features_sql
 from riskloom.sources.requests import lone_payments, parse_requests
 from riskloom.sources.schemas import load_table
-from tests.support import assert_matches_sql, assert_same_rows, column, physical_plan, table, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    configured,
+    physical_plan,
+    table,
+    tuples,
+)
 
 COLUMNS = """transaction_id STRING, customer_id STRING, amount DOUBLE, merchant_category STRING,
     location STRING"""
@@ -104,6 +113,15 @@ def test_all_features_take_one_shuffle_of_the_payments_and_no_python(spark, tiny
         assert unwanted not in plan
 
 
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, tiny_data):
+    model = PaymentFeatures().fit(load_table(spark, tiny_data, "transactions"))
+    featured = model.transform(load_table(spark, tiny_data, "new_transactions"))
+    vectors = feature_vectors(featured, model.feature_columns, ["transaction_id", *RULE_FEATURES])
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(vectors, "codegen"))
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_cleaning_twice_changes_nothing(spark, odd_data):
     cleaned = clean_payments(load_table(spark, odd_data, "transactions"))
     assert_same_rows(tuples(clean_payments(cleaned)), tuples(cleaned))
