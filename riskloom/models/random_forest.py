@@ -65,7 +65,8 @@ class RandomForest(Unfitted):
         counts = class_counts(dataset)
         if not counts:
             raise ValueError("There are no rows to train on")
-        partitions = _partitions(dataset.sparkSession, sum(counts.values()))
+        rows = sum(counts.values())
+        partitions = _partitions(dataset.sparkSession, rows)
         # Bootstrap draws follow the partitions and their row order, so both are fixed by the key.
         arranged = dataset.repartition(partitions, "row_id").sortWithinPartitions("row_id")
         examples = materialize(
@@ -76,13 +77,11 @@ class RandomForest(Unfitted):
             )
         )
 
-        side_by_side = math.ceil(self.tasks_wanted / partitions)
-        in_turn = math.ceil(settings.trees / _TREES_PER_GROVE) if partitions > 1 else 1
-        groves = np.array_split(np.arange(settings.trees), max(side_by_side, in_turn))
+        groves = _groves(settings.trees, rows, partitions)
         grown = concurrently(
             dataset.sparkSession,
-            *(partial(self._grow, examples, tree_ids) for tree_ids in groves if len(tree_ids)),
-            at_most=side_by_side,
+            *(partial(self._grow, examples, tree_ids) for tree_ids in groves),
+            at_most=math.ceil(self.tasks_wanted / partitions),
         )
         nodes = reduce(DataFrame.union, (grove_nodes for grove_nodes, _ in grown))
         gains = sum(grove_gains for _, grove_gains in grown)
@@ -180,5 +179,12 @@ def cross_validate(
     return tested.agg(*named(overall)).selectExpr("inline(sort_array(folds))", "mean_f1", "std_f1")
 
 
+def _groves(trees: int, rows: int, partitions: int) -> list[np.ndarray]:
+    """The tree ids of each grove. Seeds follow from them, so they ignore what else is running."""
+    side_by_side = math.ceil(_TASKS_WANTED / partitions)
+    in_turn = math.ceil(trees / _TREES_PER_GROVE) if rows > _ROWS_PER_PARTITION else 1
+    return np.array_split(np.arange(trees), min(max(side_by_side, in_turn), trees))
+
+
 def _partitions(spark: SparkSession, rows: int) -> int:
-    return min(rows // _ROWS_PER_PARTITION + 1, task_budget(spark))
+    return max(min(rows // _ROWS_PER_PARTITION + 1, task_budget(spark)), 2)

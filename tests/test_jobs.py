@@ -73,7 +73,6 @@ def test_a_test_side_the_size_of_a_fold_is_the_first_fold(spark, odd_data, tmp_p
 
     reported = read_published(spark, f"{tmp_path}/report", "cross_validation")
     assert reported.where("fold = 0").first().tp == (test.is_fraud * test.predicted_label).sum()
-    # With two trees, both runs give each tree the same seed.
     on_its_own = models.cross_validate_forest(spark, odd_data, settings)
     assert_same_rows(tuples(reported), tuples(on_its_own))
 
