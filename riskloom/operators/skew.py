@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskloom.functions.expressions import add_columns
 from riskloom.runtime import materialize, task_budget
@@ -45,13 +45,16 @@ class HeavyKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         """Count the groups in one pre-aggregated pass over the key columns."""
-        spark = rows.sparkSession
+        return cls.among(rows.groupBy(*keys).count(), keys)
+
+    @classmethod
+    def among(cls, counts: DataFrame, keys: Sequence[str]) -> HeavyKeys:
+        """Pick the heavy keys from a table that gives each key's ``count``."""
+        spark = counts.sparkSession
         limit = HEAVY_GROUP_ROWS.of(spark)
         most_pieces = 4 * task_budget(spark)
         found = (
-            rows.groupBy(*keys)
-            .count()
-            .where(f"count > {limit}")
+            counts.where(f"count > {limit}")
             .orderBy(F.desc("count"))
             .limit(MOST_HEAVY_KEYS)
             .selectExpr(*keys, f"least(ceil(count / {limit}), {most_pieces}) AS _pieces")
@@ -95,7 +98,7 @@ class HeavyKeys:
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A table of scalar columns whose size has been measured, so joins can choose a strategy."""
+    """A table whose size has been measured, so joins can choose a strategy."""
 
     rows: DataFrame
     size_bytes: int
@@ -108,12 +111,8 @@ class LookupTable:
     @classmethod
     def measure(cls, rows: DataFrame) -> LookupTable:
         """Measure rows that are already stored."""
-        widths = [f"{_ROW_OVERHEAD_BYTES + 8 * len(rows.schema)}L"] + [
-            f"coalesce(octet_length({field.name}), 0)"
-            for field in rows.schema
-            if isinstance(field.dataType, StringType)
-        ]
-        return cls(rows, rows.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0)
+        widths = " + ".join(_width(field.name, field.dataType) for field in rows.schema)
+        return cls(rows, rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + {widths})").first()[0] or 0)
 
     def part(self, condition: str, *columns: str) -> LookupTable:
         """Some of the rows and columns; the measured size still bounds them."""
@@ -126,10 +125,26 @@ class LookupTable:
 
         ``keys_from`` has the same keys as ``rows`` and is cheaper to search for heavy ones.
         """
+        searched = rows if keys_from is None else keys_from
+        return self.attach_counted(rows, keys, searched.groupBy(*keys).count())
+
+    def attach_counted(self, rows: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+        """As :meth:`attach`, where ``counts`` already gives the ``count`` of every frequent key."""
         if self.size_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
             return join_on_keys(rows, F.broadcast(self.rows), keys, "left")
-        heavy = HeavyKeys.find(rows if keys_from is None else keys_from, keys)
-        return heavy.left_join(rows, self.rows)
+        return HeavyKeys.among(counts, keys).left_join(rows, self.rows)
+
+
+def _width(value: str, kind: DataType) -> str:
+    """The bytes that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_width(f"{value}.{f.name}", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        added = f"(bytes, item) -> bytes + {_width('item', kind.elementType)}"
+        return f"24L + coalesce(aggregate({value}, 0L, {added}), 0)"
+    return "8L"
 
 
 class GroupFigures:

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
+_FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -61,12 +62,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Nothing can need the shuffle files of that computation again, so they are freed right away.
+    """
     spark = rows.sparkSession
     with _setup_lock:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+        # Spark reads this setting when a DataFrame is made, so it affects the copy alone.
+        before = spark.conf.get(_FREE_SHUFFLES_KEY)
+        spark.conf.set(_FREE_SHUFFLES_KEY, "true")
+        try:
+            copy = rows.select("*")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES_KEY, before)
+    return copy.checkpoint()
 
 
 def task_budget(spark: SparkSession) -> int:
