@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import require_columns
+from riskloom.functions.expressions import array
 from riskloom.llm.batches import Batch, Columns, map_texts, per_text
 from riskloom.llm.characters import map_characters
 from riskloom.llm.documents import unwrapped, wrapped
@@ -37,11 +38,15 @@ from riskloom.runtime import materialize
 CLASSES = ("lower", "upper", "uncased", "digit", "space", "stop", "punctuation", "symbol", "other")
 SYMBOLS = "#*$%&|<>"
 
-# More distinct values of ``lang`` than this are an error, which bounds the profiles.
+# More languages than this are an error, which bounds the profiles that tasks are given.
 MOST_LANGUAGES = 1000
 
 _REPEAT_WINDOW = 5
 
+# A row counts either the texts in which a class has a share, in so many steps, or a word.
+_COUNTS = "lang STRING, class INT, share INT, word BINARY, n BIGINT"
+_SHARE_STEPS = 10_000
+
 _VERDICT = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     base_failed BOOLEAN, kept BOOLEAN,
@@ -55,16 +60,21 @@ class QualityRules:
 
     A distance, which runs from 0 to 1, is measured only from a minimum length on. Short texts
     stray from a histogram by chance alone, so each limit is widened by ``chance_allowance``
-    times the divergence that a true sample of that length is expected to show.
+    times the divergence that a true sample of so many words is expected to show.
     """
 
     least_words: int = 10
     most_repeated_percent: int = 20
-    most_character_distance: float = 0.25
+    most_character_distance: float = 0.15
     characters_to_measure: int = 50
-    most_word_distance: float = 0.3
+    most_word_distance: float = 0.25
     words_to_measure: int = 30
-    chance_allowance: float = 2.0
+    chance_allowance: float = 1.5
+
+    def widened(self, limit: float, bins: int, words: np.ndarray) -> np.ndarray:
+        """The limit for a histogram of so many bins, at each number of words."""
+        by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(words, 1))
+        return np.sqrt(limit**2 + self.chance_allowance * by_chance)
 
 
 @dataclass(frozen=True)
@@ -82,40 +92,37 @@ def learn_profiles(
 ) -> list[LanguageProfile]:
     """Count all characters and words of ``reference`` (``text``, ``lang``) by language.
 
-    The reference can be trusted text, or the corpus itself if most of that is sound. Rows without
-    a language are left out, and so is a language with fewer than ``least_words`` words. Equally
+    The reference can be trusted text, or the corpus itself if most of that is sound: a class gets
+    its median share over the texts, which a minority of junk does not shift. Rows without a
+    language are left out, and so is a language with fewer than ``least_words`` words. Equally
     frequent words are taken in alphabetical order.
     """
     require_columns(reference.columns, ["text", "lang"], "The reference")
     labelled = reference.where("lang IS NOT NULL").selectExpr("text", "string(lang) AS lang")
-    counted = map_texts(labelled, _count, "lang STRING, class INT, word BINARY, n BIGINT", "lang")
-    counts = materialize(counted.groupBy("lang", "class", "word").agg(F.sum("n").alias("n")))
-
-    # The words of a language have no class, and are summed as one more.
-    most_totals = MOST_LANGUAGES * (len(CLASSES) + 1)
-    totals = defaultdict(dict)
-    for language, kind, n in counts.groupBy("lang", "class").sum("n").take(most_totals + 1):
-        totals[language][kind] = n
-    if len(totals) > MOST_LANGUAGES:
+    counted = map_texts(labelled, _count, _COUNTS, "lang").groupBy("lang", "class", "share", "word")
+    counts = materialize(counted.agg(F.sum("n").alias("n")))
+
+    medians = (f"percentile(IF(class = {kind}, share, NULL), 0.5, n)" for kind in range(len(CLASSES)))
+    by_language = counts.groupBy("lang").agg(
+        F.expr("sum(IF(word IS NULL, 0, n)) AS words"), F.expr(array(medians))
+    )
+    languages = by_language.where(F.col("words") >= max(least_words, 1)).take(MOST_LANGUAGES + 1)
+    if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"The reference has more than {MOST_LANGUAGES} languages")
 
+    commonest = {row.lang: {} for row in languages}
     place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY n DESC, word)")
-    ranked = counts.where("length(word) > 0").withColumn("place", place)
-    commonest = defaultdict(dict)
-    for row in sorted(ranked.where(F.col("place") <= common_words).collect()):
+    ranked = counts.where(F.col("lang").isin(*commonest) & (F.length("word") > 0))
+    for row in sorted(ranked.withColumn("place", place).where(f"place <= {common_words}").collect()):
         commonest[row.lang][bytes(row.word)] = row.n
 
-    profiles = []
-    for language, total in sorted(totals.items()):
-        if total.get(None, 0) >= max(least_words, 1):
-            common = commonest[language]
-            characters = np.array([total[kind] for kind in range(len(CLASSES))])
-            words = np.array([*common.values(), total[None] - sum(common.values())])
-            vocabulary = pa.array(common, pa.large_binary())
-            profiles.append(
-                LanguageProfile(language, _shares(characters), vocabulary, _shares(words))
-            )
-    return profiles
+    def profile(language: str, words: int, class_shares: list[float]) -> LanguageProfile:
+        common = commonest[language]
+        usage = np.array([*common.values(), words - sum(common.values())])
+        vocabulary = pa.array(common, pa.large_binary())
+        return LanguageProfile(language, _shares(np.array(class_shares)), vocabulary, _shares(usage))
+
+    return [profile(*row) for row in sorted(languages)]
 
 
 def judge_quality(
@@ -157,16 +164,19 @@ def _count(batches: Iterator[Batch]) -> Iterator[Columns]:
     for batch in batches:
         for language, texts in batch.texts_by("lang").items():
             words = Words.split(texts)
-            classes, distinct = len(CLASSES), len(words.vocabulary)
+            shares = np.rint(_shares(_class_counts(texts)[words.counts > 0]) * _SHARE_STEPS)
             yield {
-                "lang": pa.repeat(language, classes),
-                "class": np.arange(classes),
-                "word": pa.nulls(classes),
-                "n": _class_counts(texts).sum(axis=0),
+                "lang": pa.repeat(language, shares.size),
+                "class": np.tile(np.arange(len(CLASSES)), len(shares)),
+                "share": shares.ravel(),
+                "word": pa.nulls(shares.size),
+                "n": pa.repeat(1, shares.size),
             }
+            distinct = len(words.vocabulary)
             yield {
                 "lang": pa.repeat(language, distinct),
                 "class": pa.nulls(distinct),
+                "share": pa.nulls(distinct),
                 "word": _bare(words.vocabulary),
                 "n": np.bincount(words.codes),
             }
@@ -209,10 +219,14 @@ def _nearest_language(
         bins = len(profile.word_shares)
         bin_of = pc.index_in(bare, value_set=profile.common_words).fill_null(bins - 1).to_numpy()
         usage = np.bincount(text * bins + bin_of[words.codes], minlength=len(classes) * bins)
-        found, limits = zip(
-            _compare(classes, profile.character_shares, rules.most_character_distance, rules),
-            _compare(usage.reshape(-1, bins), profile.word_shares, rules.most_word_distance, rules),
-        )
+        found = [
+            jensen_shannon_distance(_shares(classes), profile.character_shares),
+            jensen_shannon_distance(_shares(usage.reshape(-1, bins)), profile.word_shares),
+        ]
+        limits = [
+            rules.widened(rules.most_character_distance, len(CLASSES), words.counts),
+            rules.widened(rules.most_word_distance, bins, words.counts),
+        ]
         used = np.where(measured, np.divide(found, limits), 0)
         # Any language whose limits are kept comes before all whose limits are not.
         strain = used.mean(axis=0) + (used.max(axis=0) > 1)
@@ -227,15 +241,6 @@ def _nearest_language(
     }
 
 
-def _compare(
-    counts: np.ndarray, reference: np.ndarray, limit: float, rules: QualityRules
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each histogram's distance from the reference, and the limit at its size."""
-    by_chance = (len(reference) - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
-    widened = np.sqrt(limit**2 + rules.chance_allowance * by_chance)
-    return jensen_shannon_distance(_shares(counts), reference), widened
-
-
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
 
