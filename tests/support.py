@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom import TrainingSettings, settings
-from riskloom.sources.schemas import SCHEMAS, table_path
 
 QUICK_TRAINING = TrainingSettings(trees=8, max_depth=8, folds=2)
 
@@ -65,10 +64,9 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
