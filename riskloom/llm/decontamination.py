@@ -82,11 +82,12 @@ def _searched(
             # This keeps one block at a time in the executors' memory.
             rows = materialize(rows)
         rows = rows.withColumn("found", _search(rows, _phrases(items, window_words)))
+        named_items = F.array_compact("found.item_ids")
         rows = rows.withColumns(
             {
                 "n_words": F.col("found.n_words"),
                 "spans": F.col("found.spans"),
-                "item_ids": F.sort_array(F.array_union("item_ids", "found.item_ids")),
+                "item_ids": F.sort_array(F.array_union("item_ids", named_items)),
             }
         ).drop("found")
     return rows

@@ -122,7 +122,9 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "n_shingles BIGINT, node BIGINT, bucket ARRAY<BIGINT>, path ARRAY<INT>"
     sketched = rows.select("doc_id", "row_key", per_text(sketch, schema).alias("sketch"))
-    return sketched.select("doc_id", "row_key", "sketch.*")
+    # Empty sets are equal, but are not to be linked.
+    own_node = {"node": "IF(n_shingles = 0, row_key, node)"}
+    return add_columns(sketched.select("doc_id", "row_key", "sketch.*"), own_node)
 
 
 def _prefix_neighbours(members: DataFrame) -> DataFrame:
