@@ -13,6 +13,10 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
 
 
+class ConflictingBatchError(ValueError):
+    """A batch that is already stored arrived again with other rows."""
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
     """Fail, naming every one of the ``required`` columns that ``what`` lacks."""
     available = set(present)

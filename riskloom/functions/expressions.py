@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 def named(formulas: Mapping[str, str]) -> list[Column]:
     """One named column per formula, for ``select`` or ``agg``."""
-    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
+    return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]
+
+
+def quoted(name: str) -> str:
+    """A reference to the column of this name, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def add_columns(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:

@@ -17,6 +17,7 @@ from riskloom.operators.quantiles import MEDIAN, MEDIAN_RANK, order_statistics
 from riskloom.operators.skew import LookupTable
 
 STATUSES = ("open", "investigating", "confirmed_fraud", "false_positive", "dismissed")
+HAS_KNOWN_STATUS = f"((status IN {STATUSES}) IS TRUE)"
 ALERT_COLUMNS = (
     "alert_id",
     "transaction_id",
@@ -60,12 +61,6 @@ def new_alerts(scores: DataFrame, created_at: str, keep: Sequence[str] = ()) ->
     return add_columns(scores.where("alert_id IS NOT NULL"), fresh).select(*ALERT_COLUMNS, *keep)
 
 
-def require_known_statuses(feedback: DataFrame) -> None:
-    """Fail if any update names a status that does not exist."""
-    if unknown := feedback.where(f"(status IN {STATUSES}) IS NOT TRUE").select("status").first():
-        raise ValueError(f"A status is one of {', '.join(STATUSES)}, not {unknown.status!r}")
-
-
 def latest_updates(feedback: DataFrame) -> DataFrame:
     """Reduce feedback to one row per alert: its last status and its last note that has any text.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.functions.expressions import add_columns, array, double, named, records, text
 from riskloom.functions.numeric import nearest_decimal
@@ -75,6 +75,24 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     return totals.agg(*named(statistics))
 
 
+def running_totals(earlier: Mapping[str, float], totals: DataFrame) -> dict[str, float]:
+    """Rows of :func:`score_totals` added to an earlier result of this function, or to ``{}``."""
+    sums = {name: f"sum({name})" for name in ("total", "score_sum", *_LEVEL_COUNTS)}
+    both = totals.unionByName(_totals_row(totals.sparkSession, earlier), allowMissingColumns=True)
+    return both.agg(*named(sums | {"highest": "max(highest)"})).first().asDict()
+
+
+def statistics_of(spark: SparkSession, totals: Mapping[str, float]) -> DataFrame:
+    """The row of :func:`combine_totals` for a result of :func:`running_totals`."""
+    return combine_totals(_totals_row(spark, totals))
+
+
+def _totals_row(spark: SparkSession, totals: Mapping[str, float]) -> DataFrame:
+    counts = {name: f"{totals.get(name, 0)}L" for name in ("total", *_LEVEL_COUNTS)}
+    figures = {name: double(totals.get(name)) for name in ("score_sum", "highest")}
+    return spark.sql(f"SELECT {records([counts | figures])}")
+
+
 def score_statistics(scores: DataFrame) -> DataFrame:
     """The row of :func:`combine_totals` for a table of scores."""
     return combine_totals(score_totals(scores))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
 from riskloom.operators import alerts
 from riskloom.operators.scores import blend_scores
+from riskloom.runtime import scratch_scope
 from riskloom.sources.folders import publish
 from riskloom.sources.stores import AlertStore
 
@@ -21,6 +22,7 @@ def alert_report(current: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+@scratch_scope()
 def update_alert_store(
     store: AlertStore,
     outputs: DataFrame,

@@ -10,8 +10,8 @@ from riskloom.operators.ordering import consecutive_ranges
 from riskloom.plans.backtesting import COMPARISON_COLUMNS
 from riskloom.runtime import new_folder
 from riskloom.sources.exports import export_scores
+from riskloom.sources.logs import Log
 from riskloom.sources.schemas import load_table
-from riskloom.sources.stores import Log
 
 
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:

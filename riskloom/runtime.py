@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -14,6 +16,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.storage import Location
+
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 _FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,6 +30,9 @@ SESSION_DEFAULTS = {
 
 _setup_lock = threading.RLock()
 
+# The intermediate results made within the innermost scratch scope, if one is open.
+_scratch: ContextVar[list[Location] | None] = ContextVar("scratch", default=None)
+
 
 def build_session(
     app_name: str = "riskloom", settings: Mapping[str, str] | None = None
@@ -61,6 +68,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskloom/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results of a block, or of a decorated function, when it ends.
+
+    Only what was made inside is removed, and outputs never are. A DataFrame that is needed
+    afterwards must have been written out.
+    """
+    made: list[Location] = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for location in made:
+            location.discard()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path for an intermediate result, which lasts as long as the scratch scope."""
+    path = new_folder(spark, purpose)
+    if (made := _scratch.get()) is not None:
+        made.append(Location(spark, path))
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
@@ -77,7 +109,18 @@ def materialize(rows: DataFrame) -> DataFrame:
             copy = rows.select("*")
         finally:
             spark.conf.set(_FREE_SHUFFLES_KEY, before)
-    return copy.checkpoint()
+    stored = copy.checkpoint()
+    if (made := _scratch.get()) is not None:
+        files = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        made.append(Location(spark, files.get()))
+    return stored
+
+
+def distil(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``compute`` returns, and remove the intermediate results that it made."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
 
 
 def task_budget(spark: SparkSession) -> int:
@@ -91,5 +134,6 @@ def concurrently(
 ) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=at_most or max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in futures]

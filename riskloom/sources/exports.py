@@ -1,4 +1,8 @@
-"""Exports for use outside the system. Each returns its records as they read back."""
+"""Exports for use outside the system. Each returns its records as they read back.
+
+The files stand directly in the export folder, so any reader finds them. A rerun moves the files
+of the last export into the archive ``_exports``, and touches nothing else in the folder.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,8 @@ from riskloom.functions.expressions import add_columns
 from riskloom.functions.numeric import nan_to_null
 from riskloom.operators.alerts import ALERT_COLUMNS
 from riskloom.operators.scores import with_published_scores
-from riskloom.sources.folders import StoredTable
+from riskloom.sources.folders import Commit, schema_of
+from riskloom.storage import Location
 
 _TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -50,6 +55,19 @@ def export_alerts(alerts: DataFrame, folder: str) -> DataFrame:
 def _export(
     rows: DataFrame, folder: str, file_format: str, options: Mapping[str, str]
 ) -> DataFrame:
-    schema = rows.schema.toNullable().toDDL()
-    table = StoredTable(rows.sparkSession, folder, schema, file_format, options)
-    return table.read(table.replace(rows))
+    spark, archive = rows.sparkSession, f"{folder}/_exports"
+    last = Commit.last(spark, archive)
+    name = last.new_name()
+    rows.write.save(f"{archive}/{name}", file_format, **options)
+    written = Location(spark, f"{archive}/{name}/part-*").matches()
+    files = [path.rpartition("/")[2] for path in written]
+
+    # In this order, the next run knows every file that a stopped one can have left in view.
+    for file in last.notes.get("files", ()):
+        if (shown := Location(spark, f"{folder}/{file}")).exists():
+            shown.move_to(f"{archive}/{last.writes[0]}/{file}")
+    last.follow(spark, archive, writes=[name], notes={"files": files})
+    for file in files:
+        Location(spark, f"{archive}/{name}/{file}").move_to(f"{folder}/{file}")
+    paths = [f"{folder}/{file}" for file in files]
+    return spark.read.load(paths, file_format, schema_of(rows), **options)

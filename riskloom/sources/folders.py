@@ -1,67 +1,25 @@
 """Output folders that stay readable when a job stops halfway or runs again.
 
-Every write goes to a new numbered subfolder and counts only once its ``_SUCCESS`` marker exists.
-A ``full`` subfolder replaces everything before it and an ``added`` one extends it. No write
-deletes or renames anything, so this holds on object stores too. A folder has one writer at a time.
+Every write goes to a new subfolder, and counts once a numbered record in ``_commits`` lists it.
+The last record names all the subfolders that make up the content, so nothing has to be listed to
+read or extend a folder, however old it is. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime import concurrently
-
-_MARKER = "_SUCCESS"
-_WRITE_NAME = re.compile(r"(\d{8})-(full|added)-[0-9a-f]{8}.*")
-
-
-class Location:
-    """A path on any file system that the session can reach."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def matches(self) -> list[str]:
-        """The existing paths that this one names when read as a glob pattern."""
-        found = self._files.globStatus(self._path)
-        if not found:
-            return []
-        # Joined in the JVM, the paths come over in one call however many there are.
-        jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        return sorted(jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
-
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, content: str) -> None:
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(content.encode())
-        finally:
-            stream.close()
-
-    def move_to(self, target: str) -> None:
-        if not self._files.rename(self._path, Location(self._spark, target)._path):
-            raise OSError(f"Could not move {self._path.toString()} to {target}")
+from riskloom.storage import Location
 
 
 def write_settings(spark: SparkSession, path: str, settings: Mapping[str, Any]) -> None:
@@ -71,7 +29,9 @@ def write_settings(spark: SparkSession, path: str, settings: Mapping[str, Any])
 
 def read_settings(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what :func:`write_settings` stored."""
-    return json.loads(Location(spark, existing(spark, path)).read_text())
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"Nothing found at {path}")
+    return json.loads(Location(spark, path).read_text())
 
 
 def existing(spark: SparkSession, path: str) -> str:
@@ -83,21 +43,58 @@ def existing(spark: SparkSession, path: str) -> str:
 
 def read_finished(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a Parquet folder that must have been written to the end."""
-    existing(spark, f"{path}/{_MARKER}")
+    existing(spark, f"{path}/_SUCCESS")
     existing(spark, f"{path}/*.parquet")
     return spark.read.load(path, "parquet", schema)
 
 
+@dataclass(frozen=True)
+class Commit:
+    """A folder's current subfolders, oldest first, with their schema and the writer's notes."""
+
+    number: int = 0
+    writes: Sequence[str] = ()
+    schema: str | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def last(cls, spark: SparkSession, folder: str) -> Commit:
+        """The folder's newest record, found by bisection; an empty one if it has none."""
+
+        def is_missing(number: int) -> bool:
+            return not Location(spark, _record(folder, number)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return cls(**read_settings(spark, _record(folder, number))) if number else cls()
+
+    def new_name(self) -> str:
+        """A subfolder name for the next record that no failed attempt can have taken."""
+        return f"{self.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def follow(self, spark: SparkSession, folder: str, **changes: Any) -> Commit:
+        """Write the next record, which appears whole or not at all."""
+        following = replace(self, number=self.number + 1, **changes)
+        draft = f"{folder}/_commits/_draft-{self.new_name()}"
+        write_settings(spark, draft, asdict(following))
+        Location(spark, draft).move_to(_record(folder, following.number))
+        return following
+
+
+def _record(folder: str, number: int) -> str:
+    return f"{folder}/_commits/{number:08d}.json"
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The schema with which the rows read back from files."""
+    return rows.schema.toNullable().toDDL()
+
+
 def current_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The finished subfolders that make up the folder's content, oldest first."""
-    current: list[str] = []
-    for marker in Location(spark, f"{folder}/*/{_MARKER}").matches():
-        path = marker.removesuffix(f"/{_MARKER}")
-        if name := _WRITE_NAME.fullmatch(path.rpartition("/")[2]):
-            if name[2] == "full":
-                current.clear()
-            current.append(path)
-    return current
+    """The subfolders that make up the folder's content, oldest first."""
+    return [f"{folder}/{name}" for name in Commit.last(spark, folder).writes]
 
 
 def latest_write(spark: SparkSession, folder: str) -> str:
@@ -110,16 +107,13 @@ def latest_write(spark: SparkSession, folder: str) -> str:
 
 @contextmanager
 def new_write(
-    spark: SparkSession, folder: str, replaces: bool = True, suffix: str = ""
+    spark: SparkSession, folder: str, replaces: bool = True, schema: str | None = None
 ) -> Iterator[str]:
-    """Yield the next subfolder to fill, and mark it finished if the block ends without error."""
-    earlier = current_writes(spark, folder)
-    number = int(earlier[-1].rpartition("/")[2][:8]) + 1 if earlier else 1
-    path = f"{folder}/{number:08d}-{'full' if replaces else 'added'}-{uuid.uuid4().hex[:8]}{suffix}"
-    yield path
-    marker = Location(spark, f"{path}/{_MARKER}")
-    if not marker.exists():
-        marker.write_text("")
+    """Yield the next subfolder to fill, and commit it if the block ends without error."""
+    last = Commit.last(spark, folder)
+    name = last.new_name()
+    yield f"{folder}/{name}"
+    last.follow(spark, folder, writes=[name] if replaces else [*last.writes, name], schema=schema)
 
 
 @dataclass(frozen=True)
@@ -129,8 +123,6 @@ class StoredTable:
     spark: SparkSession
     folder: str
     schema: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def writes(self) -> list[str]:
         return current_writes(self.spark, self.folder)
@@ -139,22 +131,23 @@ class StoredTable:
         """Make ``rows`` the whole content, and return the subfolder that holds their files."""
         return self._write(rows, replaces=True)
 
-    def append(self, rows: DataFrame, suffix: str = "") -> str:
-        """Add ``rows``, all or none, and return their subfolder, whose name ends in ``suffix``."""
-        return self._write(rows, replaces=False, suffix=suffix)
+    def append(self, rows: DataFrame) -> str:
+        """Add ``rows``, all or none, and return their subfolder."""
+        return self._write(rows, replaces=False)
 
-    def read(self, *writes: str) -> DataFrame:
+    def read(self, writes: Sequence[str] | None = None) -> DataFrame:
         """The content as it stands now, or only the given subfolders."""
-        paths = list(writes) or self.writes()
+        schema = self.schema or Commit.last(self.spark, self.folder).schema
+        if schema is None:
+            raise FileNotFoundError(f"{self.folder} is missing or holds no finished output")
+        paths = self.writes() if writes is None else writes
         if not paths:
-            if self.schema is None:
-                raise FileNotFoundError(f"{self.folder} is missing or holds no finished output")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
-
-    def _write(self, rows: DataFrame, replaces: bool, suffix: str = "") -> str:
-        with new_write(self.spark, self.folder, replaces, suffix) as path:
-            rows.write.save(path, self.file_format, **self.options)
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, replaces: bool) -> str:
+        with new_write(self.spark, self.folder, replaces, schema_of(rows)) as path:
+            rows.write.parquet(path)
         return path
 
 

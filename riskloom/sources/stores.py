@@ -1,83 +1,53 @@
-"""State that outlives a run: logs, the alert store and the location profile.
+"""State that outlives a run: the score history, the alert store and the location profile.
 
 Every change can be repeated, so a job that stopped at any point is simply run again.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
-from riskloom.operators import alerts, locations
+from riskloom.operators import alerts, locations, scores
 from riskloom.operators.cleaning import fill_names
-from riskloom.operators.skew import LookupTable
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, materialize
 from riskloom.sources.folders import StoredTable
+from riskloom.sources.logs import Log, Totals
 from riskloom.sources.schemas import SCHEMAS
 
 # State that is kept as a series of changes is folded into one write after this many.
 WRITES_BEFORE_FOLDING = 16
 
-_KEY_RANGE = re.compile(r"-keys_(-?\d+)_(-?\d+)$")
-
-
-def fold_when_due(
-    table: StoredTable, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
-    """Replace a long series of small writes by one that holds the same state."""
-    if len(table.writes()) >= WRITES_BEFORE_FOLDING:
-        table.replace(fold(table.read()))
-
 
 def append_changes(
     table: StoredTable, changes: DataFrame, fold: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Add only the changed rows, folding the earlier ones together from time to time."""
-    fold_when_due(table, fold)
+    if len(table.writes()) >= WRITES_BEFORE_FOLDING:
+        table.replace(fold(table.read()))
     table.append(changes)
 
 
-class Log:
-    """An append-only table that takes each value of a whole-number ``key`` only once.
+class ScoreHistory:
+    """The score records of every batch so far, and running totals over them."""
 
-    The key names a unit that arrives whole, such as a batch or a request. Each write is named
-    after its range of keys, so only the writes that overlap incoming rows are searched.
-    """
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self.log = Log(spark, folder, "batch_id")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: str, schema: str | None = None
-    ) -> None:
-        self.table = StoredTable(spark, folder, schema)
-        self.key = key
+    def add(self, batches: DataFrame, score: Callable[[DataFrame], DataFrame]) -> None:
+        """Score and store those of the whole batches that the history lacks."""
 
-    def append(
-        self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """Store what ``prepare`` makes of the rows with new keys, and return the added records."""
-        lowest, highest = rows.selectExpr(
-            f"coalesce(min({self.key}), 0)", f"coalesce(max({self.key}), 0)"
-        ).first()
-        added = prepare(self._unseen(rows, lowest, highest))
-        path = self.table.append(added, suffix=f"-keys_{lowest}_{highest}")
-        return self.table.spark.read.schema(added.schema).parquet(path)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        def tally(totals: Totals, added: DataFrame) -> Totals:
+            return scores.running_totals(totals, scores.score_totals(added))
 
-    def _unseen(self, rows: DataFrame, lowest: int, highest: int) -> DataFrame:
-        def may_overlap(write: str) -> bool:
-            keys = _KEY_RANGE.search(write)
-            return not keys or (int(keys[1]) <= highest and int(keys[2]) >= lowest)
+        self.log.append(batches, score, tally)
 
-        writes = list(filter(may_overlap, self.table.writes()))
-        if not writes:
-            return rows
-        nearby = self.table.read(*writes).where(f"{self.key} BETWEEN {lowest}L AND {highest}L")
-        seen = LookupTable.build(nearby.selectExpr(self.key, "true AS _seen").distinct())
-        return seen.attach(rows, [self.key]).where("_seen IS NULL").drop("_seen")
+    def statistics(self) -> DataFrame:
+        """The score statistics of the whole history, without reading it."""
+        return scores.statistics_of(self._spark, self.log.totals())
 
 
 class AlertStore:
@@ -90,66 +60,91 @@ class AlertStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        schema = f"{SCHEMAS['alerts']}, batch_id BIGINT"
+        schema = f"{SCHEMAS['alerts']}, batch_id BIGINT, row_key BIGINT"
         self._raised = Log(spark, f"{folder}/raised", "batch_id", schema)
         self._updates = StoredTable(spark, f"{folder}/updates", self._UPDATES)
-        self._unmatched = Log(
-            spark, f"{folder}/unmatched_feedback", "feedback_no", SCHEMAS["alert_feedback"]
+        self._unmatched, self._rejected = (
+            Log(spark, f"{folder}/{name}", "feedback_no", SCHEMAS["alert_feedback"], strict=False)
+            for name in ("unmatched_feedback", "rejected_feedback")
         )
 
     def start_from(self, existing: DataFrame) -> None:
         """Fill an empty store with alerts raised elsewhere. A store in use is left as it is."""
-        if not self._raised.table.writes():
-            copied = existing.selectExpr(*alerts.ALERT_COLUMNS, "bigint(NULL) AS batch_id")
-            self._raised.table.append(copied)
+        if self._raised.is_new():
+            no_origin = ("bigint(NULL) AS batch_id", "bigint(NULL) AS row_key")
+            copied = existing.selectExpr(*alerts.ALERT_COLUMNS, *no_origin)
+            self._raised.append(copied, tally=_last_number, identity=["alert_id"])
 
     def raise_alerts(
-        self, scores: DataFrame, row_key: str, policy: RiskPolicy = DEFAULT_POLICY
+        self, scored: DataFrame, row_key: str, policy: RiskPolicy = DEFAULT_POLICY
     ) -> DataFrame:
         """Add alerts for whole batches of scores, and return only the new alerts.
 
-        Numbers follow the highest stored one, by ``batch_id`` and then ``row_key``. An alert is
-        dated by its ``scored_at`` if the scores have one. A batch that has alerted is skipped.
+        Numbers follow the highest stored one, by ``batch_id`` and then by the whole number
+        ``row_key``. An alert is dated by its ``scored_at`` if the scores have one. A batch that
+        comes again is skipped.
         """
-        created_at = "scored_at" if "scored_at" in scores.columns else alerts.utc_now()
+        created_at = "scored_at" if "scored_at" in scored.columns else alerts.utc_now()
 
         def numbered(unseen: DataFrame) -> DataFrame:
-            order = ["batch_id", row_key]
-            with_ids = alerts.with_alert_ids(unseen, order, policy, self._last_number() + 1)
-            return alerts.new_alerts(with_ids, created_at, keep=["batch_id"])
+            first = self._raised.totals().get("last_number", 0) + 1
+            with_ids = alerts.with_alert_ids(unseen, ["batch_id", row_key], policy, first)
+            traced = with_ids.withColumn("row_key", with_ids[row_key].cast("bigint"))
+            return alerts.new_alerts(traced, created_at, keep=["batch_id", "row_key"])
 
-        return self._raised.append(scores, numbered).drop("batch_id")
+        added = self._raised.append(scored, numbered, _last_number, [row_key, "transaction_id"])
+        return added.select(*alerts.ALERT_COLUMNS)
 
     def merge_feedback(self, feedback: DataFrame) -> None:
-        """Record updates, in any order and however often; set aside those that match no alert."""
-        raised = self._raised.read()
+        """Record updates, in any order and however often.
+
+        An update that names no alert is set aside, and takes effect if that alert is raised later.
+        One with an unknown status is rejected, and does not hold up the others.
+        """
+        known = alerts.HAS_KNOWN_STATUS
+        usable = feedback.where(known)
+        lowest, highest, any_usable, any_unusable = feedback.selectExpr(
+            "min(alert_id)", "max(alert_id)", f"any({known})", f"any(NOT {known})"
+        ).first()
 
         def record() -> None:
-            updates = alerts.latest_updates(feedback).join(raised.select("alert_id"), "alert_id")
-            append_changes(self._updates, updates, alerts.latest_updates)
+            append_changes(self._updates, alerts.latest_updates(usable), alerts.latest_updates)
 
         def set_aside() -> None:
-            self._unmatched.append(alerts.unmatched_feedback(raised, feedback))
+            raised = self._raised.read()
+            nearby = raised.where(raised["alert_id"].between(lowest, highest))
+            self._unmatched.append(materialize(alerts.unmatched_feedback(nearby, usable)))
 
-        alerts.require_known_statuses(feedback)
-        concurrently(self._spark, record, set_aside)
+        if any_unusable:
+            self._rejected.append(feedback.where(f"NOT {known}").distinct())
+        if any_usable:
+            concurrently(self._spark, record, set_aside)
 
     def current(self) -> DataFrame:
         """Every alert with its latest status and notes, and its ``last_feedback_no``."""
-        return alerts.apply_feedback(self._raised.read().drop("batch_id"), self._updates.read())
+        return self._current().drop("batch_id", "row_key")
+
+    def beside(self, scored: DataFrame, row_key: str) -> DataFrame:
+        """Add the id, status and notes of the alert that each score raised, if it raised one."""
+        raised = self._current().where("batch_id IS NOT NULL")
+        shown = ("batch_id", f"row_key AS {row_key}", "alert_id", "status", "analyst_notes")
+        return scored.join(raised.selectExpr(*shown), [row_key, "batch_id"], "left")
 
     def unmatched_feedback(self) -> DataFrame:
-        """The feedback that named no stored alert when it was merged."""
-        return self._unmatched.read()
-
-    def _last_number(self) -> int:
-        # Numbers rise from write to write, so the newest write with any alert holds the highest.
-        table = self._raised.table
-        for write in reversed(table.writes()):
-            highest = table.read(write).selectExpr(f"max({alerts.ALERT_NUMBER})").first()[0]
-            if highest is not None:
-                return highest
-        return 0
+        """The feedback that was set aside and still names no alert."""
+        return alerts.unmatched_feedback(self._raised.read(), self._unmatched.read())
+
+    def rejected_feedback(self) -> DataFrame:
+        """The feedback whose status is none of the known ones."""
+        return self._rejected.read()
+
+    def _current(self) -> DataFrame:
+        return alerts.apply_feedback(self._raised.read(), self._updates.read())
+
+
+def _last_number(totals: Totals, added: DataFrame) -> Totals:
+    highest = added.selectExpr(f"max({alerts.ALERT_NUMBER})").first()[0]
+    return totals if highest is None else {"last_number": highest}
 
 
 class LocationStore:

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.operators.ordering import consecutive_ranges
-from riskloom.sources.folders import Location
+from riskloom.runtime import scratch_scope
+from riskloom.storage import Location
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
@@ -38,11 +39,11 @@ def for_each_trigger(
 
     The rows come again if the job stopped before Spark noted them as done, so ``handle`` must be
     repeatable. The job polls ``every`` interval, such as ``"10 seconds"``; without one it works
-    off what has arrived and stops.
+    off what has arrived and stops. Each trigger removes its own intermediate results.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, _: handle(rows))
+        stream.writeStream.foreachBatch(scratch_scope()(lambda rows, _: handle(rows)))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -15,8 +15,9 @@ from riskloom.operators import scores
 from riskloom.operators.signals import with_contributing_factors
 from riskloom.runtime import concurrently, materialize
 from riskloom.sources.folders import publish
+from riskloom.sources.logs import Log
 from riskloom.sources.requests import invalid_requests, lone_payments, parse_requests
-from riskloom.sources.stores import Log, fold_when_due
+from riskloom.sources.stores import ScoreHistory
 from riskloom.streaming.deliveries import for_each_trigger
 
 
@@ -55,8 +56,8 @@ def score_batches(
     """Score whole batches, each ``batch_id`` on its own, and append them to ``scores``."""
     spark = payments.sparkSession
     score = partial(PaymentDetector.load(spark, model_folder).score, by=["batch_id"], policy=policy)
-    history = Log(spark, f"{folder}/scores", "batch_id")
-    return for_each_trigger(payments, partial(history.append, prepare=score), folder, every)
+    history = ScoreHistory(spark, f"{folder}/scores")
+    return for_each_trigger(payments, partial(history.add, score=score), folder, every)
 
 
 def track_statistics(
@@ -64,7 +65,8 @@ def track_statistics(
 ) -> StreamingQuery:
     """Publish ``statistics`` over all whole batches of model outputs read so far.
 
-    The state is one row of totals per batch, so a batch that comes again is not counted again.
+    Each batch's totals are logged and added to the running ones in one step, so a batch that comes
+    again is not counted again, and no trigger reads the earlier ones.
     """
     spark = outputs.sparkSession
     totals = Log(spark, f"{folder}/batch_totals", "batch_id")
@@ -73,9 +75,8 @@ def track_statistics(
         return scores.score_totals(scores.blend_scores(rows, ["batch_id"], policy), ["batch_id"])
 
     def update(rows: DataFrame) -> None:
-        fold_when_due(totals.table)
-        totals.append(rows, per_batch)
-        publish(spark, folder, {"statistics": scores.combine_totals(totals.read())})
+        totals.append(rows, per_batch, scores.running_totals)
+        publish(spark, folder, {"statistics": scores.statistics_of(spark, totals.totals())})
 
     return for_each_trigger(outputs, update, folder, every)
 
@@ -88,10 +89,10 @@ def _answer_requests(
     every: str | None,
 ) -> StreamingQuery:
     # A copy can come at any later time, so no watermark could bound a deduplication state. The
-    # output tables already list the answered requests and serve as that state.
+    # logs' ledgers already list the answered requests and serve as that state.
     spark = requests.sparkSession
-    answers = Log(spark, f"{folder}/{output}", "request_id")
-    quarantine = Log(spark, f"{folder}/quarantine", "request_id")
+    answers = Log(spark, f"{folder}/{output}", "request_id", strict=False)
+    quarantine = Log(spark, f"{folder}/quarantine", "request_id", strict=False)
 
     def handle(rows: DataFrame) -> None:
         parsed = materialize(parse_requests(rows))

@@ -19,12 +19,16 @@ from riskloom.operators.skew import LookupTable
 from riskloom.operators.velocity import FRAME_SIZES, velocity_columns, with_velocity
 from riskloom.runtime import concurrently, materialize
 from riskloom.sources.folders import StoredTable
-from riskloom.sources.stores import Log, append_changes
+from riskloom.sources.logs import Log
+from riskloom.sources.stores import append_changes
 from riskloom.streaming.deliveries import for_each_trigger
 
 _ORDER = ("batch_id", "txn_time", "arrival_no")
 _STATE = """customer_id STRING, batch_id BIGINT, txn_time TIMESTAMP_NTZ, arrival_no BIGINT,
-    amount DOUBLE"""
+    amount DOUBLE, bucket INT"""
+
+# The state is stored in order of this bucket, so a small trigger skips most of it unread.
+_BUCKET = "pmod(hash(customer_id), 1024)"
 
 
 def track_velocity(
@@ -45,17 +49,23 @@ def track_velocity(
 
     def roll(unseen: DataFrame) -> DataFrame:
         customers = unseen.select("customer_id").distinct()
-        earlier = state.read().join(customers, "customer_id", "semi").distinct()
+        buckets = unseen.selectExpr(f"collect_set({_BUCKET})").first()[0]
+        nearby = state.read().where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        earlier = nearby.drop("bucket").join(customers, "customer_id", "semi").distinct()
         rows = unseen.selectExpr("*", "true AS _new").unionByName(earlier, allowMissingColumns=True)
         rolled = velocity_across_batches(materialize(rows), frame_sizes).where("_new")
         figures = velocity_columns(frame_sizes)
         return rolled.select("arrival_no", "batch_id", "customer_id", *figures, "is_late")
 
+    def fold(stored: DataFrame) -> DataFrame:
+        return remember(stored.distinct()).orderBy("bucket", "customer_id")
+
     def handle(rows: DataFrame) -> None:
         arrived = rows.selectExpr("customer_id", *_ORDER, f"{nan_to_null('amount')} AS amount")
         # The state follows the results, so a batch is never rolled with its own rows as history.
         results.append(arrived, roll)
-        append_changes(state, remember(arrived), lambda stored: remember(stored.distinct()))
+        changes = add_columns(remember(arrived), {"bucket": _BUCKET})
+        append_changes(state, changes.sortWithinPartitions("bucket"), fold)
 
     return for_each_trigger(payments, handle, folder, every)
 
