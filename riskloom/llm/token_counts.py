@@ -46,7 +46,7 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_folder: str)
     counts = hits.selectExpr("content", "n_tokens", "true AS cached")
     if not misses.isEmpty():
         encoded = _encoded(rows_named(rows, misses).select("text", content), tokenizer)
-        added = cache.read(cache.append(encoded))
+        added = cache.read([cache.append(encoded)])
         counts = counts.union(added.selectExpr("content", "n_tokens", "false AS cached"))
     counted = LookupTable.measure(counts).attach_counted(digests, ["content"], looked_up)
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
