@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +27,23 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def mean_leaf_values(matrix: np.ndarray, trees: dict) -> np.ndarray:
-    """Walk every row down every tree, a level at a time, and average the leaves it reaches.
+def add_leaf_values(total: np.ndarray, matrix: np.ndarray, trees: dict) -> np.ndarray:
+    """Walk every row down every tree, a level at a time, and add up the leaves it reaches.
 
     A leaf is its own child, and holds its value where a split holds its threshold.
     """
     cells = np.ascontiguousarray(matrix.T).ravel()
-    rows = np.arange(len(matrix))
-    total = np.zeros(len(matrix))
+    rows, row_count = np.arange(len(matrix)), np.intp(len(matrix))
     step = max(1, _WALK_CELLS // len(matrix))
     for first in range(0, len(trees["roots"]), step):
         node = trees["roots"][first : first + step, None]
         for _ in range(trees["depth"]):
-            value = cells.take(trees["feature"].take(node) * len(matrix) + rows)
-            node = trees["children"].take(2 * node + (value > trees["number"].take(node)))
+            value = cells.take(trees["feature"].take(node) * row_count + rows)
+            side = value > trees["number"].take(node)
+            node = trees["children"].take(2 * node + side).astype(np.intp)
         for leaves in trees["number"].take(node):
-            total += leaves
-    return total / len(trees["roots"])
+            total = total + leaves
+    return total
 
 
 def grow_isolation_tree(matrix: np.ndarray, max_depth: int, seed: list[int]) -> list[dict]:
@@ -88,7 +89,6 @@ def nearest_in_block(seekers: pa.Table, members: pa.Table, count: int) -> pa.Tab
         best = order[np.arange(len(seeker)) - np.searchsorted(seeker, seeker) < count]
         pairs = {
             "row_id": our_ids[seeker[best]],
-            "probe": seekers["seeker_probe"].take(seeker[best]),
             "neighbour_id": their_ids[member[best]],
             "distance": distance[best],
         }
@@ -97,14 +97,14 @@ def nearest_in_block(seekers: pa.Table, members: pa.Table, count: int) -> pa.Tab
 
 
 def nearest_cells(
-    matrix: np.ndarray, pivots: np.ndarray, probes: int, sizes: np.ndarray, members: int
+    matrix: np.ndarray, pivots: np.ndarray, sizes: np.ndarray, members: int
 ) -> list[np.ndarray]:
-    """Each row's ``probes`` nearest cells, and as many more as it takes to hold ``members``."""
+    """As many of each row's nearest cells as it takes to hold ``members``."""
     cells = []
     for _, squared, _ in _squared_distances(matrix, pivots):
         order = np.argsort(squared, axis=1)
         needed = (sizes[order].cumsum(axis=1) < members).sum(axis=1) + 1
-        cells += [row[: max(length, probes)].copy() for row, length in zip(order, needed)]
+        cells += [row[:length].copy() for row, length in zip(order, needed)]
     return cells
 
 
@@ -125,6 +125,42 @@ def reachable_cells(matrix: np.ndarray, pivots: np.ndarray, radius: np.ndarray)
     return cells
 
 
+def tree_paths(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Array:
+    """Each row's path in each tree: a bit per level, set if it is nearer the ``right`` point."""
+    paths = np.zeros((len(matrix), len(left)), np.int64)
+    for level in range(left.shape[1]):
+        across, middle = right[:, level] - left[:, level], (right[:, level] + left[:, level]) / 2
+        paths = 2 * paths + (np.einsum("rtf,tf->rt", matrix[:, None] - middle, across) > 0)
+    return pa.FixedSizeListArray.from_arrays(paths.ravel(), len(left)).cast(pa.list_(pa.int64()))
+
+
+def closer_pairs(groups: pa.Array, count: int) -> tuple[pa.RecordBatch, int]:
+    """For each member of each small group, up to ``count`` fellows that would be new neighbours.
+
+    Those are the ones within its ``radius`` that are not ``known`` to it. Also gives the number
+    of distances that were computed.
+    """
+    members = groups.flatten()
+    ids, radius = (members.field(name).to_numpy() for name in ("row_id", "radius"))
+    matrix, known = (to_matrix(members.field(name)) for name in ("features", "known"))
+    bounds = groups.offsets.to_numpy() - groups.offsets[0].as_py()
+    found = []
+    for start, end in pairwise(bounds):
+        group = start + np.argsort(ids[start:end])
+        gaps = matrix[group, None] - matrix[group]
+        distances = np.sqrt(np.einsum("abf,abf->ab", gaps, gaps))
+        np.fill_diagonal(distances, np.nan)
+        nearest = np.argsort(distances, axis=1, kind="stable")[:, : min(count, len(group) - 1)]
+        distances = np.take_along_axis(distances, nearest, axis=1)
+        own, place = np.nonzero((distances < radius[group, None]) | np.isinf(radius[group, None]))
+        ours, theirs = group[own], ids[group[nearest[own, place]]]
+        new = (known[ours] != theirs[:, None]).all(axis=1)
+        found.append((ids[ours[new]], theirs[new], distances[own, place][new]))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    compared = int(np.square(np.diff(bounds), dtype=np.int64).sum())
+    return pa.record_batch(columns, ["row_id", "neighbour_id", "distance"]), compared
+
+
 def _squared_distances(ours: np.ndarray, theirs: np.ndarray):
     """Yield, for runs of our rows: the first row, squared distances to theirs, and their error."""
     their_norms = np.square(theirs).sum(axis=1)

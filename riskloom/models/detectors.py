@@ -14,21 +14,26 @@ from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
 from riskloom.models.card_features import CardFeatureModel
 from riskloom.models.hybrid import HybridModel
 from riskloom.models.payment_features import RULE_FEATURES, PaymentFeatureModel
+from riskloom.models.stages import GivenFeatures
 from riskloom.operators import scores
 from riskloom.operators.scaling import feature_vectors
 from riskloom.operators.signals import with_contributing_factors
 from riskloom.runtime import concurrently, materialize
-from riskloom.sources.folders import latest_write, new_write
+from riskloom.sources.folders import latest_write, new_write, read_settings, write_settings
 
 # Keys and labels that travel with a row's scores if the input has them.
-_CARRIED = ("row_id", "request_id", "arrival_no", "batch_id", "is_fraud")
+_CARRIED = ("file_name", "line_no", "row_id", "request_id", "arrival_no", "batch_id", "is_fraud")
+
+FeatureModel = PaymentFeatureModel | CardFeatureModel | GivenFeatures
 
 
 @dataclass(frozen=True)
-class _Detector:
-    feature_model: ClassVar[type[PaymentFeatureModel | CardFeatureModel]]
+class Detector:
+    """What every kind of detector has in common."""
+
+    feature_model: ClassVar[type[FeatureModel]]
 
-    features: PaymentFeatureModel | CardFeatureModel
+    features: FeatureModel
     forests: HybridModel
 
     def __post_init__(self) -> None:
@@ -45,10 +50,19 @@ class _Detector:
                 partial(self.features.save, spark, f"{path}/features"),
                 partial(self.forests.save, spark, f"{path}/forests"),
             )
+            write_settings(spark, f"{path}/detector.json", {"kind": type(self).__name__})
+
+    @staticmethod
+    def kind_in(spark: SparkSession, folder: str) -> type[Detector]:
+        """The kind of detector that was last saved in ``folder``."""
+        saved = read_settings(spark, f"{latest_write(spark, folder)}/detector.json")["kind"]
+        return next(kind for kind in _KINDS if kind.__name__ == saved)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Load the latest version from ``folder`` alone; a missing part is an error."""
+        if (kind := cls.kind_in(spark, folder)) is not cls:
+            raise ValueError(f"{folder} holds a {kind.__name__}, not a {cls.__name__}")
         path = latest_write(spark, folder)
         parts = concurrently(
             spark,
@@ -61,7 +75,7 @@ class _Detector:
         return feature_vectors(rows, self.forests.feature_columns, keep)
 
 
-class PaymentDetector(_Detector):
+class PaymentDetector(Detector):
     """Scores payments and explains them."""
 
     feature_model = PaymentFeatureModel
@@ -82,8 +96,7 @@ class PaymentDetector(_Detector):
         """
         keys = _carried(payments)
         outputs = self._outputs(self.features.transform_alone(payments), keys)
-        trained = self.forests.isolation.calibration
-        scaled = scores.with_fixed_anomaly_score(outputs, trained.lowest_raw, trained.highest_raw)
+        scaled = scores.with_fixed_anomaly_score(outputs, *self.forests.trained_range())
         return scores.with_risk(scaled, policy).select(*keys, *scores.SCORE_RECORD)
 
     def _outputs(self, featured: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,17 +105,27 @@ class PaymentDetector(_Detector):
         return explained.drop("features", *RULE_FEATURES)
 
 
-class CardDetector(_Detector):
+class TableDetector(Detector):
+    """Scores the rows of any table by the columns it was trained on. Absent ones count as 0."""
+
+    feature_model = GivenFeatures
+
+    def score(
+        self, rows: DataFrame, by: Sequence[str] = (), policy: RiskPolicy = DEFAULT_POLICY
+    ) -> DataFrame:
+        """The three scores and the risk level. The rows are one batch unless ``by`` parts them."""
+        keys = _carried(rows, by)
+        outputs = self.forests.outputs(self._vectors(self.features.transform(rows), *keys))
+        return scores.blend_scores(outputs, by, policy).select(*keys, *scores.SCORES, "risk_level")
+
+
+class CardDetector(TableDetector):
     """Scores anonymised card payments, which offer no readable reasons."""
 
     feature_model = CardFeatureModel
 
-    def score(self, cards: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-        """The three scores and the risk level of every row, with all rows as one batch."""
-        keys = _carried(cards)
-        outputs = self.forests.outputs(self._vectors(self.features.transform(cards), *keys))
-        blended = scores.blend_scores(outputs, policy=policy)
-        return blended.select(*keys, *scores.SCORES, "risk_level")
+
+_KINDS = (PaymentDetector, CardDetector, TableDetector)
 
 
 def _carried(rows: DataFrame, by: Sequence[str] = ()) -> list[str]:

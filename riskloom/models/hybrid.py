@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.expressions import double, records, text
+from riskloom.functions.expressions import add_columns, double, records, text
 from riskloom.models.isolation_forest import IsolationForest, IsolationForestModel
-from riskloom.models.random_forest import RandomForest, RandomForestModel
+from riskloom.models.random_forest import ArrangedRows, RandomForest, RandomForestModel
 from riskloom.models.stages import Unfitted
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.operators.oversampling import balanced_training_set, synthetic_frauds
@@ -52,16 +52,24 @@ class HybridForests(Unfitted):
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> HybridModel:
+        return self.fit_arranged(dataset, ArrangedRows.of(dataset, self.settings))
+
+    def fit_arranged(self, examples: DataFrame, arranged: ArrangedRows) -> HybridModel:
+        """Like ``fit``, where the examples have been ``arranged`` for the random forest already."""
         forests = concurrently(
-            dataset.sparkSession,
-            partial(RandomForest(self.settings).fit, dataset),
-            partial(IsolationForest(self.settings).fit, dataset),
+            examples.sparkSession,
+            partial(RandomForest(self.settings).fit_arranged, arranged),
+            partial(IsolationForest(self.settings).fit, examples),
         )
         return HybridModel(self.feature_columns, *forests)
 
 
 class HybridModel(Model):
-    """Adds ``fraud_probability`` and ``raw_anomaly`` to rows with a ``features`` array."""
+    """Adds ``fraud_probability`` and ``raw_anomaly`` to rows with a ``features`` array.
+
+    Blending rescales ``raw_anomaly`` by its range, which cancels any offset. So here it is just
+    the negated isolation score, and scoring never has to wait for a calibration.
+    """
 
     def __init__(
         self,
@@ -75,7 +83,13 @@ class HybridModel(Model):
         self.isolation = isolation
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.isolation.transform(self.classifier.transform(dataset)).drop("isolation_score")
+        scored = self.isolation.trees.with_score(self.classifier.transform(dataset), "raw_anomaly")
+        return add_columns(scored, {"raw_anomaly": "-raw_anomaly"})
+
+    def trained_range(self) -> tuple[float, float]:
+        """The lowest and the highest ``raw_anomaly`` of the training rows."""
+        trained = self.isolation.calibration()
+        return trained.lowest_raw - trained.offset, trained.highest_raw - trained.offset
 
     def outputs(self, rows: DataFrame) -> DataFrame:
         """The outputs in place of the features, computed once since blending reads them twice."""

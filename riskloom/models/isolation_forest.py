@@ -1,18 +1,20 @@
 """The unsupervised half of the model: an isolation forest (Liu, Ting and Zhou, ICDM 2008).
 
-Training rows have a unique ``row_id`` and an array ``features``. Labels are never read.
+Training rows have an array ``features``, and either a unique ``row_id`` or a ``transaction_id``
+that may repeat. Labels are never read.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import vectors
@@ -22,7 +24,7 @@ from riskloom.models.stages import Unfitted
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.models.trees import Trees
 from riskloom.operators.quantiles import order_statistics
-from riskloom.operators.sampling import draw_rows
+from riskloom.operators.sampling import draw_by_key, draw_rows
 from riskloom.runtime import materialize
 from riskloom.sources.folders import read_finished, read_settings, write_settings
 
@@ -76,16 +78,20 @@ class IsolationTrees:
             nodes = vectors.grow_isolation_tree(matrix, max_depth, [seed, tree_id])
             return pa.Table.from_pylist([{"tree_id": tree_id, **node} for node in nodes], _NODES)
 
-        samples = _tree_samples(rows, total, rows_per_tree, settings)
+        samples = tree_samples(rows, total, rows_per_tree, settings)
         nodes = samples.groupBy("tree_id").applyInArrow(grow_tree, _NODES_DDL)
         path_length = {"value": f"depth + {expected_path_length('row_count')}"}
         return cls(materialize(add_columns(nodes, path_length)), rows_per_tree)
 
-    def isolation_score(self) -> Column:
-        """A score in (0, 1] that rises the sooner the trees isolate a row."""
-        trees = Trees(self.nodes, math.ceil(math.log2(self.rows_per_tree)))
-        usual = F.expr(f"greatest({expected_path_length(str(self.rows_per_tree))}, 1D)")
-        return F.pow(0.5, trees.mean_leaf_value() / usual)
+    def with_score(self, rows: DataFrame, name: str = "isolation_score") -> DataFrame:
+        """Add a score in (0, 1] that rises the sooner the trees isolate a row."""
+        usual = f"greatest({expected_path_length(str(self.rows_per_tree))}, 1D)"
+        with_depth = self._trees.with_mean_leaf_value(rows, name)
+        return add_columns(with_depth, {name: f"pow(0.5D, {name} / {usual})"})
+
+    @cached_property
+    def _trees(self) -> Trees:
+        return Trees(self.nodes, math.ceil(math.log2(self.rows_per_tree)))
 
     def named_nodes(self, feature_columns: Sequence[str]) -> DataFrame:
         """The nodes for reading, with each split's feature given by name."""
@@ -121,65 +127,78 @@ class Calibration:
 
 
 class IsolationForest(Unfitted):
-    """Grows the trees and calibrates them on the scores of all training rows."""
+    """Grows the trees. They are calibrated on all training rows once that is first needed."""
 
     def __init__(self, settings: TrainingSettings = DEFAULT_TRAINING) -> None:
         super().__init__()
         self.settings = settings
 
     def _fit(self, dataset: DataFrame) -> IsolationForestModel:
-        return self.fit_transform(dataset, keep=())[0]
+        trees = IsolationTrees.grow(dataset, self.settings)
+        return IsolationForestModel(trees, lambda: self._calibrate(trees, dataset, keep=())[0])
 
     def fit_transform(
         self, rows: DataFrame, keep: Sequence[str]
     ) -> tuple[IsolationForestModel, DataFrame]:
-        """Fit, and return the ``keep`` columns with the scores that calibration computed anyway."""
+        """Fit, and return the ``keep`` columns with the scores that calibration computes anyway."""
         trees = IsolationTrees.grow(rows, self.settings)
-        scored = materialize(rows.select(*keep, trees.isolation_score().alias("isolation_score")))
-        calibration = Calibration.of(scored, self.settings.contamination)
-        return IsolationForestModel(trees, calibration), calibration.with_raw_anomaly(scored)
+        calibration, scored = self._calibrate(trees, rows, keep)
+        model = IsolationForestModel(trees, lambda: calibration)
+        return model, calibration.with_raw_anomaly(scored)
+
+    def _calibrate(
+        self, trees: IsolationTrees, rows: DataFrame, keep: Sequence[str]
+    ) -> tuple[Calibration, DataFrame]:
+        scored = materialize(trees.with_score(rows).select(*keep, "isolation_score"))
+        return Calibration.of(scored, self.settings.contamination), scored
 
 
 class IsolationForestModel(Model):
     """Adds ``isolation_score`` and ``raw_anomaly``."""
 
-    def __init__(self, trees: IsolationTrees, calibration: Calibration) -> None:
+    def __init__(self, trees: IsolationTrees, calibrate: Callable[[], Calibration]) -> None:
         super().__init__()
         self.trees = trees
-        self.calibration = calibration
-        self._score = trees.isolation_score()
+        self.calibration = cache(calibrate)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.calibration.with_raw_anomaly(dataset.withColumn("isolation_score", self._score))
+        return self.calibration().with_raw_anomaly(self.trees.with_score(dataset))
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.nodes.write.parquet(f"{path}/nodes")
-        settings = {"rows_per_tree": self.trees.rows_per_tree, **asdict(self.calibration)}
+        settings = {"rows_per_tree": self.trees.rows_per_tree, **asdict(self.calibration())}
         write_settings(spark, f"{path}/forest.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> IsolationForestModel:
         settings = read_settings(spark, f"{path}/forest.json")
         nodes = read_finished(spark, f"{path}/nodes")
-        return cls(IsolationTrees(nodes, settings.pop("rows_per_tree")), Calibration(**settings))
+        trees = IsolationTrees(nodes, settings.pop("rows_per_tree"))
+        calibration = Calibration(**settings)
+        return cls(trees, lambda: calibration)
 
 
-def _tree_samples(
+def tree_samples(
     rows: DataFrame, total: int, rows_per_tree: int, settings: TrainingSettings
 ) -> DataFrame:
-    """Each tree's rows, drawn without replacement from one even sample of the table.
+    """Each tree's rows, drawn without replacement from the whole table and independently.
 
-    The sample and the list of draws have at most ``trees * rows_per_tree`` rows each, so the
-    table is scanned once and never repeated per tree.
+    Every tree draws its own positions among all rows. The distinct positions are then given to as
+    many randomly chosen rows, which is the same as drawing from a shuffled table. So no more than
+    ``trees * rows_per_tree`` rows or draws are moved, and the table is never repeated per tree.
     """
     spark = rows.sparkSession
-    pool_size = min(total, settings.trees * rows_per_tree)
-    lot = seeded_uniform(settings.seed, "isolation", "row_id")
-    drawn = draw_rows(rows.select("row_id", "features"), pool_size, total, lot)
-    pool = drawn.selectExpr("features", "rank_no - 1L AS pool_no")
     random = np.random.default_rng(settings.seed)
-    picks = [random.choice(pool_size, rows_per_tree, replace=False) for _ in range(settings.trees)]
+    picks = [random.choice(total, rows_per_tree, replace=False) for _ in range(settings.trees)]
+    positions, pool_no = np.unique(np.concatenate(picks), return_inverse=True)
+    if "row_id" in rows.columns:
+        lot = seeded_uniform(settings.seed, "isolation", "row_id")
+        drawn = draw_rows(rows.select("row_id", "features"), len(positions), total, lot)
+    else:
+        keyed = rows.select("transaction_id", "features")
+        drawn = draw_by_key(keyed, len(positions), total, ["transaction_id"], settings.seed)
+    pool = drawn.selectExpr("features", "rank_no - 1L AS pool_no")
     tree_ids = np.arange(settings.trees).repeat(rows_per_tree)
-    draws = spark.createDataFrame(pa.table({"tree_id": tree_ids, "pool_no": np.concatenate(picks)}))
+    draws = spark.createDataFrame(pa.table({"tree_id": tree_ids, "pool_no": pool_no}))
     tasks = min(settings.trees, spark.sparkContext.defaultParallelism)
     return pool.join(F.broadcast(draws), "pool_no").repartition(tasks, "tree_id")

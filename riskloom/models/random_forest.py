@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -16,22 +17,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import add_columns, named
+from riskloom.functions.expressions import add_columns, array, double, named
+from riskloom.functions.randomness import seeded_uniform
 from riskloom.models.stages import Unfitted
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.models.trees import Trees
 from riskloom.operators.evaluation import FRAUD_METRICS, outcome_counts
 from riskloom.operators.sampling import class_counts, with_class_weights
-from riskloom.runtime import concurrently, materialize, new_folder, task_budget
+from riskloom.runtime import concurrently, materialize, new_folder
 from riskloom.sources.folders import read_finished, read_settings, write_settings
+from riskloom.storage import Location
 
 # The trees are grown in groves. Each grove sees all rows, so together they are one ordinary forest.
-# MLlib caches several numbers per row and tree, so on large data groves take turns to keep that
-# cache near the size of the features. It also shuffles a histogram per node and partition, so on
-# small data partitions stay few and groves run side by side to keep the cores busy.
+# MLlib caches several numbers per row and tree, so small groves keep that cache near the size of
+# the features. It also shuffles a histogram per node and partition, so partitions stay few.
+# Groves follow from the number of trees and partitions from the number of rows; the session
+# decides only how many groves grow at once, which does not change them.
 _TREES_PER_GROVE = 25
 _ROWS_PER_PARTITION = 100_000
-_TASKS_WANTED = 8
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _SAVED_NODES = """treeID INT, nodeData STRUCT<id: INT, impurityStats: ARRAY<DOUBLE>,
@@ -50,38 +53,74 @@ class _GroveClassifier(RandomForestClassifier):
         return _Grove(java_model)
 
 
+@dataclass(frozen=True)
+class ArrangedRows:
+    """Training rows, stored once for every forest that is grown on a part of them.
+
+    Bootstrap draws follow the partitions and their row order, so both are fixed by ``row_id``.
+    ``shares`` says how much of each class was taken.
+    """
+
+    rows: DataFrame
+    partitions: int
+    shares: Sequence[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> ArrangedRows:
+        """Arrange up to about ``settings.most_rows`` rows, keeping any ``split`` and ``fold``."""
+        counts = class_counts(rows)
+        total = sum(counts.values())
+        room, shares = min(settings.most_rows or total, total), [1.0, 1.0]
+        if room < total:
+            quotas = (max(room / 2, room - counts.get(1 - label, 0)) for label in (0, 1))
+            shares = [min(quota / counts.get(label, 1), 1) for label, quota in enumerate(quotas)]
+            lot = seeded_uniform(settings.seed, "training", "row_id")
+            rows = rows.where(f"{lot} < {array(map(double, shares))}[is_fraud]")
+        partitions = max(math.ceil(room / _ROWS_PER_PARTITION), 2)
+        arranged = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+        parts = [name for name in ("split", "fold") if name in rows.columns]
+        vectors = array_to_vector("features").alias("features")
+        return cls(materialize(arranged.select(vectors, "is_fraud", *parts)), partitions, shares)
+
+    def where(self, condition: str) -> ArrangedRows:
+        return replace(self, rows=self.rows.where(condition))
+
+    def at_once(self, groves_each: int = 1) -> int:
+        """How many jobs of so many groves it takes to keep the session's cores busy."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(2 * cores / (self.partitions * groves_each))
+
+
 class RandomForest(Unfitted):
     """Grows bootstrapped Gini trees that each try the square root of the features per split."""
 
-    def __init__(
-        self, settings: TrainingSettings = DEFAULT_TRAINING, tasks_wanted: int = _TASKS_WANTED
-    ) -> None:
+    def __init__(self, settings: TrainingSettings = DEFAULT_TRAINING) -> None:
         super().__init__()
         self.settings = settings
-        self.tasks_wanted = tasks_wanted
+        self.groves = math.ceil(settings.trees / _TREES_PER_GROVE)
 
     def _fit(self, dataset: DataFrame) -> RandomForestModel:
+        return self.fit_arranged(ArrangedRows.of(dataset, self.settings))
+
+    def fit_arranged(self, arranged: ArrangedRows) -> RandomForestModel:
+        """Like ``fit``, without storing the rows again."""
         settings = self.settings
-        counts = class_counts(dataset)
+        counts = class_counts(arranged.rows)
         if not counts:
             raise ValueError("There are no rows to train on")
-        rows = sum(counts.values())
-        partitions = _partitions(dataset.sparkSession, rows)
-        # Bootstrap draws follow the partitions and their row order, so both are fixed by the key.
-        arranged = dataset.repartition(partitions, "row_id").sortWithinPartitions("row_id")
-        examples = materialize(
-            with_class_weights(arranged, counts).select(
-                array_to_vector("features").alias("features"),
-                F.expr("double(is_fraud)").alias("label", metadata=_BINARY_LABEL),
-                F.expr("weight" if settings.balance_classes else "1D AS weight"),
-            )
+        stands_for = f"1 / {array(map(double, arranged.shares))}[is_fraud]"
+        weight = "weight" if settings.balance_classes else stands_for
+        # Weights of single precision add up exactly, in whichever order the tasks finish.
+        examples = with_class_weights(arranged.rows, counts).select(
+            "features",
+            F.expr("double(is_fraud)").alias("label", metadata=_BINARY_LABEL),
+            F.expr(f"double(float({weight})) AS weight"),
         )
-
-        groves = _groves(settings.trees, rows, partitions)
+        groves = np.array_split(np.arange(settings.trees), self.groves)
         grown = concurrently(
-            dataset.sparkSession,
+            examples.sparkSession,
             *(partial(self._grow, examples, tree_ids) for tree_ids in groves),
-            at_most=math.ceil(self.tasks_wanted / partitions),
+            at_most=arranged.at_once(),
         )
         nodes = reduce(DataFrame.union, (grove_nodes for grove_nodes, _ in grown))
         gains = sum(grove_gains for _, grove_gains in grown)
@@ -113,7 +152,7 @@ class RandomForestModel(Model):
         self.importances = list(importances)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("fraud_probability", self.trees.mean_leaf_value())
+        return self.trees.with_mean_leaf_value(dataset, "fraud_probability")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.nodes.write.parquet(f"{path}/nodes")
@@ -146,30 +185,33 @@ def node_table(
         "right_id": "nullif(rightChild, -1)",
         "value": "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)",
     }
-    return saved.select(*named(columns))
+    nodes = materialize(saved.select(*named(columns)))
+    Location(spark, path).discard()
+    return nodes
 
 
 def cross_validate(
     rows: DataFrame,
     settings: TrainingSettings = DEFAULT_TRAINING,
     first_fold: DataFrame | None = None,
+    arranged: ArrangedRows | None = None,
 ) -> DataFrame:
     """Test a forest on each ``fold`` of the rows after training it on the others.
 
     Gives each fold's outcome counts and fraud F1, and the mean and population deviation of the F1.
     If fold 0 has been scored in that way already, pass it as ``first_fold`` to spare its forest.
+    All forests share one ``arranged`` copy of the rows.
     """
-    spark = rows.sparkSession
+    spark, forest = rows.sparkSession, RandomForest(settings)
+    arranged = arranged or ArrangedRows.of(rows, settings)
     remaining = range(0 if first_fold is None else 1, settings.folds)
-    # Folds run side by side only while one alone would leave tasks unused, to limit memory use.
-    side_by_side = len(remaining) if _partitions(spark, rows.count()) < _TASKS_WANTED else 1
-    forest = RandomForest(settings, tasks_wanted=math.ceil(_TASKS_WANTED / side_by_side))
+    side_by_side = arranged.at_once(forest.groves)
 
     def outcomes(fold: int, scored: DataFrame) -> DataFrame:
         return materialize(outcome_counts(scored).selectExpr(f"{fold} AS fold", "*"))
 
     def test_fold(fold: int) -> DataFrame:
-        model = forest.fit(rows.where(f"fold <> {fold}"))
+        model = forest.fit_arranged(arranged.where(f"fold <> {fold}"))
         return outcomes(fold, model.transform(rows.where(f"fold = {fold}")))
 
     folds = [] if first_fold is None else [outcomes(0, first_fold)]
@@ -177,14 +219,3 @@ def cross_validate(
     tested = add_columns(reduce(DataFrame.union, folds), {"f1": FRAUD_METRICS["f1"]})
     overall = {"folds": "collect_list(struct(*))", "mean_f1": "avg(f1)", "std_f1": "stddev_pop(f1)"}
     return tested.agg(*named(overall)).selectExpr("inline(sort_array(folds))", "mean_f1", "std_f1")
-
-
-def _groves(trees: int, rows: int, partitions: int) -> list[np.ndarray]:
-    """The tree ids of each grove. Seeds follow from them, so they ignore what else is running."""
-    side_by_side = math.ceil(_TASKS_WANTED / partitions)
-    in_turn = math.ceil(trees / _TREES_PER_GROVE) if rows > _ROWS_PER_PARTITION else 1
-    return np.array_split(np.arange(trees), min(max(side_by_side, in_turn), trees))
-
-
-def _partitions(spark: SparkSession, rows: int) -> int:
-    return max(min(rows // _ROWS_PER_PARTITION + 1, task_budget(spark)), 2)

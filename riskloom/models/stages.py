@@ -1,10 +1,11 @@
-"""The base of the library's ``pyspark.ml`` estimators."""
+"""The base of the library's ``pyspark.ml`` estimators, and the stage that does nothing."""
 
 from __future__ import annotations
 
 from typing import Any, NoReturn
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import NotFittedError
 
@@ -16,3 +17,17 @@ class Unfitted(Estimator):
         raise NotFittedError(f"{type(self).__name__} is not fitted; use what fit() returns")
 
     transform = score = save = _refuse
+
+
+class GivenFeatures(Model):
+    """The feature state of a table whose columns are used as they are: there is none."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """There is nothing to write."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> GivenFeatures:
+        return cls()

@@ -17,6 +17,8 @@ class TrainingSettings:
         max_depth: The greatest depth of a random forest tree.
         min_leaf_rows: The fewest rows in a random forest leaf.
         bins: The number of quantile bins per feature among which splits are sought.
+        most_rows: The random forest is grown on a sample of about this many labelled rows if there
+            are more, of which the rarer class may take up to half. None uses them all.
         balance_classes: Whether both classes carry the same total weight.
         contamination: The share of training rows that the isolation forest calls anomalies.
         oversample: Whether synthetic frauds are added until the classes are equally large.
@@ -30,6 +32,7 @@ class TrainingSettings:
     max_depth: int = 15
     min_leaf_rows: int = 2
     bins: int = 32
+    most_rows: int | None = 10_000_000
     balance_classes: bool = True
     contamination: float = 0.02
     oversample: bool = False
@@ -41,6 +44,8 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if self.trees < 1:
             raise ValueError(f"A forest has at least 1 tree, not {self.trees}")
+        if self.most_rows is not None and self.most_rows < 1:
+            raise ValueError(f"A forest needs at least 1 row, not {self.most_rows}")
         if not 0 <= self.contamination <= 1:
             raise ValueError(f"Contamination lies between 0 and 1, not at {self.contamination}")
 

@@ -7,47 +7,64 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import vectors
+from riskloom.runtime import materialize
+from riskloom.settings import FOREST_BYTES
+
+# A node in a task's memory: a double, two 32-bit children and a 16-bit feature number.
+_NODE_BYTES = 18
 
 
 class Trees:
     """Binary trees over a feature array. Rows at or below a split's threshold go left.
 
-    ``nodes`` has ``tree_id``, a ``node_id`` that counts from the root at 0 without gaps,
-    ``feature_no``, ``threshold``, ``left_id`` and ``right_id`` for splits, and ``value`` for
-    leaves. Its size is bounded by the number of trees and ``max_depth``, whatever the data.
+    ``nodes`` has ``tree_id`` and ``node_id``, which count from 0 without gaps, the root first;
+    ``feature_no``, ``threshold``, ``left_id`` and ``right_id`` for splits; ``value`` for leaves.
+
+    The trees are measured before any is fetched. A forest beyond the size limit is applied a few
+    trees at a time, with one pass over the rows for each such stand.
     """
 
     def __init__(self, nodes: DataFrame, max_depth: int) -> None:
         self.nodes = nodes
         self.max_depth = max_depth
 
-    def mean_leaf_value(self, features: str = "features") -> Column:
-        """The mean, over the trees, of the value in the leaf that a row reaches."""
-        arrays = self._arrays
+    def with_mean_leaf_value(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the mean, over the trees, of the value in the leaf that ``features`` leads to."""
+        *earlier, last = self._stands
+        rows = rows.withColumn(name, F.lit(0.0))
+        for stand in earlier:
+            arrays = self._broadcast(stand)
+            rows = materialize(_walked(rows, name, arrays))
+            arrays.unpersist()
+        return _walked(rows, name, self._last_stand).withColumn(name, F.col(name) / last.stop)
 
-        @F.arrow_udf("double")
-        def walk_trees(rows: pa.Array) -> pa.Array:
-            return pa.array(vectors.mean_leaf_values(vectors.to_matrix(rows), arrays.value))
-
-        return walk_trees(features)
+    @cached_property
+    def _stands(self) -> list[range]:
+        trees, most_nodes = self.nodes.selectExpr("max(tree_id) + 1", "max(node_id) + 1").first()
+        step = max(FOREST_BYTES.of(self.nodes.sparkSession) // (most_nodes * _NODE_BYTES), 1)
+        return [range(first, min(first + step, trees)) for first in range(0, trees, step)]
 
     @cached_property
-    def _arrays(self) -> Broadcast:
-        table = self.nodes.selectExpr(
+    def _last_stand(self) -> Broadcast:
+        return self._broadcast(self._stands[-1])
+
+    def _broadcast(self, stand: range) -> Broadcast:
+        nodes = self.nodes.where(f"tree_id >= {stand.start} AND tree_id < {stand.stop}")
+        table = nodes.selectExpr(
             "tree_id",
             "node_id",
-            "coalesce(feature_no, 0L) AS feature",
+            "smallint(coalesce(feature_no, 0)) AS feature",
             "IF(left_id IS NULL, value, threshold) AS number",
             "coalesce(left_id, node_id) AS left_id",
             "coalesce(right_id, node_id) AS right_id",
         ).toArrow()
-        ordered = table.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
-        node = {name: ordered[name].to_numpy() for name in ordered.column_names}
-        root = np.arange(ordered.num_rows) - node["node_id"]
+        table = table.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
+        node = {name: table[name].to_numpy() for name in table.column_names}
+        root = np.arange(table.num_rows, dtype=np.int32) - node["node_id"]
         arrays = {
             "depth": self.max_depth,
             "roots": np.flatnonzero(node["node_id"] == 0),
@@ -56,3 +73,12 @@ class Trees:
             "children": np.column_stack([root + node["left_id"], root + node["right_id"]]).ravel(),
         }
         return self.nodes.sparkSession.sparkContext.broadcast(arrays)
+
+
+def _walked(rows: DataFrame, total: str, arrays: Broadcast) -> DataFrame:
+    @F.arrow_udf("double")
+    def walk_trees(sums: pa.Array, features: pa.Array) -> pa.Array:
+        matrix = vectors.to_matrix(features)
+        return pa.array(vectors.add_leaf_values(sums.to_numpy(), matrix, arrays.value))
+
+    return rows.withColumn(total, walk_trees(total, "features"))

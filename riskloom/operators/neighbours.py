@@ -1,8 +1,10 @@
-"""Nearest neighbours by Euclidean distance, without joining every row to every other.
+"""Exact nearest neighbours by Euclidean distance, without joining every row to every other.
 
 Rows are grouped into cells around a few pivots (Lu et al., VLDB 2012), and each row is sent to
 the cells worth searching. A task sets one bounded block of rows against one bounded block of a
 cell and returns only the best few per row, so crowded cells are split and pairs are never listed.
+Where the rows form no clusters few cells can be ruled out, and the work grows with the square of
+the rows; :mod:`riskloom.operators.neighbour_graph` is the search for that case.
 
 The input has a unique ``row_id`` and an array ``features`` of finite doubles. The result has
 ``row_id``, ``neighbour_no`` from 1 by rising distance, ``neighbour_id`` and ``distance``.
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 from riskloom.functions import vectors
 from riskloom.functions.expressions import add_columns, array, double
 from riskloom.functions.randomness import DEFAULT_SEED, seeded_choice, seeded_uniform
-from riskloom.operators.sampling import draw_rows
 from riskloom.runtime import materialize, task_budget
 from riskloom.settings import NEIGHBOUR_BLOCK_ROWS
 
@@ -33,7 +34,6 @@ NEIGHBOURS = 5
 _MOST_CELLS = 16_384
 _SAMPLE_PER_PIVOT = 100
 _PIVOT_ITERATIONS = 4
-_CALIBRATION_ROWS = 500
 _CELL_LISTS = pa.list_(pa.int64())
 
 
@@ -46,31 +46,20 @@ def nearest_neighbours(
     that reach within that distance are searched as well.
     """
     cells = _Cells(points, count, seed)
-    near_home = cells.probe(cells.points, probes=1)
+    near_home = cells.probe(cells.points)
     found = cells.search(near_home)
     if len(cells) > 1:
-        found = materialize(_best(found, count).drop("neighbour_no"))
+        found = materialize(best_neighbours(found, count).drop("neighbour_no"))
         radius = found.groupBy("row_id").agg(F.max("distance").alias("radius"))
         found = found.unionByName(cells.search(cells.widen(near_home.join(radius, "row_id"))))
-    return _best(found, count).drop("probe")
+    return best_neighbours(found, count)
 
 
-def approximate_neighbours(
-    points: DataFrame, count: int = NEIGHBOURS, seed: int = DEFAULT_SEED, recall: float = 0.95
-) -> DataFrame:
-    """``count`` near rows for each row, about ``recall`` of them among its true nearest.
-
-    Every row searches the same number of its nearest cells. That number is measured on the data:
-    a sample is searched exhaustively to see how far down the list its true neighbours lie.
-    """
-    cells = _Cells(points, count, seed)
-    probes = 1
-    if len(cells) > 1:
-        lot = seeded_uniform(seed, "calibration", "row_id")
-        sample = draw_rows(cells.points, _CALIBRATION_ROWS, cells.total, lot)
-        truth = _best(cells.search(cells.probe(sample, probes=len(cells))), count)
-        probes += math.ceil(truth.selectExpr(f"percentile(probe, {double(recall)})").first()[0])
-    return _best(cells.search(cells.probe(cells.points, probes)), count).drop("probe")
+def best_neighbours(pairs: DataFrame, count: int) -> DataFrame:
+    """Each row's ``count`` nearest among the given pairs, with their ``neighbour_no``."""
+    rank = "row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id)"
+    ranked = pairs.selectExpr("row_id", f"{rank} AS neighbour_no", "* EXCEPT (row_id)")
+    return ranked.where(f"neighbour_no <= {count}")
 
 
 class _Cells:
@@ -94,13 +83,13 @@ class _Cells:
             pivots = _choose_pivots(self.points, self.total, wanted, seed)
             self._pivots = spark.sparkContext.broadcast(pivots)
             self._sizes = np.full(len(pivots), self.total)
-        self._members = self.probe(candidates, 1).selectExpr("row_id", "features", "cells[0] cell")
+        self._members = self.probe(candidates).selectExpr("row_id", "features", "cells[0] cell")
         self._sizes = self._cell_sizes(self._members)
 
     def __len__(self) -> int:
         return len(self._sizes)
 
-    def probe(self, rows: DataFrame, probes: int) -> DataFrame:
+    def probe(self, rows: DataFrame) -> DataFrame:
         """List each row's nearest ``cells``: enough of them to hold all its neighbours."""
         if len(self) == 1:
             return rows.selectExpr("row_id", "features", "array(0L) AS cells")
@@ -109,7 +98,7 @@ class _Cells:
         @F.arrow_udf("array<bigint>")
         def nearest(features: pa.Array) -> pa.Array:
             matrix = vectors.to_matrix(features)
-            cells = vectors.nearest_cells(matrix, pivots.value, probes, sizes, members)
+            cells = vectors.nearest_cells(matrix, pivots.value, sizes, members)
             return pa.array(cells, _CELL_LISTS)
 
         return materialize(rows.select("row_id", "features", nearest("features").alias("cells")))
@@ -128,8 +117,8 @@ class _Cells:
         return materialize(rows.select("row_id", "features", others.alias("cells")))
 
     def search(self, seekers: DataFrame) -> DataFrame:
-        """The best members of each block of the listed cells; ``probe`` is the cell's place."""
-        visits = seekers.selectExpr("row_id", "features", "posexplode(cells) AS (probe, cell)")
+        """The best members of each block of the listed cells."""
+        visits = seekers.selectExpr("row_id", "features", "explode(cells) AS cell")
         blocks = {
             "seeker": self._cell_sizes(visits) // self._block_rows + 1,
             "member": self._sizes // self._block_rows + 1,
@@ -144,7 +133,7 @@ class _Cells:
         return (
             _in_blocks(visits, blocks, "seeker", "member")
             .cogroup(_in_blocks(self._members, blocks, "member", "seeker"))
-            .applyInArrow(compare, "row_id BIGINT, probe INT, neighbour_id BIGINT, distance DOUBLE")
+            .applyInArrow(compare, "row_id BIGINT, neighbour_id BIGINT, distance DOUBLE")
         )
 
     def _cell_sizes(self, rows: DataFrame) -> np.ndarray:
@@ -186,9 +175,3 @@ def _in_blocks(
     keys = [f"{own_side}_{key}" for key in ("cell", "seeker_block", "member_block")]
     renamed = placed.toDF(*(f"{own_side}_{name}" for name in placed.columns))
     return renamed.repartition(tasks, *keys).groupBy(*keys)
-
-
-def _best(found: DataFrame, count: int) -> DataFrame:
-    rank = "row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_id)"
-    ranked = found.selectExpr("row_id", f"{rank} neighbour_no", "neighbour_id", "distance", "probe")
-    return ranked.where(f"neighbour_no <= {count}")

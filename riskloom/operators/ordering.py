@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import add_columns, array, named
 from riskloom.operators.quantiles import for_sketching, quantile_sketch
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, task_budget
 
 SortKeys = Sequence[Column | str]
 
@@ -33,9 +33,20 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order: SortKeys, name: str = "row_no", first: int = 1) -> Numbered:
-    """Number the rows without gaps in the given order. Tied rows take successive numbers."""
-    slices = _sorted_slices(rows, order)
+def number_rows(
+    rows: DataFrame,
+    order: SortKeys,
+    name: str = "row_no",
+    first: int = 1,
+    progress: str | None = None,
+) -> Numbered:
+    """Number the rows without gaps in the given order. Tied rows take successive numbers.
+
+    Spark computes the rows twice, to sample the order. That is spared if ``progress`` gives the
+    share of the order, from 0 to 1, that lies before a row. It only has to be about right, but
+    must never fall along the order.
+    """
+    slices = _sorted_slices(rows, order, progress)
     sizes = dict(slices.groupBy("_slice").count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     starts = array(f"{start}L" for start in accumulate(earlier_sizes, initial=first))
@@ -97,12 +108,14 @@ def consecutive_ranges(rows: DataFrame, position: str, count: int) -> list[str]:
     return [f"{start} AND {end}" for start, end in zip(starts, ends)]
 
 
-def _sorted_slices(rows: DataFrame, order: SortKeys) -> DataFrame:
-    # The input partition is the last range key, so even a huge run of ties is cut into slices.
-    ranged = (
-        add_columns(rows, {"_origin": "spark_partition_id()"})
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .drop("_origin")
-    )
-    return materialize(add_columns(ranged, {"_slice": "spark_partition_id()", "_place": _PLACE}))
+def _sorted_slices(rows: DataFrame, order: SortKeys, progress: str | None = None) -> DataFrame:
+    if progress is None:
+        # The input partition is the last range key, so even a huge run of ties is cut into slices.
+        marked = add_columns(rows, {"_origin": "spark_partition_id()"})
+        ranged = marked.repartitionByRange(*order, "_origin").drop("_origin")
+    else:
+        count = task_budget(rows.sparkSession)
+        own_slice = F.expr(f"least(int({progress} * {count}), {count - 1})")
+        ranged = rows.repartitionById(count, own_slice)
+    places = {"_slice": "spark_partition_id()", "_place": _PLACE}
+    return materialize(add_columns(ranged.sortWithinPartitions(*order), places))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import named
 from riskloom.functions.randomness import DEFAULT_SEED, seeded_choice, seeded_uniform
-from riskloom.operators.neighbours import NEIGHBOURS, approximate_neighbours, nearest_neighbours
+from riskloom.operators.neighbour_graph import approximate_neighbours
+from riskloom.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.sampling import class_counts
 from riskloom.settings import BROADCAST_BYTES

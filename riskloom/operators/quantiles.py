@@ -41,7 +41,7 @@ def order_statistics(
     ``value_count``. The result has those two counts, ``<name>_at`` and ``<name>_next`` for the
     value at the rank and the one after it, and any further ``aggregates`` of the rows.
     """
-    values = add_columns(for_sketching(rows), {"_value": nan_to_null(f"double({value})")})
+    values = add_columns(rows, {"_value": nan_to_null(f"double({value})")})
     counts = {"row_count": "count(*)", "value_count": "count(_value)"}
 
     wanted = [_Bracket(name, rank) for name, rank in ranks.items()]
@@ -51,7 +51,7 @@ def order_statistics(
 
     def narrow(source: DataFrame, sketches: dict[str, str]) -> GroupFigures:
         most = {"_sketched": f"greatest(0L, {', '.join(bracket.inside for bracket in wanted)})"}
-        sketched = source.groupBy(*by).agg(*named(counts | sketches))
+        sketched = for_sketching(source).groupBy(*by).agg(*named(counts | sketches))
         return GroupFigures(sketched.select(*by, *named(most | each(_Bracket.new_edges))), by)
 
     edges = narrow(values, each(_Bracket.sketch_everything))

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import require_columns
-from riskloom.functions.expressions import add_columns, double, text
-from riskloom.functions.randomness import DEFAULT_SEED, seeded_hash, seeded_uniform
+from riskloom.functions.expressions import add_columns, double, quoted, text
+from riskloom.functions.randomness import DEFAULT_SEED, seeded_choice, seeded_hash, seeded_uniform
 from riskloom.operators.ordering import number_rows, top_ranked
-from riskloom.operators.skew import join_on_keys
+from riskloom.operators.skew import HeavyKeys, join_on_keys
 
 TEST_SHARE = 0.2
 FOLDS = 5
 
+# A large prime, so that steps of this length visit the rows of a key once each, in scattered order.
+_STRIDE = 2_654_435_761
+
 ClassCounts = Mapping[int, int]
 
 
@@ -95,14 +98,25 @@ class ShuffledClasses:
         key: Sequence[str],
         seed: int = DEFAULT_SEED,
         tiebreak: Sequence[str] = (),
+        keys_from: DataFrame | None = None,
     ) -> ShuffledClasses:
-        """Shuffle by a hash of ``key``; ``tiebreak`` orders differing rows that share a key."""
+        """Shuffle by a hash of ``key``; ``tiebreak`` orders differing rows that share a key.
+
+        ``keys_from`` has the same keys and labels as ``rows`` and is cheaper to read. Unless it
+        shows a heavy key, the hash is known to be even and ``rows`` is computed only once.
+        """
         require_columns(rows.columns, ["is_fraud"], "The labelled input")
         # Class and hash share one number, since Spark sorts much faster on its first key alone.
         lot = f"shiftrightunsigned({seeded_hash(seed, 'shuffle', *key)}, 2)"
-        class_and_lot = F.expr(f"shiftleft(bigint(is_fraud), 62) | {lot}")
-        numbered = number_rows(rows, [class_and_lot, *key, *tiebreak], first=0).rows
-        return cls(numbered, class_counts(numbered))
+        order = [F.expr(f"shiftleft(bigint(is_fraud), 62) | {lot}"), *key, *tiebreak]
+        if keys_from is None or HeavyKeys.find(keys_from, key).pieces is not None:
+            numbered = number_rows(rows, order, first=0).rows
+            return cls(numbered, class_counts(numbered))
+        counts = class_counts(keys_from)
+        border = double(counts.get(0, 0) / max(sum(counts.values()), 1))
+        within = f"({lot} / {double(2**62)})"
+        progress = f"IF(is_fraud = 0, {within} * {border}, {border} + {within} * (1 - {border}))"
+        return cls(number_rows(rows, order, first=0, progress=progress).rows, counts)
 
     def with_split(self, test_share: float = TEST_SHARE) -> DataFrame:
         """Add a ``split`` whose test side is ``test_share`` of the rows, rounded up.
@@ -136,23 +150,42 @@ class ShuffledClasses:
 def seeded_sample(
     rows: DataFrame, size: int, key: Sequence[str], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw exactly ``size`` rows, or all if there are fewer, evenly and without replacement.
-
-    Rows that share a ``key`` must be copies, and each is a candidate of its own. Every candidate
-    gets an exponential waiting time and the earliest win. The times of ``n`` copies are drawn in
-    rising order from their gaps (Rényi, 1953), so no more than ``size`` are ever needed per key.
-    """
+    """Draw exactly ``size`` rows, or all if there are fewer, evenly and without replacement."""
     if size < 1:
         raise ValueError(f"A sample has at least 1 row, not {size}")
-    gap = f"-ln(1 - {seeded_uniform(seed, 'sample', *key, '_draw')}) / (count - _draw)"
+    return draw_by_key(rows, size, rows.count(), key, seed).drop("rank_no")
+
+
+def draw_by_key(
+    rows: DataFrame, size: int, total: int, key: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like :func:`draw_rows` where several rows can share a ``key``. Only the keys are shuffled.
+
+    Every row gets an exponential waiting time and the earliest win. The times of a key's ``n``
+    rows are drawn in rising order from their gaps (Rényi, 1953), so no more than ``size`` are
+    ever needed per key, and a key whose first time is hopeless is dropped at once.
+    """
+
+    def gap(draw: str) -> str:
+        return f"(-ln(1 - {seeded_uniform(seed, 'sample', *key, draw)}) / (count - {draw}))"
+
+    group = f"PARTITION BY {', '.join(key)}"
+    hopeful = rows.groupBy(*key).count().where(f"-expm1(-{gap('0L')}) < {_cutoff(size, total)}")
     draws = add_columns(
-        rows.groupBy(*key).count(),
+        hopeful,
         {"_draw": f"explode(sequence(0L, least(count, {size}) - 1))"},
-        {"_wait": f"sum({gap}) OVER (PARTITION BY {', '.join(key)} ORDER BY _draw)"},
+        {"_wait": f"sum({gap('_draw')}) OVER ({group} ORDER BY _draw)"},
+        {"_place": f"({seeded_choice('count', seed, 'copy', *key)} + _draw * {_STRIDE}) % count"},
     )
-    winners = draws.orderBy("_wait", *key).limit(size).select(*key).toArrow()
-    chosen = F.broadcast(rows.sparkSession.createDataFrame(winners))
-    return join_on_keys(join_on_keys(rows, chosen, key, "semi").distinct(), chosen, key, "inner")
+    winners = draw_rows(draws, size, total, "-expm1(-_wait)").select(*key, "rank_no", "_place")
+    chosen = F.broadcast(rows.sparkSession.createDataFrame(winners.toArrow()))
+    columns = list(map(quoted, rows.columns))
+    variants = add_columns(
+        join_on_keys(rows, chosen, key, "semi").groupBy(*columns).agg(F.expr("count(*) _copies")),
+        {"_end": f"sum(_copies) OVER ({group} ORDER BY {', '.join(columns)})"},
+    )
+    matched = join_on_keys(variants, chosen, key, "inner")
+    return matched.where("_place BETWEEN _end - _copies AND _end - 1").select("rank_no", *columns)
 
 
 def draw_rows(rows: DataFrame, size: int, total: int, lot: str) -> DataFrame:
@@ -161,11 +194,15 @@ def draw_rows(rows: DataFrame, size: int, total: int, lot: str) -> DataFrame:
     Lots far too high to win are dropped during the scan, so what reaches the final selection is
     bounded by ``size`` and not by the number of partitions.
     """
-    cutoff = (size + 12 * math.sqrt(size) + 100) / max(total, 1)
-    drawn = add_columns(rows, {"_lot": lot}).where(f"_lot < {double(cutoff)}")
+    drawn = add_columns(rows, {"_lot": lot}).where(f"_lot < {_cutoff(size, total)}")
     return top_ranked(drawn, ["_lot"], size).drop("_lot")
 
 
+def _cutoff(size: int, total: int) -> str:
+    """A lot that is twelve deviations above what the last winner is expected to have."""
+    return double((size + 12 * math.sqrt(size) + 100) / max(total, 1))
+
+
 def _in_time_order(
     rows: DataFrame, time_column: str, key: str, test_share: float
 ) -> tuple[DataFrame, int]:

@@ -82,13 +82,18 @@ def _for_customers(
 def _rolling_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], frame_sizes: Sequence[int]
 ) -> DataFrame:
-    """Cut the ordered rows into equal blocks, each led by a copy of the previous block's tail."""
+    """Cut the ordered rows into equal blocks, each led by a copy of the previous block's tail.
+
+    Rows without a customer only get nulls, so they go around the sort.
+    """
     overlap = max(frame_sizes) - 1
     length = max(HEAVY_GROUP_ROWS.of(rows.sparkSession), overlap)
     ordering = [*keys, *map(F.asc_nulls_last, order)]
-    numbered = number_rows(rows, ordering, "_position", first=0).rows
+    known, unknown = rows.where("customer_id IS NOT NULL"), rows.where("customer_id IS NULL")
+    numbered = number_rows(known, ordering, "_position", first=0).rows
     own_block = f"_position DIV {length}"
     last_block = f"(_position + {overlap}) DIV {length}"
     blocks = add_columns(numbered, {"_block": f"explode(sequence({own_block}, {last_block}))"})
     rolled = _rolling(blocks, [*keys, "_block"], ["_position"], frame_sizes)
-    return rolled.where(f"_block = {own_block}").drop("_block", "_position")
+    own_rows = rolled.where(f"_block = {own_block}").drop("_block", "_position")
+    return own_rows.unionByName(unknown, allowMissingColumns=True)

@@ -18,7 +18,7 @@ from riskloom.operators.sampling import temporal_split
 from riskloom.operators.scaling import feature_vectors
 from riskloom.operators.scores import blend_scores
 from riskloom.plans.training import fit_cards
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, scratch_scope
 from riskloom.sources.exports import export_csv
 from riskloom.sources.folders import publish, read_published
 from riskloom.sources.readers import Source, read_cards, read_payments
@@ -27,6 +27,7 @@ BENCHMARK_TRAINING = replace(DEFAULT_TRAINING, oversample=True)
 COMPARISON_COLUMNS = ("model", "roc_auc", "pr_auc", "f1", "precision", "recall")
 
 
+@scratch_scope()
 def backtest_payments(
     spark: SparkSession, source: Source, output: str, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
@@ -50,9 +51,10 @@ def backtest_payments(
         "class_balance": class_balance(split),
     }
     publish(spark, output, tables)
-    return scores
+    return read_published(spark, output, "scores")
 
 
+@scratch_scope()
 def benchmark_cards(
     spark: SparkSession,
     source: Source,
@@ -70,7 +72,7 @@ def benchmark_cards(
         # Synthetic frauds would teach an isolation forest that frauds are ordinary.
         real_trees = IsolationTrees.grow(training.rows.where("split = 'train'"), settings)
         unsupervised = "strangeness"
-        test = test.withColumn(unsupervised, real_trees.isolation_score())
+        test = real_trees.with_score(test, unsupervised)
 
     scores = blend_scores(training.detector.forests.outputs(test))
     tables = {

@@ -12,20 +12,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.expressions import text
-from riskloom.models.hybrid import TOP_FEATURES
+from riskloom.models.hybrid import TOP_FEATURES, ranked_features, training_examples
+from riskloom.models.random_forest import RandomForest
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.operators import profiles
 from riskloom.operators.cleaning import conform_inputs
 from riskloom.operators.evaluation import Thresholds, class_name, confusion_matrix
 from riskloom.operators.scores import blend_scores
-from riskloom.plans.training import Training, fit_cards, fit_payments
-from riskloom.runtime import concurrently
+from riskloom.plans.training import Training, fit_payments, prepare_cards
+from riskloom.runtime import concurrently, materialize, scratch_scope
 from riskloom.sources.folders import StoredTable, publish
 from riskloom.sources.readers import Source, read_cards, read_payments
 
 _POINTS = "series STRING, point_no BIGINT, x DOUBLE, y DOUBLE"
 
 
+@scratch_scope()
 def diagnose_payments(
     spark: SparkSession, source: Source, output: str, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
@@ -39,13 +41,16 @@ def diagnose_payments(
     return publish_charts(spark, output, payment_charts(payments, training, scores))
 
 
+@scratch_scope()
 def diagnose_cards(
     spark: SparkSession, source: Source, output: str, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
     """Train on card payments, write one table per chart, and return all their points."""
-    training = fit_cards(read_cards(spark, source), settings)
-    scores = training.detector.forests.outputs(training.rows)
-    return publish_charts(spark, output, _model_charts(training, scores, "fraud_probability"))
+    state, rows = prepare_cards(read_cards(spark, source), settings)
+    forest = RandomForest(settings).fit(training_examples(rows, settings))
+    scores = materialize(forest.transform(rows).drop("features"))
+    ranked = ranked_features(spark, state.feature_columns, forest, TOP_FEATURES)
+    return publish_charts(spark, output, _model_charts(ranked, scores, "fraud_probability"))
 
 
 def payment_charts(
@@ -61,7 +66,7 @@ def payment_charts(
         "hourly": _points(hourly, class_name(), "hour_of_day", "hour_of_day", "payments"),
         "weekday": _points(weekdays, "'all'", "day_of_week", "day_of_week", "fraud_rate"),
         "amount": _densities(filled, "amount"),
-        **_model_charts(training, scores, "hybrid_score"),
+        **_model_charts(training.importances(TOP_FEATURES), scores, "hybrid_score"),
     }
 
 
@@ -73,7 +78,7 @@ def publish_charts(spark: SparkSession, folder: str, charts: Mapping[str, DataFr
     return reduce(DataFrame.union, labelled)
 
 
-def _model_charts(training: Training, scores: DataFrame, shown_score: str) -> dict[str, DataFrame]:
+def _model_charts(ranked: DataFrame, scores: DataFrame, shown_score: str) -> dict[str, DataFrame]:
     thresholds, densities = concurrently(
         scores.sparkSession,
         partial(Thresholds.of, scores, "fraud_probability"),
@@ -82,7 +87,6 @@ def _model_charts(training: Training, scores: DataFrame, shown_score: str) -> di
     roc = thresholds.roc_curve()
     calls = confusion_matrix(scores.where("split = 'test'"))
     truth = class_name("true_label")
-    ranked = training.importances(TOP_FEATURES)
     return {
         "score": densities,
         "confusion": _points(calls, truth, "predicted_label", "predicted_label", "row_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.randomness import DEFAULT_SEED
 from riskloom.models.card_features import DERIVED_CARD_FEATURES, CardFeatures
 from riskloom.operators import neighbours, oversampling, sampling
+from riskloom.operators.neighbour_graph import approximate_neighbours
 from riskloom.operators.scaling import feature_matrix
 from riskloom.plans.training import prepare_cards
 from riskloom.runtime import new_folder
@@ -49,8 +50,8 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near fellow frauds of every training fraud, from a search of nearby cells only."""
-    return neighbours.approximate_neighbours(_training_side(spark, data_dir).where("is_fraud = 1"))
+    """Five near fellow frauds of every training fraud, at a bounded cost per fraud."""
+    return approximate_neighbours(_training_side(spark, data_dir).where("is_fraud = 1"))
 
 
 def oversample_minority(

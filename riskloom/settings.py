@@ -34,5 +34,8 @@ BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 32 * 1024 * 1024)
 # An exact quantile is narrowed down until one task has at most this many values to sort.
 QUANTILE_VALUES = Limit("spark.riskloom.quantileValues", 500_000)
 
-# Neighbour search compares blocks of about this many rows with each other.
+# The exact neighbour search compares blocks of about this many rows with each other.
 NEIGHBOUR_BLOCK_ROWS = Limit("spark.riskloom.neighbourBlockRows", 2_048)
+
+# A forest whose nodes take more bytes than this is applied in several passes.
+FOREST_BYTES = Limit("spark.riskloom.forestBytes", 64 * 1024 * 1024)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import time
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -26,6 +28,7 @@ AS_IF_HUGE = {
     settings.BROADCAST_BYTES.key: 1,
     settings.QUANTILE_VALUES.key: 1,
     settings.NEIGHBOUR_BLOCK_ROWS.key: 8,
+    settings.FOREST_BYTES.key: 8_000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": 4,
@@ -47,6 +50,23 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action starts, in any thread."""
+
+    def next_job() -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "counting jobs")
+        spark.range(1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        while not (ids := spark.sparkContext.statusTracker().getJobIdsForGroup(group)):
+            time.sleep(0.01)
+        return ids[0]
+
+    before = next_job()
+    action()
+    return next_job() - before - 1
+
+
 def arrow_table(rows: Iterable[Iterable], columns: str) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(columns))
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

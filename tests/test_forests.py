@@ -12,13 +12,20 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from riskloom.errors import NotFittedError
 from riskloom.models.detectors import PaymentDetector
 from riskloom.models.hybrid import HybridForests
-from riskloom.models.isolation_forest import IsolationForest, IsolationTrees
+from riskloom.models.isolation_forest import (
+    Calibration,
+    IsolationForest,
+    IsolationTrees,
+    tree_samples,
+)
 from riskloom.models.payment_features import PaymentFeatures
-from riskloom.models.random_forest import RandomForest, node_table
+from riskloom.models.random_forest import ArrangedRows, RandomForest, node_table
 from riskloom.models.training_settings import TrainingSettings
 from riskloom.models.trees import Trees
+from riskloom.operators.sampling import class_counts
 from riskloom.queries import models
-from tests.support import column, roc_auc, table, tuples
+from riskloom.settings import FOREST_BYTES
+from tests.support import column, configured, roc_auc, table, tuples
 
 SMALL = TrainingSettings(trees=6, max_depth=4)
 
@@ -49,10 +56,8 @@ def test_the_node_table_predicts_what_mllib_predicts(spark, learnable):
     forest = RandomForestClassifier(
         featuresCol="vector", labelCol="is_fraud", weightCol="weight", numTrees=5, maxDepth=6
     ).fit(weighted)
-    both = forest.transform(rows).select(
-        vector_to_array("probability")[1], Trees(node_table(spark, forest), 6).mean_leaf_value()
-    )
-    theirs, ours = zip(*tuples(both))
+    both = Trees(node_table(spark, forest), 6).with_mean_leaf_value(forest.transform(rows), "ours")
+    theirs, ours = zip(*tuples(both.select(vector_to_array("probability")[1], "ours")))
     assert ours == pytest.approx(theirs, abs=1e-12)
 
 
@@ -68,12 +73,68 @@ def test_the_forest_learns_the_signal_whatever_the_row_order(learnable):
     assert by_tree(again.trees.nodes) == by_tree(model.trees.nodes)
 
 
+def generated(spark, count):
+    features = ", ".join(f"hash(id, {number}) / 1e9" for number in range(4))
+    rows = spark.range(count).selectExpr("id AS row_id", f"array({features}) AS features")
+    signal = "features[0] + features[1] + features[2] + features[3]"
+    return rows.selectExpr("*", f"int({signal} + hash(row_id) / 2e9 > 4) AS is_fraud")
+
+
+def test_a_large_forest_does_not_depend_on_the_size_of_the_session(spark):
+    grown = []
+    for partitions in (3, 40):
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            rows = generated(spark, 950_000).repartition(partitions)
+            grown.append(by_tree(RandomForest(replace(SMALL, trees=2)).fit(rows).trees.nodes))
+    assert grown[0] == grown[1] and len(grown[0][0]) > 7
+
+
+def test_a_bounded_sample_keeps_the_rare_class_whole(spark):
+    rows = generated(spark, 20_000)
+    sample = class_counts(ArrangedRows.of(rows, TrainingSettings(most_rows=5_000)).rows)
+    assert sample[1] == class_counts(rows)[1]
+    assert sum(sample.values()) == pytest.approx(5_000, rel=0.05)
+
+
+def test_a_forest_beyond_the_size_limit_scores_the_same_in_passes(spark, learnable):
+    trees = RandomForest(SMALL).fit(learnable).trees
+    at_once = column(trees.with_mean_leaf_value(learnable, "p"), "p", "row_id")
+    with configured(spark, {FOREST_BYTES.key: 1}):
+        in_passes = Trees(trees.nodes, trees.max_depth).with_mean_leaf_value(learnable, "p")
+    assert column(in_passes, "p", "row_id") == at_once
+
+
+def test_isolation_samples_overlap_only_as_independent_draws_do(spark):
+    total, draws = 500_000, 200 * 256
+    samples = tree_samples(generated(spark, total), total, 256, TrainingSettings())
+    drawn = [(tree, tuple(row)) for tree, row in tuples(samples.select("tree_id", "features"))]
+    assert len(drawn) == len(set(drawn)) == draws
+    expected = total * (1 - (1 - 256 / total) ** 200)
+    assert len({row for _, row in drawn}) == pytest.approx(expected, abs=250)
+
+
+def test_copies_without_a_row_id_are_drawn_like_any_other_rows(spark):
+    rows = spark.range(30_000).selectExpr(
+        "string(greatest(id, 9999)) AS transaction_id", "array(double(id DIV 5000)) AS features"
+    )
+    samples = tuples(tree_samples(rows, 30_000, 256, TrainingSettings(trees=20)).select("features"))
+    shares = np.bincount([int(features[0]) for (features,) in samples]) / (20 * 256)
+    assert shares.sum() == pytest.approx(1) and shares == pytest.approx([1 / 6] * 6, abs=0.02)
+
+
+def test_scoring_a_batch_needs_no_calibration(learnable, monkeypatch):
+    monkeypatch.delattr(Calibration, "of")
+    outputs = HybridForests(list("abcd"), SMALL).fit(learnable).outputs(learnable)
+    assert outputs.where("raw_anomaly BETWEEN -1 AND 0").count() == 800
+
+
+@pytest.mark.parametrize("most_rows", [None, 1000])
 @pytest.mark.parametrize(("balanced", "probability"), [(True, 0.5), (False, 0.1)])
 def test_class_weights_decide_the_probability_where_features_say_nothing(
-    spark, balanced, probability
+    spark, balanced, probability, most_rows
 ):
     rows = examples(spark, np.ones((2000, 2)), (np.arange(2000) < 200).astype(int))
-    model = RandomForest(replace(SMALL, balance_classes=balanced)).fit(rows)
+    model = RandomForest(replace(SMALL, balance_classes=balanced, most_rows=most_rows)).fit(rows)
     assert model.transform(rows).first().fraud_probability == pytest.approx(probability, abs=0.03)
 
 
@@ -125,7 +186,7 @@ def test_isolation_scores_follow_their_definition_and_find_an_outlier(spark):
     raw = column(model.transform(rows), "raw_anomaly", "row_id")
     assert raw == pytest.approx(np.percentile(expected, 98) - expected, abs=1e-12)
     assert raw[0] < np.percentile(raw, 0.5)
-    assert (model.calibration.lowest_raw, model.calibration.highest_raw) == (min(raw), max(raw))
+    assert (model.calibration().lowest_raw, model.calibration().highest_raw) == (min(raw), max(raw))
 
 
 def test_a_single_row_can_be_fitted_and_scored(spark):

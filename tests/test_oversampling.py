@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from riskloom import settings
-from riskloom.operators.neighbours import approximate_neighbours, nearest_neighbours
+from riskloom.operators.neighbour_graph import approximate_neighbours
+from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.oversampling import synthetic_frauds
 from riskloom.queries import cards, cards_sql
 from riskloom.sources.folders import read_published
@@ -50,15 +51,26 @@ def test_with_few_rows_all_others_are_neighbours(spark, search, rows):
     assert_same_rows(tuples(search(points(spark, matrix))), brute_force(matrix))
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones_even_without_clusters(spark):
-    matrix = np.random.default_rng(9).standard_t(4, size=(3000, 32))
-    with configured(spark, {settings.NEIGHBOUR_BLOCK_ROWS.key: 30}):
-        found = tuples(approximate_neighbours(points(spark, matrix)))
+def comparisons_for_accurate_neighbours(spark, matrix):
+    comparisons = spark.sparkContext.accumulator(0)
+    found = tuples(approximate_neighbours(points(spark, matrix), comparisons=comparisons))
     fifth = {row: distance for row, number, _, distance in brute_force(matrix) if number == 5}
-    assert len({(row, other) for row, _, other, _ in found if row != other}) == len(found) == 15_000
-    assert np.mean([distance <= fifth[row] for row, _, _, distance in found]) >= 0.9
+    pairs = {(row, other) for row, _, other, _ in found if row != other}
+    assert len(pairs) == len(found) == 5 * len(matrix)
+    assert np.mean([distance <= fifth[row] * (1 + 1e-12) for row, _, _, distance in found]) >= 0.9
     true_distances = [np.linalg.norm(matrix[row] - matrix[other]) for row, _, other, _ in found]
     assert [distance for *_, distance in found] == pytest.approx(true_distances)
+    return comparisons.value
+
+
+def test_without_clusters_approximate_neighbours_stay_accurate_at_far_less_than_square_cost(spark):
+    matrix = np.random.default_rng(9).standard_t(4, size=(6000, 32))
+    few, many = (comparisons_for_accurate_neighbours(spark, matrix[:n]) for n in (1500, 6000))
+    assert many < 7 * few
+
+
+def test_approximate_neighbours_with_copies_ties_and_outliers(spark):
+    comparisons_for_accurate_neighbours(spark, awkward_points())
 
 
 @pytest.mark.usefixtures("as_if_huge")
