@@ -5,26 +5,32 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
+from riskloom.models.detectors import CardDetector, Detector, PaymentDetector, TableDetector
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.plans import backtesting, detection, diagnostics, ingestion, training
-from riskloom.runtime import build_session
+from riskloom.runtime import build_session, scratch_scope
 from riskloom.sources.folders import current_writes, read_published
-from riskloom.sources.readers import source_layout
-from riskloom.sources.uploads import CARD_LAYOUT, read_lines
+from riskloom.sources.readers import Files, open_source, read_feedback, source_layout
+from riskloom.sources.uploads import CARD_LAYOUT
 
 Arguments = argparse.Namespace
 
+_SCORING_REPORT = ("score_statistics", "alert_summary", "top_alerts")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print its main tables. Returns 1 if the input or a setting is unusable."""
     arguments = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"riskloom {arguments.command}")
+    arguments.data = Files(arguments.data, arguments.quoted_line_breaks, arguments.output)
     try:
-        arguments.job(spark, arguments)
+        with scratch_scope():
+            arguments.job(spark, arguments)
     except (FileNotFoundError, ValueError) as problem:
         print(f"riskloom {arguments.command}: {problem}", file=sys.stderr)
         return 1
@@ -33,30 +39,59 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Sort a landing folder of mixed CSV files into typed payment and card tables."""
-    lines = read_lines(spark, arguments.data)
+    lines = open_source(spark, arguments.data)
     ingestion.ingest_payment_files(spark, lines, f"{arguments.output}/payments")
     ingestion.ingest_card_files(spark, lines, f"{arguments.output}/cards")
     _show(spark, arguments.output, "payments/class_balance", "cards/class_balance")
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
-    """Train and save a model on labelled payments or card payments, whichever the input holds."""
-    job = training.train_card_model if _is_cards(spark, arguments) else training.train_payment_model
-    job(spark, arguments.data, arguments.output, _settings(arguments))
+    """Train and save a model on payments, on card payments, or on the named columns of a table."""
+    if arguments.features:
+        chosen = ("features", "label", "split_method", "time_column")
+        job = partial(training.train_custom_model, **{n: getattr(arguments, n) for n in chosen})
+    elif _is_cards(spark, arguments):
+        job = training.train_card_model
+    else:
+        job = training.train_payment_model
+    job(spark, arguments.data, arguments.output, settings=_settings(arguments))
     tables = ("class_balance", "oversampling", "metrics", "class_report", "cross_validation")
     _show(spark, f"{arguments.output}/report", *tables)
 
 
 def _score(spark: SparkSession, arguments: Arguments) -> None:
-    """Score payments with a saved model and raise alerts."""
-    policy = RiskPolicy(alert_threshold=arguments.threshold)
-    detection.score_and_alert(spark, arguments.data, arguments.model, arguments.output, policy)
-    _show(spark, arguments.output, "score_statistics", "alert_summary", "top_alerts")
+    """Score rows with a saved model of any kind. Payments also get reasons and raise alerts."""
+    jobs = {
+        PaymentDetector: detection.score_and_alert,
+        CardDetector: detection.score_cards,
+        TableDetector: detection.score_table,
+    }
+    job = jobs[Detector.kind_in(spark, arguments.model)]
+    job(spark, arguments.data, arguments.model, arguments.output, _policy(arguments))
+    _show(spark, arguments.output, *_SCORING_REPORT)
+
+
+def _feed(spark: SparkSession, arguments: Arguments) -> None:
+    """Score payment CSV files that may lack any column, each file as its own batch."""
+    policy = _policy(arguments)
+    detection.score_feed(spark, arguments.data, arguments.model, arguments.output, policy)
+    _show(spark, arguments.output, *_SCORING_REPORT)
+
+
+def _store(spark: SparkSession, arguments: Arguments) -> None:
+    """Score payments into the lasting history and alert store in the output folder."""
+    feedback = None
+    if arguments.feedback:
+        feedback = read_feedback(spark, Files(arguments.feedback, arguments.quoted_line_breaks))
+    detection.score_into_store(
+        spark, arguments.data, arguments.model, arguments.output, _policy(arguments), feedback
+    )
+    _show(spark, f"{arguments.output}/report", *_SCORING_REPORT)
 
 
 def _detect(spark: SparkSession, arguments: Arguments) -> None:
     """Train on labelled payments, then score all of them and raise alerts."""
-    policy = RiskPolicy(alert_threshold=arguments.threshold)
+    policy = _policy(arguments)
     detection.detect_end_to_end(
         spark, arguments.data, arguments.output, _settings(arguments), policy, arguments.charts
     )
@@ -91,18 +126,34 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("--data", required=True, help="CSV or Parquet path, or a table name")
         command.add_argument("--output", required=True, help="folder for the results")
+        command.add_argument(
+            "--quoted-line-breaks", action="store_true", help="CSV fields may run across lines"
+        )
         command.set_defaults(job=job)
         return command
 
     add("ingest", _ingest)
     train, score, detect = add("train", _train), add("score", _score), add("detect", _detect)
     diagnose, backtest = add("diagnose", _diagnose), add("backtest", _backtest)
-    benchmark = add("benchmark", _benchmark)
+    benchmark, feed, store = add("benchmark", _benchmark), add("feed", _feed), add("store", _store)
 
     for command in (train, detect, diagnose, backtest, benchmark):
         command.add_argument("--trees", type=int, default=DEFAULT_TRAINING.trees, help="per forest")
         command.add_argument("--seed", type=int, default=DEFAULT_TRAINING.seed)
         command.add_argument("--test-share", type=float, default=DEFAULT_TRAINING.test_share)
+        command.add_argument("--contamination", type=float, default=DEFAULT_TRAINING.contamination)
+        command.add_argument(
+            "--most-rows",
+            type=int,
+            default=DEFAULT_TRAINING.most_rows,
+            help="grow the random forest on a sample of about this many rows if there are more",
+        )
+        command.add_argument(
+            "--balance-classes",
+            action=argparse.BooleanOptionalAction,
+            default=DEFAULT_TRAINING.balance_classes,
+            help="give both classes the same total weight",
+        )
         command.add_argument(
             "--oversample",
             action=argparse.BooleanOptionalAction,
@@ -118,23 +169,36 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(folds=DEFAULT_TRAINING.folds)
     for command in (train, detect):
         command.add_argument("--folds", type=int, help="cross-validation folds; 0 skips it")
-    for command in (score, detect):
+    for command in (score, feed, store, detect):
         command.add_argument(
             "--threshold",
             type=float,
             default=DEFAULT_POLICY.alert_threshold,
             help="the lowest hybrid score that raises an alert",
         )
-    score.add_argument("--model", required=True, help="folder of a saved payment model")
+    for command in (score, feed, store):
+        command.add_argument("--model", required=True, help="folder of a saved model")
+    store.add_argument("--feedback", help="analysts' updates to merge, given like the data")
+    custom = train.add_argument_group("to train on any table")
+    custom.add_argument("--features", nargs="+", help="the columns to use as they are")
+    custom.add_argument("--label", default="is_fraud", help="the column that holds 0 or 1")
+    custom.add_argument(
+        "--split-method", choices=training.SPLIT_METHODS, default=training.STRATIFIED
+    )
+    custom.add_argument("--time-column", help="what a temporal split goes by")
     detect.add_argument("--charts", action="store_true", help="also write the chart tables")
     return parser
 
 
 def _settings(arguments: Arguments) -> TrainingSettings:
-    chosen = ("trees", "seed", "test_share", "oversample", "exact_neighbours", "folds")
+    chosen = vars(arguments).keys() & vars(DEFAULT_TRAINING).keys()
     return TrainingSettings(**{name: getattr(arguments, name) for name in chosen})
 
 
+def _policy(arguments: Arguments) -> RiskPolicy:
+    return RiskPolicy(alert_threshold=arguments.threshold)
+
+
 def _is_cards(spark: SparkSession, arguments: Arguments) -> bool:
     return source_layout(spark, arguments.data) == CARD_LAYOUT.name
 

@@ -26,6 +26,11 @@ def parse_number(value: str, exponent: bool = False) -> str:
     return f"IF({_matches(value, pattern)}, try_cast({value} AS DOUBLE), NULL)"
 
 
+def parse_whole_number(value: str) -> str:
+    """A 64-bit integer from digits with an optional sign."""
+    return f"IF({_matches(value, '[+-]?[0-9]++')}, try_cast({value} AS BIGINT), NULL)"
+
+
 def parse_label(value: str) -> str:
     """The integer 0 or 1 from exactly that text."""
     return f"CASE {value} WHEN '0' THEN 0 WHEN '1' THEN 1 END"

@@ -21,7 +21,7 @@ from riskloom.functions.risk import SIGN_WEIGHTS
 from riskloom.models.stages import Unfitted
 from riskloom.operators import activity, categories, locations, signals, velocity
 from riskloom.operators.amounts import HIGH_AMOUNT_PERCENTILE, AmountProfile, fill_amounts
-from riskloom.operators.cleaning import conform_inputs
+from riskloom.operators.cleaning import absent_mark, conform_inputs
 from riskloom.operators.skew import HeavyKeys, LookupTable
 from riskloom.runtime import concurrently
 from riskloom.sources.folders import read_finished, read_settings, write_settings
@@ -254,13 +254,20 @@ def _heavy_customers(payments: DataFrame, by: Sequence[str]) -> HeavyKeys | None
 def _with_batch_features(
     filled: DataFrame, customers: HeavyKeys | None, by: Sequence[str], frame_sizes: Sequence[int]
 ) -> DataFrame:
+    def as_one_customer(anonymous: DataFrame) -> DataFrame:
+        no_velocity = dict.fromkeys(velocity.velocity_columns(frame_sizes), "0D")
+        return add_columns(activity.with_batch_activity(anonymous, by), no_velocity)
+
     rows = signals.with_calendar_features(filled)
     if customers is None:
-        no_velocity = dict.fromkeys(velocity.velocity_columns(frame_sizes), "0D")
-        return add_columns(activity.with_batch_activity(rows, by), no_velocity)
+        return as_one_customer(rows)
     steps = [activity.activity_step(customers.keys)]
     if frame_sizes:
         tiebreak = [name for name in ("arrival_no", "transaction_id") if name in rows.columns][:1]
         order = ["txn_time", *(tiebreak or ["amount"])]
         steps.append(velocity.velocity_step(customers.keys, order, frame_sizes))
-    return customers.per_group(rows, *steps)
+    absent = absent_mark("customer_id")
+    if absent not in rows.columns:
+        return customers.per_group(rows, *steps)
+    with_customers = customers.per_group(rows.where(f"NOT {absent}"), *steps)
+    return with_customers.unionByName(as_one_customer(rows.where(absent)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.expressions import add_columns, double, flag, named
 from riskloom.functions.numeric import log_amount, nan_to_null
 from riskloom.operators.quantiles import MEDIAN, MEDIAN_RANK, order_statistics
-from riskloom.operators.scaling import Scaler
+from riskloom.operators.scaling import Scaler, require_finite
 from riskloom.operators.skew import GroupFigures
 
 HIGH_AMOUNT_PERCENTILE = 95.0
@@ -85,6 +85,9 @@ class AmountProfile:
     sample_scale: float | None
     high_amount_cut: float | None
 
+    def __post_init__(self) -> None:
+        require_finite(self.mean_amount, self.scale)
+
     @classmethod
     def fit(cls, history: DataFrame, percentile: float = HIGH_AMOUNT_PERCENTILE) -> AmountProfile:
         return cls(**amount_figures(history, percentile=percentile).first().asDict())

@@ -21,12 +21,23 @@ FEATURE_INPUTS = {
 }
 
 
+def absent_mark(column: str) -> str:
+    """The name of the flag on rows whose source, unlike that of others, has no such column."""
+    return f"{column}_absent"
+
+
 def fill_names(payments: DataFrame) -> DataFrame:
-    """Call a missing category, type, channel or location ``unknown``. Other text stays as it is."""
-    present = [name for name in NAME_COLUMNS if name in payments.columns]
-    return add_columns(
-        payments, {name: f"coalesce(CAST({name} AS STRING), '{UNKNOWN}')" for name in present}
-    )
+    """Call a missing category, type, channel or location ``unknown``. Other text stays as it is.
+
+    A name stays null in the rows that carry its :func:`absent_mark`.
+    """
+    present = set(payments.columns)
+
+    def filled(name: str) -> str:
+        value = f"coalesce(CAST({name} AS STRING), '{UNKNOWN}')"
+        return f"IF({absent_mark(name)}, NULL, {value})" if absent_mark(name) in present else value
+
+    return add_columns(payments, {name: filled(name) for name in NAME_COLUMNS if name in present})
 
 
 def clean_payments(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.expressions import array, double
+from riskloom.functions.expressions import array, double, quoted
 from riskloom.functions.numeric import finite_or_zero, nan_to_null
 
 
@@ -18,10 +19,19 @@ class Scaler:
     mean: float | None
     scale: float | None
 
+    def __post_init__(self) -> None:
+        require_finite(self.mean, self.scale)
+
     def scaled(self, value: str) -> str:
         return f"try_divide({value} - {double(self.mean)}, {double(self.scale)})"
 
 
+def require_finite(mean: float | None, scale: float | None) -> None:
+    """Refuse figures that would turn the scaled value of every row into 0."""
+    if not math.isfinite((mean or 0) + (scale or 0)):
+        raise ValueError(f"Infinite or huge values cannot be scaled: mean {mean}, spread {scale}")
+
+
 def fit_scalers(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaler]:
     """Fit one scaler per column in a single pass. A constant column is divided by 1."""
     figures = rows.selectExpr(
@@ -51,7 +61,7 @@ def _finite_values(rows: DataFrame, features: Sequence[str]) -> list[str]:
 
     def finite(name: str) -> str:
         if kinds[name] in ("int", "bigint"):
-            return f"double(coalesce({name}, 0))"
-        return finite_or_zero(name)
+            return f"double(coalesce({quoted(name)}, 0))"
+        return finite_or_zero(quoted(name))
 
     return [finite(name) if name in kinds else "0D" for name in features]

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import quoted
 from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
-from riskloom.models.detectors import PaymentDetector
+from riskloom.models.detectors import CardDetector, PaymentDetector, TableDetector
 from riskloom.models.payment_features import RULE_FEATURES
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.operators import alerts
@@ -18,13 +19,16 @@ from riskloom.operators.signals import with_contributing_factors
 from riskloom.plans.alerting import alert_report
 from riskloom.plans.diagnostics import payment_charts
 from riskloom.plans.training import fit_payments
-from riskloom.runtime import concurrently, materialize
-from riskloom.sources.folders import publish
-from riskloom.sources.readers import Source, read_payments
+from riskloom.runtime import concurrently, materialize, scratch_scope
+from riskloom.sources import uploads
+from riskloom.sources.folders import publish, read_published
+from riskloom.sources.readers import Source, open_source, read_cards, read_columns, read_payments
+from riskloom.sources.stores import AlertStore, ScoreHistory
 
 SPOT_CHECK_ROWS = 20
 
 
+@scratch_scope()
 def score_and_alert(
     spark: SparkSession,
     source: Source,
@@ -43,10 +47,110 @@ def score_and_alert(
         partial(read_payments, spark, source, in_arrival_order=True),
     )
     scores = alerts.with_alert_ids(detector.score(payments, policy=policy), ["arrival_no"], policy)
-    _publish_outcome(scores, output)
-    return scores
+    return _publish_outcome(scores, output)
 
 
+@scratch_scope()
+def score_into_store(
+    spark: SparkSession,
+    source: Source,
+    model_folder: str,
+    store_folder: str,
+    policy: RiskPolicy = DEFAULT_POLICY,
+    feedback: DataFrame | None = None,
+) -> DataFrame:
+    """Score whole batches into a lasting history and alert store, and merge any ``feedback``.
+
+    Alert numbers continue from run to run. A batch that is stored already is skipped, so a run can
+    be repeated after a stop. An input without ``batch_id`` is one batch, known by its content.
+
+    The folder holds the :class:`AlertStore`, the ``history``, and a ``report`` on both as a whole.
+    Returns all score records so far, each with the id, status and notes of its alert.
+    """
+    detector, payments = concurrently(
+        spark,
+        partial(PaymentDetector.load, spark, model_folder),
+        partial(read_payments, spark, source, in_arrival_order=True),
+    )
+    if "batch_id" not in payments.columns:
+        content = f"bit_xor(xxhash64({', '.join(map(quoted, payments.columns))}))"
+        batch_id = payments.selectExpr(content).first()[0]
+        payments = payments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+    history, store = ScoreHistory(spark, f"{store_folder}/history"), AlertStore(spark, store_folder)
+    history.add(payments, partial(detector.score, by=["batch_id"], policy=policy))
+    # Alerts come from the stored scores, which a run that stopped at this point has left behind.
+    store.raise_alerts(history.log.records_of(payments), "arrival_no", policy)
+    if feedback is not None:
+        store.merge_feedback(feedback)
+    report = {"score_statistics": history.statistics(), **alert_report(store.current())}
+    publish(spark, f"{store_folder}/report", report)
+    return store.beside(history.log.read(), "arrival_no")
+
+
+@scratch_scope()
+def score_feed(
+    spark: SparkSession,
+    source: Source,
+    model_folder: str,
+    output: str,
+    policy: RiskPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Score payment CSV files that may lack any column, each file as its own batch.
+
+    Rows without ids are named by their position in their file, and alerts are numbered by file
+    name and line. Writes the outputs of :func:`score_and_alert`, ``rejected_lines``, and the
+    files without a header as ``refused_files``.
+    """
+    detector, lines = PaymentDetector.load(spark, model_folder), open_source(spark, source)
+    if not uploads.holds_lines(lines):
+        raise ValueError("A feed consists of CSV files, or of their table of lines")
+    feed = uploads.ingest_feed(lines)
+    payments = materialize(feed.rows.drop("is_fraud").withColumn("arrival_no", F.col("line_no")))
+    scores = detector.score(payments, ["file_name"], policy).drop("arrival_no")
+    numbered = alerts.with_alert_ids(scores, ["file_name", "line_no"], policy)
+    return _publish_outcome(numbered, output, feed)
+
+
+@scratch_scope()
+def score_cards(
+    spark: SparkSession,
+    source: Source,
+    model_folder: str,
+    output: str,
+    policy: RiskPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Score card payments, labelled or not, with a saved card detector.
+
+    A table is one batch, and so is each CSV file. Writes ``scores`` and ``score_statistics``, and
+    for CSV files also ``rejected_lines`` and ``refused_files``. Returns the scores.
+    """
+    detector, rows = CardDetector.load(spark, model_folder), open_source(spark, source)
+    if not uploads.holds_lines(rows):
+        cards = read_cards(spark, rows, labelled=False)
+        return _publish_outcome(detector.score(cards, policy=policy), output)
+    files = uploads.ingest_cards(rows, labelled=False)
+    return _publish_outcome(detector.score(files.rows, ["file_name"], policy), output, files)
+
+
+@scratch_scope()
+def score_table(
+    spark: SparkSession,
+    source: Source,
+    model_folder: str,
+    output: str,
+    policy: RiskPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Score any table as one batch with a model of the caller's own columns.
+
+    Writes ``scores`` and ``score_statistics``, and returns the scores.
+    """
+    detector = TableDetector.load(spark, model_folder)
+    rows = read_columns(spark, source, dict.fromkeys(detector.forests.feature_columns, "DOUBLE"))
+    return _publish_outcome(detector.score(rows, policy=policy), output)
+
+
+@scratch_scope()
 def detect_end_to_end(
     spark: SparkSession,
     source: Source,
@@ -72,8 +176,7 @@ def detect_end_to_end(
         scores = alerts.with_alert_ids(with_contributing_factors(blended), order, policy).select(
             "transaction_id", "is_fraud", *SCORE_RECORD[1:], "alert_id"
         )
-        _publish_outcome(scores, output)
-        return scores
+        return _publish_outcome(scores, output)
 
     def spot_check() -> None:
         sample = seeded_sample(payments, SPOT_CHECK_ROWS, ["transaction_id"], settings.seed)
@@ -88,7 +191,15 @@ def detect_end_to_end(
     return concurrently(spark, score_everything, spot_check, save)[0]
 
 
-def _publish_outcome(scores: DataFrame, output: str) -> None:
-    raised = alerts.new_alerts(scores, alerts.utc_now())
-    tables = {"scores": scores, "alerts": raised, "score_statistics": score_statistics(scores)}
-    publish(scores.sparkSession, output, tables | alert_report(raised))
+def _publish_outcome(
+    scores: DataFrame, output: str, files: uploads.Ingested | None = None
+) -> DataFrame:
+    """Write the scores and all that goes with them, and return the scores as they read back."""
+    tables = {"scores": scores, "score_statistics": score_statistics(scores)}
+    if "alert_id" in scores.columns:
+        raised = alerts.new_alerts(scores, alerts.utc_now())
+        tables |= {"alerts": raised, **alert_report(raised)}
+    if files:
+        tables |= {"rejected_lines": files.rejected_lines, "refused_files": files.refused_files}
+    publish(scores.sparkSession, output, tables)
+    return read_published(scores.sparkSession, output, "scores")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.profiles import class_balance
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, scratch_scope
 from riskloom.sources import requests, uploads
 from riskloom.sources.folders import publish, read_published
 
 
+@scratch_scope()
 def ingest_payment_files(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
     """Read the payment files of a landing folder, or of its table of lines.
 
@@ -18,6 +19,7 @@ def ingest_payment_files(spark: SparkSession, source: DataFrame | str, output: s
     return _store(uploads.ingest_payments(uploads.read_lines(spark, source)), output)
 
 
+@scratch_scope()
 def ingest_card_files(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
     """Like :func:`ingest_payment_files`, for the card files."""
     return _store(uploads.ingest_cards(uploads.read_lines(spark, source)), output)

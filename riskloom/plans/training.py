@@ -1,29 +1,33 @@
-"""Training a detector on labelled payments or card payments, and reporting how it does."""
+"""Training a detector on payments, card payments or any table, and reporting how it does."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import require_columns
-from riskloom.functions.expressions import add_columns
+from riskloom.functions.expressions import add_columns, quoted
+from riskloom.functions.parsing import parse_moment, parse_number
 from riskloom.functions.risk import predicted_label
 from riskloom.models.card_features import CardFeatureModel, CardFeatures
-from riskloom.models.detectors import CardDetector, PaymentDetector
-from riskloom.models.hybrid import HybridForests, ranked_features, training_examples
+from riskloom.models.detectors import CardDetector, Detector, PaymentDetector, TableDetector
+from riskloom.models.hybrid import HybridForests, HybridModel, ranked_features, training_examples
 from riskloom.models.payment_features import PaymentFeatureModel, PaymentFeatures
-from riskloom.models.random_forest import cross_validate
+from riskloom.models.random_forest import ArrangedRows, cross_validate
+from riskloom.models.stages import GivenFeatures
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.operators import evaluation, sampling
-from riskloom.operators.ordering import number_rows
 from riskloom.operators.profiles import class_balance
 from riskloom.operators.scaling import feature_vectors
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, materialize
 from riskloom.sources.folders import publish
-from riskloom.sources.readers import Source, read_cards, read_payments
+from riskloom.sources.readers import Source, read_cards, read_columns, read_payments
+
+# The two ways to hold rows out, under the names that reports give them.
+TEMPORAL, STRATIFIED = SPLIT_METHODS = ("temporal", "random_stratified")
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,16 @@ class Training:
     """A trained detector with the rows behind it.
 
     ``rows`` are all real rows, with ``row_id``, ``features``, ``is_fraud`` and ``split``.
-    ``examples`` are the rows that the forests saw, synthetic ones included.
+    ``examples`` are the rows that the forests saw, synthetic ones included. ``arranged`` is the
+    stored copy of ``rows`` that the random forest was grown from, if its folds can share it.
     """
 
-    detector: PaymentDetector | CardDetector
+    detector: Detector
     rows: DataFrame
     examples: DataFrame
     settings: TrainingSettings
+    split_method: str
+    arranged: ArrangedRows | None = None
 
     @cached_property
     def held_out(self) -> DataFrame:
@@ -55,7 +62,7 @@ class Training:
         thresholds = evaluation.Thresholds.of(self.held_out, "fraud_probability")
         tables = {
             "class_balance": class_balance(self.rows),
-            "metrics": thresholds.metrics(),
+            "metrics": thresholds.metrics().selectExpr(f"'{self.split_method}' split_method", "*"),
             "pr_curve": thresholds.pr_curve(),
             "confusion_matrix": evaluation.confusion_matrix(self.held_out),
             "class_report": evaluation.class_report(self.held_out),
@@ -66,11 +73,15 @@ class Training:
                 "count_if(NOT is_synthetic) AS rows_before", "count(*) AS rows_after"
             )
         if "fold" in self.rows.columns:
-            reusable = self.settings.holds_out_first_fold and not self.settings.oversample
-            first_fold = self.held_out if reusable else None
-            tables["cross_validation"] = cross_validate(self.rows, self.settings, first_fold)
+            reusable = not self.settings.oversample and self._tested_on_first_fold()
+            tables["cross_validation"] = cross_validate(
+                self.rows, self.settings, self.held_out if reusable else None, self.arranged
+            )
         return tables
 
+    def _tested_on_first_fold(self) -> bool:
+        return self.rows.where("(fold = 0) <> (split = 'test')").count() == 0
+
     def save(self, model_folder: str, report_folder: str) -> None:
         spark = self.rows.sparkSession
         concurrently(
@@ -91,10 +102,7 @@ def prepare_payments(
     state, featured = (features or PaymentFeatures()).fit_transform(payments)
     columns = ["transaction_id", "is_fraud", *keep]
     vectors = feature_vectors(featured, state.feature_columns, columns)
-    shuffled = sampling.ShuffledClasses.of(vectors, ["transaction_id"], settings.seed, ["features"])
-    rows = shuffled.with_split(settings.test_share)
-    if settings.folds:
-        rows = replace(shuffled, rows=rows).with_folds(settings.folds)
+    rows = _stratified(vectors, "transaction_id", settings, keys_from=payments)
     if settings.holds_out_first_fold:
         rows = add_columns(rows, {"split": "IF(fold = 0, 'test', 'train')"})
     return state, rows.withColumnRenamed("row_no", "row_id")
@@ -103,10 +111,10 @@ def prepare_payments(
 def prepare_unlabelled(
     payments: DataFrame, keep: Sequence[str] = ()
 ) -> tuple[PaymentFeatureModel, DataFrame]:
-    """Fit and derive the features of all payments, and number them without regard to labels."""
+    """Fit and derive the features of all payments, and store them without regard to labels."""
     state, featured = PaymentFeatures().fit_transform(payments)
     vectors = feature_vectors(featured, state.feature_columns, ["transaction_id", *keep])
-    return state, number_rows(vectors, ["transaction_id", "features"], "row_id").rows
+    return state, materialize(vectors)
 
 
 def prepare_cards(
@@ -130,7 +138,7 @@ def fit_payments(
 ) -> Training:
     """Train a payment detector. ``keep`` names further columns to carry in its ``rows``."""
     state, rows = prepare_payments(payments, settings, features, keep)
-    return _fit(PaymentDetector, state, rows, settings)
+    return _fit(partial(PaymentDetector, state), state.feature_columns, rows, settings, STRATIFIED)
 
 
 def fit_cards(cards: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> Training:
@@ -141,7 +149,8 @@ def fit_cards(cards: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -
         partial(sampling.class_counts, cards),
     )
     fraud_rate = counts.get(1, 0) / max(sum(counts.values()), 1)
-    return _fit(CardDetector, state, rows, replace(settings, contamination=fraud_rate))
+    settings = replace(settings, contamination=fraud_rate)
+    return _fit(partial(CardDetector, state), state.feature_columns, rows, settings, TEMPORAL)
 
 
 def train_payment_model(
@@ -169,12 +178,73 @@ def train_card_model(
     return training
 
 
+def train_custom_model(
+    spark: SparkSession,
+    source: Source,
+    model_folder: str,
+    features: Sequence[str],
+    label: str = "is_fraud",
+    split_method: str = STRATIFIED,
+    time_column: str | None = None,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+) -> Training:
+    """Train on the named columns of any table; save the detector, and its report under ``report``.
+
+    Nothing is derived or scaled. Features that the table lacks are dropped, and a value that is
+    not a finite number counts as 0. A temporal split tests on the latest rows by ``time_column``,
+    which holds numbers or times; only a random one is cross-validated.
+    """
+    if split_method not in SPLIT_METHODS:
+        raise ValueError(f"The split is one of {', '.join(SPLIT_METHODS)}, not {split_method!r}")
+    if split_method == TEMPORAL and time_column is None:
+        raise ValueError("A temporal split needs a time column")
+    times = [time_column] if split_method == TEMPORAL else []
+    types = {**dict.fromkeys(times), **dict.fromkeys(features, "DOUBLE"), label: "INT"}
+    table = read_columns(spark, source, types, required=[label, *times])
+    used = [name for name in features if name in table.columns]
+    if not used:
+        raise ValueError(f"The input has none of the features {', '.join(features)}")
+
+    keys = ["row_id", f"{quoted(label)} AS is_fraud"]
+    if split_method == TEMPORAL:
+        timed = feature_vectors(table, used, [*keys, f"{_moment(table, time_column)} AS moment"])
+        rows = sampling.split_at_time(timed, "moment", "row_id", settings.test_share).drop("moment")
+    else:
+        vectors = feature_vectors(table, used, keys)
+        rows = _stratified(vectors, "row_id", settings, keys_from=vectors).drop("row_no")
+    training = _fit(partial(TableDetector, GivenFeatures()), used, rows, settings, split_method)
+    training.save(model_folder, f"{model_folder}/report")
+    return training
+
+
+def _moment(table: DataFrame, column: str) -> str:
+    """The column in a form that sorts by time. Text is read as a number or else as a time."""
+    value = quoted(column)
+    if dict(table.dtypes)[column] != "string":
+        return value
+    elapsed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {parse_moment(value)})"
+    return f"coalesce({parse_number(value, exponent=True)}, {elapsed})"
+
+
+def _stratified(
+    vectors: DataFrame, key: str, settings: TrainingSettings, keys_from: DataFrame
+) -> DataFrame:
+    shuffled = sampling.ShuffledClasses.of(vectors, [key], settings.seed, ["features"], keys_from)
+    rows = shuffled.with_split(settings.test_share)
+    return replace(shuffled, rows=rows).with_folds(settings.folds) if settings.folds else rows
+
+
 def _fit(
-    detector: type[PaymentDetector | CardDetector],
-    state: PaymentFeatureModel | CardFeatureModel,
+    detector: Callable[[HybridModel], Detector],
+    feature_columns: Sequence[str],
     rows: DataFrame,
     settings: TrainingSettings,
+    split_method: str,
 ) -> Training:
     examples = training_examples(rows, settings)
-    forests = HybridForests(state.feature_columns, settings).fit(examples)
-    return Training(detector(state, forests), rows, examples, settings)
+    estimator = HybridForests(feature_columns, settings)
+    if settings.oversample or "fold" not in rows.columns:
+        return Training(detector(estimator.fit(examples)), rows, examples, settings, split_method)
+    arranged = ArrangedRows.of(rows, settings)
+    forests = estimator.fit_arranged(examples, arranged.where("split = 'train'"))
+    return Training(detector(forests), rows, examples, settings, split_method, arranged)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from riskloom.models.hybrid import TOP_FEATURES, ranked_features, training_examp
 from riskloom.models.isolation_forest import IsolationForest, IsolationTrees
 from riskloom.models.random_forest import RandomForest, cross_validate
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
+from riskloom.operators.ordering import consecutive_ranges
 from riskloom.operators.sampling import split_at_time
 from riskloom.operators.scaling import feature_vectors
 from riskloom.operators.scores import SCORE_RECORD, SCORES, blend_scores, with_anomaly_score
@@ -19,6 +21,10 @@ from riskloom.plans import backtesting, detection, diagnostics, training
 from riskloom.queries.cards import load_cards
 from riskloom.runtime import concurrently, new_folder
 from riskloom.sources.schemas import load_table, table_path
+from riskloom.sources.stores import AlertStore
+
+# The columns that the custom model is asked to use. Card tables end at v28.
+CUSTOM_FEATURES = ("amount", *(f"v{number}" for number in range(1, 21)), "v29")
 
 
 def saved_payment_model(
@@ -59,6 +65,48 @@ def score_and_alert(
     return scores.select("arrival_no", *SCORE_RECORD, "alert_id")
 
 
+def score_into_alert_store(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    output: str | None = None,
+    runs: int = 2,
+) -> DataFrame:
+    """Score the new payments into one history and alert store, in several separate runs.
+
+    Each run takes the next batches and the next part of the analysts' feedback. Returns every
+    score record with the current state of its alert.
+    """
+    output = output or new_folder(spark, "scoring")
+    model, store = f"{output}/model", f"{output}/store"
+    saved_payment_model(spark, data_dir, model, settings)
+    AlertStore(spark, store).start_from(load_table(spark, data_dir, "alerts"))
+    payments = load_table(spark, data_dir, "new_transactions")
+    feedback = load_table(spark, data_dir, "alert_feedback")
+    for batches, updates in zip_longest(
+        consecutive_ranges(payments.select("batch_id").distinct(), "batch_id", runs),
+        consecutive_ranges(feedback, "feedback_no", runs),
+        fillvalue="false",
+    ):
+        records = detection.score_into_store(
+            spark, payments.where(batches), model, store, feedback=feedback.where(updates)
+        )
+    return records
+
+
+def score_csv_feed(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    output: str | None = None,
+) -> DataFrame:
+    """Score each file of the unlabelled CSV feed with a model saved from the history."""
+    output = output or new_folder(spark, "feed-scores")
+    saved_payment_model(spark, data_dir, f"{output}/model", settings)
+    lines = load_table(spark, data_dir, "feed_lines")
+    return detection.score_feed(spark, lines, f"{output}/model", output)
+
+
 def detect_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -194,6 +242,46 @@ def score_cards(
     return CardDetector.load(spark, folder).score(sides.where("split = 'test'"))
 
 
+def score_card_files(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    output: str | None = None,
+) -> DataFrame:
+    """Score each landed card file, labelled or not, with a model saved from the card payments."""
+    output = output or new_folder(spark, "card-scores")
+    model, lines = f"{output}/model", load_table(spark, data_dir, "upload_lines")
+    training.fit_cards(load_cards(spark, data_dir), settings).detector.save(spark, model)
+    return detection.score_cards(spark, lines, model, output).drop("is_fraud")
+
+
+def train_custom_model(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    output: str | None = None,
+) -> DataFrame:
+    """Train on some raw card columns under both kinds of split; predict for the held-out rows."""
+    source, output = table_path(data_dir, "card_transactions"), output or new_folder(spark, "model")
+
+    def under(method: str) -> DataFrame:
+        run = training.train_custom_model(
+            spark,
+            source,
+            f"{output}/{method}",
+            CUSTOM_FEATURES,
+            split_method=method,
+            time_column="elapsed_seconds",
+            settings=settings,
+        )
+        sides = (f"'{method}' AS split_method", "row_id", "is_fraud AS label", "split")
+        return run.held_out.selectExpr(*sides, "fraud_probability", "predicted_label").unionByName(
+            run.rows.where("split = 'train'").selectExpr(*sides), allowMissingColumns=True
+        )
+
+    return reduce(DataFrame.union, map(under, training.SPLIT_METHODS))
+
+
 def card_diagnostics(
     spark: SparkSession,
     data_dir: str,

@@ -1,21 +1,34 @@
 """The inputs of the jobs, given as a DataFrame, a catalog table, Parquet files or CSV files.
 
-CSV files must be well formed and share one header; anything else is an error. A folder of mixed
-or broken files goes through :mod:`riskloom.sources.uploads` first.
+CSV files are read by the rules of :mod:`riskloom.sources.uploads`, as landed files are: each has
+its own header, a value that does not parse is null, and a broken line is set aside. So that
+exports can be read back, a header may also use a column's own name, and a number an exponent.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import warnings
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import require_columns
-from riskloom.functions.expressions import add_columns
+from riskloom.functions.expressions import add_columns, quoted
+from riskloom.functions.parsing import (
+    csv_fields,
+    parse_label,
+    parse_moment,
+    parse_number,
+    parse_whole_number,
+)
+from riskloom.operators.cleaning import FEATURE_INPUTS
 from riskloom.operators.ordering import number_rows
-from riskloom.runtime import materialize, new_folder
-from riskloom.sources.folders import Location, current_writes
+from riskloom.runtime import materialize, scratch_folder
+from riskloom.sources import uploads
+from riskloom.sources.folders import Commit, StoredTable, publish
 from riskloom.sources.schemas import (
     CARD_COMPONENTS,
     CARD_HEADERS,
@@ -23,16 +36,35 @@ from riskloom.sources.schemas import (
     REQUIRED_CARD_COLUMNS,
 )
 from riskloom.sources.uploads import CARD_LAYOUT, PAYMENT_LAYOUT, UNKNOWN_LAYOUT
+from riskloom.storage import Location
+
+
+@dataclass(frozen=True)
+class Files:
+    """A path, with the choices that apply if it holds CSV files.
+
+    Attributes:
+        quoted_line_breaks: Whether a quoted field may run across lines. Otherwise a line that
+            leaves a quote open is broken.
+        quarantine: A folder in which to write the broken lines, as ``rejected_lines``.
+    """
+
+    path: str
+    quoted_line_breaks: bool = False
+    quarantine: str | None = None
+
 
-Source = DataFrame | str
+Source = DataFrame | Files | str
+
+# Column names with their SQL types. A column whose type is None keeps the one it has.
+Types = Mapping[str, str | None]
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}")
 _PAYMENT_TYPES = {
     "arrival_no": "BIGINT",
     "batch_id": "BIGINT",
     "transaction_id": "STRING",
-    "amount": "DOUBLE",
-    "txn_time": "TIMESTAMP_NTZ",
+    **FEATURE_INPUTS,
     "is_fraud": "INT",
 }
 _CARD_TYPES = {
@@ -40,6 +72,19 @@ _CARD_TYPES = {
     **dict.fromkeys(["elapsed_seconds", *CARD_COMPONENTS, "amount"], "DOUBLE"),
     "is_fraud": "INT",
 }
+_FEEDBACK_TYPES = {
+    "feedback_no": "BIGINT",
+    **dict.fromkeys(["alert_id", "status", "notes"], "STRING"),
+    "updated_at": "TIMESTAMP_NTZ",
+}
+
+# How a CSV field of each type is read. Only labels have the type INT.
+_PARSERS = {
+    "BIGINT": parse_whole_number,
+    "DOUBLE": partial(parse_number, exponent=True),
+    "TIMESTAMP_NTZ": parse_moment,
+    "INT": parse_label,
+}
 
 
 def read_payments(spark: SparkSession, source: Source, in_arrival_order: bool = False) -> DataFrame:
@@ -48,30 +93,48 @@ def read_payments(spark: SparkSession, source: Source, in_arrival_order: bool =
     Payments without ids are named ``txn_<position>``. With ``in_arrival_order``, an input that has
     no ``arrival_no`` gets the position under that name.
     """
-    rows, is_csv = _read(spark, source)
     generated = {"transaction_id": "concat('txn_', _position)"}
     if in_arrival_order:
         generated["arrival_no"] = "_position"
-    payments = _typed(_with_generated(rows, generated), PAYMENT_HEADERS, _PAYMENT_TYPES)
-    return _as_parquet(payments) if is_csv else payments
+    return _read_typed(spark, source, _PAYMENT_TYPES, PAYMENT_HEADERS, generated)
 
 
-def read_cards(spark: SparkSession, source: Source) -> DataFrame:
+def read_cards(spark: SparkSession, source: Source, labelled: bool = True) -> DataFrame:
     """Typed card payments with a ``row_id``, which is the position unless the input has one.
 
-    The time, the amount, the label and the first ten components are required.
+    The time, the amount and the first ten components are required, and if ``labelled`` the label.
     """
-    rows, is_csv = _read(spark, source)
-    typed = _typed(rows, CARD_HEADERS, _CARD_TYPES)
-    require_columns(typed.columns, REQUIRED_CARD_COLUMNS, "The card input")
-    cards = _with_generated(typed, {"row_id": "_position"})
-    return _as_parquet(cards) if is_csv else cards
+    required = [name for name in REQUIRED_CARD_COLUMNS if labelled or name != "is_fraud"]
+    return _read_typed(spark, source, _CARD_TYPES, CARD_HEADERS, {"row_id": "_position"}, required)
+
+
+def read_feedback(spark: SparkSession, source: Source) -> DataFrame:
+    """Typed updates by analysts, with all of their five columns."""
+    columns = list(_FEEDBACK_TYPES)
+    return _read_typed(spark, source, _FEEDBACK_TYPES, {}, {}, columns).select(*columns)
+
+
+def read_columns(
+    spark: SparkSession, source: Source, types: Types, required: Sequence[str] = ()
+) -> DataFrame:
+    """Any table, with a ``row_id`` and with those of the named columns that it has typed."""
+    types = {"row_id": "BIGINT", **types}
+    return _read_typed(spark, source, types, {}, {"row_id": "_position"}, required)
+
+
+def open_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The source's rows as they are stored; for CSV files, their table of lines."""
+    table, _ = _peek(spark, source)
+    if table is not None:
+        return table
+    files = _files(source)
+    return uploads.read_lines(spark, files.path, files.quoted_line_breaks)
 
 
 def source_layout(spark: SparkSession, source: Source) -> str:
-    """The name of the layout that the source's columns fit; ``unknown`` if it is missing."""
+    """The layout that the source's columns, or its first header, fit; ``unknown`` if missing."""
     try:
-        columns = set(_read(spark, source, header_only=True)[0].columns)
+        columns = set(_peek(spark, source)[1])
     except FileNotFoundError:
         return UNKNOWN_LAYOUT
     if columns >= set(CARD_LAYOUT.required) or columns >= set(REQUIRED_CARD_COLUMNS):
@@ -79,61 +142,103 @@ def source_layout(spark: SparkSession, source: Source) -> str:
     return PAYMENT_LAYOUT.name if columns >= set(PAYMENT_LAYOUT.required) else UNKNOWN_LAYOUT
 
 
-def _read(spark: SparkSession, source: Source, header_only: bool = False) -> tuple[DataFrame, bool]:
-    """The source's rows as they are stored, and whether they come from CSV files."""
-    if isinstance(source, DataFrame):
-        return source, False
-    source = str(source)
-    if not Location(spark, source).matches():
-        if _TABLE_NAME.fullmatch(source) and spark.catalog.tableExists(source):
-            return spark.table(source), False
-        raise FileNotFoundError(f"There is no file, folder or table named {source}")
-    paths = current_writes(spark, source) or [source]
-    lines = spark.read.text(paths, lineSep="\n")
-    first = lines.selectExpr("value LIKE 'PAR1%' is_parquet", r"value LIKE '%\r' crlf").first()
-    if first is None:
-        raise FileNotFoundError(f"{source} holds no data")
-    if first.is_parquet:
-        return spark.read.parquet(*paths), False
-
-    # Spark can split a file over tasks only if no quoted field runs across lines.
-    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-    if not header_only and not lines.where(open_quote).isEmpty():
-        options |= {"multiLine": True, "lineSep": None if first.crlf else "\n"}
-    return spark.read.csv(paths, **options), True
-
+def _files(source: Files | str) -> Files:
+    return source if isinstance(source, Files) else Files(str(source))
 
-def _as_parquet(rows: DataFrame) -> DataFrame:
-    """Parse CSV once, since a job goes over its input several times, a few columns at a time."""
-    path = new_folder(rows.sparkSession, "parsed-csv")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-
-def _typed(rows: DataFrame, headers: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+def _peek(spark: SparkSession, source: Source) -> tuple[DataFrame | None, list[str]]:
+    """The source as a table, unless it is CSV, and its column names."""
+    if isinstance(source, DataFrame):
+        return source, source.columns
+    path = _files(source).path
+    if not Location(spark, path).matches():
+        if _TABLE_NAME.fullmatch(path) and spark.catalog.tableExists(path):
+            return _peek(spark, spark.table(path))
+        raise FileNotFoundError(f"There is no file, folder or table named {path}")
+    if Commit.last(spark, path).number:
+        return _peek(spark, StoredTable(spark, path).read())
+    header = f"IF(value LIKE 'PAR1%', NULL, nvl({csv_fields('value')}, array())) AS header"
+    first = spark.read.text(path).selectExpr(header).first()
+    if first is None:
+        raise FileNotFoundError(f"{path} holds no data")
+    return _peek(spark, spark.read.parquet(path)) if first.header is None else (None, first.header)
+
+
+def _read_typed(
+    spark: SparkSession,
+    source: Source,
+    types: Types,
+    headers: Mapping[str, str],
+    generated: Mapping[str, str],
+    required: Sequence[str] = (),
+) -> DataFrame:
+    rows = open_source(spark, source)
+    if not uploads.holds_lines(rows):
+        typed = _cast(rows, headers, types)
+        require_columns(typed.columns, required, "The input")
+        return _with_generated(typed, generated, typed.columns)
+
+    layout = uploads.Layout(
+        name="input",
+        required=(),
+        headers={name: headers.get(name, name) for name in types},
+        parsers={name: _PARSERS[kind] for name, kind in types.items() if kind in _PARSERS},
+        takes_column_names=True,
+    )
+    in_some, in_all = uploads.columns_in_headers(rows, layout)
+    require_columns(in_all, required, "An input file")
+    parsed = uploads.parse_lines(rows, layout)
+    if refused := parsed.refused_files.first():
+        raise ValueError(f"{refused.file_name} does not begin with a header")
+    _report_rejected(source, parsed.rejected_lines)
+    typed = parsed.rows.select("file_name", "line_no", *map(quoted, in_some))
+    # A job goes over its input several times, a few columns at a time, so CSV is parsed once.
+    path = scratch_folder(spark, "parsed-csv")
+    typed.write.parquet(path)
+    stored = spark.read.schema(typed.schema).parquet(path)
+    return _with_generated(stored, generated, in_all).drop("file_name", "line_no")
+
+
+def _report_rejected(source: Source, rejected_lines: DataFrame) -> None:
+    rejected = materialize(rejected_lines)
+    if isinstance(source, Files) and source.quarantine:
+        publish(rejected.sparkSession, source.quarantine, {"rejected_lines": rejected})
+    if count := rejected.count():
+        line = rejected.first()
+        example = f"line {line.line_no} of {line.file_name}: {line.reason}"
+        warnings.warn(f"{count} broken CSV lines are left out, such as {example}", stacklevel=4)
+
+
+def _cast(rows: DataFrame, headers: Mapping[str, str], types: Types) -> DataFrame:
     present = set(rows.columns)
     names = {header: name for name, header in headers.items() if name not in present}
     renamed = rows.withColumnsRenamed({old: new for old, new in names.items() if old in present})
     casts = {
-        name: f"try_cast({name} AS {types[name]})"
+        name: f"try_cast({quoted(name)} AS {types[name]})"
         for name, kind in renamed.dtypes
-        if name in types and types[name] != kind.upper()
+        if types.get(name) not in (None, kind.upper())
     }
     return add_columns(renamed, casts)
 
 
-def _with_generated(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-    """Add those of the columns that are absent, from each row's ``_position`` in the source."""
-    absent = {name: formula for name, formula in formulas.items() if name not in rows.columns}
-    if not absent:
+def _with_generated(
+    rows: DataFrame, formulas: Mapping[str, str], complete: Collection[str]
+) -> DataFrame:
+    """Fill in the columns that are not ``complete``, from each row's ``_position``."""
+    needed = {
+        name: f"coalesce({name}, {formula})" if name in rows.columns else formula
+        for name, formula in formulas.items()
+        if name not in complete
+    }
+    if not needed:
         return rows
+    if {"file_name", "line_no"} <= set(rows.columns):
+        numbered = number_rows(rows, ["file_name", "line_no"], "_position", first=0)
+        return add_columns(numbered.rows, needed).drop("_position")
     place = {
         "_file": "input_file_name()",
         "_offset": "input_file_block_start()",
         "_id": "monotonically_increasing_id()",
     }
-    if {"file_name", "line_no"} <= set(rows.columns):
-        place = {"_file": "file_name", "_id": "line_no"}
     numbered = number_rows(materialize(add_columns(rows, place)), list(place), "_position", first=0)
-    return add_columns(numbered.rows, absent).drop("_position", *place)
+    return add_columns(numbered.rows, needed).drop("_position", *place)

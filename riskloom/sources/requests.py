@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.expressions import add_columns, named
 from riskloom.functions.parsing import parse_moment
-from riskloom.operators.cleaning import NAME_COLUMNS, UNKNOWN
+from riskloom.operators.cleaning import NAME_COLUMNS, absent_mark, fill_names
 
 REQUEST_COLUMNS = ("transaction_id", "customer_id", "amount", "txn_time", *NAME_COLUMNS)
 
 _TEXT_KEYS = ("customer_id", *NAME_COLUMNS)
 
 # A variant keeps a value's JSON type, and tells a JSON null from an absent key.
-_KEYS = ", ".join(
-    f"`{key}`: VARIANT" for key in ("transaction_id", "amount", "timestamp", *_TEXT_KEYS, "_seal")
-)
-_ENVELOPE = f"items ARRAY<STRUCT<{_KEYS}>>, broken STRING"
+_KEYS = ", ".join(f"{key}: VARIANT" for key in ("transaction_id", "amount", *_TEXT_KEYS, "_seal"))
+_ENVELOPE = f"items ARRAY<STRUCT<{_KEYS}, `timestamp`: STRING>>, broken STRING"
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'broken')"""
 
@@ -49,9 +47,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "payload": "IF(is_valid, NULL, payload)",
         "transaction_id": f"coalesce(string(_body.transaction_id), {fallback_id})",
         "amount": "double(_body.amount)",
-        "txn_time": parse_moment("string(_body.`timestamp`)"),
+        "txn_time": parse_moment("_body.`timestamp`"),
         **{key: f"string(_body.{key})" for key in _TEXT_KEYS},
-        **{f"{key}_absent": f"_body.{key} IS NULL" for key in _TEXT_KEYS},
+        **{absent_mark(key): f"_body.{key} IS NULL" for key in _TEXT_KEYS},
     }
     return checked.select("request_id", "is_valid", *named(columns))
 
@@ -63,7 +61,6 @@ def invalid_requests(parsed: DataFrame) -> DataFrame:
 
 def lone_payments(parsed: DataFrame) -> DataFrame:
     """The valid requests as payments. A null name is ``unknown``; an absent one stays null."""
-    names = {key: f"IF({key}_absent, NULL, coalesce({key}, '{UNKNOWN}'))" for key in NAME_COLUMNS}
-    return add_columns(parsed.where("is_valid"), names).selectExpr(
+    return fill_names(parsed.where("is_valid")).selectExpr(
         "request_id", *REQUEST_COLUMNS, "customer_id_absent AS customer_absent"
     )

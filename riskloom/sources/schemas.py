@@ -28,12 +28,14 @@ CARD_HEADERS = {
 
 _PAYMENT = """transaction_id STRING, customer_id STRING, amount DOUBLE, txn_time TIMESTAMP_NTZ,
     merchant_category STRING, transaction_type STRING, channel STRING, location STRING"""
+_LINES = "file_name STRING, line_no BIGINT, line_text STRING"
 
 SCHEMAS = {
     "transactions": f"{_PAYMENT}, is_fraud INT",
     "new_transactions": f"arrival_no BIGINT, batch_id BIGINT, {_PAYMENT}",
     "score_requests": "request_id BIGINT, received_at TIMESTAMP_NTZ, payload STRING",
-    "upload_lines": "file_name STRING, line_no BIGINT, line_text STRING",
+    "upload_lines": _LINES,
+    "feed_lines": _LINES,
     "card_transactions": f"""row_id BIGINT, elapsed_seconds DOUBLE,
         {", ".join(f"{name} DOUBLE" for name in CARD_COMPONENTS)}, amount DOUBLE, is_fraud INT""",
     "model_outputs": """output_no BIGINT, batch_id BIGINT, transaction_id STRING,

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.expressions import add_columns, array, named, text
 from riskloom.functions.parsing import csv_fields, parse_label, parse_moment, parse_number
+from riskloom.operators.cleaning import NAME_COLUMNS, absent_mark
 from riskloom.operators.ordering import with_running_totals
 from riskloom.operators.skew import LookupTable
 from riskloom.runtime import materialize
@@ -32,6 +33,17 @@ class Layout:
     required: tuple[str, ...]
     headers: Mapping[str, str]
     parsers: Mapping[str, Callable[[str], str]]
+    takes_column_names: bool = False
+
+    def places_in(self, header: str) -> str:
+        """Each column's place, from 1, in an array of header names; 0 where it has none."""
+
+        def place(column: str, name: str) -> str:
+            names = dict.fromkeys([name, column] if self.takes_column_names else [name])
+            found = (f"nullif(array_position({header}, {text(one)}), 0)" for one in names)
+            return f"int(coalesce({', '.join(found)}, 0))"
+
+        return array(place(column, name) for column, name in self.headers.items())
 
     def missing_from(self, header: str) -> str:
         """The required names that an array of header names lacks, as an expression."""
@@ -52,6 +64,13 @@ PAYMENT_LAYOUT = Layout(
     parsers={"amount": parse_number, "txn_time": parse_moment, "is_fraud": parse_label},
 )
 
+# Files that are sent in for scoring need no label, and a feed of payments no column at all.
+UNLABELLED_CARD_LAYOUT = replace(
+    CARD_LAYOUT,
+    required=tuple(name for name in CARD_LAYOUT.required if name != CARD_HEADERS["is_fraud"]),
+)
+FEED_LAYOUT = replace(PAYMENT_LAYOUT, required=())
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -62,13 +81,25 @@ class Ingested:
     refused_files: DataFrame
 
 
-def read_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """The table of lines for a CSV file or folder. A table of lines is passed through."""
+def holds_lines(table: DataFrame) -> bool:
+    """Whether this is a table of lines."""
+    return {"file_name", "line_no", "line_text"} <= set(table.columns)
+
+
+def read_lines(
+    spark: SparkSession, source: DataFrame | str, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """The table of lines for a CSV file or folder. A table of lines is passed through.
+
+    With ``quoted_line_breaks``, a line that leaves a quote open is joined with those that follow
+    until the quote closes. Even then a file is spread over tasks.
+    """
     if isinstance(source, DataFrame):
         return source
+    line_end = "\n" if quoted_line_breaks else None
     piece = ["file_name", "_offset"]
     lines = materialize(
-        spark.read.text(existing(spark, source)).selectExpr(
+        spark.read.text(existing(spark, source), lineSep=line_end).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS _offset",
             "monotonically_increasing_id() AS _id",
@@ -79,7 +110,21 @@ def read_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     pieces = lines.groupBy(*piece).agg(*named({"first_id": "min(_id)", "lines": "count(*)"}))
     lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY _offset) - lines"
     shifts = LookupTable.build(pieces.selectExpr(*piece, f"{lines_before} - first_id AS _shift"))
-    return shifts.attach(lines, piece).selectExpr("file_name", "_id + _shift line_no", "line_text")
+    lines = shifts.attach(lines, piece).selectExpr("file_name", "_id + _shift line_no", "line_text")
+    return _joined_within_quotes(lines) if quoted_line_breaks else lines
+
+
+def _joined_within_quotes(lines: DataFrame) -> DataFrame:
+    def running(rows: DataFrame, **totals: tuple[str, str]) -> DataFrame:
+        return with_running_totals(rows, ["line_no"], totals, by=["file_name"])
+
+    quotes = """(length(line_text) - length(replace(line_text, '"')))"""
+    opens_record = f"IF((_quotes - {quotes}) % 2 = 0, line_no, NULL)"
+    placed = running(running(lines, _quotes=("sum", quotes)), _first=("max", opens_record))
+    joined = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    record = {"line_text": rf"regexp_replace({joined}, '\r\\z', '')"}
+    records = placed.groupBy("file_name", "_first").agg(*named(record))
+    return materialize(records.withColumnRenamed("_first", "line_no"))
 
 
 def detect_layouts(lines: DataFrame) -> DataFrame:
@@ -96,33 +141,44 @@ def detect_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_cards(lines: DataFrame) -> Ingested:
-    """Read the card files among the lines."""
-    return _ingest(lines, CARD_LAYOUT, lambda rows: rows)
+def columns_in_headers(lines: DataFrame, layout: Layout) -> tuple[list[str], list[str]]:
+    """The layout's columns that some file has, and those that every file has."""
+    places = _headers(lines).selectExpr(f"posexplode({layout.places_in('header')})")
+    found = places.groupBy("pos").agg(*named({"some": "any(col > 0)", "all": "every(col > 0)"}))
+    columns = list(zip(layout.headers, sorted(found.collect())))
+    return [name for name, has in columns if has.some], [name for name, has in columns if has.all]
+
+
+def ingest_cards(lines: DataFrame, labelled: bool = True) -> Ingested:
+    """Read the card files among the lines. Unless ``labelled``, they need no ``Class``."""
+    return parse_lines(lines, CARD_LAYOUT if labelled else UNLABELLED_CARD_LAYOUT)
 
 
 def ingest_payments(lines: DataFrame) -> Ingested:
     """Read the payment files among the lines. A file without ids gets ``txn_<position>``."""
+    return _with_ids(parse_lines(lines, PAYMENT_LAYOUT, marked=["transaction_id"]))
 
-    def with_ids(rows: DataFrame) -> DataFrame:
-        has_ids = "_at_transaction_id > 0"
-        unnamed, position = rows.where(f"NOT {has_ids}"), {"_position": ("sum", "1")}
-        counted = with_running_totals(unnamed, ["line_no"], position, by=["file_name"])
-        renamed = add_columns(counted, {"transaction_id": "concat('txn_', _position - 1)"})
-        return rows.where(has_ids).unionByName(renamed.drop("_position"))
 
-    return _ingest(lines, PAYMENT_LAYOUT, with_ids)
+def ingest_feed(lines: DataFrame) -> Ingested:
+    """Like :func:`ingest_payments` for files with any columns, marking those that a file lacks."""
+    marked = ["transaction_id", "customer_id", *NAME_COLUMNS]
+    return _with_ids(parse_lines(lines, FEED_LAYOUT, marked))
 
 
-def _ingest(lines: DataFrame, layout: Layout, finish: Callable[[DataFrame], DataFrame]) -> Ingested:
-    positions = {
-        f"_at_{column}": f"int(array_position(header, {text(name)}))"
-        for column, name in layout.headers.items()
-    }
-    accepted = _headers(lines).where(f"size({layout.missing_from('header')}) = 0")
-    headers = LookupTable.build(
-        accepted.select("file_name", *named({"_width": "size(header)", **positions}))
-    )
+def _with_ids(payments: Ingested) -> Ingested:
+    rows, has_none = payments.rows, absent_mark("transaction_id")
+    position = {"_position": ("sum", "1")}
+    counted = with_running_totals(rows.where(has_none), ["line_no"], position, by=["file_name"])
+    renamed = add_columns(counted, {"transaction_id": "concat('txn_', _position - 1)"})
+    with_ids = rows.where(f"NOT {has_none}").unionByName(renamed.drop("_position"))
+    return replace(payments, rows=with_ids.drop(has_none))
+
+
+def parse_lines(lines: DataFrame, layout: Layout, marked: Sequence[str] = ()) -> Ingested:
+    """Read the files that fit the layout. Each ``marked`` column gets a flag for its absence."""
+    accepted = _headers(lines).where(f"array_size({layout.missing_from('header')}) = 0")
+    shape = {"_width": "size(header)", "_places": layout.places_in("header")}
+    headers = LookupTable.build(accepted.select("file_name", *named(shape)))
     data = lines.where("line_no > 0 AND line_text <> ''")
     reason = """CASE
         WHEN _fields IS NULL THEN 'unclosed quote'
@@ -134,28 +190,29 @@ def _ingest(lines: DataFrame, layout: Layout, finish: Callable[[DataFrame], Data
         {"_fields": f"explode(array({csv_fields('line_text')}))"},
         {"reason": reason},
     )
-
-    typed = _typed(split.where("reason IS NULL"), layout, keep=["file_name", "line_no", *positions])
-    lacking = _files(lines).selectExpr("file_name", f"{layout.missing_from('header')} AS lacks")
+    refused = _files(lines).join(headers.rows, "file_name", "anti")
+    lacking = {"missing_columns": layout.missing_from("header")}
     return Ingested(
-        rows=finish(typed).select("file_name", "line_no", *layout.headers),
+        rows=_typed(split.where("reason IS NULL"), layout, marked),
         rejected_lines=split.where("reason IS NOT NULL").select(*lines.columns, "reason"),
-        refused_files=lacking.where("size(lacks) > 0").toDF("file_name", "missing_columns"),
+        refused_files=refused.select("file_name", *named(lacking)),
     )
 
 
-def _typed(split: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:
+def _typed(split: DataFrame, layout: Layout, marked: Sequence[str]) -> DataFrame:
     """Parse the fields, with one loop per kind of column so that the generated code stays small."""
+    place = {column: f"_places[{number}]" for number, column in enumerate(layout.headers)}
     by_parser = defaultdict(list)
     for column in layout.headers:
         by_parser[layout.parsers.get(column, str)].append(column)
     field = "nullif(get(_fields, place - 1), '')"
-    parsed, columns = {}, {}
+    parsed, columns = {}, dict.fromkeys(layout.headers)
     for number, (parse, names) in enumerate(by_parser.items()):
-        places = array(f"_at_{name}" for name in names)
+        places = array(place[name] for name in names)
         parsed[f"_parsed_{number}"] = f"transform({places}, place -> {parse(field)})"
         columns |= {name: f"_parsed_{number}[{at}]" for at, name in enumerate(names)}
-    return add_columns(split, parsed).select(*keep, *named(columns))
+    columns |= {absent_mark(column): f"{place[column]} = 0" for column in marked}
+    return add_columns(split, parsed).select("file_name", "line_no", *named(columns))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ def build() -> dict[str, list[tuple]]:
         "model_outputs": _outputs(rng),
         "alerts": _alerts(rng),
         "alert_feedback": _feedback(rng),
+        "feed_lines": _feed(rng),
         "risk_policies": [
             ("default", None, None, None, None, None, None),
             ("it's upside down", 0.9, 0.6, 0.3, 0.0, 2.0, -0.5),
@@ -233,3 +234,32 @@ def _feedback(rng: random.Random) -> list[tuple]:
         for n in range(120)
     ]
     return rows + rows[::9]
+
+
+def _feed(rng: random.Random) -> list[tuple]:
+    fields = {
+        "transaction_id": ["F1", "F2", ""],
+        "customer_id": ["heavy", "heavy", "heavy", "steady", "a", "nobody", ""],
+        "amount": ["9.99", "300", "-200", "5000", "21.5", "", "Infinity", "12d"],
+        "timestamp": ["2025-03-09T02:30:00", "2025-03-10 14:00:00.5", "2025-03-11T23:10:00", "2025"],
+        "merchant_category": ["food", "fuel", "unheard of", ""],
+        "transaction_type": ["a", "B", ""],
+        "channel": ["a", "B", '""'],
+        "location": ["café", "a", '"far, far"', ""],
+        "note": ["extra"],
+    }
+    lacking = {
+        "whole.csv": [],
+        "Z.csv": ["transaction_id", "transaction_type", "channel"],
+        "é.csv": ["transaction_id", "customer_id", "location"],
+        "timeless.csv": ["timestamp", "merchant_category", "location"],
+        "free.csv": ["amount", "transaction_id"],
+        "other.csv": list(fields)[:-1],
+    }
+    rows = [("headless.csv", 3, "1,2"), ("empty.csv", 0, "amount")]
+    for name, absent in lacking.items():
+        header = [column for column in rng.sample(list(fields), len(fields)) if column not in absent]
+        lines = [",".join(rng.choice(fields[column]) for column in header) for _ in range(40)]
+        lines[5:5] = ["", '"cut off', ",".join(header), "," * 12, "short"]
+        rows += [(name, 2 * n, line) for n, line in enumerate([",".join(header), *lines])]
+    return rows

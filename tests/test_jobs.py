@@ -52,6 +52,7 @@ def test_training_reports_what_it_measured_on_held_out_rows(spark, small_data, t
     assert metrics.roc_auc == pytest.approx(roc_auc(test.is_fraud, test.fraud_probability))
     assert metrics.pr_auc == pytest.approx(average_precision(test.is_fraud, test.fraud_probability))
     assert metrics.roc_auc >= 0.8 and metrics.pr_auc >= 0.4
+    assert metrics.split_method == "random_stratified"
     assert report("confusion_matrix").row_count.sum() == len(test)
     assert report("feature_importances").set_index("feature").importance["is_new_location"] == 0
 
@@ -223,7 +224,7 @@ def test_the_benchmark_from_the_command_line(spark, tiny_data, tmp_path, capsys)
     rows = read_published(spark, f"{tmp_path}/out", "comparison").toPandas().set_index("model")
     assert set(rows.test_rows) == {60} and rows.roc_auc.between(0, 1).all()
     assert rows.index[rows.f1.isna()].tolist() == ["Isolation Forest"]
-    written = next((tmp_path / "out" / "comparison_csv").glob("*/*.csv")).read_text()
+    written = next((tmp_path / "out" / "comparison_csv").glob("*.csv")).read_text()
     assert written.startswith("model,roc_auc,pr_auc,f1,precision,recall\n")
 
 

@@ -1,17 +1,20 @@
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from riskloom import cli, runtime
+from riskloom import PaymentFeatures, cli, runtime
 from riskloom.errors import MissingColumnsError
+from riskloom.operators.scaling import fit_scalers
 from riskloom.queries import files, scores
 from riskloom.sources.exports import export_csv
 from riskloom.sources.folders import StoredTable, read_published
-from riskloom.sources.readers import read_cards, read_payments, source_layout
+from riskloom.sources.readers import Files, read_cards, read_payments, source_layout
 from riskloom.sources.requests import parse_requests
 from riskloom.sources.schemas import load_table, table_path
 from riskloom.sources.uploads import read_lines
@@ -34,12 +37,22 @@ def test_an_export_holds_one_json_object_per_line_and_a_rerun_replaces_it(
 ):
     scores.export_scores_json(spark, tiny_data, str(tmp_path))
     count = scores.export_scores_json(spark, odd_data, str(tmp_path)).count()
-    assert StoredTable(spark, str(tmp_path), file_format="json").read().count() == count == 203
-    newest = sorted(tmp_path.iterdir())[-1]
-    records = [json.loads(line) for part in newest.glob("*.json") for line in part.open()]
+    assert spark.read.json(str(tmp_path)).count() == count == 203
+    assert spark.read.json(str(tmp_path), recursiveFileLookup=True).count() == count
+    records = [json.loads(line) for part in tmp_path.glob("*.json") for line in part.open()]
     assert len(records) == count and len(records[0]) == 7
 
 
+def test_a_rerun_of_an_export_spares_foreign_files_and_a_failed_one_changes_nothing(spark, tmp_path):
+    foreign = tmp_path / "part-00000-of-someone-else.csv"
+    export_csv(spark.range(10), str(tmp_path))
+    foreign.write_text("id\n99\n")
+    assert sorted(tuples(export_csv(spark.range(20, 22), str(tmp_path)))) == [(20,), (21,)]
+    with pytest.raises(Exception, match="made-up failure"):
+        export_csv(spark.range(8).where("raise_error('made-up failure') IS NULL"), str(tmp_path))
+    assert column(spark.read.csv(str(tmp_path), header=True), "id", "id") == ["20", "21", "99"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "with space"), "id BIGINT")
     assert stored.read().isEmpty()
@@ -54,8 +67,35 @@ def test_payments_read_alike_from_every_kind_of_source(spark, odd_data, tmp_path
     exported = export_csv(load_table(spark, odd_data, "transactions"), f"{tmp_path}/csv")
     exported.write.parquet(f"{tmp_path}/parquet")
     exported.createOrReplaceTempView("exported_payments")
-    for source in (f"{tmp_path}/csv", f"{tmp_path}/parquet", "exported_payments", exported):
-        assert_same_rows(tuples(read_payments(spark, source)), tuples(exported))
+    csv = Files(f"{tmp_path}/csv", quoted_line_breaks=True)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        for source in (csv, f"{tmp_path}/parquet", "exported_payments", exported):
+            assert_same_rows(tuples(read_payments(spark, source)), tuples(exported))
+
+
+def test_jobs_read_csv_files_by_the_rules_of_the_ingest(spark, tmp_path):
+    # The broken lines and values are made up for the test.
+    (tmp_path / "in").mkdir()
+    lines = ["a,1.5,2025-03-09T02:30:00", "short,2", '"stray,3,', "b,Infinity,2025", "c,12d,,extra"]
+    (tmp_path / "in/1.csv").write_text("\n".join(["transaction_id,amount,timestamp", *lines]))
+    (tmp_path / "in/2.csv").write_text("amount,note,transaction_id\n4,x,reordered\n12d,y,d\n")
+    (tmp_path / "in/3.csv").write_text("amount\n5\n")
+    with pytest.warns(UserWarning, match="2 broken CSV lines"):
+        payments = read_payments(spark, Files(f"{tmp_path}/in", quarantine=str(tmp_path)))
+    without_time = [("short", 2.0), ("b", None), ("reordered", 4.0), ("d", None), ("txn_5", 5.0)]
+    expected = [("a", 1.5, datetime(2025, 3, 9, 2, 30)), *((*row, None) for row in without_time)]
+    assert_same_rows(tuples(payments), expected)
+    rejected = read_published(spark, str(tmp_path), "rejected_lines")
+    assert column(rejected, "line_no", "line_no") == [3, 5]
+
+
+@pytest.mark.parametrize("amount", [math.inf, 1e200])
+def test_amounts_that_cannot_be_scaled_are_an_error(spark, amount):
+    payments = table(spark, [(1.0,), (2.0,), (amount,)], "amount DOUBLE")
+    with pytest.raises(ValueError, match="cannot be scaled"):
+        PaymentFeatures().fit(payments)
+    with pytest.raises(ValueError, match="cannot be scaled"):
+        fit_scalers(payments, ["amount"])
 
 
 def test_payments_without_ids_are_named_by_their_place_in_the_files(spark, tmp_path):
@@ -128,6 +168,24 @@ def test_the_last_of_repeated_keys_counts_and_nan_is_no_json_number(spark):
     ]
 
 
+def test_a_time_that_is_any_json_object_leaves_the_request_valid(spark):
+    payload = '{"amount": 1, "timestamp": {"a": 1, "a": 2}}'
+    parsed = parse_requests(table(spark, [(0, payload)], "request_id BIGINT, payload STRING"))
+    assert tuples(parsed.select("is_valid", "amount", "txn_time")) == [(True, 1.0, None)]
+
+
+def test_a_job_removes_its_own_scratch_data_and_no_other(spark, tiny_data, tmp_path):
+    def scratch_files():
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {folder / name for folder, _, names in shared.walk() for name in names}
+
+    export_csv(load_table(spark, tiny_data, "card_transactions"), f"{tmp_path}/in")
+    earlier, before = runtime.materialize(spark.range(3)), scratch_files()
+    arguments = ["--data", f"{tmp_path}/in", "--output", f"{tmp_path}/model", "--trees", "2"]
+    assert cli.main(["train", *arguments]) == 0
+    assert scratch_files() <= before and earlier.count() == 3
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     assert runtime.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

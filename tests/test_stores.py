@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from riskloom import ConflictingBatchError
 from riskloom.operators.alerts import ALERT_COLUMNS
 from riskloom.queries import alerts, alerts_sql, scores, scores_sql
-from riskloom.sources import stores
+from riskloom.sources import logs, stores
 from riskloom.sources.folders import current_writes, read_published
+from riskloom.sources.logs import Log
 from riskloom.sources.schemas import load_table
-from riskloom.sources.stores import AlertStore, LocationStore, Log
+from riskloom.sources.stores import AlertStore, LocationStore
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 
@@ -24,6 +26,27 @@ def test_a_log_takes_each_key_once_in_any_order(spark, tmp_path):
     assert_same_rows(tuples(log.read()), tuples(rows))
 
 
+def test_other_rows_under_a_known_key_are_refused_once_and_set_aside(spark, tmp_path):
+    log = Log(spark, str(tmp_path), "batch_id")
+    rows = spark.range(20).selectExpr("id", "id DIV 10 AS batch_id")
+    log.append(rows.where("id < 5"))
+    with pytest.raises(ConflictingBatchError, match="batch_id 0"):
+        log.append(rows.where("id >= 5"))
+    assert log.append(rows.where("id >= 5")).count() == 10
+    assert_same_rows(tuples(log.conflicts()), tuples(rows.where("id BETWEEN 5 AND 9")))
+    assert_same_rows(tuples(log.read().union(log.conflicts())), tuples(rows))
+
+
+def test_a_compacted_log_keeps_its_rows_and_still_knows_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "PARTS_PER_MERGE", 2)
+    log = Log(spark, str(tmp_path), "batch_id")
+    rows = spark.range(16).selectExpr("id", "nullif(id DIV 2, 3) AS batch_id")
+    for batch in range(8):
+        log.append(rows.where(f"id DIV 2 = {batch}"))
+    assert log.append(rows).isEmpty() and len(current_writes(spark, str(tmp_path))) <= 3
+    assert_same_rows(tuples(log.read()), tuples(rows))
+
+
 def test_appending_the_score_history_again_adds_nothing(spark, odd_data, tmp_path):
     scores.append_score_history(spark, odd_data, appends=3, output=str(tmp_path))
     files = {path: path.read_bytes() for path in tmp_path.glob("*/*.parquet")}
@@ -59,12 +82,25 @@ def test_feedback_merged_newest_first_and_folded_gives_the_same_store(
     assert_matches_sql(current, alerts_sql.APPLY_ALERT_FEEDBACK, odd_data)
 
 
-def test_feedback_with_an_unknown_status_is_refused(spark, odd_data, tmp_path):
+def test_feedback_with_an_unknown_status_is_rejected_and_the_rest_merged(spark, odd_data, tmp_path):
     store = alerts.working_store(spark, odd_data, str(tmp_path))
     feedback = load_table(spark, odd_data, "alert_feedback").replace("dismissed", "gone", "status")
-    with pytest.raises(ValueError, match="gone"):
-        store.merge_feedback(feedback)
-    assert store.current().where("last_feedback_no IS NOT NULL").isEmpty()
+    store.merge_feedback(feedback)
+    rejected = feedback.where("status = 'gone'").distinct()
+    assert_same_rows(tuples(store.rejected_feedback()), tuples(rejected))
+    usable = "WITH alert_feedback AS (FROM main.alert_feedback WHERE status <> 'dismissed')"
+    expected = f"{usable} FROM ({alerts_sql.APPLY_ALERT_FEEDBACK})"
+    assert_matches_sql(store.current().select(*ALERT_COLUMNS), expected, odd_data)
+
+
+def test_early_feedback_takes_effect_once_its_alert_is_raised(spark, odd_data, tmp_path):
+    store = alerts.working_store(spark, odd_data, str(tmp_path))
+    store.merge_feedback(load_table(spark, odd_data, "alert_feedback"))
+    waiting = "alert_id = 'ALT-1000020'"
+    assert not store.unmatched_feedback().where(waiting).isEmpty()
+    store.raise_alerts(scores.load_scores(spark, odd_data), "output_no")
+    assert store.unmatched_feedback().where(waiting).isEmpty()
+    assert_matches_sql(store.current().select(*ALERT_COLUMNS), alerts_sql.ALERT_LIFECYCLE, odd_data)
 
 
 def test_threshold_and_level_are_parameters(spark, odd_data):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom import AlertStore, PaymentDetector, read_published
+from riskloom.functions.expressions import add_columns
 from riskloom.operators.alerts import ALERT_COLUMNS
 from riskloom.queries import features_sql, streams, streams_sql
 from riskloom.queries.alerts import working_store
 from riskloom.sources import stores
+from riskloom.sources.folders import current_writes
 from riskloom.sources.requests import lone_payments, parse_requests
 from riskloom.sources.schemas import load_table
 from riskloom.streaming import alerting, scoring, velocity
@@ -21,6 +23,8 @@ from tests.support import (
     assert_blended,
     assert_matches_sql,
     assert_same_rows,
+    column,
+    jobs_of,
     tuples,
 )
 
@@ -62,6 +66,35 @@ def test_a_backfill_that_stopped_after_a_delivery_can_be_run_again(spark, odd_da
     assert_matches_sql(raised, streams_sql.STREAM_RAISE_ALERTS, odd_data)
 
 
+def test_a_batch_that_is_cut_across_triggers_stops_the_job_loudly(spark, odd_data, tmp_path):
+    outputs = load_table(spark, odd_data, "model_outputs").where("batch_id = 1")
+    outputs.repartition(2).write.parquet(f"{tmp_path}/in")
+    reader = spark.readStream.schema(outputs.schema).option("maxFilesPerTrigger", 1)
+    with pytest.raises(StreamingQueryException, match="batch_id 1 came again with other rows"):
+        scoring.track_statistics(reader.parquet(f"{tmp_path}/in"), str(tmp_path)).awaitTermination()
+
+
+def test_the_thirtieth_trigger_costs_no_more_than_the_third(spark, odd_data, tmp_path):
+    store, landing = AlertStore(spark, f"{tmp_path}/store"), f"{tmp_path}/landing"
+    output = load_table(spark, odd_data, "model_outputs").where("transaction_id = 'lone'")
+
+    def work_off():
+        stream = read_deliveries(spark, landing, output.schema)
+        alerting.raise_alerts(stream, store, str(tmp_path)).awaitTermination()
+
+    jobs = {}
+    for batch in range(1, 31):
+        values = {"batch_id": f"{batch}L", "fraud_probability": f"double({batch in (1, 10, 20)})"}
+        deliver(add_columns(output, values), landing)
+        jobs[batch] = jobs_of(spark, work_off)
+    assert jobs[30] <= jobs[3]
+    assert column(store.current(), "alert_id", "alert_id") == [f"ALT-00000{n}" for n in (1, 2, 3)]
+    # The first sixteen triggers have been compacted, and the quiet ones left no table of alerts.
+    assert len(current_writes(spark, f"{tmp_path}/store/raised")) == 2
+    tables = [path for path in tmp_path.glob("store/raised/0*") if not path.name.endswith("-keys")]
+    assert len(tables) == 4
+
+
 def test_feedback_may_arrive_newest_first(spark, odd_data, tmp_path):
     store = working_store(spark, odd_data, str(tmp_path))
     job = partial(alerting.merge_feedback, store=store, folder=str(tmp_path))
