@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
@@ -23,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 # Takes UTF-8 texts, and gives their ids end to end with the bounds of each text among them.
 Encoder = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
 
-# Steps of a tokenizer that are known never to look across white space.
+# Steps of a tokenizer that never look across white space, or from a letter to a stop after it.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -31,7 +32,6 @@ _WORDWISE_NORMALIZERS = [
 ]
 _WORDWISE_SPLITS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -43,6 +43,10 @@ _WORDWISE_SPLITS = [
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 _DIVIDER = b" \x01 "
+_STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
+
+# The first bytes of the combining marks, which can join a small letter but not its capital.
+_COMBINING_MARKS = (b"\xcc", b"\xcd")
 
 
 @dataclass(frozen=True)
@@ -81,7 +85,8 @@ class Tokenizer:
             calls = (model.encode_batch_fast([text], False, False) for text in _decoded(texts))
             return _end_to_end([encoding.ids for (encoding,) in calls])
 
-        return _WordByWord(encode) if _is_wordwise(json.loads(self.content)) else encode
+        config = json.loads(self.content)
+        return _WordByWord(encode, config) if _is_wordwise(config) else encode
 
 
 def _decoded(texts: Sequence[bytes]) -> list[str]:
@@ -93,13 +98,17 @@ def _end_to_end(encoded: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarra
     return np.fromiter(chain.from_iterable(encoded), ID_TYPE, bounds[-1]), bounds
 
 
+def _normalizers(config: dict) -> list[dict]:
+    normalizer = config["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
 def _is_wordwise(config: dict) -> bool:
     """Whether the ids of a text are sure to be those of its words, one after another."""
-    normalizer, splitter = config["normalizer"], config["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    splitter = config["pre_tokenizer"] or {}
     first_split, *later_splits = splitter.get("pretokenizers") or [splitter]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        all(step in _WORDWISE_NORMALIZERS for step in _normalizers(config))
         and first_split in _WORDWISE_SPLITS
         and all(step["type"] == "ByteLevel" for step in later_splits)
         and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
@@ -109,26 +118,36 @@ def _is_wordwise(config: dict) -> bool:
 class _WordByWord:
     """Gives the same ids several times faster, by encoding each distinct word of a task once."""
 
-    def __init__(self, encode: Encoder) -> None:
+    def __init__(self, encode: Encoder, config: dict) -> None:
         self._encode = encode
         self._divider = encode([_DIVIDER])[0]
         self._known: dict[bytes, bytes] = {}
+        self._ignores_case = {"type": "Lowercase"} in _normalizers(config)
+        added = (token["content"].encode().lower() for token in config["added_tokens"])
+        self._delicate = (*_COMBINING_MARKS, *added)
 
     def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        words = Words.split(texts, fold_case=False)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in vocabulary if word not in known], _WORDS_PER_CALL):
-            ids, bounds = self._encode_words(new)
-            encoded = binaries(ids, bounds * ID_TYPE.itemsize)
-            known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
-        encoded = pa.array([known[word] for word in vocabulary], pa.large_binary())
-        in_order = encoded.take(words.codes)
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        words = Words.split(list(map(self._plainer, texts)), fold_case=False)
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
+        unknown = np.flatnonzero(np.equal(encoded, None))
+        for new in np.split(unknown, range(_WORDS_PER_CALL, len(unknown), _WORDS_PER_CALL)):
+            ids, bounds = self._encode_words(vocabulary[new])
+            encoded[new] = binaries(ids, bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
+            self._known.update(zip(vocabulary[new], encoded[new]))
+        in_order = pa.array(encoded, pa.large_binary()).take(words.codes)
         bounds = offsets(pc.binary_length(in_order).to_numpy())[words.bounds] // ID_TYPE.itemsize
         return np.frombuffer(in_order.buffers()[2], ID_TYPE, bounds[-1]), bounds
 
+    def _plainer(self, text: bytes) -> bytes:
+        """A text with the same ids in which ``Word``, ``word`` and ``word,`` are not three words."""
+        lowered = text.lower()
+        if any(part in lowered for part in self._delicate):
+            return text
+        return _STOP_AFTER_LETTER.sub(rb" \g<0>", lowered if self._ignores_case else text)
+
     def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """One call for all words, with a divider after each, unless a word has its id too."""
         if len(self._divider) == 1:

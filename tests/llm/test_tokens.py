@@ -53,8 +53,9 @@ def assert_gapless(pieces, capacity):
 def test_ids_are_those_of_the_library(name):
     rng = random.Random(2)
     bits = [*"aZ'sΣς.1 \n\t\x0b\x01\x1c\x85 ́가İ", "<|endoftext|>", "'re"]
+    bits += ["<|ENDOFTEXT|>", "'LL", ",", "J\u030c", "I\u0307"]
     texts = [text or "" for text in ODD_TEXTS]
-    texts += ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(2000)]
+    texts += ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(5000)]
     encode, expected = Tokenizer.load(name).encoder(), library(name)
     for batch in (texts, [prose(0, 3000)], [""], texts[::-1]):
         ids, bounds = encode([text.encode() for text in batch])
