@@ -34,8 +34,13 @@ BLOCK_BYTES = Limit("spark.riskloom.llm.modelBlockBytes", 2 << 20)
 _BLOCKS_PER_SHARD = 4
 
 _BLOCKS = "doc_ids ARRAY<BIGINT>, training ARRAY<BOOLEAN>, sizes ARRAY<BIGINT>, texts BINARY"
-_REQUESTS = "shard BIGINT, block BIGINT, keys ARRAY<BIGINT>, counts ARRAY<INT>"
-_ANSWERS = "shard BIGINT, block BIGINT, totals ARRAY<BIGINT>, occurrences BIGINT, kinds BIGINT"
+
+# Nearly all counts are small, so each takes a byte. The highest byte stands for the next large one.
+_COUNTS = "counts BINARY, large_counts ARRAY<BIGINT>"
+_LARGE = 255
+
+_REQUESTS = f"shard INT, block BIGINT, keys ARRAY<BIGINT>, {_COUNTS}"
+_ANSWERS = f"shard INT, block BIGINT, {_COUNTS}, occurrences BIGINT, kinds BIGINT"
 _SCORES = """
     doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,
     base_score DOUBLE, score DOUBLE
@@ -68,7 +73,7 @@ def score_texts(
         answered = answered.sort_by([("length", "ascending"), ("shard", "ascending")])
         asked = np.concatenate([level.first + np.argsort(level.keys) for level in ngrams.levels])
         counts = np.zeros(len(asked) + 1, np.int64)
-        counts[asked] = flattened(answered["totals"])[0]
+        counts[asked] = _counts_in(answered)
         root_total = tokens + vocabulary + 1
         scores = BackoffAutomaton(ngrams, counts, root_total, smoothing).traverse(ngrams.stream)
         seen = counts[ngrams.levels[0].ending_at]
@@ -86,7 +91,7 @@ def score_texts(
         )
 
     answered = reduce(DataFrame.union, answers).selectExpr(
-        "block AS asked_by", "length", "shard", "totals"
+        "block AS asked_by", "length", "shard", "counts", "large_counts"
     )
     together = blocks.groupBy("block").cogroup(answered.groupBy("asked_by"))
     return together.applyInArrow(score_block, _SCORES)
@@ -116,6 +121,20 @@ def _texts(block: pa.Table | pa.RecordBatch) -> list[bytes]:
     return binaries(joined, offsets(flattened(block["sizes"])[0])).to_pylist()
 
 
+def _count_columns(counts: np.ndarray, bounds: np.ndarray) -> Columns:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "counts": binaries(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large_counts": lists(counts[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _counts_in(rows: pa.Table) -> np.ndarray:
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = flattened(rows["large_counts"])[0]
+    return counts
+
+
 def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     """For each block and shard, the training counts of the block's n-grams, in order of key."""
     as_requests, as_answers = table_maker(_REQUESTS), table_maker(_ANSWERS)
@@ -136,12 +155,12 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
                 "shard": shard[firsts],
                 "block": pa.repeat(block["block"][0], len(firsts)),
                 "keys": lists(keys.view(np.int64), bounds),
-                "counts": lists(counts[level.first + order], bounds),
+                **_count_columns(counts[level.first + order], bounds),
             }
             yield from as_requests(request).to_batches()
 
     def answer(requests: pa.Table) -> pa.Table:
-        (keys, sizes), (counts, _) = flattened(requests["keys"]), flattened(requests["counts"])
+        (keys, sizes), counts = flattened(requests["keys"]), _counts_in(requests)
         order, bounds = np.argsort(keys), offsets(sizes)
         firsts = np.flatnonzero(differs_from_previous(keys[order]))
         runs = np.append(firsts, len(keys))
@@ -152,12 +171,12 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
             {
                 "shard": requests["shard"],
                 "block": requests["block"],
-                "totals": lists(totals, bounds),
+                **_count_columns(totals, bounds),
                 "occurrences": run_sums(counts, bounds),
                 "kinds": run_sums(is_first, bounds),
             }
         )
 
-    requests = blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS)
+    requests = blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS).repartitionById(shards, "shard")
     answers = requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
     return materialize(answers.withColumn("length", F.lit(length)))
