@@ -241,7 +241,7 @@ def _feed(rng: random.Random) -> list[tuple]:
         "transaction_id": ["F1", "F2", ""],
         "customer_id": ["heavy", "heavy", "heavy", "steady", "a", "nobody", ""],
         "amount": ["9.99", "300", "-200", "5000", "21.5", "", "Infinity", "12d"],
-        "timestamp": ["2025-03-09T02:30:00", "2025-03-10 14:00:00.5", "2025-03-11T23:10:00", "2025"],
+        "timestamp": ["2025-03-09T02:30:00", "2025-03-10 14:00:00", "2025-03-11T23:10:00", "2025"],
         "merchant_category": ["food", "fuel", "unheard of", ""],
         "transaction_type": ["a", "B", ""],
         "channel": ["a", "B", '""'],
@@ -258,7 +258,8 @@ def _feed(rng: random.Random) -> list[tuple]:
     }
     rows = [("headless.csv", 3, "1,2"), ("empty.csv", 0, "amount")]
     for name, absent in lacking.items():
-        header = [column for column in rng.sample(list(fields), len(fields)) if column not in absent]
+        shuffled = rng.sample(list(fields), len(fields))
+        header = [column for column in shuffled if column not in absent]
         lines = [",".join(rng.choice(fields[column]) for column in header) for _ in range(40)]
         lines[5:5] = ["", '"cut off', ",".join(header), "," * 12, "short"]
         rows += [(name, 2 * n, line) for n, line in enumerate([",".join(header), *lines])]

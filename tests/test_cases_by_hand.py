@@ -30,7 +30,8 @@ def warned(spark):
         (6, 1, 1, 0, 0, 1, 0.0, 1.0),
         (7, 1, 1, 1, 1, 11, 2.5, 12.04),
     ]
-    return signals.with_contributing_factors(signals.with_risk_indicators(table(spark, rows, SIGNS)))
+    with_signs = signals.with_risk_indicators(table(spark, rows, SIGNS))
+    return signals.with_contributing_factors(with_signs)
 
 
 @pytest.fixture(scope="module")

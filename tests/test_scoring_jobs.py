@@ -40,8 +40,8 @@ def test_runs_share_one_history_and_one_series_of_alerts(spark, odd_data, tmp_pa
     raised = rows.dropna(subset="alert_id")
     assert raised.alert_id.tolist() == [f"ALT-{1_000_019 + n}" for n in range(len(raised))]
     state = dict.fromkeys(raised.alert_id, ("open", ""))
-    updates = run_sql("SELECT alert_id, status, notes FROM alert_feedback ORDER BY feedback_no", odd_data)
-    for alert_id, status, notes in updates[1]:
+    updates = "SELECT alert_id, status, notes FROM alert_feedback ORDER BY feedback_no"
+    for alert_id, status, notes in run_sql(updates, odd_data)[1]:
         if alert_id in state:
             state[alert_id] = status, notes or state[alert_id][1]
     assert list(zip(raised.status, raised.analyst_notes)) == list(state.values())
@@ -58,7 +58,7 @@ def test_runs_share_one_history_and_one_series_of_alerts(spark, odd_data, tmp_pa
     assert_same_rows(tuples(again), tuples(result))
 
 
-def test_daily_files_continue_the_numbers_even_after_a_stop(spark, tiny_model, tmp_path, monkeypatch):
+def test_daily_files_continue_the_numbers_after_a_stop(spark, tiny_model, tmp_path, monkeypatch):
     def run(day, *more):
         (tmp_path / f"{day}.csv").write_text(f"customer_id,amount\nc,{day}\nc,{day}00\n")
         given = ["--data", f"{tmp_path}/{day}.csv", "--model", tiny_model, "--threshold", "0"]
@@ -85,7 +85,8 @@ def feed_file(spark, lines):
             return datetime.fromisoformat(text) if re.match(r"\d{4}-", text) else None
         return text or None
 
-    (_, header), *records = [(n, next(csv.reader([line]))) for n, line in lines if line.count('"') % 2 == 0]
+    closed = [(number, line) for number, line in lines if line.count('"') % 2 == 0]
+    (_, header), *records = [(number, next(csv.reader([line]))) for number, line in closed]
     rows = [
         (number, *(value(name, text) for name, text in zip(header, fields + [""] * len(header))))
         for number, fields in records
@@ -126,13 +127,15 @@ def test_landed_card_files_are_scored_one_by_one_with_or_without_labels(spark, o
 
     names = ["Amount", "Time", *(f"V{number}" for number in range(1, 11))]
     values = [[float(row * place) for place in range(12)] for row in range(4)]
-    (tmp_path / "new.csv").write_text("\n".join(",".join(map(str, row)) for row in [names, *values]))
+    lines = [",".join(map(str, row)) for row in [names, *values]]
+    (tmp_path / "new.csv").write_text("\n".join(lines))
     given = ["--data", f"{tmp_path}/new.csv", "--model", f"{tmp_path}/model"]
     assert cli.main(["score", *given, "--output", f"{tmp_path}/new"]) == 0
     cards = table(spark, values, ", ".join(f"{name} DOUBLE" for name in names))
     from_table = riskloom.score_cards(spark, cards, f"{tmp_path}/model", f"{tmp_path}/table")
     from_file = read_published(spark, f"{tmp_path}/new", "scores")
-    assert column(from_file, "hybrid_score", "line_no") == column(from_table, "hybrid_score", "row_id")
+    expected = column(from_table, "hybrid_score", "row_id")
+    assert column(from_file, "hybrid_score", "line_no") == expected
 
 
 def test_a_model_of_another_kind_is_named(spark, tiny_model):

@@ -43,7 +43,7 @@ def test_an_export_holds_one_json_object_per_line_and_a_rerun_replaces_it(
     assert len(records) == count and len(records[0]) == 7
 
 
-def test_a_rerun_of_an_export_spares_foreign_files_and_a_failed_one_changes_nothing(spark, tmp_path):
+def test_a_new_export_spares_foreign_files_and_a_failed_one_changes_nothing(spark, tmp_path):
     foreign = tmp_path / "part-00000-of-someone-else.csv"
     export_csv(spark.range(10), str(tmp_path))
     foreign.write_text("id\n99\n")
