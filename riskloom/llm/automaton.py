@@ -61,7 +61,8 @@ class Ngrams:
             shorter = levels[-1]
             before = np.roll(shorter.ending_at, 1)
             places = np.flatnonzero((before != ROOT) & ~(opens_text & (length > 2)))
-            pairs, which = np.unique(before[places] * (end + 1) + stream[places], False, True)
+            steps = before[places] * (end + 1) + stream[places]
+            pairs, which = np.unique(steps, return_inverse=True)
             contexts, tokens = np.divmod(pairs, end + 1)
             first = shorter.first + len(shorter.keys)
             suffixes, ending_at = np.empty_like(pairs), np.full_like(stream, ROOT)
@@ -104,8 +105,8 @@ class BackoffAutomaton:
         totals = counts[: levels[-1].first] + priors
         probabilities = (counts + 1) / root_total
         for level in longer:
-            borrowed = priors[level.contexts] * probabilities[level.suffixes]
-            probabilities[level.numbers] = (counts[level.numbers] + borrowed) / totals[level.contexts]
+            own, borrowed = level.numbers, priors[level.contexts] * probabilities[level.suffixes]
+            probabilities[own] = (counts[own] + borrowed) / totals[level.contexts]
 
         contexts, tokens, suffixes = (
             np.concatenate([[ROOT], *(getattr(level, part) for level in levels)])

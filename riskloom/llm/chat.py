@@ -37,7 +37,7 @@ class ChatTemplate:
             raise ValueError("The escape must be one character that no control string contains")
         if len(set(controls)) != len(controls) or len(controls) >= len(ascii_uppercase):
             raise ValueError(f"Give fewer than {len(ascii_uppercase)} distinct control strings")
-        if any(not control or control[0] in ascii_uppercase for control in [self.escape, *controls]):
+        if any(not string or string[0] in ascii_uppercase for string in [self.escape, *controls]):
             raise ValueError("A control string cannot be empty or begin with a capital letter")
         if any(_overlap(first, second) for first in controls for second in controls):
             raise ValueError("Control strings that can overlap would make turns ambiguous")

@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def stars(first: np.ndarray, second: np.ndarray) -> pa.Table:
-    """Links that join the same nodes as the given ones, each straight to the smallest it reaches."""
+    """Links that join the same nodes as the given ones, each to the smallest that it reaches."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:

@@ -38,11 +38,11 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Mark the words of each document that lie in a phrase of ``benchmark`` (``item_id``, ``text``).
+    """Mark the words of each document that lie in a phrase of the benchmark.
 
-    A phrase is ``window_words`` consecutive words of an item, or all of a shorter item. Returns
-    ``doc_id``, ``n_words``, ``n_hit``, the merged word ranges ``spans``, and the distinct
-    ``item_ids`` as sorted strings.
+    ``benchmark`` has ``item_id`` and ``text``. A phrase is ``window_words`` consecutive words of an
+    item, or all of a shorter item. Returns ``doc_id``, ``n_words``, ``n_hit``, the merged word
+    ranges ``spans``, and the distinct ``item_ids`` as sorted strings.
 
     An item without words matches nothing, and a repeated one counts once. An item without an id
     marks words but is not listed. An empty benchmark marks nothing.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import require_columns
+from riskloom.functions.expressions import quoted
 from riskloom.llm.batches import Batch, Columns, per_text
 from riskloom.llm.words import Words
 
@@ -22,7 +23,7 @@ def wrapped(documents: DataFrame) -> DataFrame:
     is null or not unique.
     """
     require_columns(documents.columns, ["doc_id", "text"], "The table of documents")
-    others = [_column(name) for name in documents.columns if name != "text"]
+    others = [quoted(name) for name in documents.columns if name != "text"]
     return documents.select(
         "doc_id",
         F.col("text").cast("string").alias("text"),
@@ -95,7 +96,3 @@ def _cut(text: bytes, byte_spans: Sequence[tuple[int, int]]) -> bytes:
         else:
             gap += piece
     return b"".join(parts[1:])
-
-
-def _column(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")

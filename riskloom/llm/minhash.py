@@ -9,7 +9,14 @@ from itertools import pairwise
 import numpy as np
 
 from riskloom.llm.batches import Columns, lists
-from riskloom.llm.words import combine, differs_from_previous, offsets, ranges, run_sums, window_hashes
+from riskloom.llm.words import (
+    combine,
+    differs_from_previous,
+    offsets,
+    ranges,
+    run_sums,
+    window_hashes,
+)
 
 SETS = "node BIGINT, shingles ARRAY<BIGINT>"
 
@@ -49,7 +56,9 @@ class ShingleSets:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> ShingleSets:
+    def of(
+        cls, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
+    ) -> ShingleSets:
         """The sets of runs of word hashes. A run of fewer than ``width`` words is one shingle."""
         padded_bounds = offsets(sizes + width - 1)
         padded = np.zeros(padded_bounds[-1], np.uint64)

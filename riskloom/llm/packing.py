@@ -137,8 +137,10 @@ def pack_documents(
     return place_pieces(cut_into_pieces(documents, tokenizer, end_id, capacity), capacity)
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: ``n_tokens``, the ``doc_ids`` and ``offsets`` of its pieces, and ``ids``.
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """One row per sequence: ``n_tokens``, its pieces' ``doc_ids`` and ``offsets``, and ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two already.
     """

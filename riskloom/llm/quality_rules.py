@@ -102,7 +102,7 @@ def learn_profiles(
     counted = map_texts(labelled, _count, _COUNTS, "lang").groupBy("lang", "class", "share", "word")
     counts = materialize(counted.agg(F.sum("n").alias("n")))
 
-    medians = (f"percentile(IF(class = {kind}, share, NULL), 0.5, n)" for kind in range(len(CLASSES)))
+    medians = (f"percentile(IF(class = {no}, share, NULL), 0.5, n)" for no in range(len(CLASSES)))
     by_language = counts.groupBy("lang").agg(
         F.expr("sum(IF(word IS NULL, 0, n)) AS words"), F.expr(array(medians))
     )
@@ -112,15 +112,16 @@ def learn_profiles(
 
     commonest = {row.lang: {} for row in languages}
     place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY n DESC, word)")
-    ranked = counts.where(F.col("lang").isin(*commonest) & (F.length("word") > 0))
-    for row in sorted(ranked.withColumn("place", place).where(f"place <= {common_words}").collect()):
+    candidates = counts.where(F.col("lang").isin(*commonest) & (F.length("word") > 0))
+    ranked = candidates.withColumn("place", place)
+    for row in sorted(ranked.where(f"place <= {common_words}").collect()):
         commonest[row.lang][bytes(row.word)] = row.n
 
-    def profile(language: str, words: int, class_shares: list[float]) -> LanguageProfile:
+    def profile(language: str, words: int, classes: list[float]) -> LanguageProfile:
         common = commonest[language]
         usage = np.array([*common.values(), words - sum(common.values())])
         vocabulary = pa.array(common, pa.large_binary())
-        return LanguageProfile(language, _shares(np.array(class_shares)), vocabulary, _shares(usage))
+        return LanguageProfile(language, _shares(np.array(classes)), vocabulary, _shares(usage))
 
     return [profile(*row) for row in sorted(languages)]
 

@@ -91,8 +91,8 @@ def token_counts(spark: SparkSession, data_dir: str, cache_folder: str | None =
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that lie in ten-word phrases of the benchmark, and of which items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark).selectExpr(
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

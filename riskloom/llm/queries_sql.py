@@ -1,13 +1,16 @@
 """The results of two text queries, stated in DuckDB SQL by exhaustive comparison."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAR_DUPLICATE_GROUPS = rf"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS words FROM documents
     ), shingled AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
-            range(1, greatest(len(words) - 3, 1) + 1), lambda n: array_to_string(words[n:n + 3], ' ')
+            range(1, greatest(len(words) - 3, 1) + 1),
+            lambda n: array_to_string(words[n:n + 3], ' ')
         )) AS shingle
         FROM worded WHERE len(words) > 0
     ), sizes AS (
@@ -16,13 +19,15 @@ NEAR_DUPLICATE_GROUPS = rf"""
         SELECT a.doc_id AS here, b.doc_id AS there, count(*) AS common
         FROM shingled a JOIN shingled b USING (shingle) GROUP BY ALL
     ), links AS (
-        SELECT here, there FROM shared JOIN sizes a ON a.doc_id = here JOIN sizes b ON b.doc_id = there
+        SELECT here, there FROM shared
+        JOIN sizes a ON a.doc_id = here JOIN sizes b ON b.doc_id = there
         WHERE 100 * common >= 80 * (a.size + b.size - common)
     ), reached (doc_id, other) AS (
         SELECT doc_id, doc_id FROM documents
         UNION SELECT doc_id, there FROM reached JOIN links ON other = here
     ), grouped AS (
-        SELECT doc_id, min(other) AS component_id, count(*) AS group_size FROM reached GROUP BY doc_id
+        SELECT doc_id, min(other) AS component_id, count(*) AS group_size
+        FROM reached GROUP BY doc_id
     )
     SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept,
         group_size
@@ -36,7 +41,8 @@ BENCHMARK_CONTAMINATION = f"""
         SELECT doc_id, {_WORDS} AS words FROM documents
     ), phrases AS (
         SELECT item_id::VARCHAR AS item, least(len(words), 10) AS width, unnest(list_transform(
-            range(1, greatest(len(words) - 9, 1) + 1), lambda n: array_to_string(words[n:n + 9], ' ')
+            range(1, greatest(len(words) - 9, 1) + 1),
+            lambda n: array_to_string(words[n:n + 9], ' ')
         )) AS phrase
         FROM (SELECT item_id, {_WORDS} AS words FROM benchmark) WHERE len(words) > 0
     ), stretches AS (

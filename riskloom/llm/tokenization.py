@@ -8,7 +8,8 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -82,8 +83,8 @@ class Tokenizer:
 
         def encode(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
             # One text per call, so that the library starts no threads beside Spark's tasks.
-            calls = (model.encode_batch_fast([text], False, False) for text in _decoded(texts))
-            return _end_to_end([encoding.ids for (encoding,) in calls])
+            call = partial(model.encode_batch_fast, add_special_tokens=False)
+            return _end_to_end([call([text])[0].ids for text in _decoded(texts)])
 
         config = json.loads(self.content)
         return _WordByWord(encode, config) if _is_wordwise(config) else encode
@@ -142,7 +143,7 @@ class _WordByWord:
         return np.frombuffer(in_order.buffers()[2], ID_TYPE, bounds[-1]), bounds
 
     def _plainer(self, text: bytes) -> bytes:
-        """A text with the same ids in which ``Word``, ``word`` and ``word,`` are not three words."""
+        """A text with the same ids, in which ``Word``, ``word`` and ``word,`` are one word."""
         lowered = text.lower()
         if any(part in lowered for part in self._delicate):
             return text

@@ -15,7 +15,8 @@ def as_if_huge_corpus(spark):
 
 @pytest.fixture(scope="session")
 def sample_documents(small_data) -> dict[int, dict]:
-    return {row["doc_id"]: row for row in pq.read_table(f"{small_data}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{small_data}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
 @pytest.fixture(scope="session")

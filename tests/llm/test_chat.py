@@ -48,8 +48,8 @@ def test_each_reply_is_an_example_with_only_that_reply_under_the_mask(spark):
 
 def test_hostile_and_odd_turns_read_back_exactly(spark):
     template, rng = DEFAULT_TEMPLATE, random.Random(6)
-    bits = [template.opening, template.separator, template.closing, template.escape, *template.reserved]
-    bits += [*"ABC<|>\n\\$é", "<|im_", "end|>", "assistant"]
+    bits = [template.opening, template.separator, template.closing, template.escape]
+    bits += [*template.reserved, *"ABC<|>\n\\$é", "<|im_", "end|>", "assistant"]
 
     def noise():
         return rng.choice([None, "".join(rng.choices(bits, k=rng.randrange(9)))])
@@ -79,7 +79,14 @@ def test_no_turns_give_no_examples(spark):
 
 
 @pytest.mark.parametrize(
-    "markers", [{"closing": "##"}, {"closing": "<s>"}, {"escape": "<"}, {"reserved": ("|><",)}, {"opening": ""}]
+    "markers",
+    [
+        {"closing": "##"},
+        {"closing": "<s>"},
+        {"escape": "<"},
+        {"reserved": ("|><",)},
+        {"opening": ""},
+    ],
 )
 def test_an_ambiguous_template_is_refused(markers):
     with pytest.raises(ValueError):

@@ -8,7 +8,8 @@ from tests.support import table, tuples
 def run(spark, folder, rows, item):
     given = documents(spark, rows, "lang STRING, n_chars BIGINT")
     given.write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(0, item)], "item_id BIGINT, text STRING").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(0, item)], "item_id BIGINT, text STRING")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return given, corpus_pipeline.run(spark, str(folder), f"{folder}/out")
 
 

@@ -8,7 +8,16 @@ import pytest
 from riskloom.llm import queries, queries_sql
 from riskloom.llm.decontamination import find_contamination, remove_contamination
 from riskloom.llm.fm_index import NO_SYMBOL, FMIndex, suffix_array
-from tests.llm.texts import CLASHING_COLUMNS, documents, odd_rows, prose, shingles, spans_of, windows, words_of
+from tests.llm.texts import (
+    CLASHING_COLUMNS,
+    documents,
+    odd_rows,
+    prose,
+    shingles,
+    spans_of,
+    windows,
+    words_of,
+)
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, table, tuples
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -37,7 +46,8 @@ def by_scanning(rows, items):
 def test_the_index_finds_what_a_scan_finds(size, kinds):
     rng = random.Random(size)
     text = [*rng.choices(range(kinds), k=size), kinds]
-    assert suffix_array(np.array(text), kinds).tolist() == sorted(range(size + 1), key=lambda n: text[n:])
+    in_order = sorted(range(size + 1), key=lambda start: text[start:])
+    assert suffix_array(np.array(text), kinds).tolist() == in_order
     phrases = [rng.choices(range(kinds), k=rng.randint(1, 4)) for _ in range(60)] + [[kinds + 1]]
     padded = np.array([phrase + [NO_SYMBOL] * (4 - len(phrase)) for phrase in phrases])
     assert sorted(zip(*FMIndex(np.array(text), kinds + 1).occurrences(padded))) == [
@@ -61,7 +71,7 @@ def test_hits_equal_those_of_a_scan_in_one_block_or_many(spark, block_bytes):
         (4, "école, École; ÉCOLE"),
         *odd_rows(),
     ]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), 10, block_bytes)
     assert_same_rows(tuples(found), by_scanning(rows, items))
 
 
@@ -74,7 +84,8 @@ def test_the_sample_corpus_is_searched_without_a_shuffle(spark, small_data):
 
 def test_phrases_are_cut_out_and_clean_documents_stay_as_they_are(spark):
     item = prose("item", 12)
-    rows = [(1, f"Vorher é\n{item} nachher", 0), (2, f"{item}.", 0), (3, " clean\n", -1), (4, None, None)]
+    rows = [(1, f"Vorher é\n{item} nachher", 0), (2, f"{item}.", 0)]
+    rows += [(3, " clean\n", -1), (4, None, None)]
     given = documents(spark, rows, "n_chars BIGINT")
     kept = remove_contamination(given, benchmark(spark, [(0, item)]), length_column="n_chars")
     expected = [(1, "Vorher é\nnachher", 16), *rows[2:]]
@@ -83,5 +94,6 @@ def test_phrases_are_cut_out_and_clean_documents_stay_as_they_are(spark):
 
 def test_either_table_may_be_empty(spark):
     some = [(1, "two words")]
-    assert tuples(find_contamination(documents(spark, some), benchmark(spark, []))) == [(1, 2, 0, [], [])]
+    unmarked = find_contamination(documents(spark, some), benchmark(spark, []))
+    assert tuples(unmarked) == [(1, 2, 0, [], [])]
     assert tuples(find_contamination(documents(spark, []), benchmark(spark, some))) == []

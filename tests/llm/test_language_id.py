@@ -12,7 +12,13 @@ from riskloom.llm.language_id import CharacterNgrams, LanguageIdentifier
 from tests.llm.texts import documents, odd_rows, records
 from tests.support import assert_same_rows, tuples
 
-EXAMPLES = [(0, "aab ab", "x"), (1, "Ba, AA!", "x"), (2, "bbc é", "y"), (3, None, "y"), (4, "zz", None)]
+EXAMPLES = [
+    (0, "aab ab", "x"),
+    (1, "Ba, AA!", "x"),
+    (2, "bbc é", "y"),
+    (3, None, "y"),
+    (4, "zz", None),
+]
 
 
 def buckets(text):
@@ -68,4 +74,5 @@ def test_held_out_documents_get_their_language(spark, small_data, sample_documen
     assert {row["doc_id"] for row in unseen} == {
         number for number in sample_documents if zlib.crc32(str(number).encode()) % 5 == 0
     }
-    assert np.mean([row["lang_pred"] == sample_documents[row["doc_id"]]["lang"] for row in unseen]) > 0.98
+    right = [row["lang_pred"] == sample_documents[row["doc_id"]]["lang"] for row in unseen]
+    assert np.mean(right) > 0.98

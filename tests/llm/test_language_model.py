@@ -60,7 +60,8 @@ def test_many_blocks_and_shards_score_as_one_model_would(spark, order):
 def test_the_sample_corpus_is_scored_by_its_trigrams(spark, small_data, sample_documents):
     rows = [(number, row["text"]) for number, row in sample_documents.items()]
     scores = tuples(queries.language_model_scores(spark, small_data))
-    assert_same_rows(scores, by_the_formula(rows, lambda n: zlib.crc32(str(n).encode()) % 7 != 2, 3))
+    expected = by_the_formula(rows, lambda n: zlib.crc32(str(n).encode()) % 7 != 2, 3)
+    assert_same_rows(scores, expected)
     base, model = np.sum([row[-2:] for row in scores if row[1]], axis=0)
     assert model > base
 
@@ -78,5 +79,5 @@ def test_the_arcs_out_of_every_state_add_up_to_one():
 
 def test_without_training_texts_scores_are_zero_and_without_texts_there_are_none(spark):
     untrained = score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
-    assert_same_rows(tuples(untrained), [(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)])
+    assert sorted(tuples(untrained)) == [(1, True, 3, 0, 0, 0, 0), (2, True, 1, 0, 0, 0, 0)]
     assert tuples(score_texts(documents(spark, []), F.lit(True))) == []

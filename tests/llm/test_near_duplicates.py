@@ -100,7 +100,7 @@ def test_a_bucket_is_settled_exactly_without_any_proposal(spark):
     rng = random.Random(4)
     sets = [set(rng.sample(range(60), rng.randint(44, 52))) for _ in range(60)]
     sets += [set(range(100, 160)) | set(range(1000 * n, 1000 * n + n)) for n in range(1, 25)]
-    members = table(spark, [(0, node, len(sets)) for node in range(len(sets))], "bucket LONG, node LONG, count LONG")
+    members = spark.range(len(sets)).selectExpr("0L bucket", "id node", f"{len(sets)}L count")
     stored = table(spark, enumerate(map(list, sets)), "node LONG, shingles ARRAY<LONG>")
     found = linking.link_similar(members, table(spark, [], LINKS), stored, 80)
     expected = [(node, first) for node, first in similar_groups(sets).items() if node != first]

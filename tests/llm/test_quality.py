@@ -51,7 +51,8 @@ def base_counts(text):
 def profiles(spark):
     rows = [(n, prose(n, 200), "aa") for n in range(20)]
     rows += [(n, prose(n, 200, OTHER_SYLLABLES), "bb") for n in range(20, 40)]
-    rows += [(40, "### " * 99, "aa"), (41, None, "aa"), (42, "rare", "cc"), (43, prose(0, 2000), None)]
+    rows += [(40, "### " * 99, "aa"), (41, None, "aa")]
+    rows += [(42, "rare", "cc"), (43, prose(0, 2000), None)]
     return learn_profiles(documents(spark, rows, "lang STRING"))
 
 
@@ -73,7 +74,7 @@ def test_texts_unlike_every_language_are_rejected(spark, profiles):
         (4, " ".join(word for word in prose("e", 600).split() if len(word) > 2)),
         (5, "A B C D E F G H I J"),
     ]
-    judged = sorted(records(judge_quality(documents(spark, rows), profiles)), key=lambda r: r["doc_id"])
+    judged = records(judge_quality(documents(spark, rows), profiles).orderBy("doc_id"))
     assert [profile.language for profile in profiles] == ["aa", "bb"]
     assert [row["kept"] for row in judged] == [True, True, False, False, False, True]
     assert [row["nearest_lang"] for row in judged[:2]] == ["aa", "bb"]
@@ -96,7 +97,7 @@ def test_the_distance_worked_by_hand():
     assert jensen_shannon_distance(shares, np.array([1, 0])) == pytest.approx([0, 1, halfway])
 
 
-def test_the_rules_agree_with_the_sample_labels(spark, small_data, sample_documents, sample_quality):
+def test_the_rules_agree_with_the_labels(spark, small_data, sample_documents, sample_quality):
     verdicts = queries.quality_verdicts(spark, small_data)
     expected = [(n, *base_counts(row["text"])) for n, row in sample_documents.items()]
     assert_same_rows([row[:7] for row in tuples(verdicts)], expected)

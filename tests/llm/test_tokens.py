@@ -84,7 +84,8 @@ def test_only_distinct_misses_are_encoded_and_added_to_the_cache(spark, tmp_path
 
 
 def test_the_sample_corpus_is_counted(spark, small_data, sample_documents):
-    sizes = {n: len(ids) for n, ids in zip(sample_documents, map(library(PIECES), (row["text"] for row in sample_documents.values())))}
+    encode = library(PIECES)
+    sizes = {number: len(encode(row["text"])) for number, row in sample_documents.items()}
     expected = [
         (number, len(row["text"].encode()), sizes[number], sizes[number] > 4096, False)
         for number, row in sample_documents.items()
@@ -140,7 +141,9 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
         found.update(zip(sequence["doc_ids"], pieces))
     encoded = [(number, (*encode(text), 2)) for number, text in rows]
     assert found == Counter(
-        (number, ids[start : start + 100]) for number, ids in encoded for start in range(0, len(ids), 100)
+        (number, ids[start : start + 100])
+        for number, ids in encoded
+        for start in range(0, len(ids), 100)
     )
 
 
@@ -148,7 +151,8 @@ def test_places_ignore_the_row_order_and_other_columns(spark):
     schema = "doc_id LONG, start LONG, length LONG, piece STRING, rank STRING, offset STRING"
     rows = [(number, 0, 1 + number % 7, "kept", "too", "stale") for number in range(200)]
     placed = tuples(place_pieces(table(spark, rows, schema), 16))
-    assert_same_rows(tuples(place_pieces(table(spark, rows[::-1], schema).repartition(5), 16)), placed)
+    reordered = table(spark, rows[::-1], schema).repartition(5)
+    assert_same_rows(tuples(place_pieces(reordered, 16)), placed)
     assert {row[3:5] for row in placed} == {("kept", "too")}
     with pytest.raises(ValueError, match="between 1 and 4"):
         place_pieces(table(spark, rows, schema), 4)

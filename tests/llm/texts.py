@@ -31,6 +31,9 @@ CLASHING_COLUMNS = (
     *("_salt", "_pieces", "seniority", "training", "block", "given", "with.dot", "with space"),
 )
 
+SYLLABLES = ("ka", "to", "mi", "su", "re", "no")
+WORD = r"[^\x20\x09-\x0D]+"
+
 ODD_TEXTS = [
     None,
     "",
@@ -46,7 +49,7 @@ ODD_TEXTS = [
 ]
 
 
-def prose(seed: object, count: int, syllables: Sequence[str] = ("ka", "to", "mi", "su", "re", "no")) -> str:
+def prose(seed: object, count: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """So many random words, a third of them from a few common ones."""
     rng = random.Random(str(seed))
     sizes = (1 if rng.random() < 1 / 3 else rng.randint(3, 5) for _ in range(count))
@@ -66,7 +69,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     rows = [(1000 + number, text) for number, text in enumerate(ODD_TEXTS)]
     repeated = (1100, prose("repeated", 30))
     shared_id = [(1101, prose("first", 20)), (1101, prose("second", 20))]
-    return [*rows, (-5, prose("long", 170_000)), repeated, repeated, *shared_id, (None, prose(0, 25))]
+    long, unnamed = (-5, prose("long", 170_000)), (None, prose(0, 25))
+    return [*rows, long, repeated, repeated, *shared_id, unnamed]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], more: str = "") -> DataFrame:
@@ -79,7 +83,7 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-def words_of(text: str | None, fold_case: bool = True, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
+def words_of(text: str | None, fold_case: bool = True, pattern: str = WORD) -> list[str]:
     text = text or ""
     return re.findall(pattern, text.encode().lower().decode() if fold_case else text)
 
@@ -106,7 +110,8 @@ def similar_groups(sets: Sequence[set], percent: int = 80) -> dict[int, int]:
 
     def linked(first: int, second: int) -> bool:
         common = len(sets[first] & sets[second])
-        return common > 0 and 100 * common >= percent * (len(sets[first]) + len(sets[second]) - common)
+        union = len(sets[first]) + len(sets[second]) - common
+        return common > 0 and 100 * common >= percent * union
 
     places = range(len(sets))
     return smallest_reachable(places, (pair for pair in combinations(places, 2) if linked(*pair)))
