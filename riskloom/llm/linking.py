@@ -20,8 +20,8 @@ from riskloom.llm.batches import flattened
 from riskloom.llm.components import LINKS, connected_components, stars
 from riskloom.llm.joins import with_group_figures
 from riskloom.llm.words import owners
-from riskloom.operators.skew import LookupTable
-from riskloom.runtime import materialize
+from riskloom.operators.skew import HeavyKeys, LookupTable
+from riskloom.runtime import distil, materialize
 from riskloom.settings import Limit
 
 # Sets are compared in blocks of about this many shingles, and of at most about _BLOCK_SETS sets.
@@ -58,12 +58,12 @@ def link_similar(
 
     ``sets`` has the ``shingles`` of every member, once or more.
     """
-    stored = LookupTable.build(sets.dropDuplicates(["node"]))
-    known = connected_components(_confirmed(materialize(proposals), stored, percent))
-    undecided = _undecided(members, known, stored.rows)
-    if undecided.count() == 0:
+    sets = materialize(sets.dropDuplicates(["node"]))
+    known = connected_components(_confirmed(materialize(proposals), sets, percent))
+    contenders = distil(lambda: _contenders(_undecided(members, known, sets), percent))
+    if contenders.count() == 0:
         return known
-    return connected_components(known.toDF("node", "other").union(_compared(undecided, percent)))
+    return connected_components(known.toDF("node", "other").union(_compared(contenders, percent)))
 
 
 def with_classes(rows: DataFrame, components: DataFrame, counts: DataFrame) -> DataFrame:
@@ -72,9 +72,10 @@ def with_classes(rows: DataFrame, components: DataFrame, counts: DataFrame) -> D
     return joined.withColumn("class", F.coalesce("component", "node")).drop("component")
 
 
-def _confirmed(pairs: DataFrame, sets: LookupTable, percent: int) -> DataFrame:
-    others = sets.part("true", "node AS other", "shingles AS others")
-    both = others.attach(pairs.join(sets.rows, "node"), ["other"], keys_from=pairs)
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    # A node proposes only a few pairs, but a hub can be the other end of very many.
+    hubs = HeavyKeys.find(pairs, ["other"])
+    both = hubs.left_join(pairs.join(sets, "node"), sets.toDF("other", "others"))
     # With the union written out, the intersection occurs once in the condition.
     common, sizes = "size(array_intersect(shingles, others))", "size(shingles) + size(others)"
     return both.where(f"{100 + percent}L * {common} >= {percent}L * ({sizes})")
@@ -92,19 +93,8 @@ def _undecided(members: DataFrame, known: DataFrame, sets: DataFrame) -> DataFra
     return materialize(divided.select("crowd", "node", "component").distinct().join(sets, "node"))
 
 
-def _compared(undecided: DataFrame, percent: int) -> DataFrame:
+def _compared(contenders: DataFrame, percent: int) -> DataFrame:
     """All further links between the components of each crowd."""
-    block = BLOCK_SHINGLES.of(undecided.sparkSession)
-    weighed = add_columns(undecided, {"weight": f"greatest(size(shingles), {block // _BLOCK_SETS})"})
-    sized = with_group_figures(
-        weighed, "crowd", "sum(weight) AS total", having=f"total > {block}", how="left"
-    )
-    small, large = sized.where("total IS NULL"), sized.where("total IS NOT NULL")
-    columns = "crowd", "component", "shingles", "block", "partner"
-    meetings = add_columns(small, {"block": "0L", "partner": "0L"}).select(*columns)
-    if large.count():
-        contenders = _contenders(large.drop("count", "total"), percent)
-        meetings = meetings.union(_block_meetings(contenders, block).select(*columns))
 
     def compare(meeting: pa.Table) -> pa.Table:
         blocks, components = meeting["block"].to_numpy(), meeting["component"].to_numpy()
@@ -116,8 +106,7 @@ def _compared(undecided: DataFrame, percent: int) -> DataFrame:
         )
         return stars(components[left[first]], components[right[second]])
 
-    keyed = add_columns(meetings, {"low": "least(block, partner)", "high": "greatest(block, partner)"})
-    return keyed.groupBy("crowd", "low", "high").applyInArrow(compare, LINKS)
+    return _block_meetings(contenders).groupBy("crowd", "low", "high").applyInArrow(compare, LINKS)
 
 
 def _contenders(crowds: DataFrame, percent: int) -> DataFrame:
@@ -138,17 +127,19 @@ def _contenders(crowds: DataFrame, percent: int) -> DataFrame:
         {"shared": "size(shingles) - own"},
         {"loose": f"100 * shared < {percent} * (shared + 2 * own)"},
     )
-    return materialize(rated.where(f"100 * shared >= {percent} * (shared + own)"))
+    return rated.where(f"100 * shared >= {percent} * (shared + own)").drop("own", "shared")
 
 
-def _block_meetings(contenders: DataFrame, block: int) -> DataFrame:
-    """Deal each crowd into blocks, and repeat each set for every ``partner`` its ``block`` meets.
+def _block_meetings(contenders: DataFrame) -> DataFrame:
+    """Deal each crowd into blocks, and repeat each set for every block that its ``block`` meets.
 
     The largest component and the other loose sets get blocks of their own. Those of one kind
     need not meet each other, so a huge class or a huge number of near misses costs linear work.
     """
+    block = BLOCK_SHINGLES.of(contenders.sparkSession)
+    weight = f"greatest(size(shingles), {block // _BLOCK_SETS})"
     components = contenders.groupBy("crowd", "component").agg(
-        F.expr("sum(weight) AS weight"), F.expr("sum(IF(loose, weight, 0)) AS loose")
+        F.expr(f"sum({weight}) AS weight"), F.expr(f"sum(IF(loose, {weight}, 0)) AS loose")
     )
     crowds = components.groupBy("crowd").agg(
         F.expr("max(struct(weight, loose, component)) AS main"),
@@ -168,11 +159,17 @@ def _block_meetings(contenders: DataFrame, block: int) -> DataFrame:
         {
             "first": "array(0, main_blocks, main_blocks + loose_blocks)[kind]",
             "blocks": "array(main_blocks, loose_blocks, other_blocks)[kind]",
+            "all_blocks": "main_blocks + loose_blocks + other_blocks",
         },
-        {"block": "first + pmod(node, blocks)"},
-        {"partner": "explode(sequence(0, main_blocks + loose_blocks + other_blocks - 1))"},
+        {"block": "first + pmod(node, blocks)", "skipped": "IF(kind = 2, 0, blocks)"},
+    )
+    meetings = add_columns(
+        dealt.where("skipped < all_blocks"),
+        {"step": "explode(sequence(skipped, all_blocks - 1))"},
+        {"partner": "(first + step) % all_blocks"},
+        {"low": "least(block, partner)", "high": "greatest(block, partner)"},
     )
-    return dealt.where("kind = 2 OR partner < first OR partner >= first + blocks")
+    return meetings.select("crowd", "low", "high", "block", "component", "shingles")
 
 
 def _intersections(
