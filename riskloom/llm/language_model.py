@@ -26,7 +26,7 @@ from riskloom.errors import require_columns
 from riskloom.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
 from riskloom.llm.batches import Batch, Columns, flattened, lists, map_texts, table_maker
 from riskloom.llm.words import binaries, differs_from_previous, offsets, run_sums
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, task_budget
 from riskloom.settings import Limit
 
 # A block holds about this much text, and a shard about as many n-grams as a few blocks have.
@@ -177,6 +177,7 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
             }
         )
 
-    requests = blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS).repartitionById(shards, "shard")
+    tasks = min(shards, 4 * task_budget(blocks.sparkSession))
+    requests = blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS).repartitionById(tasks, "shard")
     answers = requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
     return materialize(answers.withColumn("length", F.lit(length)))

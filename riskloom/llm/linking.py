@@ -27,7 +27,9 @@ from riskloom.settings import Limit
 # Sets are compared in blocks of about this many shingles, and of at most about _BLOCK_SETS sets.
 BLOCK_SHINGLES = Limit("spark.riskloom.llm.blockShingles", 250_000)
 _BLOCK_SETS = 500
-_COLUMNS_AT_ONCE = 4096
+
+# Sets are compared as matrices of at most this many cells at a time.
+_CELLS_AT_ONCE = 1 << 22
 
 _PROPOSALS_PER_NODE = 2
 
@@ -180,7 +182,7 @@ def _intersections(
     is_shared = holders > 1
     wanted = is_shared[column]
     row, column = owners(sizes)[wanted], (np.cumsum(is_shared) - 1)[column[wanted]]
-    width = min(_COLUMNS_AT_ONCE, np.count_nonzero(is_shared) + 1)
+    width = min(_CELLS_AT_ONCE // len(sizes), np.count_nonzero(is_shared)) + 1
     part, column = np.divmod(column, width)
     common = np.zeros((len(left), len(right)), np.int64)
     for number in range(part.max(initial=-1) + 1):

@@ -200,14 +200,16 @@ def _feature_counts(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, settings: ClassifierSettings) -> pa.Table:
-    """The distinct examples with the lowest lots. They are measured before any text is fetched."""
+    """The distinct examples with the lowest lots that fit, measured before any text is fetched."""
     lots = labelled.selectExpr("lot", "label", "length(text) AS size").distinct()
-    first = lots.orderBy("lot").limit(settings.most_rows + 1).toArrow()
-    within = np.cumsum(first["size"].to_numpy(), dtype=np.int64) <= settings.most_bytes
-    taken = min(int(within.sum()), settings.most_rows)
-    if taken < len(first):
-        labelled = labelled.where(F.col("lot") < first["lot"][taken].as_py())
-    sample = labelled.dropDuplicates(["lot", "label"]).toArrow()
+    taken, room = [], settings.most_bytes
+    for lot, label, size in lots.orderBy("lot", "label").take(settings.most_rows):
+        if size <= room:
+            taken.append({"lot": lot, "label": label})
+            room -= size
+    keys = pa.schema({"lot": pa.int64(), "label": pa.int32()})
+    chosen = F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(taken, keys)))
+    sample = labelled.join(chosen, keys.names, "semi").dropDuplicates(keys.names).toArrow()
     return sample.sort_by([("lot", "ascending"), ("label", "ascending")])
 
 

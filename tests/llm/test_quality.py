@@ -141,6 +141,14 @@ def test_the_classifier_keeps_its_sample_bound_and_scores_odd_rows(spark, monkey
     assert dict(scores)[0] > 0.8 > 0.2 > dict(scores)[1]
 
 
+def test_texts_too_long_for_the_sample_do_not_crowd_out_the_others(spark):
+    rows = [(n, prose(n, 20).upper() if n % 2 else prose(n, 20), 1 - n % 2) for n in range(30)]
+    rows += [(n, prose(n, 2000), 1) for n in range(30, 90)]
+    settings = ClassifierSettings(most_bytes=10_000)
+    model = QualityClassifier.fit(documents(spark, rows, "good INT"), "good", settings)
+    assert tuples(model.score(documents(spark, [(0, prose("new", 20).upper())])))[0][1] < 0.3
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], 0.5), ([(0, "a", 1), (1, "b", 1)], 0.75)])
 def test_without_both_classes_the_score_is_the_smoothed_share(spark, rows, expected):
     model = QualityClassifier.fit(documents(spark, rows, "good INT"), "good")
