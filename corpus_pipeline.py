@@ -18,7 +18,7 @@ from riskloom.llm.quality_rules import keep_quality, learn_profiles
 from riskloom.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, read_table
 from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.tokenization import Tokenizer
-from riskloom.runtime import new_folder
+from riskloom.runtime import new_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
