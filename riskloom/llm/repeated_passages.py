@@ -28,7 +28,7 @@ from riskloom.llm.linking import hub_pairs, link_similar, with_classes
 from riskloom.llm.minhash import SETS, ShingleSets, Similarity, buckets_of
 from riskloom.llm.words import WHITESPACE, Words, differs_from_previous, owners, window_hashes
 from riskloom.operators.skew import LookupTable
-from riskloom.runtime import materialize
+from riskloom.runtime import distil, materialize
 
 LEAST_WORDS = 50
 PARAGRAPH_SIMILARITY = Similarity(miss_rate=1e-4)
@@ -83,16 +83,16 @@ def _with_spans(rows: DataFrame, similarity: Similarity, least_words: int) -> Da
     if least_words < 1:
         raise ValueError("least_words must be at least 1")
     texts = rows.selectExpr("row_key", f"{_SENIORITY} AS seniority", "text")
-    paragraphs = materialize(_later_paragraphs(texts, similarity, least_words))
-    removals = LookupTable.build(_merged(paragraphs.union(_later_stretches(texts, least_words))))
-    marked = removals.attach(rows, ["row_key"])
+    paragraphs = distil(lambda: _later_paragraphs(texts, similarity, least_words))
+    removals = distil(lambda: _merged(paragraphs.union(_later_stretches(texts, least_words))))
+    marked = LookupTable.measure(removals).attach(rows, ["row_key"])
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def _later(occurrences: DataFrame, key: str) -> DataFrame:
     """The occurrences of a key in every document but the first that has it."""
-    figures = "min(seniority) AS first", "max(seniority) AS last"
-    shared = with_group_figures(occurrences, key, *figures, having="first < last")
+    figures = "min(seniority) AS first", "min(seniority) < max(seniority) AS shared"
+    shared = with_group_figures(occurrences, key, *figures, having="shared")
     return shared.where("seniority > first")
 
 
@@ -168,7 +168,7 @@ def _later_stretches(texts: DataFrame, width: int) -> DataFrame:
         anchors, text = _anchors(words.hashes(), width)[starts], owners(words.counts)[starts]
         changes = differs_from_previous(anchors) | differs_from_previous(text)
         bounds = np.searchsorted(text[changes], np.arange(len(batch.texts) + 1))
-        return {"anchors": lists(anchors[changes], bounds)}
+        return {"anchors": lists(anchors[changes], bounds), "end": words.counts}
 
     def colliding_stretches(batch: Batch) -> Columns:
         words = Words.split(batch.texts)
@@ -181,21 +181,27 @@ def _later_stretches(texts: DataFrame, width: int) -> DataFrame:
             "stretch": lists(window_hashes(hashes, width)[starts].view(np.int64), bounds),
         }
 
-    anchors = F.array_distinct(per_text(distinct_anchors, "anchors ARRAY<BIGINT>")["anchors"])
-    anchored = materialize(texts.select("row_key", anchors.alias("anchors")))
-    entries = anchored.select("row_key", F.explode("anchors").alias("anchor"))
+    sketch = per_text(distinct_anchors, "anchors ARRAY<BIGINT>, end INT").alias("sketch")
+    content = F.xxhash64("text").alias("content")
+    sketched = materialize(texts.select("row_key", "seniority", content, sketch))
+    # A later copy of a whole text loses all of it, so only the first needs its stretches compared.
+    marked = with_group_figures(sketched, "content", "min(seniority) AS first", how="left")
+    copies = marked.where(f"seniority > first AND sketch.end >= {width}")
+    entries = marked.where("first IS NULL OR seniority = first").selectExpr(
+        "row_key", "explode(array_distinct(sketch.anchors)) AS anchor"
+    )
     shared = with_group_figures(entries, "anchor").groupBy("row_key")
     suspects = LookupTable.build(shared.agg(F.collect_set("anchor").alias("anchors")))
-    suspected = suspects.attach(texts, ["row_key"], anchored).where("anchors IS NOT NULL")
+    suspected = suspects.attach(texts, ["row_key"], sketched).where("anchors IS NOT NULL")
 
     found = per_text(colliding_stretches, "start ARRAY<INT>, stretch ARRAY<BIGINT>", "anchors")
     hashed = materialize(suspected.select("row_key", "seniority", found.alias("found")))
     stretches = hashed.selectExpr(
         "row_key", "seniority", "inline(arrays_zip(found.start, found.stretch))"
     )
-    return _later(stretches, "stretch").selectExpr(
-        "row_key", "start", f"start + {width} AS end", "false AS is_paragraph"
-    )
+    later = _later(stretches, "stretch").selectExpr("row_key", "start", f"start + {width} AS end")
+    whole = copies.selectExpr("row_key", "0", "sketch.end")
+    return later.union(whole).withColumn("is_paragraph", F.lit(False))
 
 
 def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
