@@ -158,7 +158,8 @@ def _later_paragraphs(texts: DataFrame, similarity: Similarity, least_words: int
     sets = sets.join(colliding, "node", "semi")
     components = link_similar(members, hub_pairs(members), sets, similarity.percent)
     classed = with_classes(paragraphs.drop("buckets"), components, nodes)
-    return _later(classed, "class").selectExpr("row_key", "start", "end", "true AS is_paragraph")
+    later = _later(classed, "class").select("row_key", "start", "end").distinct()
+    return later.withColumn("is_paragraph", F.lit(True))
 
 
 def _later_stretches(texts: DataFrame, width: int) -> DataFrame:

@@ -59,12 +59,13 @@ def with_words(found):
 @pytest.mark.usefixtures("as_if_huge_corpus")
 def test_removals_equal_those_of_comparing_everything(spark):
     paragraph, pasted, short = prose("paragraph", 90), prose("pasted", 50), prose("short", 49)
-    texts = [f"{prose(n, 60)}\n{edited(paragraph, n, n % 4)}\n{prose(-n - 1, 7)}" for n in range(20)]
+    texts = [f"{prose(n, 60)}\n{edited(paragraph, n, n % 4)}\n{prose(~n, 7)}" for n in range(20)]
     texts += [f"{prose(n, 80)} start{n} {pasted} end{n} {prose(-n, 70)}" for n in range(30, 45)]
     texts += [f"a{n} {short} b{n}" for n in range(3)]
     texts += [pasted.upper().replace(" ", "\n"), "\n".join([prose("own", 70)] * 2)]
     rows = [*enumerate(texts), *odd_rows(), (None, paragraph), (5, texts[5])]
-    assert_same_rows(with_words(find_repeated_passages(documents(spark, rows))), by_brute_force(rows))
+    found = find_repeated_passages(documents(spark, rows))
+    assert_same_rows(with_words(found), by_brute_force(rows))
 
 
 def test_the_sample_corpus_loses_exactly_its_repeats(spark, tiny_data):
@@ -75,18 +76,19 @@ def test_the_sample_corpus_loses_exactly_its_repeats(spark, tiny_data):
 
 
 def test_cuts_are_tidy_and_clean_documents_stay_as_they_are(spark):
-    passage = prose("passage", 60)
+    passage, own = prose("passage", 60), prose("own", 30)
     rows = [
         (1, f"  Früh \r\n{passage}\n", -1),
         (2, f"Über uns:\n{passage}\nEnde gut", 0),
-        (3, f"Mitten é {passage}  drin", 0),
+        (3, f"Mitten é {passage}  {own}", 0),
         (4, passage, 0),
         (5, None, None),
     ]
     given = documents(spark, rows, "n_chars BIGINT")
     kept = remove_repeated_passages(given, length_column="n_chars")
     assert kept.dtypes == given.dtypes
-    expected = [rows[0], (2, "Über uns:\nEnde gut", 18), (3, "Mitten é drin", 13), rows[4]]
+    cut = {2: "Über uns:\nEnde gut", 3: f"Mitten é {own}"}
+    expected = [rows[0], *((number, text, len(text)) for number, text in cut.items()), rows[4]]
     assert_same_rows(tuples(kept), [(*row, *CLASHING_COLUMNS) for row in expected])
 
 
