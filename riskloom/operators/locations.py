@@ -36,6 +36,12 @@ def refit_locations(profile: DataFrame, newer: DataFrame) -> DataFrame:
     return refitted.unionByName(kept.selectExpr(*PLACE, "'kept' AS outcome"))
 
 
+def latest_fits(places: DataFrame) -> DataFrame:
+    """Of places that were stored under several ``fit_no``, those of each customer's highest."""
+    latest = places.groupBy("customer_id").agg(*named({"fit_no": "max(fit_no)"}))
+    return places.join(latest, ["customer_id", "fit_no"], "semi")
+
+
 def new_places(payments: DataFrame, profile: DataFrame) -> LookupTable:
     """The places in ``payments`` at which a customer of the profile has never paid.
 

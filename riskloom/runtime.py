@@ -102,7 +102,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     with _setup_lock:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(shared_folder(spark))
-        # Spark reads this setting when a DataFrame is made, so it affects the copy alone.
+        # Spark reads this setting when a DataFrame is made, so it is on for that instant only.
         before = spark.conf.get(_FREE_SHUFFLES_KEY)
         spark.conf.set(_FREE_SHUFFLES_KEY, "true")
         try:

@@ -13,7 +13,7 @@ from riskloom.functions.risk import DEFAULT_POLICY, RiskPolicy
 from riskloom.operators import alerts, locations, scores
 from riskloom.operators.cleaning import fill_names
 from riskloom.runtime import concurrently, materialize
-from riskloom.sources.folders import StoredTable
+from riskloom.sources.folders import Commit, StoredTable
 from riskloom.sources.logs import Log, Totals
 from riskloom.sources.schemas import SCHEMAS
 
@@ -148,22 +148,30 @@ def _last_number(totals: Totals, added: DataFrame) -> Totals:
 
 
 class LocationStore:
-    """The stored profile of where each customer has paid."""
+    """The stored profile of where each customer has paid.
+
+    A refit writes only the places of its own customers, and reading takes each one's latest fit.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "customer_id STRING, location STRING, outcome STRING"
+        schema = "customer_id STRING, location STRING, fit_no BIGINT"
         self._table = StoredTable(spark, folder, schema)
 
     def fit(self, history: DataFrame) -> None:
         """Learn the whole profile anew."""
-        profile = locations.known_locations(fill_names(history))
-        self._table.replace(profile.selectExpr("*", "'inserted' AS outcome"))
+        self._table.replace(self._fitted(history))
 
     def refit(self, payments: DataFrame) -> None:
         """Replace the places of the customers in ``payments``, and keep everyone else's."""
-        newer = locations.known_locations(fill_names(payments))
-        self._table.replace(locations.refit_locations(self.read().drop("outcome"), newer))
+        append_changes(self._table, self._fitted(payments), locations.latest_fits)
 
     def read(self) -> DataFrame:
         """One row per customer and location, with the customer's ``outcome`` in the last fit."""
-        return self._table.read()
+        writes = self._table.writes()
+        earlier, last = self._table.read(writes[:-1]), self._table.read(writes[-1:])
+        before = locations.latest_fits(earlier) if len(writes) > 2 else earlier
+        return locations.refit_locations(before, last)
+
+    def _fitted(self, payments: DataFrame) -> DataFrame:
+        fit_no = Commit.last(self._table.spark, self._table.folder).number
+        return locations.known_locations(fill_names(payments)).selectExpr("*", f"{fit_no}L fit_no")

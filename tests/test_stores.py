@@ -12,7 +12,7 @@ from riskloom.sources.folders import current_writes, read_published
 from riskloom.sources.logs import Log
 from riskloom.sources.schemas import load_table
 from riskloom.sources.stores import AlertStore, LocationStore
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, table, tuples
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -123,3 +123,17 @@ def test_refitting_locations_twice_leaves_the_same_places(spark, odd_data, tmp_p
         store.refit(load_table(spark, odd_data, "new_transactions"))
         places.append(tuples(store.read().drop("outcome")))
     assert_same_rows(*places)
+
+
+def test_a_refit_writes_only_its_own_customers(spark, tmp_path, monkeypatch):
+    def paid(*places):
+        return table(spark, map(tuple, places), "customer_id STRING, location STRING")
+
+    monkeypatch.setattr(stores, "WRITES_BEFORE_FOLDING", 3)
+    store = LocationStore(spark, str(tmp_path))
+    store.fit(paid("a1", "a2", "b1", "c1"))
+    for places in (["a3"], ["b2", "d1"], ["a4", "a5"], ["b3", "e1"]):
+        store.refit(paid(*places))
+        assert spark.read.parquet(current_writes(spark, str(tmp_path))[-1]).count() == len(places)
+    expected = ["a 4 kept", "a 5 kept", "b 3 replaced", "c 1 kept", "d 1 kept", "e 1 inserted"]
+    assert sorted(map(" ".join, tuples(store.read()))) == expected
