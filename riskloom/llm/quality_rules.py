@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import string
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
