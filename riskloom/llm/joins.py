@@ -26,7 +26,7 @@ def with_group_figures(
     return joined if how == "left" else joined.where("count IS NOT NULL")
 
 
-def rows_named(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """The rows whose ``row_key`` occurs in ``names``."""
-    wanted = LookupTable.build(names.selectExpr("row_key", "true AS wanted").distinct())
-    return wanted.attach(rows, ["row_key"]).where("wanted").drop("wanted")
+def rows_named(rows: DataFrame, names: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows whose ``row_key`` occurs in ``names``, or without ``keep`` all the others."""
+    listed = LookupTable.build(names.selectExpr("row_key", "true AS listed").distinct())
+    return listed.attach(rows, ["row_key"]).where(F.isnotnull("listed") == keep).drop("listed")

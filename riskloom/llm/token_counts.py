@@ -12,7 +12,7 @@ from riskloom.llm.batches import Batch, Columns, map_texts, text_bytes
 from riskloom.llm.documents import wrapped
 from riskloom.llm.joins import rows_named
 from riskloom.llm.tokenization import Tokenizer
-from riskloom.operators.skew import LookupTable
+from riskloom.operators.skew import HeavyKeys
 from riskloom.runtime import materialize
 from riskloom.sources.folders import StoredTable
 
@@ -44,11 +44,16 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_folder: str)
     hits, misses = looked_up.where("n_tokens IS NOT NULL"), looked_up.where("n_tokens IS NULL")
 
     counts = hits.selectExpr("content", "n_tokens", "true AS cached")
-    if not misses.isEmpty():
-        encoded = _encoded(rows_named(rows, misses).select("text", content), tokenizer)
+    if missing := misses.count():
+        # Whichever are fewer are named: the misses of a warm cache, or the copies of a cold one.
+        if 2 * missing <= digests.count():
+            wanted = rows_named(rows, misses)
+        else:
+            wanted = rows_named(rows, digests.join(misses, "row_key", "anti"), keep=False)
+        encoded = _encoded(wanted.select("text", content), tokenizer)
         added = cache.read([cache.append(encoded)])
         counts = counts.union(added.selectExpr("content", "n_tokens", "false AS cached"))
-    counted = LookupTable.measure(counts).attach_counted(digests, ["content"], looked_up)
+    counted = HeavyKeys.among(looked_up, ["content"]).left_join(digests, counts)
     return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
