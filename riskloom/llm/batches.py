@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,11 @@ from pyspark.sql.types import StructType
 # A batch holds about this much text, plus at most one longer text.
 BATCH_BYTES = 1 << 20
 
+# Spark's default lets 64 MiB of text go to Python at once, and both sides buffer it several times
+# over outside the heap. So this is set on a session that has no choice of its own.
+_TRANSFER_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 << 20
+
 Columns = Mapping[str, Any]
 
 
@@ -48,6 +53,7 @@ def per_text(
     text: Column | str = "text",
 ) -> Column:
     """A struct column with the values that ``compute`` gives for each row of a batch."""
+    _limit_transfers(SparkSession.active())
     as_table = table_maker(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
@@ -67,6 +73,7 @@ def map_texts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows, any number of them, that ``compute`` makes of the batches of each partition."""
+    _limit_transfers(rows.sparkSession)
     as_table = table_maker(schema)
 
     def apply(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +105,11 @@ def flattened(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return elements, pc.list_value_length(column).to_numpy()
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    if spark.conf.get(_TRANSFER_KEY, None) is None:
+        spark.conf.set(_TRANSFER_KEY, _TRANSFER_BYTES)
+
+
 def _bounded(chunks: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[Batch]:
     for chunk in chunks:
         sizes = pc.binary_length(chunk["text"]).to_numpy().astype(np.int64)

@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -122,26 +122,37 @@ class _WordByWord:
     def __init__(self, encode: Encoder, config: dict) -> None:
         self._encode = encode
         self._divider = encode([_DIVIDER])[0]
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
         self._ignores_case = {"type": "Lowercase"} in _normalizers(config)
         added = (token["content"].encode().lower() for token in config["added_tokens"])
         self._delicate = (*_COMBINING_MARKS, *added)
 
     def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         words = Words.split(list(map(self._plainer, texts)), fold_case=False)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, vocabulary), object, len(vocabulary))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for new in np.split(unknown, range(_WORDS_PER_CALL, len(unknown), _WORDS_PER_CALL)):
-            ids, bounds = self._encode_words(vocabulary[new])
-            encoded[new] = binaries(ids, bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-            self._known.update(zip(vocabulary[new], encoded[new]))
-        in_order = pa.array(encoded, pa.large_binary()).take(words.codes)
+        entries = self._remember(words.vocabulary)
+        in_order = self._ids.take(entries[words.codes])
         bounds = offsets(pc.binary_length(in_order).to_numpy())[words.bounds] // ID_TYPE.itemsize
         return np.frombuffer(in_order.buffers()[2], ID_TYPE, bounds[-1]), bounds
 
+    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and give every word's place among those remembered."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            # The words that came first are the common ones.
+            keep = _REMEMBERED_WORDS // 2
+            self._words, self._ids = self._words[:keep], self._ids[:keep]
+        known = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
+        entries = np.full(len(vocabulary), -1)
+        entries[known[known >= 0]] = np.flatnonzero(known >= 0)
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(known) + np.arange(len(unknown))
+        new = vocabulary.take(unknown)
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        answers = map(self._encode_words, calls)
+        encoded = (binaries(ids, bounds * ID_TYPE.itemsize) for ids, bounds in answers)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        return entries
+
     def _plainer(self, text: bytes) -> bytes:
         """A text with the same ids, in which ``Word``, ``word`` and ``word,`` are one word."""
         lowered = text.lower()

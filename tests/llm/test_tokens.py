@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from riskloom.llm import queries
+from riskloom.llm import queries, tokenization
 from riskloom.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_patterns
 from riskloom.llm.token_counts import CACHE_SCHEMA, count_tokens
 from riskloom.llm.tokenization import Tokenizer
@@ -50,7 +50,8 @@ def assert_gapless(pieces, capacity):
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES, PIECES])
-def test_ids_are_those_of_the_library(name):
+def test_ids_are_those_of_the_library(name, monkeypatch):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 4000)
     rng = random.Random(2)
     bits = [*"aZ'sΣς.1 \n\t\x0b\x01\x1c\x85 ́가İ", "<|endoftext|>", "'re"]
     bits += ["<|ENDOFTEXT|>", "'LL", ",", "J\u030c", "I\u0307"]
