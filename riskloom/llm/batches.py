@@ -118,3 +118,5 @@ def _bounded(chunks: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[Bat
         for first, last in pairwise([*firsts, len(sizes)]):
             rows = chunk.slice(first, last - first)
             yield Batch(rows, rows["text"].to_pylist())
+    # Python workers outlive their tasks, and should not hold on to what this one needed.
+    pa.default_memory_pool().release_unused()

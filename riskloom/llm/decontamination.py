@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import require_columns
 from riskloom.llm.batches import Batch, Columns, lists, per_text, text_bytes
-from riskloom.llm.documents import SPANS, unwrapped, without_spans, words_in, wrapped
+from riskloom.llm.documents import SPANS, cut_texts, unwrapped, without_spans, words_in, wrapped
 from riskloom.llm.fm_index import NO_SYMBOL, FMIndex
 from riskloom.llm.words import NOT_ALPHANUMERIC, Words, offsets, owners, ranges
 from riskloom.operators.ordering import with_running_totals
@@ -66,7 +66,7 @@ def remove_contamination(
     ``length_column`` names a count of characters that is to be kept up to date.
     """
     searched = _searched(documents, benchmark, window_words, block_bytes)
-    return unwrapped(without_spans(searched, "spans", NOT_ALPHANUMERIC, length_column), documents)
+    return unwrapped(without_spans(searched, length_column), documents)
 
 
 def _searched(
@@ -87,6 +87,7 @@ def _searched(
             {
                 "n_words": F.col("found.n_words"),
                 "spans": F.col("found.spans"),
+                "rest": F.col("found.rest"),
                 "item_ids": F.sort_array(F.array_union("item_ids", named_items)),
             }
         ).drop("found")
@@ -133,13 +134,16 @@ def _search(rows: DataFrame, block: dict[str, Any]) -> Column:
         phrase, starts = _occurrences(words, bounds, phrases)
         ends = starts + np.count_nonzero(phrases["words"][phrase] != NO_SYMBOL, axis=1)
         document = np.searchsorted(bounds, starts, side="right") - 1
+        spans = _merged_spans(shard.rows["spans"], starts, ends, bounds)
         return {
             "n_words": words.counts,
-            "spans": _merged_spans(shard.rows["spans"], starts, ends, bounds),
+            "spans": spans,
+            "rest": cut_texts(shard.texts, words, spans),
             "item_ids": _items_by_document(phrases, phrase, document, len(shard.texts)),
         }
 
-    return per_text(search_shard, f"n_words BIGINT, spans {SPANS}, item_ids ARRAY<STRING>", "spans")
+    found = f"n_words BIGINT, spans {SPANS}, rest BINARY, item_ids ARRAY<STRING>"
+    return per_text(search_shard, found, "spans")
 
 
 def _occurrences(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import require_columns
 from riskloom.functions.expressions import quoted
-from riskloom.llm.batches import Batch, Columns, per_text
 from riskloom.llm.words import Words
 
 # Sorted, disjoint ranges of a text's words, counted from 0 with the end excluded.
@@ -47,36 +47,33 @@ def words_in(spans: str) -> Column:
     return F.expr(f"aggregate({spans}, 0L, (words, span) -> words + span.end - span.start)")
 
 
-def text_without(spans: str, separators: bytes) -> Column:
-    """``text`` with the spans cut out. A text without spans stays as it is, byte for byte.
+def cut_texts(texts: Sequence[bytes], words: Words, spans: pa.Array) -> list[bytes | None]:
+    """The rest of each text once its spans are cut out, or None if it has no spans.
 
     What is left on both sides of a cut is joined by a line break if there was one next to the
     cut, and by a space otherwise.
     """
+    ranges = ([(span["start"], span["end"]) for span in own] for own in spans.to_pylist())
+    return [
+        _cut(text, words.byte_spans(row, own)) if own else None
+        for row, (text, own) in enumerate(zip(texts, ranges))
+    ]
 
-    def cut(batch: Batch) -> Columns:
-        words = Words.split(batch.texts, separators, fold_case=False)
-        rests = [
-            _cut(text, words.byte_spans(row, ((span["start"], span["end"]) for span in removed)))
-            for row, (text, removed) in enumerate(zip(batch.texts, batch.rows[spans].to_pylist()))
-        ]
-        return {"rest": rests}
 
-    affected = F.size(spans) > 0
-    rest = per_text(cut, "rest BINARY", spans, text=F.when(affected, F.col("text")))["rest"]
-    return F.when(affected, rest.cast("string")).otherwise(F.col("text"))
+def remaining_text() -> Column:
+    """``rest`` as :func:`cut_texts` gives it, or else ``text`` byte for byte."""
+    return F.coalesce(F.col("rest").cast("string"), "text").alias("text")
 
 
-def without_spans(
-    rows: DataFrame, spans: str, separators: bytes, length_column: str | None
-) -> DataFrame:
-    """Cut the spans out of wrapped rows that have ``n_words``, and drop those left without any.
+def without_spans(rows: DataFrame, length_column: str | None) -> DataFrame:
+    """Shorten wrapped rows that have ``spans``, ``rest`` and ``n_words``.
 
-    Where a text changes, its new length in characters goes into ``length_column``.
+    A row that loses all its words is dropped. Where a text changes, its new length in characters
+    goes into ``length_column``.
     """
-    untouched = F.size(spans) == 0
-    remaining = rows.where(untouched | (words_in(spans) < F.col("n_words")))
-    shortened = remaining.withColumn("text", text_without(spans, separators))
+    untouched = F.size("spans") == 0
+    remaining = rows.where(untouched | (words_in("spans") < F.col("n_words")))
+    shortened = remaining.withColumn("text", remaining_text())
     if length_column is None:
         return shortened
     length = F.when(untouched, F.col("others")[length_column]).otherwise(F.length("text"))

@@ -22,11 +22,19 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import add_columns
 from riskloom.llm.batches import Batch, Columns, lists, map_texts, matrix_rows, per_text
-from riskloom.llm.documents import SPANS, text_without, unwrapped, without_spans, words_in, wrapped
+from riskloom.llm.documents import (
+    SPANS,
+    cut_texts,
+    remaining_text,
+    unwrapped,
+    without_spans,
+    words_in,
+    wrapped,
+)
 from riskloom.llm.joins import rows_named, with_group_figures
 from riskloom.llm.linking import hub_pairs, link_similar, with_classes
 from riskloom.llm.minhash import SETS, ShingleSets, Similarity, buckets_of
-from riskloom.llm.words import WHITESPACE, Words, differs_from_previous, owners, window_hashes
+from riskloom.llm.words import Words, differs_from_previous, owners, window_hashes
 from riskloom.operators.skew import LookupTable
 from riskloom.runtime import distil, materialize
 
@@ -59,7 +67,7 @@ def find_repeated_passages(
         words_in("spans").alias("n_removed_words"),
         F.expr("nvl(paragraphs, 0) AS n_removed_paragraphs"),
         "spans",
-        text_without("spans", WHITESPACE).alias("text"),
+        remaining_text(),
     )
 
 
@@ -76,7 +84,7 @@ def remove_repeated_passages(
     """
     marked = _with_spans(wrapped(documents), similarity, least_words)
     counted = marked.withColumn("n_words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
-    return unwrapped(without_spans(counted, "spans", WHITESPACE, length_column), documents)
+    return unwrapped(without_spans(counted, length_column), documents)
 
 
 def _with_spans(rows: DataFrame, similarity: Similarity, least_words: int) -> DataFrame:
@@ -86,7 +94,13 @@ def _with_spans(rows: DataFrame, similarity: Similarity, least_words: int) -> Da
     paragraphs = distil(lambda: _later_paragraphs(texts, similarity, least_words))
     removals = distil(lambda: _merged(paragraphs.union(_later_stretches(texts, least_words))))
     marked = LookupTable.measure(removals).attach(rows, ["row_key"])
-    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+
+    def cut(batch: Batch) -> Columns:
+        return {"rest": cut_texts(batch.texts, Words.split(batch.texts), batch.rows["spans"])}
+
+    spans = F.coalesce("spans", F.array().cast(SPANS))
+    rest = per_text(cut, "rest BINARY", "spans", text=F.when(F.size("spans") > 0, F.col("text")))
+    return marked.withColumn("spans", spans).withColumn("rest", rest["rest"])
 
 
 def _later(occurrences: DataFrame, key: str) -> DataFrame:

@@ -88,6 +88,7 @@ def test_phrases_are_cut_out_and_clean_documents_stay_as_they_are(spark):
     rows += [(3, " clean\n", -1), (4, None, None)]
     given = documents(spark, rows, "n_chars BIGINT")
     kept = remove_contamination(given, benchmark(spark, [(0, item)]), length_column="n_chars")
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
     expected = [(1, "Vorher é\nnachher", 16), *rows[2:]]
     assert_same_rows(tuples(kept), [(*row, *CLASHING_COLUMNS) for row in expected])
 
