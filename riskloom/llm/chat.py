@@ -14,6 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import require_columns
+from riskloom.operators.skew import MOST_HEAVY_KEYS, join_on_keys
+from riskloom.runtime import materialize, task_budget
+from riskloom.settings import Limit
+
+# The examples of a conversation grow with the square of its length. One task writes about this
+# many bytes of them, and a conversation that makes more is shared among several tasks.
+EXAMPLE_BYTES = Limit("spark.riskloom.llm.exampleBytes", 64 << 20)
 
 
 @dataclass(frozen=True)
@@ -104,13 +111,17 @@ def expand_replies(
 
     A null role or text counts as empty. Turns are ordered by ``turn`` with nulls last, and ties
     by role and text. A repeated row is a repeated turn. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and no turns give no examples. A conversation is
-    gathered in one row, as its last example has to hold all of it anyway.
+    conversation. Other columns are ignored, and no turns give no examples. The examples of a long
+    conversation are written by many tasks, but it has to fit in one row, as its last example does.
     """
     require_columns(turns.columns, ["conv_id", "turn", "role", "text"], "The table of turns")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turn = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    filled = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    frame = F.length(template.render(F.lit(trainable_role), F.lit("")))
+    shared = _shared_out(filled, F.col("role") == trainable_role, frame + F.octet_length("text"))
+    conversations = shared.groupBy("conv_id", "share", "shares").agg(
+        F.expr("sort_array(collect_list(struct(isnull(turn), turn, role, text))) AS turns")
+    )
 
     def target(turn: Column, place: Column) -> Column:
         is_reply = turn.role == trainable_role
@@ -119,16 +130,16 @@ def expand_replies(
 
     rendered = conversations.select(
         "conv_id",
+        "share",
+        "shares",
         F.transform("turns", lambda turn: template.render(turn.role, turn.text)).alias("rendered"),
         F.array_compact(F.transform("turns", target)).alias("targets"),
     )
     examples = rendered.select(
-        "conv_id",
-        "rendered",
+        "*",
         F.size("targets").alias("n_examples"),
         F.posexplode("targets").alias("example_no", "target"),
-    )
-    frame = F.length(template.render(F.lit(trainable_role), F.lit("")))
+    ).where("example_no % shares = share")
     reply_length = F.length(F.element_at("rendered", F.col("target.n_turns"))) - frame
     masked = examples.select(
         "conv_id",
@@ -150,6 +161,26 @@ def expand_replies(
     )
 
 
+def _shared_out(turns: DataFrame, is_reply: Column, turn_bytes: Column) -> DataFrame:
+    """Repeat each turn for every ``share`` of the ``shares`` that its conversation is written in.
+
+    Only the longest conversations are shared, which bounds the table that names them. The examples
+    are the same with any number of shares.
+    """
+    spark = turns.sparkSession
+    most_shares = 4 * task_budget(spark)
+    work = F.sum(turn_bytes) / 2 * F.count_if(is_reply) / EXAMPLE_BYTES.of(spark)
+    long = turns.groupBy("conv_id").agg(work.alias("work")).where("work > 1")
+    longest = long.orderBy(F.desc("work")).limit(MOST_HEAVY_KEYS)
+    shares = materialize(longest.selectExpr("conv_id", f"least(ceil(work), {most_shares}) shares"))
+    if shares.isEmpty():
+        return turns.repartition("conv_id").selectExpr("*", "0 AS share", "1 AS shares")
+    counted = join_on_keys(turns, F.broadcast(shares), ["conv_id"], "left").fillna(1, "shares")
+    repeated = counted.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    # Shares are small to move but slow to write out, so Spark must not merge tasks by their size.
+    return repeated.repartition(most_shares, "conv_id", "share")
+
+
 def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Read each conversation back from its examples, as digests to hold against the source.
 

@@ -1,15 +1,22 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, audit_examples, expand_replies
+from riskloom.llm.chat import (
+    DEFAULT_TEMPLATE,
+    EXAMPLE_BYTES,
+    ChatTemplate,
+    audit_examples,
+    expand_replies,
+)
 from riskloom.llm.queries import read_table
 from tests.llm.texts import records
-from tests.support import assert_same_rows, physical_plan, table, tuples
+from tests.support import assert_same_rows, configured, physical_plan, table, tuples
 
 # All conversations in this file are made up for the tests.
 CHAT = [
@@ -74,6 +81,20 @@ def test_the_sample_conversations_need_one_shuffle_and_no_python(spark, small_da
     assert_same_rows([row[:5] for row in tuples(audited)], digests(tuples(conversations)))
 
 
+@pytest.mark.parametrize("long_id", [9, None])
+def test_a_long_conversation_is_written_by_many_tasks_with_the_same_result(spark, long_id):
+    rows = [(long_id, n // 3, ("user", "assistant")[n % 2], f"</s> {n % 7}") for n in range(301)]
+    given = turns(spark, [*rows, *CHAT])
+    expected = tuples(expand_replies(given, keep_unanswered=True))
+    with configured(spark, {EXAMPLE_BYTES.key: 10_000}):
+        examples = expand_replies(given, keep_unanswered=True)
+    written = tuples(examples.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in written], expected)
+    assert max(Counter(row[-1] for row in written).values()) < len(written) / 4
+    assert_same_rows([row[:5] for row in tuples(audit_examples(examples))], digests([*rows, *CHAT]))
+    assert "Python" not in physical_plan(examples) and "Arrow" not in physical_plan(examples)
+
+
 def test_no_turns_give_no_examples(spark):
     assert tuples(audit_examples(expand_replies(turns(spark, [])))) == []
 
