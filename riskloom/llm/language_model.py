@@ -3,9 +3,8 @@
 The model keeps every n-gram, so it grows with the corpus and is never broadcast. Instead:
 
 1. The texts are stored in blocks.
-2. Each block sends its distinct n-grams, with their counts in its training texts, to shards
-   chosen by hash. However frequent an n-gram is, a block sends it once.
-3. Each shard sums the counts and answers every block with the totals of its n-grams.
+2. Each block counts its distinct n-grams in its training texts.
+3. The counts are summed over all blocks, and each gets back the totals of its own n-grams.
 4. Each block builds the part of the automaton that it can reach, and traverses it.
 
 The scores equal those of a single automaton for the whole corpus.
@@ -25,22 +24,15 @@ from pyspark.sql import functions as F
 from riskloom.errors import require_columns
 from riskloom.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
 from riskloom.llm.batches import Batch, Columns, flattened, lists, map_texts, table_maker
-from riskloom.llm.words import binaries, differs_from_previous, offsets, run_sums
-from riskloom.runtime import materialize, task_budget
+from riskloom.llm.corpus_counts import corpus_counts, counts_in
+from riskloom.llm.words import binaries, offsets, run_sums
+from riskloom.runtime import materialize
 from riskloom.settings import Limit
 
-# A block holds about this much text, and a shard about as many n-grams as a few blocks have.
+# A block holds about this much text.
 BLOCK_BYTES = Limit("spark.riskloom.llm.modelBlockBytes", 2 << 20)
-_BLOCKS_PER_SHARD = 4
 
 _BLOCKS = "doc_ids ARRAY<BIGINT>, training ARRAY<BOOLEAN>, sizes ARRAY<BIGINT>, texts BINARY"
-
-# Nearly all counts are small, so each takes a byte. The highest byte stands for the next large one.
-_COUNTS = "counts BINARY, large_counts ARRAY<BIGINT>"
-_LARGE = 255
-
-_REQUESTS = f"shard INT, block BIGINT, keys ARRAY<BIGINT>, {_COUNTS}"
-_ANSWERS = f"shard INT, block BIGINT, {_COUNTS}, occurrences BIGINT, kinds BIGINT"
 _SCORES = """
     doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,
     base_score DOUBLE, score DOUBLE
@@ -62,9 +54,9 @@ def score_texts(
     if order < 1:
         raise ValueError("order must be at least 1")
     blocks = _blocks(documents, F.coalesce(training, F.lit(False)))
-    shards = blocks.count() // _BLOCKS_PER_SHARD + 1
+    n_blocks = blocks.count()
     # One length at a time and the longest first, which keeps the least on disk at once.
-    answers = [_corpus_counts(blocks, length, shards) for length in range(order, 0, -1)]
+    answers = [_ngram_counts(blocks, n_blocks, length) for length in range(order, 0, -1)]
     tokens, vocabulary = answers[-1].selectExpr("sum(occurrences)", "sum(kinds)").first()
     as_table = table_maker(_SCORES)
 
@@ -73,7 +65,7 @@ def score_texts(
         answered = answered.sort_by([("length", "ascending"), ("shard", "ascending")])
         asked = np.concatenate([level.first + np.argsort(level.keys) for level in ngrams.levels])
         counts = np.zeros(len(asked) + 1, np.int64)
-        counts[asked] = _counts_in(answered)
+        counts[asked] = counts_in(answered)
         root_total = tokens + vocabulary + 1
         scores = BackoffAutomaton(ngrams, counts, root_total, smoothing).traverse(ngrams.stream)
         seen = counts[ngrams.levels[0].ending_at]
@@ -90,10 +82,8 @@ def score_texts(
             }
         )
 
-    answered = reduce(DataFrame.union, answers).selectExpr(
-        "block AS asked_by", "length", "shard", "counts", "large_counts"
-    )
-    together = blocks.groupBy("block").cogroup(answered.groupBy("asked_by"))
+    answered = reduce(DataFrame.union, answers).drop("occurrences", "kinds")
+    together = blocks.groupBy("block").cogroup(answered.groupBy("asker"))
     return together.applyInArrow(score_block, _SCORES)
 
 
@@ -121,63 +111,16 @@ def _texts(block: pa.Table | pa.RecordBatch) -> list[bytes]:
     return binaries(joined, offsets(flattened(block["sizes"])[0])).to_pylist()
 
 
-def _count_columns(counts: np.ndarray, bounds: np.ndarray) -> Columns:
-    large = np.flatnonzero(counts >= _LARGE)
-    return {
-        "counts": binaries(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
-        "large_counts": lists(counts[large], np.searchsorted(large, bounds)),
-    }
-
-
-def _counts_in(rows: pa.Table) -> np.ndarray:
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8).astype(np.int64)
-    counts[counts == _LARGE] = flattened(rows["large_counts"])[0]
-    return counts
-
-
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each block and shard, the training counts of the block's n-grams, in order of key."""
-    as_requests, as_answers = table_maker(_REQUESTS), table_maker(_ANSWERS)
-
-    def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (chunk.slice(row, 1) for chunk in chunks for row in range(len(chunk))):
-            ngrams = Ngrams.of(_texts(block), length)
-            level = ngrams.levels[-1]
-            training = np.repeat(flattened(block["training"])[0], np.diff(ngrams.bounds))
-            counts = np.bincount(level.ending_at[training], minlength=level.first + len(level.keys))
-            order = np.argsort(level.keys)
-            keys = level.keys[order]
-            # Shards are equal ranges of keys, so sorted keys are in order of shard too.
-            shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            firsts = np.flatnonzero(differs_from_previous(shard))
-            bounds = np.append(firsts, len(keys))
-            request = {
-                "shard": shard[firsts],
-                "block": pa.repeat(block["block"][0], len(firsts)),
-                "keys": lists(keys.view(np.int64), bounds),
-                **_count_columns(counts[level.first + order], bounds),
-            }
-            yield from as_requests(request).to_batches()
-
-    def answer(requests: pa.Table) -> pa.Table:
-        (keys, sizes), counts = flattened(requests["keys"]), _counts_in(requests)
-        order, bounds = np.argsort(keys), offsets(sizes)
-        firsts = np.flatnonzero(differs_from_previous(keys[order]))
-        runs = np.append(firsts, len(keys))
-        sums = run_sums(counts[order], runs)
-        totals, is_first = np.empty(len(keys), np.int64), np.zeros(len(keys), bool)
-        totals[order], is_first[order[firsts]] = np.repeat(sums, np.diff(runs)), sums > 0
-        return as_answers(
-            {
-                "shard": requests["shard"],
-                "block": requests["block"],
-                **_count_columns(totals, bounds),
-                "occurrences": run_sums(counts, bounds),
-                "kinds": run_sums(is_first, bounds),
-            }
-        )
+def _ngram_counts(blocks: DataFrame, n_blocks: int, length: int) -> DataFrame:
+    """For each block, the corpus's training counts of its n-grams of one ``length``."""
+
+    def own_counts(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ngrams = Ngrams.of(_texts(block), length)
+        level = ngrams.levels[-1]
+        training = np.repeat(flattened(block["training"])[0], np.diff(ngrams.bounds))
+        counts = np.bincount(level.ending_at[training], minlength=level.first + len(level.keys))
+        order = np.argsort(level.keys)
+        return level.keys[order], counts[level.first + order]
 
-    tasks = min(shards, 4 * task_budget(blocks.sparkSession))
-    requests = blocks.drop("doc_ids").mapInArrow(ask, _REQUESTS).repartitionById(tasks, "shard")
-    answers = requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
-    return materialize(answers.withColumn("length", F.lit(length)))
+    answers = corpus_counts(blocks.drop("doc_ids"), n_blocks, own_counts)
+    return answers.withColumn("length", F.lit(length))

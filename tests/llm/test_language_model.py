@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import queries
 from riskloom.llm.automaton import BackoffAutomaton, Ngrams, Smoothing
+from riskloom.llm.corpus_counts import TEAM_SIZE
 from riskloom.llm.language_model import score_texts
-from tests.llm.texts import documents, edited, odd_rows, prose, words_of
-from tests.support import assert_same_rows, tuples
+from tests.llm.texts import ODD_TEXTS, documents, edited, odd_rows, prose, words_of
+from tests.support import assert_same_rows, configured, tuples
 
 START, END = ("start",), ("end",)
 
@@ -57,6 +58,14 @@ def test_many_blocks_and_shards_score_as_one_model_would(spark, order):
     assert_same_rows(tuples(scores), expected)
 
 
+@pytest.mark.usefixtures("as_if_huge_corpus")
+def test_counts_that_pass_through_relays_give_the_same_scores(spark):
+    rows = list(enumerate([*(edited(prose(n % 5, 140), n, 30) for n in range(30)), *ODD_TEXTS]))
+    with configured(spark, {TEAM_SIZE.key: 8}):
+        scores = score_texts(documents(spark, rows), F.col("doc_id") % 3 != 0)
+    assert_same_rows(tuples(scores), by_the_formula(rows, lambda n: n % 3 != 0, 3))
+
+
 def test_the_sample_corpus_is_scored_by_its_trigrams(spark, small_data, sample_documents):
     rows = [(number, row["text"]) for number, row in sample_documents.items()]
     scores = tuples(queries.language_model_scores(spark, small_data))
