@@ -86,7 +86,9 @@ def with_running_totals(
         name: _CARRY[how].format(own=f"{how}({value}) OVER ({so_far})", carried=name)
         for name, (how, value) in totals.items()
     }
-    joined = slices.join(F.broadcast(carried), ["_group", "_slice"], "left")
+    # Hashed for the window, slices would pile up in some tasks. By number, each task fetches one.
+    one_each = slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), "_slice")
+    joined = one_each.join(F.broadcast(carried), ["_group", "_slice"], "left")
     return add_columns(joined, running).drop("_group", "_slice", "_place", "_earlier_slices")
 
 

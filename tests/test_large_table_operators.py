@@ -49,6 +49,13 @@ def test_running_totals_restart_with_each_group_and_cross_slices(spark):
     assert_same_rows(tuples(result), expected)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_running_totals_keep_one_slice_to_a_task(spark):
+    result = with_running_totals(spark.range(0, 4000, 1, 8), ["id"], {"total": ("sum", "id")})
+    assert column(result, "total", order_by="id") == list(accumulate(range(4000)))
+    assert largest_task_share(result.where("total >= 0")) < 0.35
+
+
 def test_ranges_cover_every_row_once(spark):
     rows = spark.range(1000).selectExpr("id % 10 - 3 AS batch")
     sizes = [rows.where(part).count() for part in consecutive_ranges(rows, "batch", 3)]
