@@ -9,7 +9,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
@@ -47,7 +47,7 @@ def find_contamination(
     An item without words matches nothing, and a repeated one counts once. An item without an id
     marks words but is not listed. An empty benchmark marks nothing.
     """
-    searched = _searched(documents, benchmark, window_words, block_bytes)
+    searched = _searched(wrapped(documents), _blocks(benchmark, block_bytes), window_words)
     return searched.select(
         "doc_id", "n_words", words_in("spans").alias("n_hit"), "spans", "item_ids"
     )
@@ -62,47 +62,58 @@ def remove_contamination(
 ) -> DataFrame:
     """The documents with the spans of :func:`find_contamination` cut out of their texts.
 
-    A document that loses all its words is dropped, and a clean one is not changed at all.
-    ``length_column`` names a count of characters that is to be kept up to date.
+    A document that loses all its words is dropped. So is one in which the words on both sides of
+    a cut come together as a phrase, so that no phrase is left in the result. A clean document is
+    not changed at all. ``length_column`` names a count of characters that is to be kept up to date.
     """
-    searched = _searched(documents, benchmark, window_words, block_bytes)
-    return unwrapped(without_spans(searched, length_column), documents)
+    blocks = _blocks(benchmark, block_bytes)
+    searched = _searched(wrapped(documents), blocks, window_words, cut=True)
+    kept = without_spans(searched.where("NOT rest_has_phrase"), length_column)
+    if earlier_blocks := blocks[:-1]:
+        # The pass that cut the texts could search them again for its own block only.
+        kept = materialize(kept)
+        shortened = _searched(kept.where("size(spans) > 0"), earlier_blocks, window_words)
+        kept = kept.unionByName(shortened).where("size(spans) = 0")
+    return unwrapped(kept, documents)
 
 
 def _searched(
-    documents: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int
+    rows: DataFrame, blocks: Sequence[DataFrame], window_words: int, cut: bool = False
 ) -> DataFrame:
+    """Wrapped rows with what the blocks find. With ``cut``, the last pass fills in ``rest``."""
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    rows = wrapped(documents).withColumns(
+    rows = rows.withColumns(
         {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("ARRAY<STRING>")}
     )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
+    for block in blocks:
+        if block is not blocks[0]:
             # This keeps one block at a time in the executors' memory.
             rows = materialize(rows)
-        rows = rows.withColumn("found", _search(rows, _phrases(items, window_words)))
+        phrases = _phrases(block.toArrow(), window_words)
+        rows = rows.withColumn("found", _search(rows, phrases, cut=cut and block is blocks[-1]))
         named_items = F.array_compact("found.item_ids")
         rows = rows.withColumns(
             {
                 "n_words": F.col("found.n_words"),
                 "spans": F.col("found.spans"),
                 "rest": F.col("found.rest"),
+                "rest_has_phrase": F.col("found.rest_has_phrase"),
                 "item_ids": F.sort_array(F.array_union("item_ids", named_items)),
             }
         ).drop("found")
     return rows
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """At least one block of items, cut by their running size."""
     require_columns(benchmark.columns, ["item_id", "text"], "The benchmark")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_bytes())
     size = "1L + octet_length(text) + coalesce(octet_length(item_id), 0)"
     sized = with_running_totals(items, ["item_id"], {"bytes_so_far": ("sum", size)})
     dealt = materialize(sized.withColumn("block", F.expr(f"bytes_so_far DIV {block_bytes}")))
-    for block in sorted(row.block for row in dealt.select("block").distinct().collect()) or [0]:
-        yield dealt.where(F.col("block") == block).select("item_id", "text").toArrow()
+    numbers = sorted(row.block for row in dealt.select("block").distinct().collect()) or [0]
+    return [dealt.where(F.col("block") == number).select("item_id", "text") for number in numbers]
 
 
 def _phrases(items: pa.Table, window_words: int) -> dict[str, Any]:
@@ -123,7 +134,7 @@ def _phrases(items: pa.Table, window_words: int) -> dict[str, Any]:
     }
 
 
-def _search(rows: DataFrame, block: dict[str, Any]) -> Column:
+def _search(rows: DataFrame, block: dict[str, Any], cut: bool) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(block)
 
     def search_shard(shard: Batch) -> Columns:
@@ -135,17 +146,31 @@ def _search(rows: DataFrame, block: dict[str, Any]) -> Column:
         ends = starts + np.count_nonzero(phrases["words"][phrase] != NO_SYMBOL, axis=1)
         document = np.searchsorted(bounds, starts, side="right") - 1
         spans = _merged_spans(shard.rows["spans"], starts, ends, bounds)
+        rests = cut_texts(shard.texts, words, spans) if cut else [None] * len(shard.texts)
         return {
             "n_words": words.counts,
             "spans": spans,
-            "rest": cut_texts(shard.texts, words, spans),
+            "rest": rests,
+            "rest_has_phrase": _have_phrase(rests, phrases),
             "item_ids": _items_by_document(phrases, phrase, document, len(shard.texts)),
         }
 
-    found = f"n_words BIGINT, spans {SPANS}, rest BINARY, item_ids ARRAY<STRING>"
+    found = f"""
+        n_words BIGINT, spans {SPANS}, rest BINARY, rest_has_phrase BOOLEAN, item_ids ARRAY<STRING>
+    """
     return per_text(search_shard, found, "spans")
 
 
+def _have_phrase(texts: Sequence[bytes | None], phrases: dict[str, Any]) -> np.ndarray:
+    found = np.zeros(len(texts), bool)
+    if any(texts):
+        words = Words.split([text or b"" for text in texts], NOT_ALPHANUMERIC)
+        bounds = offsets(words.counts + 1)
+        _, starts = _occurrences(words, bounds, phrases)
+        found[np.searchsorted(bounds, starts, side="right") - 1] = True
+    return found
+
+
 def _occurrences(
     words: Words, bounds: np.ndarray, phrases: dict[str, Any]
 ) -> tuple[np.ndarray, np.ndarray]:

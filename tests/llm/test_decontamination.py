@@ -93,6 +93,22 @@ def test_phrases_are_cut_out_and_clean_documents_stay_as_they_are(spark):
     assert_same_rows(tuples(kept), [(*row, *CLASHING_COLUMNS) for row in expected])
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 40])
+def test_no_phrase_is_left_where_a_cut_joins_its_two_halves(spark, block_bytes):
+    first, second = prose("first item", 10), prose("second item", 10)
+
+    def around(outer, inner):
+        return " ".join(["before", *outer.split()[:5], inner, *outer.split()[5:], "after"])
+
+    # The leaks, one of them pasted into the middle of the other, are made up for the test.
+    rows = [(1, around(first, second)), (2, around(second, first))]
+    rows += [(3, around(first, "clean")), (4, f"before {first} between {second} after"), (5, None)]
+    items = benchmark(spark, [(0, first), (1, second)])
+    kept = remove_contamination(documents(spark, rows), items, block_bytes=block_bytes)
+    expected = [rows[2], (4, "before between after"), rows[4]]
+    assert_same_rows(tuples(kept), [(*row, *CLASHING_COLUMNS) for row in expected])
+
+
 def test_either_table_may_be_empty(spark):
     some = [(1, "two words")]
     unmarked = find_contamination(documents(spark, some), benchmark(spark, []))
