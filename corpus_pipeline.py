@@ -47,7 +47,10 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every ten-word phrase of the benchmark out of every row, whatever its id."""
+    """Cut every ten-word phrase of the benchmark out of every row, whatever its id.
+
+    A row is dropped if it loses all its words, or if the cuts leave another phrase in it.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return remove_contamination(docs, benchmark, length_column=_length_column(docs))
 
