@@ -1,4 +1,7 @@
-"""The supervised half of the model: a random forest grown by MLlib.
+"""The supervised half of the model: a random forest.
+
+MLlib grows it on a small table, and :mod:`riskloom.models.binned_forest` by the same rules on a
+large one, where MLlib's cost per row and tree is too high.
 
 Training rows have a unique ``row_id``, an array ``features`` and the label ``is_fraud``.
 """
@@ -19,22 +22,25 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import add_columns, array, double, named
 from riskloom.functions.randomness import seeded_uniform
+from riskloom.models.binned_forest import grow_forest
 from riskloom.models.stages import Unfitted
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.models.trees import Trees
 from riskloom.operators.evaluation import FRAUD_METRICS, outcome_counts
-from riskloom.operators.sampling import class_counts, with_class_weights
+from riskloom.operators.sampling import class_counts
 from riskloom.runtime import concurrently, materialize, new_folder
 from riskloom.sources.folders import read_finished, read_settings, write_settings
 from riskloom.storage import Location
 
-# The trees are grown in groves. Each grove sees all rows, so together they are one ordinary forest.
-# MLlib caches several numbers per row and tree, so small groves keep that cache near the size of
+_SMALL_TABLE_ROWS = 100_000
+
+# MLlib grows the trees in groves. Each sees all rows, so together they are one ordinary forest.
+# It caches several numbers per row and tree, so small groves keep that cache near the size of
 # the features. It also shuffles a histogram per node and partition, so partitions stay few.
-# Groves follow from the number of trees and partitions from the number of rows; the session
-# decides only how many groves grow at once, which does not change them.
+# Groves follow from the number of trees; the session decides only how many groves grow at once,
+# which does not change them.
 _TREES_PER_GROVE = 25
-_ROWS_PER_PARTITION = 100_000
+_PARTITIONS = 2
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _SAVED_NODES = """treeID INT, nodeData STRUCT<id: INT, impurityStats: ARRAY<DOUBLE>,
@@ -55,14 +61,15 @@ class _GroveClassifier(RandomForestClassifier):
 
 @dataclass(frozen=True)
 class ArrangedRows:
-    """Training rows, stored once for every forest that is grown on a part of them.
+    """Training rows, prepared once for every forest that is grown on a part of them.
 
-    Bootstrap draws follow the partitions and their row order, so both are fixed by ``row_id``.
-    ``shares`` says how much of each class was taken.
+    MLlib's bootstrap draws follow the partitions and their row order, so a ``small`` table is
+    stored with both fixed by ``row_id``. A large one stays as it is. ``shares`` says how much of
+    each class was taken.
     """
 
     rows: DataFrame
-    partitions: int
+    small: bool
     shares: Sequence[float]
 
     @classmethod
@@ -76,19 +83,23 @@ class ArrangedRows:
             shares = [min(quota / counts.get(label, 1), 1) for label, quota in enumerate(quotas)]
             lot = seeded_uniform(settings.seed, "training", "row_id")
             rows = rows.where(f"{lot} < {array(map(double, shares))}[is_fraud]")
-        partitions = max(math.ceil(room / _ROWS_PER_PARTITION), 2)
-        arranged = rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+        if room > _SMALL_TABLE_ROWS:
+            return cls(rows, False, shares)
+        arranged = rows.repartition(_PARTITIONS, "row_id").sortWithinPartitions("row_id")
         parts = [name for name in ("split", "fold") if name in rows.columns]
         vectors = array_to_vector("features").alias("features")
-        return cls(materialize(arranged.select(vectors, "is_fraud", *parts)), partitions, shares)
+        return cls(materialize(arranged.select(vectors, "is_fraud", *parts)), True, shares)
 
     def where(self, condition: str) -> ArrangedRows:
         return replace(self, rows=self.rows.where(condition))
 
     def at_once(self, groves_each: int = 1) -> int:
         """How many jobs of so many groves it takes to keep the session's cores busy."""
+        if not self.small:
+            # One forest fills the cores, and a second the pauses between its stages.
+            return 2
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(2 * cores / (self.partitions * groves_each))
+        return math.ceil(2 * cores / (_PARTITIONS * groves_each))
 
 
 class RandomForest(Unfitted):
@@ -108,24 +119,36 @@ class RandomForest(Unfitted):
         counts = class_counts(arranged.rows)
         if not counts:
             raise ValueError("There are no rows to train on")
-        stands_for = f"1 / {array(map(double, arranged.shares))}[is_fraud]"
-        weight = "weight" if settings.balance_classes else stands_for
+        if settings.balance_classes:
+            total = sum(counts.values())
+            weights = [total / (len(counts) * counts.get(label, total)) for label in (0, 1)]
+        else:
+            weights = [1 / share for share in arranged.shares]
+        if arranged.small:
+            nodes, gains = self._grow_groves(arranged, weights)
+        else:
+            nodes, gains = grow_forest(arranged.rows, counts, weights, settings)
+        importances = gains / gains.sum() if gains.any() else gains
+        return RandomForestModel(Trees(nodes, settings.max_depth), importances.tolist())
+
+    def _grow_groves(
+        self, arranged: ArrangedRows, class_weights: Sequence[float]
+    ) -> tuple[DataFrame, np.ndarray]:
+        weight = f"{array(map(double, class_weights))}[int(is_fraud)]"
         # Weights of single precision add up exactly, in whichever order the tasks finish.
-        examples = with_class_weights(arranged.rows, counts).select(
+        examples = arranged.rows.select(
             "features",
             F.expr("double(is_fraud)").alias("label", metadata=_BINARY_LABEL),
             F.expr(f"double(float({weight})) AS weight"),
         )
-        groves = np.array_split(np.arange(settings.trees), self.groves)
+        groves = np.array_split(np.arange(self.settings.trees), self.groves)
         grown = concurrently(
             examples.sparkSession,
             *(partial(self._grow, examples, tree_ids) for tree_ids in groves),
             at_most=arranged.at_once(),
         )
         nodes = reduce(DataFrame.union, (grove_nodes for grove_nodes, _ in grown))
-        gains = sum(grove_gains for _, grove_gains in grown)
-        importances = gains / gains.sum() if gains.any() else gains
-        return RandomForestModel(Trees(nodes, settings.max_depth), importances.tolist())
+        return nodes, sum(grove_gains for _, grove_gains in grown)
 
     def _grow(self, examples: DataFrame, tree_ids: np.ndarray) -> tuple[DataFrame, np.ndarray]:
         seeds = np.random.SeedSequence([self.settings.seed, int(tree_ids[0])])

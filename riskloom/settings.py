@@ -37,5 +37,8 @@ QUANTILE_VALUES = Limit("spark.riskloom.quantileValues", 500_000)
 # The exact neighbour search compares blocks of about this many rows with each other.
 NEIGHBOUR_BLOCK_ROWS = Limit("spark.riskloom.neighbourBlockRows", 2_048)
 
+# A task that grows trees reads about this many bytes of binned rows at most.
+TRAINING_BLOCK_BYTES = Limit("spark.riskloom.trainingBlockBytes", 192 * 1024 * 1024)
+
 # A forest whose nodes take more bytes than this is applied in several passes.
 FOREST_BYTES = Limit("spark.riskloom.forestBytes", 64 * 1024 * 1024)
