@@ -32,7 +32,7 @@ class TrainingSettings:
     max_depth: int = 15
     min_leaf_rows: int = 2
     bins: int = 32
-    most_rows: int | None = 10_000_000
+    most_rows: int | None = None
     balance_classes: bool = True
     contamination: float = 0.02
     oversample: bool = False
