@@ -27,6 +27,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (models.cross_validate_forest, SETTINGS, "(tp + fp) / (tp + fp + fn + tn)"),
         (models.feature_importances, SETTINGS, "importance"),
         (models.model_save_and_reload, SETTINGS, "probability_after"),
+        (models.score_and_alert, SETTINGS, "fraud_probability"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
