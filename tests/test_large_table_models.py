@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from riskloom import TrainingSettings
 from riskloom.models import random_forest
-from riskloom.queries import models
+from riskloom.queries import models, streams
 
 SETTINGS = TrainingSettings(trees=3, max_depth=4, folds=2)
 
@@ -29,6 +29,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (models.model_save_and_reload, SETTINGS, "probability_after"),
         (models.score_and_alert, SETTINGS, "fraud_probability"),
         (models.score_into_alert_store, SETTINGS, "fraud_probability"),
+        (streams.stream_score_batches, SETTINGS, "fraud_probability"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
