@@ -31,6 +31,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (models.score_into_alert_store, SETTINGS, "fraud_probability"),
         (streams.stream_score_batches, SETTINGS, "fraud_probability"),
         (streams.stream_score_requests, SETTINGS, "fraud_probability"),
+        (models.transaction_diagnostics, SETTINGS, "IF(chart = 'roc', y, 0)"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
