@@ -33,6 +33,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (streams.stream_score_requests, SETTINGS, "fraud_probability"),
         (models.transaction_diagnostics, SETTINGS, "IF(chart = 'roc', y, 0)"),
         (models.score_csv_feed, SETTINGS, "fraud_probability"),
+        (models.train_transaction_model, SETTINGS, "IF(split = 'test', fraud_probability, 0)"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
