@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
@@ -10,6 +12,7 @@ from riskloom.models import random_forest
 from riskloom.queries import models, streams
 
 SETTINGS = TrainingSettings(trees=3, max_depth=4, folds=2)
+OVERSAMPLED = replace(SETTINGS, oversample=True)
 
 
 def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
@@ -34,6 +37,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (models.transaction_diagnostics, SETTINGS, "IF(chart = 'roc', y, 0)"),
         (models.score_csv_feed, SETTINGS, "fraud_probability"),
         (models.train_transaction_model, SETTINGS, "IF(split = 'test', fraud_probability, 0)"),
+        (models.train_card_model_oversampled, OVERSAMPLED, "fraud_probability"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
