@@ -40,6 +40,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (models.train_card_model_oversampled, OVERSAMPLED, "fraud_probability"),
         (models.card_benchmark, OVERSAMPLED, "roc_auc"),
         (models.train_card_model, SETTINGS, "fraud_probability"),
+        (models.score_card_files, SETTINGS, "fraud_probability"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
