@@ -41,6 +41,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (models.card_benchmark, OVERSAMPLED, "roc_auc"),
         (models.train_card_model, SETTINGS, "fraud_probability"),
         (models.score_card_files, SETTINGS, "fraud_probability"),
+        (models.card_diagnostics, SETTINGS, "IF(chart = 'roc', y, 0)"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
