@@ -42,6 +42,7 @@ def test_all_rows_are_trained_on_unless_a_sample_is_asked_for(spark):
         (models.train_card_model, SETTINGS, "fraud_probability"),
         (models.score_card_files, SETTINGS, "fraud_probability"),
         (models.card_diagnostics, SETTINGS, "IF(chart = 'roc', y, 0)"),
+        (models.score_cards, SETTINGS, "fraud_probability"),
     ],
 )
 def test_a_query_works_with_a_forest_grown_from_counts(
