@@ -3,13 +3,16 @@
 A row is one cell per feature, which holds twice the bin plus the label, and a random 32-bit lot.
 The nodes of a level that may still be split are open. They are numbered from 1, and 0 stands for
 all leaves. Counts are whole numbers, so they add up exactly however the rows are divided.
+
+Most rows lie in a few crowded nodes, whose counts are kept for every feature. When such a node is
+split, only its smaller side is counted, and the other side follows by subtraction.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,37 +22,111 @@ from pyspark import cloudpickle
 # These helpers travel with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# An open node's split: its feature or -1, the last bin that goes left, and which children are open.
-SPLIT = np.dtype([("feature", "i2"), ("last_bin", "i2"), ("opens", "?", 2)])
+# An open node's split: its feature or -1, the last bin that goes left, which children are open,
+# whether the node is crowded, and which side has fewer draws.
+SPLIT = np.dtype(
+    [("feature", "i2"), ("last_bin", "i2"), ("opens", "?", 2), ("crowded", "?"), ("smaller", "i1")]
+)
+
+# A bitset holds its first row in the lowest bit of its first word.
+_WORD = np.dtype("<u8")
+
+# By node: the feature, the last cell that goes left, and the two nodes of the next level.
+Route = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# So many rows and the arrays that are derived from them fit a processor cache, as do so many nodes.
+_PIECE_ROWS = 8_192
+_PIECE_NODES = 64
+# From so many rows on, it pays to count two features at a time in a joint table.
+_JOINT_ROWS = 2_048
 
 # How often a bootstrap draws a row, for each 16-bit number: Poisson with mean 1.
 _DRAWS = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]),
     (np.arange(2**16) + 0.5) / 2**16,
 ).astype(np.uint8)
+_LEAST_DRAWN = int(np.flatnonzero(_DRAWS)[0]) << 16
+
+
+class Block:
+    """A task's rows. Each bit of their bins is also held as a bitset, to part 64 rows at a time."""
+
+    def __init__(self, cells: np.ndarray, lots: np.ndarray, bins: int) -> None:
+        self.cells, self.lots, self.bins = cells.reshape(len(lots), -1), lots, bins
+        shape = (bins - 1).bit_length(), self.cells.shape[1], math.ceil(len(lots) / 64)
+        self._bits = np.zeros(shape, _WORD)
+        for piece in _pieces(len(lots)):
+            columns = self.cells[piece].T.copy()
+            for bit, plane in enumerate(self._bits):
+                _set_bits(plane, piece, columns & (2 << bit))
+
+    def drawn(self, multiplier: np.uint32) -> np.ndarray:
+        """The bitset of the rows that a tree draws at least once."""
+        members = np.zeros(self._bits.shape[-1], _WORD)
+        for piece in _pieces(len(self.lots), 8 * _PIECE_ROWS):
+            _set_bits(members, piece, self.lots[piece] * multiplier >= _LEAST_DRAWN)
+        return members
+
+    def parted(self, members: np.ndarray, feature: int, last_bin: int) -> list[np.ndarray]:
+        """The bitsets of the members that go left and right, comparing from the lowest bit up."""
+        right = np.zeros_like(members)
+        for bit in range((last_bin ^ (last_bin + 1)).bit_length() - 1, len(self._bits)):
+            combine = np.bitwise_and if (last_bin >> bit) & 1 else np.bitwise_or
+            combine(right, self._bits[bit, feature], out=right)
+        right &= members
+        return [members ^ right, right]
+
+    def full_counts(self, members: np.ndarray, multiplier: np.uint32) -> np.ndarray:
+        """The draws of a bitset's rows by feature, bin and label."""
+        rows, width, size = _rows_in(members), self.cells.shape[1], 2 * self.bins
+        paired = width // 2 * 2 if size <= 64 and len(rows) >= _JOINT_ROWS else 0
+        counts, joint = np.zeros((width, size)), np.zeros((paired // 2, size, size))
+        firsts = np.arange(paired, width)[:, None] * size
+        for piece in _pieces(len(rows)):
+            cells = self.cells.take(rows[piece], axis=0, mode="clip")
+            draws = _draws(self.lots.take(rows[piece], mode="clip"), multiplier).astype(float)
+            if paired:
+                pairs = cells[:, :paired].view("<u2")
+                pairs -= (pairs >> 8) * (256 - size)
+                for table, places in zip(joint.reshape(len(joint), -1), pairs.T):
+                    table += np.bincount(places, draws, len(table))
+            if paired < width:
+                places = (firsts + cells.T[paired:].copy()).ravel()
+                np.add.at(counts.ravel(), places, np.tile(draws, len(firsts)))
+        counts[0:paired:2], counts[1:paired:2] = joint.sum(axis=1), np.einsum("pab->pa", joint)
+        return counts.astype(np.int64).reshape(width, self.bins, 2)
 
 
 class Bootstrap:
-    """The rows of one chunk that a tree has drawn, and the open node that each has reached."""
+    """Listed rows that a tree has drawn, and the open node that each has reached.
 
-    def __init__(self, cells: np.ndarray, lots: np.ndarray, multiplier: np.uint32) -> None:
-        draws = _DRAWS.take((lots * multiplier) >> 16, mode="wrap")
-        drawn = np.flatnonzero(draws > 0)
-        self.cells = cells
-        self.starts = drawn * (len(cells) // len(lots))
-        self.draws = draws.take(drawn, mode="wrap")
-        self.nodes = np.ones(len(drawn), np.intp)
+    Unless the drawn ``rows`` and their ``nodes`` are given, it starts with all of them at the root.
+    """
 
-    def descend(self, routes: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(
+        self,
+        cells: np.ndarray,
+        lots: np.ndarray,
+        multiplier: np.uint32,
+        rows: np.ndarray | None = None,
+        nodes: np.ndarray | None = None,
+    ) -> None:
+        rows = np.flatnonzero(_draws(lots, multiplier)) if rows is None else rows
+        self.cells = cells.ravel()
+        self.starts = rows * (cells.size // len(lots))
+        self.draws = _draws(lots.take(rows, mode="clip"), multiplier)
+        self.nodes = np.ones(len(rows), np.intp) if nodes is None else nodes
+
+    def descend(self, routes: Sequence[Route]) -> None:
         """Move down a level per route. Rows in leaves are let go once they are a fair share."""
-        for features, children in routes:
-            places = self.nodes * children.shape[1]
-            places += self._cells_of(features)
-            self.nodes = children.take(places, mode="wrap")
-        if np.count_nonzero(self.nodes) < 0.85 * len(self.nodes):
-            staying = np.flatnonzero(self.nodes > 0)
-            self.starts, self.draws = self.starts.take(staying), self.draws.take(staying)
-            self.nodes = self.nodes.take(staying)
+        for features, last_cells, children in routes:
+            right = self._cells_of(features) > last_cells.take(self.nodes, mode="clip")
+            self.nodes = children.take(2 * self.nodes + right, mode="clip")
+            if np.count_nonzero(self.nodes) < 0.85 * len(self.nodes):
+                staying = np.flatnonzero(self.nodes > 0)
+                self.starts, self.draws, self.nodes = (
+                    own.take(staying, mode="clip") for own in (self.starts, self.draws, self.nodes)
+                )
 
     def count_into(self, counts: np.ndarray, tried: np.ndarray) -> None:
         """Add the draws to ``counts``, which runs by tried feature, node, bin and label."""
@@ -58,14 +135,59 @@ class Bootstrap:
             np.add.at(own_counts.ravel(), first + self._cells_of(features), draws)
 
     def _cells_of(self, features: np.ndarray) -> np.ndarray:
-        places = features.take(self.nodes, mode="wrap")
+        places = features.take(self.nodes, mode="clip")
         places += self.starts
-        return self.cells.take(places, mode="wrap")
+        return self.cells.take(places, mode="clip")
+
+
+class Descent:
+    """A block's rows on their way down one tree: as bitsets in crowded nodes, and else listed."""
+
+    def __init__(self, block: Block, multiplier: np.uint32) -> None:
+        self._block, self._multiplier = block, multiplier
+        self._members = {1: block.drawn(multiplier)}
+        self._smaller_sides = [self._members[1]]
+        self._routes: list[Route] = []
+        self._listed: list[tuple[int, Bootstrap]] = []
+
+    def descend(self, splits: np.ndarray) -> None:
+        """Follow the splits of a level. Listed rows catch up when they are next counted."""
+        route, members, thin, self._smaller_sides = _route(splits), {}, {}, []
+        for node, own in self._members.items():
+            feature, last_bin, opens, crowded, smaller = splits[node - 1].item()
+            if crowded:
+                sides = self._block.parted(own, feature, last_bin)
+                members |= {child: side for child, side in zip(route[2][node], sides) if child}
+                self._smaller_sides.append(sides[smaller])
+            elif opens.any():
+                thin[node] = _rows_in(own)
+        if thin:
+            rows = np.concatenate(list(thin.values()))
+            nodes = np.repeat(list(thin), [len(own) for own in thin.values()])
+            source = self._block.cells, self._block.lots, self._multiplier
+            self._listed += [
+                (len(self._routes), Bootstrap(*source, rows[piece], nodes[piece]))
+                for piece in _pieces(len(rows))
+            ]
+        self._members = members
+        self._routes.append(route)
+
+    def count_into(self, counts: np.ndarray, tried: np.ndarray) -> np.ndarray:
+        """Count the listed rows. Returns the full counts of the root, or of each smaller side."""
+        for depth, listed in self._listed:
+            listed.descend(self._routes[depth:])
+            listed.count_into(counts, tried)
+        self._listed = [(len(self._routes), own) for _, own in self._listed if len(own.nodes)]
+        full = [self._block.full_counts(side, self._multiplier) for side in self._smaller_sides]
+        return np.array(full, np.int64)
 
 
 @dataclass(frozen=True)
 class Rules:
-    """What all trees of a forest share. ``edges`` part the bins of each feature."""
+    """What all trees of a forest share. ``edges`` part the bins of each feature.
+
+    A node is crowded from ``crowd`` draws on, which changes the work but not the trees.
+    """
 
     edges: Sequence[np.ndarray]
     class_weights: np.ndarray
@@ -73,6 +195,7 @@ class Rules:
     max_depth: int
     min_leaf_rows: int
     seed: int
+    crowd: int = 1
 
     @property
     def cell_type(self) -> np.dtype:
@@ -83,14 +206,18 @@ class Rules:
         return math.ceil(math.sqrt(len(self.edges)))
 
     def cells(self, matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        bins = np.array([np.searchsorted(*feature) for feature in zip(self.edges, matrix.T)])
-        return (2 * bins + labels).astype(self.cell_type).T.ravel()
+        bins = np.empty(matrix.shape[::-1], self.cell_type)
+        for own, edges, values in zip(bins, self.edges, matrix.T):
+            own[:] = len(edges) - (values.copy() <= edges[:, None]).sum(axis=0, dtype=own.dtype)
+        return (2 * bins + labels.astype(self.cell_type)).T.ravel()
 
-    def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The cells and the lots of each stored chunk, without copying them."""
-        for cells, lots in zip(batch["cells"], batch["lots"]):
-            lots = np.frombuffer(lots.as_buffer(), np.uint32)
-            yield np.frombuffer(cells.as_buffer(), self.cell_type), lots
+    def block(self, batches: Iterable[pa.RecordBatch]) -> Block:
+        """The rows of stored chunks, joined."""
+        cells, lots = [], []
+        for batch in batches:
+            cells += [np.frombuffer(own.as_buffer(), self.cell_type) for own in batch["cells"]]
+            lots += [np.frombuffer(own.as_buffer(), np.uint32) for own in batch["lots"]]
+        return Block(np.concatenate(cells), np.concatenate(lots), self.bins)
 
     def multiplier(self, tree_id: int) -> np.uint32:
         """The odd number that turns the rows' lots into this tree's own."""
@@ -101,7 +228,35 @@ class Rules:
         random = np.random.default_rng([self.seed, tree_id, depth + 1])
         shuffled = random.random((open_nodes + 1, len(self.edges))).argsort(axis=1)
         tried = shuffled[:, : self.tries].T.copy()
-        return np.zeros((*tried.shape, self.bins, 2), np.int32), tried
+        return np.zeros((*tried.shape, self.bins, 2), np.int64), tried
+
+    def split_level(
+        self,
+        counts: np.ndarray,
+        tried: np.ndarray,
+        full: np.ndarray,
+        above: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A level's splits, their draws by side and label, and its crowded nodes' full counts.
+
+        ``counts`` and ``full`` are those of :class:`Descent`, over all blocks. Below the root,
+        ``above`` holds the splits and the full counts that this returned for the level before.
+        """
+        nodes, full = np.array([1]), full.reshape(-1, len(self.edges), self.bins, 2)
+        if above is not None:
+            splits, parents = above
+            crowded = np.flatnonzero(splits["crowded"])
+            children, smaller = _route(splits)[2][1:], splits["smaller"][crowded]
+            nodes = np.append(children[crowded, smaller], children[crowded, 1 - smaller])
+            full = np.concatenate([full, parents.reshape(full.shape) - full])
+            opened = np.argsort(nodes)[np.count_nonzero(nodes == 0) :]
+            nodes, full = nodes[opened], full[opened]
+        counts[:, nodes] = full[np.arange(len(nodes)), tried[:, nodes]]
+        counts, tried = counts[:, 1:], tried[:, 1:]
+        runs = _pieces(tried.shape[1], _PIECE_NODES)
+        found = [self.best_splits(counts[:, run], tried[:, run]) for run in runs]
+        splits, sides = map(np.concatenate, zip(*found))
+        return splits, sides, full[splits["crowded"][nodes - 1]]
 
     def best_splits(self, counts: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's split with the greatest Gini gain, and its draws by side and label."""
@@ -115,16 +270,10 @@ class Rules:
         splits = np.zeros(len(nodes), SPLIT)
         splits["feature"] = np.where(useful, tried[best // self.bins, nodes], -1)
         splits["last_bin"], splits["opens"] = best % self.bins, divisible & useful[:, None]
+        splits["crowded"] = (chosen.sum(axis=(1, 2)) >= self.crowd) & splits["opens"].any(axis=1)
+        splits["smaller"] = chosen.sum(axis=2).argmin(axis=1)
         return splits, chosen
 
-    def route(self, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's feature, and the node of the next level to which each cell leads."""
-        splits = np.concatenate([np.zeros(1, SPLIT), splits])
-        children = splits["opens"].cumsum().reshape(-1, 2) * splits["opens"]
-        goes_left = np.arange(2 * self.bins) // 2 <= splits["last_bin"][:, None]
-        features = splits["feature"].clip(0).astype(np.intp)
-        return features, np.where(goes_left, children[:, :1], children[:, 1:])
-
     def nodes(self, splits: np.ndarray, sides: np.ndarray) -> dict[str, pa.Array]:
         """A tree from the splits of all its levels. A branch that predicts one class is a leaf."""
         parent, side = np.nonzero(splits["opens"])
@@ -168,10 +317,10 @@ class Rules:
         return 2 * apart**2 / np.maximum(scale, sys.float_info.min)
 
 
-def record(tree_id: int, depth: int, first_node: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    """One row with the bytes of arrays that describe a run of a level's open nodes."""
-    place = {"tree_id": [tree_id], "depth": [depth], "first_node": [first_node]}
-    return pa.record_batch(place | {name: [values.tobytes()] for name, values in arrays.items()})
+def record(**fields: int | np.ndarray) -> pa.RecordBatch:
+    """One row of whole numbers and of the bytes of arrays."""
+    values = (own.tobytes() if isinstance(own, np.ndarray) else own for own in fields.values())
+    return pa.record_batch([[own] for own in values], names=list(fields))
 
 
 def bin_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
@@ -184,3 +333,38 @@ def bin_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
     nearest = np.searchsorted(totals.cumsum()[:-1] + totals[1:] / 2, steps * totals.sum() / bins)
     rising = np.maximum.accumulate(nearest - steps) + steps
     return midpoints[rising[rising < len(midpoints)]]
+
+
+def _route(splits: np.ndarray) -> Route:
+    splits = np.concatenate([np.zeros(1, SPLIT), splits])
+    children = splits["opens"].cumsum().reshape(-1, 2) * splits["opens"]
+    last_cells = 2 * splits["last_bin"].astype(np.uint16) + 1
+    return splits["feature"].clip(0).astype(np.intp), last_cells, children
+
+
+def _draws(lots: np.ndarray, multiplier: np.uint32) -> np.ndarray:
+    return _DRAWS.take((lots * multiplier) >> 16, mode="clip")
+
+
+def _set_bits(bitsets: np.ndarray, rows: slice, flags: np.ndarray) -> None:
+    packed = np.packbits(flags, axis=-1, bitorder="little")
+    bitsets.view(np.uint8)[..., rows.start // 8 :][..., : packed.shape[-1]] = packed
+
+
+def _rows_in(members: np.ndarray) -> np.ndarray:
+    """The numbers of a bitset's rows. If they are few, the words give up one bit at a time."""
+    filled = np.flatnonzero(members != 0)
+    words, firsts, rows = members.take(filled, mode="clip"), 64 * filled - 1, [filled[:0]]
+    if np.bitwise_count(words).sum() > 7 * len(members):
+        return np.flatnonzero(np.unpackbits(members.view(np.uint8), bitorder="little").view(bool))
+    while len(words):
+        lowered = words - 1
+        rows.append(firsts + np.bitwise_count(words ^ lowered))
+        words &= lowered
+        filled = (words != 0).nonzero()[0]
+        words, firsts = words.take(filled, mode="clip"), firsts.take(filled, mode="clip")
+    return np.concatenate(rows)
+
+
+def _pieces(count: int, size: int = _PIECE_ROWS) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, count, size)]

@@ -1,8 +1,8 @@
 """Growing a random forest on a large table, from counts over rows of one byte per feature.
 
 The rows are binned once and stored in chunks, which are never shuffled. A task sets one bounded
-block of chunks against one grove of a few trees, and counts the rows in their open nodes. Spark
-adds up the counts of all blocks by node and chooses the splits, a level of all trees at a time.
+block of chunks against one grove of some trees, and counts the rows in their open nodes. Spark
+adds up the counts of all blocks by tree and chooses the splits, a level of all trees at a time.
 So every tree is grown on a bootstrap of all rows, and only splits pass through the driver.
 
 Rows that make up a single block need no adding up, so there a task goes through all levels at
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import histograms, vectors
 from riskloom.functions.expressions import array, double
-from riskloom.functions.histograms import SPLIT, Bootstrap, Rules
+from riskloom.functions.histograms import SPLIT, Descent, Rules
 from riskloom.functions.randomness import seeded_hash, seeded_uniform
 from riskloom.models.training_settings import TrainingSettings
 from riskloom.operators.sampling import ClassCounts
@@ -31,11 +32,14 @@ from riskloom.settings import TRAINING_BLOCK_BYTES
 
 # Only the edges of the bins come from a sample, of about this many rows per class.
 _EDGE_ROWS = 10_000
-# A chunk and the arrays that are derived from it fit a processor cache.
 _CHUNK_ROWS = 16_384
 _LOT_BYTES = 4
-# These bound the counts that a task holds, and those that travel in one row.
+# A node with this share of the rows is crowded, which bounds the bitsets and full counts of a tree.
+_CROWD_SHARE = 1 / 128
+# A task that counts just one level takes more trees, so that loading its block is worth while.
 _TREES_PER_TASK = 10
+_TREES_PER_LEVEL_TASK = 50
+# This bounds the counts that travel in one row.
 _NODES_PER_ROW = 256
 
 # Spark's default lets 64 MiB of chunks go to Python at once, which both sides buffer outside the
@@ -44,12 +48,14 @@ _TRANSFER_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TRANSFER_BYTES = 4 << 20
 
 _CHUNKS = "cells BINARY, lots BINARY"
-_PLACE = ("tree_id", "depth", "first_node")
-_COUNTS = "tree_id BIGINT, depth BIGINT, first_node BIGINT, counts BINARY, tried BINARY"
-_SPLITS = "tree_id BIGINT, depth BIGINT, first_node BIGINT, splits BINARY, sides BINARY"
+_COUNTS = "tree_id BIGINT, first_node BIGINT, counts BINARY"
+_SPLITS = "tree_id BIGINT, depth BIGINT, splits BINARY, sides BINARY"
 _NODES = """tree_id INT, node_id INT, feature_no INT, threshold DOUBLE, left_id INT, right_id INT,
     gain DOUBLE, value DOUBLE"""
 
+# In place of a first node, these mark full counts: of smaller sides, and of the nodes above them.
+_SMALLER_SIDES, _PARENTS = 0, -1
+
 
 def grow_forest(
     rows: DataFrame, counts: ClassCounts, class_weights: Sequence[float], settings: TrainingSettings
@@ -59,16 +65,22 @@ def grow_forest(
         raise ValueError("Trees need at least 2 bins, 1 row per leaf and a depth of 0")
     weights = np.array(class_weights)
     edges = _edges(rows, counts, weights, settings)
-    rules = Rules(
-        edges, weights, settings.bins, settings.max_depth, settings.min_leaf_rows, settings.seed
-    )
+    total = sum(counts.values())
+    shape = settings.bins, settings.max_depth, settings.min_leaf_rows
+    rules = Rules(edges, weights, *shape, settings.seed, math.ceil(total * _CROWD_SHARE))
     spark = rows.sparkSession
     if spark.conf.get(_TRANSFER_KEY, None) is None:
         spark.conf.set(_TRANSFER_KEY, _TRANSFER_BYTES)
-    size = sum(counts.values()) * (len(edges) * rules.cell_type.itemsize + _LOT_BYTES)
+    size = total * (len(edges) * rules.cell_type.itemsize + _LOT_BYTES)
     blocks = math.ceil(size / TRAINING_BLOCK_BYTES.of(spark))
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores * math.ceil(settings.trees / (cores * _TREES_PER_TASK)), settings.trees)
+    # Either way the tasks come in whole waves, so that no cores idle during the last one.
+    if blocks == 1:
+        tasks = min(cores * math.ceil(settings.trees / (cores * _TREES_PER_TASK)), settings.trees)
+    else:
+        tasks = math.ceil(settings.trees / _TREES_PER_LEVEL_TASK)
+        tasks = min(cores * math.ceil(blocks * tasks / cores) // blocks, settings.trees)
+        blocks = cores * math.ceil(blocks * tasks / cores) // tasks
     tree_ids = f"sequence(id, {settings.trees - 1}, {tasks}) AS tree_ids"
     groves = spark.range(tasks, numPartitions=tasks).selectExpr(tree_ids)
 
@@ -79,7 +91,7 @@ def grow_forest(
             splits = _split_at_once(work, rules)
         else:
             splits = _split_by_level(work, rules, settings.trees)
-        return _nodes(splits.repartition(min(cores, tasks), "tree_id"), rules)
+        return _nodes(splits.repartition(min(cores, settings.trees), "tree_id"), rules)
 
     nodes = distil(grow)
     gains = np.zeros((settings.trees, len(edges)))
@@ -122,85 +134,100 @@ def _chunks(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def _split_at_once(work: DataFrame, rules: Rules) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = list(batches)
-        chunks = [chunk for batch in block for chunk in rules.chunks(batch)]
-        for tree_id in block[0]["tree_ids"][0].as_py():
-            multiplier, open_nodes, routes = rules.multiplier(tree_id), 1, []
-            drawn = [Bootstrap(*chunk, multiplier) for chunk in chunks]
+        head = next(batches)
+        block = rules.block(chain([head], batches))
+        for tree_id in head["tree_ids"][0].as_py():
+            descent, open_nodes, above = Descent(block, rules.multiplier(tree_id)), 1, None
             for depth in range(max(rules.max_depth, 1)):
-                counts, tried = rules.level(tree_id, depth, open_nodes)
-                for bootstrap in drawn:
-                    bootstrap.descend(routes)
-                    bootstrap.count_into(counts, tried)
-                level = []
-                for first in range(1, open_nodes + 1, _NODES_PER_ROW):
-                    run = slice(first, first + _NODES_PER_ROW)
-                    splits, sides = rules.best_splits(counts[:, run], tried[:, run])
-                    level.append(splits)
-                    yield histograms.record(tree_id, depth, first, splits=splits, sides=sides)
-                routes = [rules.route(np.concatenate(level))]
-                if not (open_nodes := routes[0][1].max()):
+                if above:
+                    descent.descend(above[0])
+                level = rules.level(tree_id, depth, open_nodes)
+                splits, sides, full = rules.split_level(*level, descent.count_into(*level), above)
+                yield histograms.record(tree_id=tree_id, depth=depth, splits=splits, sides=sides)
+                above = splits, full
+                if not (open_nodes := splits["opens"].sum()):
                     break
 
     return work.mapInArrow(split, _SPLITS)
 
 
 def _split_by_level(work: DataFrame, rules: Rules, trees: int) -> DataFrame:
-    def split(place: tuple, parts: pa.Table) -> pa.Table:
-        tried = np.frombuffer(parts["tried"][0].as_buffer(), np.intp).reshape(rules.tries, -1)
-        counts = np.zeros((*tried.shape, rules.bins, 2), np.int64)
-        for part in parts["counts"]:
-            counts += np.frombuffer(part.as_buffer(), np.int32).reshape(counts.shape)
-        splits, sides = rules.best_splits(counts, tried)
-        keys = (key.as_py() for key in place)
-        return pa.table(histograms.record(*keys, splits=splits, sides=sides))
-
     context = work.sparkSession.sparkContext
     growing, levels = {tree_id: [] for tree_id in range(trees)}, []
     while growing and len(levels) < max(rules.max_depth, 1):
         so_far = context.broadcast(growing)
-        counts = _level_counts(work, rules, so_far).repartition(context.defaultParallelism, *_PLACE)
-        levels.append(materialize(counts.groupBy(*_PLACE).applyInArrow(split, _SPLITS)))
+        counts = _level_counts(work, rules, so_far)
+        if levels:
+            crowded = levels[-1].where("length(full_counts) > 0")
+            counts = counts.union(crowded.selectExpr("tree_id", f"{_PARENTS}L", "full_counts"))
+        by_tree = counts.repartition(context.defaultParallelism, "tree_id")
+        levels.append(materialize(_level_splits(by_tree, rules, so_far)))
         so_far.destroy()
-        found = dict.fromkeys(growing, b"")
-        for row in sorted(levels[-1].drop("sides").collect()):
-            found[row.tree_id] += row.splits
-        latest = {tree_id: np.frombuffer(splits, SPLIT) for tree_id, splits in found.items()}
+        found = levels[-1].select("tree_id", "splits").collect()
+        latest = {tree_id: np.frombuffer(splits, SPLIT) for tree_id, splits in found}
         growing = {
             tree_id: [*growing[tree_id], splits]
             for tree_id, splits in latest.items()
             if splits["opens"].any()
         }
-    return reduce(DataFrame.union, levels)
+    return reduce(DataFrame.union, levels).drop("full_counts")
 
 
 def _level_counts(work: DataFrame, rules: Rules, so_far: Broadcast) -> DataFrame:
     """Each block's counts in the open nodes. ``so_far`` lists each tree's splits by level."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = {}
-        for batch in batches:
-            for tree_id in (so_far.value.keys() & batch["tree_ids"][0].as_py()) - trees.keys():
-                routes = [rules.route(splits) for splits in so_far.value[tree_id]]
-                level = rules.level(tree_id, len(routes), routes[-1][1].max() if routes else 1)
-                trees[tree_id] = rules.multiplier(tree_id), routes, level
-            for multiplier, routes, level in trees.values():
-                for chunk in rules.chunks(batch):
-                    bootstrap = Bootstrap(*chunk, multiplier)
-                    bootstrap.descend(routes)
-                    bootstrap.count_into(*level)
-        for tree_id, (_, routes, (counts, tried)) in trees.items():
-            for first in range(1, tried.shape[1], _NODES_PER_ROW):
-                run = slice(first, first + _NODES_PER_ROW)
-                place = tree_id, len(routes), first
-                yield histograms.record(*place, counts=counts[:, run], tried=tried[:, run])
+        if (head := next(batches, None)) is None:
+            return
+        block = rules.block(chain([head], batches))
+        for tree_id in so_far.value.keys() & head["tree_ids"][0].as_py():
+            descent, open_nodes = Descent(block, rules.multiplier(tree_id)), 1
+            for splits in so_far.value[tree_id]:
+                descent.descend(splits)
+                open_nodes = splits["opens"].sum()
+            counts, tried = rules.level(tree_id, len(so_far.value[tree_id]), open_nodes)
+            parts = {_SMALLER_SIDES: descent.count_into(counts, tried)}
+            for first in range(1, open_nodes + 1, _NODES_PER_ROW):
+                parts[first] = counts[:, first : first + _NODES_PER_ROW]
+            for first, part in parts.items():
+                narrow = part.astype(np.int32)
+                yield histograms.record(tree_id=tree_id, first_node=first, counts=narrow)
 
     return work.mapInArrow(count, _COUNTS)
 
 
+def _level_splits(block_counts: DataFrame, rules: Rules, so_far: Broadcast) -> DataFrame:
+    """Each tree's next splits. The counts of its blocks are added up as they stream in."""
+
+    def split(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        tree_id = key[0].as_py()
+        earlier, full = so_far.value[tree_id], {_SMALLER_SIDES: 0, _PARENTS: np.zeros(0, np.int64)}
+        open_nodes = earlier[-1]["opens"].sum() if earlier else 1
+        counts, tried = rules.level(tree_id, len(earlier), open_nodes)
+        for batch in batches:
+            for first, part in zip(batch["first_node"].to_pylist(), batch["counts"]):
+                part = np.frombuffer(part.as_buffer(), np.int64 if first == _PARENTS else np.int32)
+                if first == _PARENTS:
+                    full[first] = part.copy()
+                elif first == _SMALLER_SIDES:
+                    full[first] += part.astype(np.int64)
+                else:
+                    run = counts[:, first : first + _NODES_PER_ROW]
+                    run += part.reshape(run.shape)
+        above = (earlier[-1], full[_PARENTS]) if earlier else None
+        splits, sides, kept = rules.split_level(counts, tried, full[_SMALLER_SIDES], above)
+        yield histograms.record(
+            tree_id=tree_id, depth=len(earlier), splits=splits, sides=sides, full_counts=kept
+        )
+
+    return block_counts.groupBy("tree_id").applyInArrow(split, f"{_SPLITS}, full_counts BINARY")
+
+
 def _nodes(splits: DataFrame, rules: Rules) -> DataFrame:
     def build(parts: pa.Table) -> pa.Table:
-        parts = parts.sort_by([(name, "ascending") for name in _PLACE])
+        parts = parts.sort_by("depth")
         found, sides = (b"".join(parts[name].to_pylist()) for name in ("splits", "sides"))
         nodes = rules.nodes(
             np.frombuffer(found, SPLIT), np.frombuffer(sides, np.int64).reshape(-1, 2, 2)
