@@ -16,6 +16,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WALK_CELLS = 32_768
 _DISTANCE_CELLS = 262_144
 
+# So many rows meet so many thresholds at once. NumPy compares shorter runs of rows far more slowly.
+_WALK_ROWS = 5_000
+_THRESHOLDS = 128
+
+# The first levels of a tree are its crown. A row's path through them fits one byte.
+_CROWN_LEVELS = 8
+
 # Generous bound on the relative error of a squared distance computed by matrix product.
 _PRODUCT_ERROR = 1e-12
 
@@ -27,25 +34,73 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def with_crowns(trees: dict) -> dict:
+    """Add the trees' first levels as complete binary trees, which take a few KiB per tree.
+
+    ``tests`` are their distinct thresholds by feature, ``crown`` numbers the test of each place
+    level by level, and ``exits`` is the node to which each path leads.
+    """
+    exits, children = trees["roots"][None], trees["children"].reshape(-1, 2)
+    levels = [exits[:0]]
+    for _ in range(min(trees["depth"], _CROWN_LEVELS)):
+        levels.append(exits)
+        exits = np.concatenate([children[exits, 0], children[exits, 1]])
+    nodes, places = np.unique(np.concatenate(levels), return_inverse=True)
+    thresholds = np.where(children[nodes, 0] == nodes, np.inf, trees["number"][nodes])
+    features, tests, test_no = trees["feature"][nodes], [], np.zeros(len(nodes), np.int32)
+    for feature in np.unique(features):
+        own = features == feature
+        distinct, numbers = np.unique(thresholds[own], return_inverse=True)
+        test_no[own] = sum(len(run) for _, run in tests) + numbers
+        runs = np.split(distinct, range(_THRESHOLDS, len(distinct), _THRESHOLDS))
+        tests += [(feature, run) for run in runs]
+    crown = np.split(test_no[places], np.cumsum(list(map(len, levels))))[1:-1]
+    return trees | {"tests": tests, "crown": crown, "exits": exits.T.copy()}
+
+
 def add_leaf_values(total: np.ndarray, matrix: np.ndarray, trees: dict) -> np.ndarray:
     """Walk every row down every tree, a level at a time, and add up the leaves it reaches.
 
-    A leaf is its own child, and holds its value where a split holds its threshold.
+    A leaf is its own child, and holds its value where a split holds its threshold. The trees come
+    from :func:`with_crowns`, and each test of their crowns is made once for all of them.
     """
-    cells = np.ascontiguousarray(matrix.T).ravel()
-    rows, row_count = np.arange(len(matrix)), np.intp(len(matrix))
-    step = max(1, _WALK_CELLS // len(matrix))
-    for first in range(0, len(trees["roots"]), step):
-        node = trees["roots"][first : first + step, None]
-        for _ in range(trees["depth"]):
-            value = cells.take(trees["feature"].take(node) * row_count + rows)
-            side = value > trees["number"].take(node)
-            node = trees["children"].take(2 * node + side).astype(np.intp)
-        for leaves in trees["number"].take(node):
-            total = total + leaves
+    total = total.copy()
+    for start in range(0, len(matrix), _WALK_ROWS):
+        sums, columns = total[start:][:_WALK_ROWS], matrix[start:][:_WALK_ROWS].T.copy()
+        above = [np.packbits(columns[no] > run[:, None], axis=1) for no, run in trees["tests"]]
+        above = np.concatenate(above) if above else None
+        rows, row_count = np.arange(len(sums)), np.intp(len(sums))
+        step = _WALK_CELLS // len(sums)
+        for first in range(0, len(trees["roots"]), step):
+            node = _below_crowns(trees, slice(first, first + step), above, len(sums))
+            for _ in range(trees["depth"] - len(trees["crown"])):
+                places = trees["feature"].take(node, mode="clip") * row_count
+                places += rows
+                side = columns.take(places) > trees["number"].take(node, mode="clip")
+                node += node
+                node += side
+                node[:] = trees["children"].take(node, mode="clip")
+            for leaves in trees["number"].take(node, mode="clip"):
+                sums += leaves
     return total
 
 
+def _below_crowns(trees: dict, some: slice, above: np.ndarray | None, rows: int) -> np.ndarray:
+    """Each row's node below the crowns of some trees. Rows pass through a crown as bitsets."""
+    exits = trees["exits"][some]
+    paths = np.zeros((len(exits), rows), np.uint8)
+    members = np.empty((exits.shape[1], len(exits), (rows + 7) // 8), np.uint8)
+    members[0] = 255
+    for tests in trees["crown"]:
+        left, right = members[: len(tests)], members[len(tests) : 2 * len(tests)]
+        above.take(tests[:, some], axis=0, mode="clip", out=right)
+        right &= left
+        left ^= right
+        paths += np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=rows) * len(tests)
+    firsts = np.arange(0, exits.size, exits.shape[1])[:, None]
+    return exits.astype(np.intp).take(firsts + paths, mode="clip")
+
+
 def grow_isolation_tree(matrix: np.ndarray, max_depth: int, seed: list[int]) -> list[dict]:
     """Split a sample at random until its rows are alone or alike (Liu, Ting and Zhou, 2008)."""
     random = np.random.default_rng(seed)

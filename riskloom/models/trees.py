@@ -16,6 +16,8 @@ from riskloom.settings import FOREST_BYTES
 
 # A node in a task's memory: a double, two 32-bit children and a 16-bit feature number.
 _NODE_BYTES = 18
+# A task also holds a bitset per split in the trees' first levels, which this bounds.
+_TREES_PER_STAND = 400
 
 
 class Trees:
@@ -46,6 +48,7 @@ class Trees:
     def _stands(self) -> list[range]:
         trees, most_nodes = self.nodes.selectExpr("max(tree_id) + 1", "max(node_id) + 1").first()
         step = max(FOREST_BYTES.of(self.nodes.sparkSession) // (most_nodes * _NODE_BYTES), 1)
+        step = min(step, _TREES_PER_STAND)
         return [range(first, min(first + step, trees)) for first in range(0, trees, step)]
 
     @cached_property
@@ -72,7 +75,7 @@ class Trees:
             "number": node["number"],
             "children": np.column_stack([root + node["left_id"], root + node["right_id"]]).ravel(),
         }
-        return self.nodes.sparkSession.sparkContext.broadcast(arrays)
+        return self.nodes.sparkSession.sparkContext.broadcast(vectors.with_crowns(arrays))
 
 
 def _walked(rows: DataFrame, total: str, arrays: Broadcast) -> DataFrame:
