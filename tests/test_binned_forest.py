@@ -8,6 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from riskloom.functions.histograms import Bootstrap, Rules, bin_edges
 from riskloom.functions.randomness import seeded_hash
+from riskloom.models import binned_forest
 from riskloom.models.binned_forest import grow_forest
 from riskloom.models.random_forest import RandomForest
 from riskloom.models.training_settings import TrainingSettings
@@ -32,6 +33,24 @@ def test_a_large_table_gives_the_same_trees_in_one_block_and_in_many(spark, monk
     assert roc_auc(*zip(*tuples(unseen.select("is_fraud", "fraud_probability")))) > 0.97
 
 
+def test_a_level_of_many_trees_takes_one_wave_of_tasks(spark, monkeypatch):
+    split_by_level, tasks = binned_forest._split_by_level, []
+
+    def noting_tasks(work, *others):
+        tasks.append(work.rdd.getNumPartitions())
+        return split_by_level(work, *others)
+
+    monkeypatch.setattr(binned_forest, "_split_by_level", noting_tasks)
+    # The later partitions are empty, and so is their block.
+    rows = generated(spark, 20_000).where("row_id < 5000")
+    arguments = rows, class_counts(rows), [1.0, 9.0], TrainingSettings(trees=50, max_depth=4)
+    nodes, _ = grow_forest(*arguments)
+    with configured(spark, {TRAINING_BLOCK_BYTES.key: 20_000}):
+        in_blocks, _ = grow_forest(*arguments)
+    assert by_tree(in_blocks) == by_tree(nodes)
+    assert len(tasks) == 1 and tasks[0] <= max(spark.sparkContext.defaultParallelism, 2)
+
+
 @pytest.mark.parametrize("bins", [8, 200])
 def test_splits_leaves_and_importances_follow_their_definitions(spark, bins):
     rng = np.random.default_rng(21)
