@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from riskloom.functions import histograms
 from riskloom.functions.histograms import Block, Bootstrap, Descent, Rules, bin_edges
 
 ROWS = 20_003
@@ -66,3 +67,34 @@ def test_a_value_on_an_edge_falls_into_the_lower_bin():
     matrix = np.array([[-np.inf, 7], [1, 7], [1.5, 7], [2, 7], [3, 7], [np.nan, 7]])
     cells = rules.cells(matrix, np.array([0, 1, 0, 1, 0, 1])).reshape(matrix.shape)
     assert cells.tolist() == [[0, 0], [1, 1], [2, 0], [3, 1], [4, 0], [5, 1]]
+
+
+def assert_exact_full_counts(block, chosen):
+    multiplier = np.uint32(2_654_435_761)
+    members = np.packbits(np.pad(chosen, (0, -len(chosen) % 64)), bitorder="little").view("<u8")
+    drawn = Bootstrap(block.cells, block.lots, multiplier, np.flatnonzero(chosen))
+    columns = block.cells[drawn.starts.repeat(drawn.draws)].T
+    expected = [np.bincount(own, minlength=2 * block.bins).reshape(-1, 2) for own in columns]
+    assert np.array_equal(block.full_counts(members, multiplier), expected)
+
+
+@pytest.mark.parametrize("share", [0, 0.002, 0.012, 0.05, 1])
+def test_features_that_go_together_share_one_table_and_keep_their_counts(share):
+    rng = np.random.default_rng(34)
+    hour, amount, label = (rng.integers(top, size=200_003) for top in (24, 32, 2))
+    bins = np.column_stack([hour, amount, hour < 6, amount // 4, hour * 7 % 24, 31 - amount])
+    bins[-500:] = rng.integers(32, size=(500, 6))
+    cells = (2 * bins + label[:, None]).astype(np.uint8)
+    bundles = histograms.feature_bundles(cells[:20_000])
+    assert list(map(sorted, bundles)) == [[0, 1, 2, 3, 4, 5]]
+    block = Block(cells, rng.integers(2**32, size=len(cells), dtype=np.uint32), 32, bundles)
+    assert_exact_full_counts(block, rng.random(len(cells)) < share)
+
+
+@pytest.mark.parametrize("bins", [32, 200])
+def test_a_bundle_with_very_many_combinations_still_counts_exactly(bins):
+    rng = np.random.default_rng(35)
+    cells = 2 * rng.integers(bins, size=(90_000, 5)) + rng.integers(2, size=(90_000, 1))
+    lots = rng.integers(2**32, size=len(cells), dtype=np.uint32)
+    block = Block(cells.astype(np.min_scalar_type(2 * bins)), lots, bins, [(4, 0, 2, 1), (3,)])
+    assert_exact_full_counts(block, np.ones(len(cells), bool))
