@@ -1,6 +1,6 @@
 """Growing a random forest on a large table, from counts over rows of one byte per feature.
 
-The rows are binned once and stored in chunks, which are never shuffled. A task sets one bounded
+The rows are binned once and stored in chunks, dealt evenly over blocks. A task sets one bounded
 block of chunks against one grove of some trees, and counts the rows in their open nodes. Spark
 adds up the counts of all blocks by tree and chooses the splits, a level of all trees at a time.
 So every tree is grown on a bootstrap of all rows, and only splits pass through the driver.
@@ -39,7 +39,7 @@ _LOT_BYTES = 4
 _CROWD_SHARE = 1 / 128
 # A task that counts just one level takes more trees, so that loading its block is worth while.
 _TREES_PER_TASK = 25
-_TREES_PER_LEVEL_TASK = 50
+_TREES_PER_LEVEL_TASK = 100
 # This bounds the counts that travel in one row.
 _NODES_PER_ROW = 256
 
@@ -77,13 +77,14 @@ def grow_forest(
         tasks = min(cores * math.ceil(settings.trees / (cores * _TREES_PER_TASK)), settings.trees)
     else:
         tasks = math.ceil(settings.trees / _TREES_PER_LEVEL_TASK)
-        tasks = min(cores * math.ceil(blocks * tasks / cores) // blocks, settings.trees)
+        # Every grove loads all rows at every level, so spare cores get further blocks instead.
         blocks = cores * math.ceil(blocks * tasks / cores) // tasks
     tree_ids = f"sequence(id, {settings.trees - 1}, {tasks}) AS tree_ids"
     groves = spark.range(tasks, numPartitions=tasks).selectExpr(tree_ids)
 
     def grow() -> DataFrame:
-        chunks = materialize(_chunks(rows, rules)).coalesce(blocks)
+        chunks = _chunks(rows, rules)
+        chunks = materialize(chunks if blocks == 1 else chunks.repartition(blocks)).coalesce(blocks)
         work = chunks.crossJoin(groves.hint("shuffle_replicate_nl"))
         if blocks == 1:
             splits = _split_at_once(work, rules)

@@ -129,3 +129,18 @@ def test_a_tree_that_cannot_be_split_is_one_leaf(spark, features, label, depth,
     (leaf,) = nodes.collect()
     assert leaf.left_id is None and leaf.value == pytest.approx(value, abs=0.02)
     assert not importances.any()
+
+
+def test_one_large_partition_is_dealt_over_the_blocks_and_loaded_once_a_level(spark, monkeypatch):
+    split_by_level, loaded = binned_forest._split_by_level, []
+
+    def noting_rows(work, *others):
+        chunks = work.selectExpr("spark_partition_id() AS task", "length(lots) DIV 4 AS size")
+        loaded.extend(size for _, size in chunks.groupBy("task").sum("size").collect())
+        return split_by_level(work, *others)
+
+    monkeypatch.setattr(binned_forest, "_split_by_level", noting_rows)
+    rows = generated(spark, 80_000).coalesce(1)
+    with configured(spark, {TRAINING_BLOCK_BYTES.key: 200_000}):
+        grow_forest(rows, class_counts(rows), [1.0, 9.0], TrainingSettings(trees=4, max_depth=1))
+    assert sum(loaded) == 80_000 and max(loaded) <= 40_000
