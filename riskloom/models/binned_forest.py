@@ -28,7 +28,7 @@ from riskloom.functions.histograms import SPLIT, Descent, Rules
 from riskloom.functions.randomness import seeded_hash, seeded_uniform
 from riskloom.models.training_settings import TrainingSettings
 from riskloom.operators.sampling import ClassCounts
-from riskloom.runtime import distil, materialize
+from riskloom.runtime import distil, materialize, materialize_wide
 from riskloom.settings import TRAINING_BLOCK_BYTES
 
 # Only the bins' edges and the features' bundles come from a sample, of about so many rows a class.
@@ -84,8 +84,8 @@ def grow_forest(
 
     def grow() -> DataFrame:
         chunks = _chunks(rows, rules)
-        chunks = materialize(chunks if blocks == 1 else chunks.repartition(blocks)).coalesce(blocks)
-        work = chunks.crossJoin(groves.hint("shuffle_replicate_nl"))
+        stored = materialize_wide(chunks if blocks == 1 else chunks.repartition(blocks))
+        work = stored.coalesce(blocks).crossJoin(groves.hint("shuffle_replicate_nl"))
         if blocks == 1:
             splits = _split_at_once(work, rules)
         else:

@@ -14,7 +14,7 @@ from riskloom.models.random_forest import ArrangedRows, RandomForest, RandomFore
 from riskloom.models.stages import Unfitted
 from riskloom.models.training_settings import DEFAULT_TRAINING, TrainingSettings
 from riskloom.operators.oversampling import balanced_training_set, synthetic_frauds
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import concurrently, materialize_wide
 from riskloom.sources.folders import read_settings, write_settings
 
 TOP_FEATURES = 15
@@ -26,7 +26,7 @@ def training_examples(rows: DataFrame, settings: TrainingSettings = DEFAULT_TRAI
     if not settings.oversample:
         return training
     synthetic = synthetic_frauds(training, settings.seed, settings.exact_neighbours)
-    return materialize(balanced_training_set(training, synthetic))
+    return materialize_wide(balanced_training_set(training, synthetic))
 
 
 def ranked_features(
@@ -93,7 +93,7 @@ class HybridModel(Model):
 
     def outputs(self, rows: DataFrame) -> DataFrame:
         """The outputs in place of the features, computed once since blending reads them twice."""
-        return materialize(self.transform(rows).drop("features"))
+        return materialize_wide(self.transform(rows).drop("features"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         concurrently(

@@ -20,7 +20,7 @@ from riskloom.operators.cleaning import conform_inputs
 from riskloom.operators.evaluation import Thresholds, class_name, confusion_matrix
 from riskloom.operators.scores import blend_scores
 from riskloom.plans.training import Training, fit_payments, prepare_cards
-from riskloom.runtime import concurrently, materialize, scratch_scope
+from riskloom.runtime import concurrently, materialize_wide, scratch_scope
 from riskloom.sources.folders import StoredTable, publish
 from riskloom.sources.readers import Source, read_cards, read_payments
 
@@ -48,7 +48,7 @@ def diagnose_cards(
     """Train on card payments, write one table per chart, and return all their points."""
     state, rows = prepare_cards(read_cards(spark, source), settings)
     forest = RandomForest(settings).fit(training_examples(rows, settings))
-    scores = materialize(forest.transform(rows).drop("features"))
+    scores = materialize_wide(forest.transform(rows).drop("features"))
     ranked = ranked_features(spark, state.feature_columns, forest, TOP_FEATURES)
     return publish_charts(spark, output, _model_charts(ranked, scores, "fraud_probability"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from riskloom.storage import Location
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 _FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_METHOD_BYTES_KEY = "spark.sql.codegen.hugeMethodLimit"
+_METHOD_BYTES = 5_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,6 +33,9 @@ SESSION_DEFAULTS = {
 
 _setup_lock = threading.RLock()
 
+# How many running computations of each session rely on the limit to the size of methods.
+_wide_jobs: Counter[SparkSession] = Counter()
+
 # The intermediate results made within the innermost scratch scope, if one is open.
 _scratch: ContextVar[list[Location] | None] = ContextVar("scratch", default=None)
 
@@ -116,6 +122,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_wide(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, where the computation may pack dozens of columns into an array.
+
+    Spark would fuse that into one huge method, which runs several times slower for the many seconds
+    that the JVM needs to compile it. So methods are limited meanwhile, unless the session has a
+    limit of its own.
+    """
+    spark = rows.sparkSession
+    with _setup_lock:
+        if limiting := _wide_jobs[spark] or spark.conf.get(_METHOD_BYTES_KEY, None) is None:
+            spark.conf.set(_METHOD_BYTES_KEY, _METHOD_BYTES)
+            _wide_jobs[spark] += 1
+    if not limiting:
+        return materialize(rows)
+    try:
+        return materialize(rows)
+    finally:
+        with _setup_lock:
+            _wide_jobs[spark] -= 1
+            if not _wide_jobs[spark]:
+                del _wide_jobs[spark]
+                spark.conf.unset(_METHOD_BYTES_KEY)
+
+
 def distil(compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialise what ``compute`` returns, and remove the intermediate results that it made."""
     outside = copy_context()
