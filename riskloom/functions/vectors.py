@@ -35,10 +35,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def with_crowns(trees: dict) -> dict:
-    """Add the trees' first levels as complete binary trees, which take a few KiB per tree.
+    """Lay trees out for walking, with their first levels as complete binary trees.
 
-    ``tests`` are their distinct thresholds by feature, ``crown`` numbers the test of each place
-    level by level, and ``exits`` is the node to which each path leads.
+    In ``trees`` a leaf is its own child, and holds its value where a split holds its threshold.
+    ``tests`` are the crowns' distinct thresholds by feature, ``crown`` numbers the test of each
+    place level by level, and ``exits`` is the node to which each path leads.
     """
     exits, children = trees["roots"][None], trees["children"].reshape(-1, 2)
     levels = [exits[:0]]
@@ -55,36 +56,77 @@ def with_crowns(trees: dict) -> dict:
         runs = np.split(distinct, range(_THRESHOLDS, len(distinct), _THRESHOLDS))
         tests += [(feature, run) for run in runs]
     crown = np.split(test_no[places], np.cumsum(list(map(len, levels))))[1:-1]
-    return trees | {"tests": tests, "crown": crown, "exits": exits.T.copy()}
+    return _in_words(trees, exits.T) | {"tests": tests, "crown": crown}
+
+
+def _in_words(trees: dict, exits: np.ndarray) -> dict:
+    """Number the nodes so that a right child follows the left one, and pack each into a word.
+
+    From the lowest bit up a word holds the feature, the complement of the threshold's rank among
+    the feature's ``cuts``, and the left child. Adding the rank of a row's value then carries over
+    into the child just if the row goes right. A leaf leads to itself and never carries.
+    """
+    children = trees["children"].reshape(-1, 2)
+    splits = np.flatnonzero(children[:, 0] != np.arange(len(children)))
+    order = np.append(trees["roots"], children[splits])
+    new_id = np.zeros(len(children), np.intp)
+    new_id[order] = np.arange(len(order))
+    features, cuts, ranks = trees["feature"][splits], {}, np.zeros(len(splits), np.int64)
+    for feature in np.unique(features).tolist():
+        own = features == feature
+        cuts[feature], ranks[own] = np.unique(trees["number"][splits[own]], return_inverse=True)
+    feature_bits = max(cuts, default=0).bit_length()
+    rank_bits = max(map(len, cuts.values()), default=0).bit_length()
+    words = new_id[children[:, 0]] << (feature_bits + rank_bits)
+    words[splits] |= ((2**rank_bits - 1 - ranks) << feature_bits) | features
+    return {
+        "depth": trees["depth"],
+        "cuts": cuts,
+        "bits": (feature_bits, feature_bits + rank_bits),
+        "words": words[order],
+        "values": trees["number"][order],
+        "exits": np.ascontiguousarray(new_id[exits]),
+    }
 
 
 def add_leaf_values(total: np.ndarray, matrix: np.ndarray, trees: dict) -> np.ndarray:
     """Walk every row down every tree, a level at a time, and add up the leaves it reaches.
 
-    A leaf is its own child, and holds its value where a split holds its threshold. The trees come
-    from :func:`with_crowns`, and each test of their crowns is made once for all of them.
+    The trees come from :func:`with_crowns`. Each test of their crowns is made once for all of
+    them, and a level below takes one look at the node and one at the row.
     """
-    total = total.copy()
+    total, (feature_bits, test_bits) = total.copy(), trees["bits"]
+    lower_levels = trees["depth"] - len(trees["crown"])
     for start in range(0, len(matrix), _WALK_ROWS):
         sums, columns = total[start:][:_WALK_ROWS], matrix[start:][:_WALK_ROWS].T.copy()
         above = [np.packbits(columns[no] > run[:, None], axis=1) for no, run in trees["tests"]]
         above = np.concatenate(above) if above else None
-        rows, row_count = np.arange(len(sums)), np.intp(len(sums))
+        ranks = _ranks(columns, trees) if lower_levels else None
+        firsts = np.arange(len(sums)) * len(columns)
         step = _WALK_CELLS // len(sums)
-        for first in range(0, len(trees["roots"]), step):
+        for first in range(0, len(trees["exits"]), step):
             node = _below_crowns(trees, slice(first, first + step), above, len(sums))
-            for _ in range(trees["depth"] - len(trees["crown"])):
-                places = trees["feature"].take(node, mode="clip") * row_count
-                places += rows
-                side = columns.take(places) > trees["number"].take(node, mode="clip")
-                node += node
-                node += side
-                node[:] = trees["children"].take(node, mode="clip")
-            for leaves in trees["number"].take(node, mode="clip"):
+            word = np.empty_like(node)
+            for _ in range(lower_levels):
+                trees["words"].take(node, mode="clip", out=word)
+                places = np.bitwise_and(word, 2**feature_bits - 1, out=node)
+                places += firsts
+                word += ranks.take(places, mode="clip")
+                np.right_shift(word, test_bits, out=node)
+            for leaves in trees["values"].take(node, mode="clip"):
                 sums += leaves
     return total
 
 
+def _ranks(columns: np.ndarray, trees: dict) -> np.ndarray:
+    """Row by row, how many of a feature's cuts lie below its value, at their place in a word."""
+    feature_bits, test_bits = trees["bits"]
+    ranks = np.zeros(columns.shape[::-1], np.min_scalar_type(-(2**test_bits)))
+    for no, cuts in trees["cuts"].items():
+        ranks[:, no] = cuts.searchsorted(np.fmax(columns[no], -np.inf)) << feature_bits
+    return ranks
+
+
 def _below_crowns(trees: dict, some: slice, above: np.ndarray | None, rows: int) -> np.ndarray:
     """Each row's node below the crowns of some trees. Rows pass through a crown as bitsets."""
     exits = trees["exits"][some]
@@ -98,7 +140,7 @@ def _below_crowns(trees: dict, some: slice, above: np.ndarray | None, rows: int)
         left ^= right
         paths += np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=rows) * len(tests)
     firsts = np.arange(0, exits.size, exits.shape[1])[:, None]
-    return exits.astype(np.intp).take(firsts + paths, mode="clip")
+    return exits.take(firsts + paths, mode="clip")
 
 
 def grow_isolation_tree(matrix: np.ndarray, max_depth: int, seed: list[int]) -> list[dict]:

@@ -59,3 +59,15 @@ def test_very_many_small_trees_all_count(spark):
     nodes = spark.range(901).selectExpr("int(id) tree_id", "0 node_id", "double(id) value", *absent)
     rows = spark.sql("SELECT array(1D) AS features")
     assert Trees(nodes, 2).with_mean_leaf_value(rows, "mean").first()["mean"] == 450
+
+
+def test_a_node_below_the_crown_is_one_word_that_also_routes_undefined_values():
+    rng = np.random.default_rng(34)
+    trees = random_trees(rng, 10, 13, 4)
+    laid_out = with_crowns(trees)
+    assert laid_out["words"].nbytes == 8 * len(trees["number"])
+    values = [np.nan, -np.inf, np.inf, -0.0, 1, np.nextafter(1, 2), np.nextafter(3, 2), 3]
+    matrix, expected = rng.choice(values, size=(400, 5)), np.zeros(400)
+    for root in trees["roots"]:
+        expected += [leaf_value(trees, root, row) for row in matrix]
+    assert np.array_equal(add_leaf_values(np.zeros(400), matrix, laid_out), expected)
