@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -46,6 +46,8 @@ _JOINT_ROWS = 1_536
 _COMBINATIONS = 4_096
 # One word in so many tells how dense a bitset is, and so which way of listing it is the fastest.
 _PROBE_STEP = 61
+# The bytes that tell thin nodes apart while they are listed together, those with fewest bits first.
+_TAGS = sorted(range(1, 256), key=int.bit_count)
 
 # How often a bootstrap draws a row, for each 16-bit number: Poisson with mean 1.
 _DRAWS = np.searchsorted(
@@ -198,14 +200,20 @@ class Bootstrap:
 
     def descend(self, routes: Sequence[Route]) -> None:
         """Move down a level per route. Rows in leaves are let go once they are a fair share."""
-        for features, last_cells, children in routes:
-            right = self._cells_of(features) > last_cells.take(self.nodes, mode="clip")
-            self.nodes = children.take(2 * self.nodes + right, mode="clip")
+        for route in routes:
+            self._follow(route)
             if np.count_nonzero(self.nodes) < 0.85 * len(self.nodes):
-                staying = np.flatnonzero(self.nodes > 0)
-                self.starts, self.draws, self.nodes = (
-                    own.take(staying, mode="clip") for own in (self.starts, self.draws, self.nodes)
-                )
+                self._keep(np.flatnonzero(self.nodes > 0))
+
+    def catch_up(self, routes: Sequence[Route], depths: np.ndarray) -> None:
+        """Move each row from its own depth to the end of the routes, which start at the root."""
+        self._gather()
+        self._keep(order := depths.argsort(kind="stable"))
+        levels = np.arange(len(routes), dtype=depths.dtype)
+        for route, end in zip(routes, depths.searchsorted(levels, "right", order)):
+            if end:
+                self._follow(route, end)
+        self._keep(np.flatnonzero(self.nodes > 0))
 
     def count_into(self, counts: np.ndarray, tried: np.ndarray) -> None:
         """Add the draws to ``counts``, which runs by tried feature, node, bin and label."""
@@ -213,15 +221,69 @@ class Bootstrap:
         for own_counts, features in zip(counts, tried):
             np.add.at(own_counts.ravel(), first + self._cells_of(features), draws)
 
-    def _cells_of(self, features: np.ndarray) -> np.ndarray:
+    def _follow(self, route: Route, end: int | None = None) -> None:
+        (features, last_cells, children), nodes = route, self.nodes[:end]
+        sides = nodes + nodes
+        sides += self._cells_of(features, end) > last_cells.take(nodes, mode="clip")
+        children.take(sides, mode="clip", out=nodes)
+
+    def _keep(self, rows: np.ndarray) -> None:
+        self.starts, self.draws, self.nodes = (
+            own.take(rows, mode="clip") for own in (self.starts, self.draws, self.nodes)
+        )
+
+    def _gather(self) -> None:
         if not self._gathered:
             self.cells = self.cells.take(self.starts, axis=0, mode="clip")
             self.starts, self._gathered = np.arange(0, self.cells.size, self.cells.shape[1]), True
-        places = features.take(self.nodes, mode="clip")
-        places += self.starts
+
+    def _cells_of(self, features: np.ndarray, end: int | None = None) -> np.ndarray:
+        self._gather()
+        places = features.take(self.nodes[:end], mode="clip")
+        places += self.starts[:end]
         return self.cells.take(places, mode="clip")
 
 
+class ThinNodes:
+    """Lists the rows of many nodes in one sweep. Eight bitsets spell the tag of each row's node."""
+
+    def __init__(self, block: Block) -> None:
+        self._block, self._count, self._planes = block, 0, []
+        self._depths, self._nodes = np.zeros(256, np.uint16), np.zeros(256, np.intp)
+
+    @property
+    def full(self) -> bool:
+        return self._count == len(_TAGS)
+
+    def add(self, depth: int, node: int, members: np.ndarray) -> None:
+        """Take over a node's bitset."""
+        tag, self._count = _TAGS[self._count], self._count + 1
+        self._depths[tag], self._nodes[tag] = depth, node
+        for bit, plane in enumerate(self._planes):
+            if (tag >> bit) & 1:
+                plane |= members
+        if tag.bit_count() == 1:
+            self._planes.append(members)
+
+    def listed(self, multiplier: np.uint32, routes: Sequence[Route]) -> Iterator[Bootstrap]:
+        """The rows that are still in open nodes at the end of the routes, a piece at a time."""
+        if not self._planes:
+            return
+        members = reduce(np.bitwise_or, self._planes)
+        found = int(np.bitwise_count(members).sum())
+        for words in _pieces(len(members), len(members) * 3 * _PIECE_ROWS // (found + 1) + 1):
+            piece, rows = slice(64 * words.start, 64 * words.stop), _rows_in(members[words])
+            tags = _flags(self._planes[-1][words])
+            for plane in self._planes[-2::-1]:
+                tags += tags
+                tags += _flags(plane[words])
+            tags = tags.take(rows, mode="clip").astype(np.intp)
+            source = self._block.cells[piece], self._block.lots[piece], multiplier
+            listed = Bootstrap(*source, rows, self._nodes.take(tags, mode="clip"))
+            listed.catch_up(routes, self._depths.take(tags, mode="clip"))
+            yield listed
+
+
 class Descent:
     """A block's rows on their way down one tree: as bitsets in crowded nodes, and else listed."""
 
@@ -402,6 +464,44 @@ class Rules:
         return 2 * apart**2 / np.maximum(scale, sys.float_info.min)
 
 
+def count_level(
+    block: Block,
+    multiplier: np.uint32,
+    levels: Sequence[np.ndarray],
+    counts: np.ndarray,
+    tried: np.ndarray,
+) -> np.ndarray:
+    """Count as a :class:`Descent` would after the splits of these levels, without stops on the way.
+
+    One branch is followed at a time, so its bitset stays in the cache. Those that have ended in
+    leaves are not followed at all.
+    """
+    if not levels:
+        return Descent(block, multiplier).count_into(counts, tried)
+    routes, growing = list(map(_route, levels)), [np.arange(counts.shape[1]) > 0]
+    for _, _, children in reversed(routes):
+        growing.insert(0, growing[0][children].any(axis=1))
+    pending, thin, full = [(0, 1, block.drawn(multiplier))], ThinNodes(block), {}
+    while pending:
+        depth, node, members = pending.pop()
+        feature, last_bin, _, crowded, smaller = levels[depth][node - 1].item()
+        if not crowded:
+            thin.add(depth, node, members)
+        else:
+            sides = block.parted(members, feature, last_bin)
+            if depth + 1 == len(levels):
+                full[node] = block.full_counts(sides[smaller], multiplier)
+            else:
+                for child, side in zip(routes[depth][2][node].tolist(), sides):
+                    if growing[depth + 1][child]:
+                        pending.append((depth + 1, child, side))
+        if thin.full or not pending:
+            for listed in thin.listed(multiplier, routes):
+                listed.count_into(counts, tried)
+            thin = ThinNodes(block)
+    return np.array([full[node] for node in sorted(full)], np.int64)
+
+
 def record(**fields: int | np.ndarray) -> pa.RecordBatch:
     """One row of whole numbers and of the bytes of arrays."""
     values = (own.tobytes() if isinstance(own, np.ndarray) else own for own in fields.values())
@@ -481,7 +581,11 @@ def _rows_in(members: np.ndarray) -> np.ndarray:
 
 
 def _ones(bitset: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.unpackbits(bitset.view(np.uint8), bitorder="little").view(bool))
+    return np.flatnonzero(_flags(bitset).view(bool))
+
+
+def _flags(bitset: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bitset.view(np.uint8), bitorder="little")
 
 
 def _pieces(count: int, size: int = _PIECE_ROWS) -> list[slice]:

@@ -185,12 +185,11 @@ def _level_counts(work: DataFrame, rules: Rules, so_far: Broadcast) -> DataFrame
             return
         block = rules.block(chain([head], batches))
         for tree_id in so_far.value.keys() & head["tree_ids"][0].as_py():
-            descent, open_nodes = Descent(block, rules.multiplier(tree_id)), 1
-            for splits in so_far.value[tree_id]:
-                descent.descend(splits)
-                open_nodes = splits["opens"].sum()
-            counts, tried = rules.level(tree_id, len(so_far.value[tree_id]), open_nodes)
-            parts = {_SMALLER_SIDES: descent.count_into(counts, tried)}
+            earlier = so_far.value[tree_id]
+            open_nodes = earlier[-1]["opens"].sum() if earlier else 1
+            counts, tried = rules.level(tree_id, len(earlier), open_nodes)
+            full = histograms.count_level(block, rules.multiplier(tree_id), earlier, counts, tried)
+            parts = {_SMALLER_SIDES: full}
             for first in range(1, open_nodes + 1, _NODES_PER_ROW):
                 parts[first] = counts[:, first : first + _NODES_PER_ROW]
             for first, part in parts.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -98,3 +100,41 @@ def test_a_bundle_with_very_many_combinations_still_counts_exactly(bins):
     lots = rng.integers(2**32, size=len(cells), dtype=np.uint32)
     block = Block(cells.astype(np.min_scalar_type(2 * bins)), lots, bins, [(4, 0, 2, 1), (3,)])
     assert_exact_full_counts(block, np.ones(len(cells), bool))
+
+
+def assert_levels_count_alike(rules, block, tree_id=0):
+    multiplier = rules.multiplier(tree_id)
+    descent, open_nodes, above, earlier = Descent(block, multiplier), 1, None, []
+    while open_nodes and len(earlier) < rules.max_depth:
+        expected, tried = rules.level(tree_id, len(earlier), open_nodes)
+        counts, smaller_sides = np.zeros_like(expected), descent.count_into(expected, tried)
+        found = histograms.count_level(block, multiplier, earlier, counts, tried)
+        assert np.array_equal(found, smaller_sides)
+        assert np.array_equal(counts[:, 1:], expected[:, 1:])
+        splits, _, full = rules.split_level(expected, tried, smaller_sides, above)
+        descent.descend(splits)
+        open_nodes, above, earlier = splits["opens"].sum(), (splits, full), [*earlier, splits]
+    return earlier
+
+
+def count_below(rules, block, earlier):
+    level = rules.level(0, len(earlier), earlier[-1]["opens"].sum())
+    histograms.count_level(block, rules.multiplier(0), earlier, *level)
+
+
+@pytest.mark.parametrize("tags", [3, 255])
+@pytest.mark.parametrize("crowd", [1, 60, 500, 2 * ROWS])
+@pytest.mark.parametrize(("width", "bins"), [(6, 32), (5, 13), (3, 200)])
+def test_a_level_counted_afresh_gets_the_counts_of_a_descent(monkeypatch, width, bins, crowd, tags):
+    monkeypatch.setattr(histograms, "_TAGS", histograms._TAGS[:tags])
+    rules, block = binned(width, bins, crowd)
+    for tree_id in range(3):
+        assert_levels_count_alike(rules, block, tree_id)
+
+
+def test_the_rows_of_all_thin_nodes_are_listed_in_one_sweep(monkeypatch):
+    rules, block = binned(6, 32, crowd=500)
+    earlier = assert_levels_count_alike(rules, block)
+    monkeypatch.setattr(histograms, "_rows_in", listing := Mock(wraps=histograms._rows_in))
+    count_below(rules, block, earlier)
+    assert listing.call_count == earlier[-1]["crowded"].sum() + 1
