@@ -46,6 +46,8 @@ _JOINT_ROWS = 1_536
 _COMBINATIONS = 4_096
 # One word in so many tells how dense a bitset is, and so which way of listing it is the fastest.
 _PROBE_STEP = 61
+# A block keeps the bitsets of at most so many splits per feature, which take two bytes per cell.
+_KEPT_SPLITS = 16
 # The bytes that tell thin nodes apart while they are listed together, those with fewest bits first.
 _TAGS = sorted(range(1, 256), key=int.bit_count)
 
@@ -113,6 +115,7 @@ class Block:
         self.cells, self.lots, self.bins = cells.reshape(len(lots), -1), lots, bins
         width = self.cells.shape[1]
         self._bits = np.zeros(((bins - 1).bit_length(), width, math.ceil(len(lots) / 64)), _WORD)
+        self._right_sides: dict[tuple[int, int], np.ndarray] = {}
         numbered = [Bundle(own, bins) for own in bundles or np.arange(width)[:, None]]
         self._numbers = np.empty((len(lots), len(numbered)), np.uint16)
         for piece in _pieces(len(lots)):
@@ -155,6 +158,17 @@ class Block:
             np.bitwise_xor(members[piece], right[piece], out=left[piece])
         return [left, right]
 
+    def parted_again(self, members: np.ndarray, feature: int, last_bin: int) -> list[np.ndarray]:
+        """Like :meth:`parted`, for splits that recur in many trees. It may use up ``members``."""
+        if (feature, last_bin) not in self._right_sides:
+            if len(self._right_sides) == _KEPT_SPLITS * self.cells.shape[1]:
+                return self.parted(members, feature, last_bin)
+            everyone = np.full_like(members, 2**64 - 1)
+            self._right_sides[feature, last_bin] = self.parted(everyone, feature, last_bin)[1]
+        right = members & self._right_sides[feature, last_bin]
+        members ^= right
+        return [members, right]
+
     def full_counts(self, members: np.ndarray, multiplier: np.uint32) -> np.ndarray:
         """The draws of a bitset's rows by feature, bin and label."""
         rows, width, size = _rows_in(members), self.cells.shape[1], 2 * self.bins
@@ -488,7 +502,7 @@ def count_level(
         if not crowded:
             thin.add(depth, node, members)
         else:
-            sides = block.parted(members, feature, last_bin)
+            sides = block.parted_again(members, feature, last_bin)
             if depth + 1 == len(levels):
                 full[node] = block.full_counts(sides[smaller], multiplier)
             else:

@@ -138,3 +138,13 @@ def test_the_rows_of_all_thin_nodes_are_listed_in_one_sweep(monkeypatch):
     monkeypatch.setattr(histograms, "_rows_in", listing := Mock(wraps=histograms._rows_in))
     count_below(rules, block, earlier)
     assert listing.call_count == earlier[-1]["crowded"].sum() + 1
+
+
+def test_a_recurring_split_is_compared_once_and_only_a_bounded_number_is_kept(monkeypatch):
+    _, block = binned(3, 200, crowd=1)
+    members, parted = block.drawn(np.uint32(2_654_435_761)), block.parted
+    monkeypatch.setattr(block, "parted", comparing := Mock(wraps=parted))
+    for last_bin in 2 * [*range(60)]:
+        sides = block.parted_again(members.copy(), 1, last_bin)
+        assert np.array_equal(sides, parted(members, 1, last_bin))
+    assert comparing.call_count == 48 + 2 * 12
