@@ -516,6 +516,23 @@ def count_level(
     return np.array([full[node] for node in sorted(full)], np.int64)
 
 
+def packed(counts: np.ndarray) -> np.ndarray:
+    """A bit for each count that tells whether it is 0, then the others in the narrowest type."""
+    filled = (counts := counts.ravel()) != 0
+    values = counts.take(np.flatnonzero(filled), mode="clip")
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    return np.append(np.packbits(filled, bitorder="little"), narrow.view(np.uint8))
+
+
+def unpacked(data: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """The counts that :func:`packed` was given."""
+    counts = np.zeros(math.prod(shape), np.int64)
+    bits, values = np.split(data, [math.ceil(len(counts) / 8)])
+    if len(filled := _ones(bits)):
+        counts[filled] = values.view(f"u{len(values) // len(filled)}")
+    return counts.reshape(shape)
+
+
 def record(**fields: int | np.ndarray) -> pa.RecordBatch:
     """One row of whole numbers and of the bytes of arrays."""
     values = (own.tobytes() if isinstance(own, np.ndarray) else own for own in fields.values())

@@ -189,12 +189,11 @@ def _level_counts(work: DataFrame, rules: Rules, so_far: Broadcast) -> DataFrame
             open_nodes = earlier[-1]["opens"].sum() if earlier else 1
             counts, tried = rules.level(tree_id, len(earlier), open_nodes)
             full = histograms.count_level(block, rules.multiplier(tree_id), earlier, counts, tried)
-            parts = {_SMALLER_SIDES: full}
+            parts = {_SMALLER_SIDES: full.astype(np.int32)}
             for first in range(1, open_nodes + 1, _NODES_PER_ROW):
-                parts[first] = counts[:, first : first + _NODES_PER_ROW]
+                parts[first] = histograms.packed(counts[:, first : first + _NODES_PER_ROW])
             for first, part in parts.items():
-                narrow = part.astype(np.int32)
-                yield histograms.record(tree_id=tree_id, first_node=first, counts=narrow)
+                yield histograms.record(tree_id=tree_id, first_node=first, counts=part)
 
     return work.mapInArrow(count, _COUNTS)
 
@@ -211,14 +210,14 @@ def _level_splits(block_counts: DataFrame, rules: Rules, so_far: Broadcast) -> D
         counts, tried = rules.level(tree_id, len(earlier), open_nodes)
         for batch in batches:
             for first, part in zip(batch["first_node"].to_pylist(), batch["counts"]):
-                part = np.frombuffer(part.as_buffer(), np.int64 if first == _PARENTS else np.int32)
+                part = np.frombuffer(part.as_buffer(), np.uint8)
                 if first == _PARENTS:
-                    full[first] = part.copy()
+                    full[first] = part.view(np.int64).copy()
                 elif first == _SMALLER_SIDES:
-                    full[first] += part.astype(np.int64)
+                    full[first] += part.view(np.int32).astype(np.int64)
                 else:
                     run = counts[:, first : first + _NODES_PER_ROW]
-                    run += part.reshape(run.shape)
+                    run += histograms.unpacked(part, run.shape)
         above = (earlier[-1], full[_PARENTS]) if earlier else None
         splits, sides, kept = rules.split_level(counts, tried, full[_SMALLER_SIDES], above)
         yield histograms.record(

@@ -148,3 +148,13 @@ def test_a_recurring_split_is_compared_once_and_only_a_bounded_number_is_kept(mo
         sides = block.parted_again(members.copy(), 1, last_bin)
         assert np.array_equal(sides, parted(members, 1, last_bin))
     assert comparing.call_count == 48 + 2 * 12
+
+
+@pytest.mark.parametrize(("highest", "size"), [(0, 0), (255, 1), (256, 2), (2**16, 4), (2**40, 8)])
+def test_counts_travel_without_their_zeros_and_come_back_whole(highest, size):
+    counts = np.zeros((3, 9, 13, 2), np.int64)
+    counts[:, :, 4, 1], counts[0, 2, 0, 0] = highest // 2, highest
+    run = counts[:, 1:6]
+    data = histograms.packed(run)
+    assert data.nbytes == 49 + 16 * size
+    assert np.array_equal(histograms.unpacked(data, run.shape), run)
