@@ -39,7 +39,7 @@ _LOT_BYTES = 4
 _CROWD_SHARE = 1 / 128
 # A task that counts just one level takes more trees, so that loading its block is worth while.
 _TREES_PER_TASK = 25
-_TREES_PER_LEVEL_TASK = 100
+_TREES_PER_LEVEL_TASK = 200
 # This bounds the counts that travel in one row.
 _NODES_PER_ROW = 256
 

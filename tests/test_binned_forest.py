@@ -144,3 +144,17 @@ def test_one_large_partition_is_dealt_over_the_blocks_and_loaded_once_a_level(sp
     with configured(spark, {TRAINING_BLOCK_BYTES.key: 200_000}):
         grow_forest(rows, class_counts(rows), [1.0, 9.0], TrainingSettings(trees=4, max_depth=1))
     assert sum(loaded) == 80_000 and max(loaded) <= 40_000
+
+
+def test_a_forest_of_the_usual_size_loads_each_row_once_a_level(spark, monkeypatch):
+    split_by_level, loaded = binned_forest._split_by_level, []
+
+    def noting_rows(work, *others):
+        loaded.append(work.selectExpr("sum(length(lots) DIV 4)").first()[0])
+        return split_by_level(work, *others)
+
+    monkeypatch.setattr(binned_forest, "_split_by_level", noting_rows)
+    rows = generated(spark, 5_000)
+    with configured(spark, {TRAINING_BLOCK_BYTES.key: 20_000}):
+        nodes, _ = grow_forest(rows, class_counts(rows), [1.0, 9.0], TrainingSettings(max_depth=1))
+    assert loaded == [5_000] and len(by_tree(nodes)) == 200
