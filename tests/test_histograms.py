@@ -158,3 +158,19 @@ def test_counts_travel_without_their_zeros_and_come_back_whole(highest, size):
     data = histograms.packed(run)
     assert data.nbytes == 49 + 16 * size
     assert np.array_equal(histograms.unpacked(data, run.shape), run)
+
+
+@pytest.mark.parametrize("bins", [32, 200])
+def test_the_roots_of_several_trees_are_counted_together(bins):
+    rules, plain = binned(5, bins, crowd=1)
+    block = Block(plain.cells, plain.lots, bins, [(4, 0, 2), (1,), (3,)])
+    multipliers = [rules.multiplier(tree_id) for tree_id in range(7)]
+    expected = [plain.full_counts(plain.drawn(own), own) for own in multipliers]
+    assert np.array_equal(list(block.root_counts(multipliers)), expected)
+
+
+def test_very_many_equal_rows_do_not_spill_into_the_root_of_another_tree():
+    block = Block(np.ones(70_000, np.uint8), np.full(70_000, 2**32 - 1, np.uint32), 2)
+    always, never = np.uint32(1), np.uint32(2**32 - 1)
+    roots = block.root_counts([always, never, always, never])
+    assert [own.sum() for own in roots] == [560_000, 0, 560_000, 0]
