@@ -16,8 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WALK_CELLS = 32_768
 _DISTANCE_CELLS = 262_144
 
-# So many rows meet so many thresholds at once. NumPy compares shorter runs of rows far more slowly.
+# So many rows meet the thresholds at once. NumPy compares shorter runs of rows far more slowly.
 _WALK_ROWS = 5_000
+# Among more thresholds than this, it is faster to search for a value than to compare it with each.
 _THRESHOLDS = 128
 
 # The first levels of a tree are its crown. A row's path through them fits one byte.
@@ -53,8 +54,7 @@ def with_crowns(trees: dict) -> dict:
         own = features == feature
         distinct, numbers = np.unique(thresholds[own], return_inverse=True)
         test_no[own] = sum(len(run) for _, run in tests) + numbers
-        runs = np.split(distinct, range(_THRESHOLDS, len(distinct), _THRESHOLDS))
-        tests += [(feature, run) for run in runs]
+        tests.append((feature, distinct))
     crown = np.split(test_no[places], np.cumsum(list(map(len, levels))))[1:-1]
     return _in_words(trees, exits.T) | {"tests": tests, "crown": crown}
 
@@ -99,7 +99,7 @@ def add_leaf_values(total: np.ndarray, matrix: np.ndarray, trees: dict) -> np.nd
     lower_levels = trees["depth"] - len(trees["crown"])
     for start in range(0, len(matrix), _WALK_ROWS):
         sums, columns = total[start:][:_WALK_ROWS], matrix[start:][:_WALK_ROWS].T.copy()
-        above = [np.packbits(columns[no] > run[:, None], axis=1) for no, run in trees["tests"]]
+        above = [rows_above(columns[no], run) for no, run in trees["tests"]]
         above = np.concatenate(above) if above else None
         ranks = _ranks(columns, trees) if lower_levels else None
         firsts = np.arange(len(sums)) * len(columns)
@@ -118,6 +118,21 @@ def add_leaf_values(total: np.ndarray, matrix: np.ndarray, trees: dict) -> np.nd
     return total
 
 
+def rows_above(values: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """For each of the rising thresholds, the bitset of the values that exceed it.
+
+    Among many, a value is marked at the highest that it exceeds, and the marks are handed down.
+    """
+    if len(thresholds) <= _THRESHOLDS:
+        return np.packbits(values > thresholds[:, None], axis=1)
+    rows = np.arange(len(values))
+    marks = np.zeros((len(thresholds) + 1, (len(values) + 63) // 64), np.uint64)
+    places = thresholds.searchsorted(np.fmax(values, -np.inf)) * marks[0].nbytes + (rows >> 3)
+    np.add.at(marks.view(np.uint8).ravel(), places, (128 >> (rows & 7)).astype(np.uint8))
+    handed_down = np.bitwise_or.accumulate(marks[:0:-1])
+    return handed_down.view(np.uint8)[::-1, : (len(values) + 7) // 8]
+
+
 def _ranks(columns: np.ndarray, trees: dict) -> np.ndarray:
     """Row by row, how many of a feature's cuts lie below its value, at their place in a word."""
     feature_bits, test_bits = trees["bits"]

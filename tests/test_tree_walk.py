@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from riskloom.functions.vectors import add_leaf_values, with_crowns
+from riskloom.functions.vectors import add_leaf_values, rows_above, with_crowns
 from riskloom.models.trees import Trees
 
 
@@ -71,3 +71,13 @@ def test_a_node_below_the_crown_is_one_word_that_also_routes_undefined_values():
     for root in trees["roots"]:
         expected += [leaf_value(trees, root, row) for row in matrix]
     assert np.array_equal(add_leaf_values(np.zeros(400), matrix, laid_out), expected)
+
+
+@pytest.mark.parametrize("rows", [1, 64, 1_003])
+def test_a_value_is_searched_among_many_thresholds_and_not_compared_with_each(monkeypatch, rows):
+    rng = np.random.default_rng(35)
+    thresholds = np.unique([-np.inf, 0, np.inf, *rng.normal(size=400)])
+    values = rng.choice([*thresholds[::20], np.nan, np.inf, -0.0, *rng.normal(size=20)], rows)
+    expected = np.packbits(values > thresholds[:, None], axis=1)
+    monkeypatch.delattr(np, "packbits")
+    assert np.array_equal(rows_above(values, thresholds), expected)
