@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import named
+from riskloom.functions.expressions import array, named
 from riskloom.functions.randomness import DEFAULT_SEED, seeded_choice, seeded_uniform
 from riskloom.operators.neighbour_graph import approximate_neighbours
 from riskloom.operators.neighbours import NEIGHBOURS, nearest_neighbours
@@ -50,6 +50,8 @@ def synthetic_frauds(
         "line_no": seeded_choice(f"{lines.total}L", seed, "line", "id"),
         "gap": seeded_uniform(seed, "gap", "id"),
     }
+    # Spark compiles these formulas, whereas it would interpret a lambda for every single value.
+    between = (f"origin[{no}] + gap * (target[{no}] - origin[{no}])" for no in range(width))
     wanted = max(legitimate - fraud_count, 0)
     return (
         spark.range(1, wanted + 1, numPartitions=wanted // _SAMPLES_PER_TASK + 1)
@@ -60,7 +62,7 @@ def synthetic_frauds(
             "row_id",
             "neighbour_id",
             "gap",
-            "zip_with(origin, target, (x, y) -> x + gap * (y - x)) AS features",
+            f"{array(between)} AS features",
             "1 AS is_fraud",
         )
     )

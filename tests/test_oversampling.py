@@ -112,3 +112,12 @@ def test_too_few_frauds_fail_and_a_majority_of_frauds_adds_nothing(spark):
     with pytest.raises(ValueError, match="6 frauds"):
         synthetic_frauds(training_rows(spark, 50, 5))
     assert synthetic_frauds(training_rows(spark, 3, 8)).isEmpty()
+
+
+def test_synthetic_features_are_exact_and_need_no_interpreted_lambda(spark):
+    synthetic = synthetic_frauds(training_rows(spark, 60, 6))
+    assert "lambda" not in physical_plan(synthetic)
+    rows = tuples(synthetic)
+    assert len(rows) == 54
+    for _, origin, target, gap, features, _ in rows:
+        assert features == [np.sqrt(origin) + gap * (np.sqrt(target) - np.sqrt(origin)), 1]
